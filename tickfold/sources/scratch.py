@@ -1,0 +1,90 @@
+"""Intermediate results, written to shared storage so that they outlive a lost executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickfold.sources.files import FreshFolder
+from tickfold.sources.frames import Tallies, tallied
+
+BROADCAST_ROWS_SETTING = "spark.tickfold.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine falls back on a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickfold-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
+    """A new folder in shared storage, named after what it is for."""
+    return FreshFolder(spark, shared_folder(spark), f"tickfold-{purpose}-")
+
+
+def broadcast_if_few(frame: DataFrame, row_count: int) -> DataFrame:
+    """Prepare narrow rows, whose number is known, as the lookup side of a join.
+
+    Up to ``spark.tickfold.maxBroadcastRows`` they are broadcast, so the other side stays where it
+    is. Beyond that the join sorts and merges, and adaptive execution splits its hot partitions.
+    The row count decides rather than the file size, because key columns compress too well for
+    that to say how much memory they need.
+    """
+    limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(frame) if row_count <= limit else frame.hint("merge")
+
+
+@dataclass(frozen=True)
+class Stored:
+    """An intermediate result that has been computed once, with the figures of that write."""
+
+    frame: DataFrame
+    rows: int
+    tallies: dict[str, Any]
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as the lookup side of a join; see :func:`broadcast_if_few`."""
+        return broadcast_if_few(self.frame, self.rows)
+
+
+class Scratch:
+    """Space for the intermediate results of one piece of work.
+
+    Used in a ``with`` block, it is removed at the end. A function that returns a lazy DataFrame
+    over its intermediate results uses it without one, and leaves it to the folder's retention.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.discard()
+
+    def store(self, frame: DataFrame, tallies: Tallies | None = None) -> Stored:
+        """Compute ``frame`` now and cut its lineage."""
+        path = FreshFolder(self._spark, self._folder.path).path
+        counted, observation = tallied(frame, tallies)
+        counted.write.parquet(path)
+        figures = dict(observation.get)
+        stored = self._spark.read.schema(frame.schema).parquet(path)
+        return Stored(stored, figures.pop("rows"), figures)
