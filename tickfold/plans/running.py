@@ -1,0 +1,75 @@
+"""What all jobs share: a report of the run, and a way to run independent steps side by side."""
+
+import json
+import logging
+from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from tickfold.sources.tables import Written
+
+log = logging.getLogger("tickfold")
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
+@dataclass
+class Report:
+    """How a run went. ``counts`` are taken from its writes, which ``written`` names."""
+
+    job: str
+    status: str = "running"
+    started_at: datetime = field(default_factory=_now)
+    finished_at: datetime | None = None
+    error: str | None = None
+    counts: Counter = field(default_factory=Counter)
+    written: dict[str, Written] = field(default_factory=dict, repr=False)
+
+    def add(self, **counts: int) -> None:
+        """Add to the named counts."""
+        self.counts.update(counts)
+
+    def add_cells(self, label: str, cells: Written) -> None:
+        """Record a write of observations: its cells per source, and their sum as ``cells``."""
+        self.written[label] = cells
+        self.add(cells=cells.rows, **cells.tallies)
+
+    def to_json(self) -> str:
+        """The report as one line, for logs and schedulers."""
+        shown = ("job", "status", "started_at", "finished_at", "error", "counts")
+        return json.dumps({name: getattr(self, name) for name in shown}, default=datetime.isoformat)
+
+
+@contextmanager
+def reporting(job: str) -> Iterator[Report]:
+    """Time a job and log its report, whether it succeeds or fails."""
+    report = Report(job)
+    try:
+        yield report
+    except BaseException as error:
+        report.status, report.error = "failed", f"{type(error).__name__}: {error}"
+        raise
+    else:
+        report.status = "succeeded"
+    finally:
+        report.finished_at = _now()
+        log.log(logging.ERROR if report.error else logging.INFO, "%s", report.to_json())
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. All have ended before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
