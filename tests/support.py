@@ -2,20 +2,60 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickfold.session import build_session
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A small local session that leaves no files in the working directory."""
+    return build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+
+
+def table(columns: str, rows: Iterable[Sequence]) -> pa.Table:
+    """An Arrow table from SQL column definitions and tuples."""
+    connection = duckdb.connect()
+    connection.sql(f"CREATE TABLE shape ({columns})")
+    schema = connection.table("shape").to_arrow_table().schema
+    return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+
+
+def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
+    """Write each table as one Parquet file, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file below a local folder, with the time of its last change."""
+    paths = Path(folder.removeprefix("file:")).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of every table in the folder."""
     connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        files = f"{table}/*.parquet" if table.is_dir() else table
-        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
