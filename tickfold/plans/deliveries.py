@@ -17,7 +17,7 @@ from tickfold.sources.warehouse import Warehouse
 def load_delivery(
     delivery: Delivery,
     table: str,
-    types: T.StructType,
+    types: T.StructType | str,
     members: DataFrame | None,
     warehouse: Warehouse,
 ) -> Report:

@@ -37,7 +37,7 @@ class Delivery:
         """Export rows as this delivery."""
         rows.write.options(**_DIALECT, lineSep=self.line_end).csv(self.folder)
 
-    def read(self, spark: SparkSession, types: T.StructType) -> DataFrame:
+    def read(self, spark: SparkSession, types: T.StructType | str) -> DataFrame:
         """The records, with the columns that the header names and the types declared for them.
 
         ``_fault`` is null for a sound record. Otherwise it says what is wrong, and ``_record``
@@ -51,6 +51,7 @@ class Delivery:
                 **_DIALECT, lineSep=self.line_end, multiLine=True, nullValue=uuid4().hex
             )
 
+        types = T.StructType.fromDDL(types) if isinstance(types, str) else types
         header = reader().csv(self.folder).columns
         undeclared = [name for name in header if name not in types.names]
         if undeclared:
