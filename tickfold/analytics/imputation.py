@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.model import DAY
+from tickfold.operators.joins import lookup_join
 
 # A row whose high is more than this many times its low is taken for a typing error.
 _WIDEST_RANGE = 2
+_PRODUCT_UNITS = 1e9
 
 
 def impute_closes(daily: DataFrame, members: DataFrame, train_before: date) -> DataFrame:
@@ -34,7 +36,7 @@ def impute_closes(daily: DataFrame, members: DataFrame, train_before: date) -> D
     for_training = has_close & (F.col("trade_date") < train_before)
 
     def members_once(condition: Column) -> DataFrame:
-        return rows.where(condition).distinct().join(members, "instrument_id", "left_semi")
+        return lookup_join(rows.where(condition), members, ["instrument_id"], "left_semi").distinct()
 
     weights = _fit(members_once(for_training))
     return members_once(~for_training).select(
@@ -56,8 +58,8 @@ def _features() -> list[Column]:
 def _fit(rows: DataFrame) -> list[float] | None:
     """Least squares on the rows whose prices are consistent, from a single aggregation.
 
-    The products are added as decimals. Unlike that of doubles, their sum does not depend on the
-    order of the rows, so the same input always gives the same model.
+    The products are added as whole numbers. Unlike that of doubles, their sum does not depend on
+    the order of the rows, so the same input always gives the same model.
     """
     low, high = F.col("low_price"), F.col("high_price")
     consistent = (
@@ -66,12 +68,16 @@ def _fit(rows: DataFrame) -> list[float] | None:
         & (high <= low * _WIDEST_RANGE)
     )
     features = _features()
-    sums = [
-        F.sum((feature * other).cast("decimal(18,15)"))
+    products = [
+        (feature * other * _PRODUCT_UNITS).cast("bigint")
         for feature in features
         for other in (*features, _move_to("close_price"))
     ]
-    totals = rows.where(consistent).agg(*sums).first()
+    # A task's sums fit a bigint, which is fast; only the sums of those need the room of a decimal.
+    per_task = rows.where(consistent).groupBy(F.spark_partition_id())
+    partial = per_task.agg(F.array([F.sum(product) for product in products]).alias("sums"))
+    sums = [F.sum(F.col("sums")[n].cast("decimal(28,0)")) for n in range(len(products))]
+    totals = partial.agg(*sums).first()
     if totals[0] is None:
         return None
     equations = np.array(totals, dtype=float).reshape(len(features), -1)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.model import DAY
+from tickfold.operators.joins import lookup_join
 from tickfold.sources.frames import stack
-from tickfold.sources.scratch import Scratch, Stored, broadcast_if_few
+from tickfold.sources.scratch import Scratch, Stored
 
 
 def clip_outliers(
@@ -42,7 +43,7 @@ def _moves(daily: DataFrame, members: DataFrame) -> DataFrame:
     opening, closing = F.col("open_price"), F.col("close_price")
     ratio = closing.cast("double") / opening.cast("double")
     priced = daily.where((opening > 0) & (closing > 0)).select("id", *DAY, ratio.alias("ratio"))
-    once = priced.distinct().join(members, "instrument_id", "left_semi")
+    once = lookup_join(priced, members, ["instrument_id"], "left_semi").distinct()
     return once.withColumn("move", F.log("ratio"))
 
 
@@ -61,7 +62,7 @@ def _narrowed_bounds(moves: DataFrame, deviations: float, least_distance: float)
 
 
 def _within(moves: DataFrame, bounds: Stored) -> DataFrame:
-    kept = moves.join(bounds.lookup, "instrument_id")
+    kept = bounds.look_up(moves, ["instrument_id"])
     return kept.where(F.col("move").between(F.col("low"), F.col("high"))).select(
         "instrument_id", "move"
     )
@@ -73,7 +74,7 @@ def _removed(moves: DataFrame, passes: list[Stored]) -> DataFrame:
         bounds.frame.withColumn("number", F.lit(number)) for number, bounds in enumerate(passes, 1)
     )
     return (
-        moves.join(broadcast_if_few(intervals, sum(b.rows for b in passes)), "instrument_id")
+        lookup_join(moves, intervals, ["instrument_id"], "inner", sum(b.rows for b in passes))
         .where(~F.col("move").between(F.col("low"), F.col("high")))
         .groupBy("id", *DAY, "ratio")
         .agg(F.min("number").alias("removed_in"))

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from tickfold.market import REPEATED_PRICES
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators.extract import any_filled
-from tickfold.operators.grouping import current_rows, lookup_table
+from tickfold.operators.grouping import current_rows
+from tickfold.operators.joins import lookup_join
 from tickfold.operators.registry import with_names
 from tickfold.sources.frames import stack
 from tickfold.sources.tables import Catalog
@@ -42,7 +43,7 @@ LINKS = (
 def known_instruments(catalog: Catalog) -> DataFrame:
     """The ``instrument_id`` of everything in the master data, equity or not."""
     ids = stack(catalog.table(name).select("id") for name in ("instrument", "equity"))
-    return ids.withColumnRenamed("id", "instrument_id")
+    return ids.distinct().withColumnRenamed("id", "instrument_id")
 
 
 def with_faults(source: WideSource, known: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def with_faults(source: WideSource, known: DataFrame) -> DataFrame:
         "negative_volume": value("volume") < 0,
     }
     faults = F.concat_ws(",", *[F.when(failed, fault) for fault, failed in checks.items()])
-    flagged = lookup_table(known, ["instrument_id"]).withColumn("_known", F.lit(True))
-    checked = rows.join(flagged, "instrument_id", "left")
+    flagged = known.withColumn("_known", F.lit(True))
+    checked = lookup_join(rows, flagged, ["instrument_id"], "left")
     return checked.withColumn("faults", F.nullif(faults, F.lit(""))).drop("_known")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickfold.functions.dates import trade_month
 from tickfold.functions.parsing import NUMERIC_TYPES, is_number
 from tickfold.model import DAY
+from tickfold.operators.joins import frequent_values
+from tickfold.operators.registry import attribute_names, join_attributes
 
 
 def attribute_cardinality(observations: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -41,7 +43,7 @@ def value_quantiles(
 ) -> DataFrame:
     """Monthly percentiles of every numeric attribute, to spot a change of scale or unit."""
     numeric = registry.where(F.col("type_name").isin(*NUMERIC_TYPES))
-    numbers = observations.join(numeric, F.col("attribute_id") == F.col("id"), "left_semi")
+    numbers = join_attributes(observations, attribute_names(numeric))
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx(F.col("value").cast("double"), shares, int(1 / rank_error))
     return (
@@ -57,13 +59,10 @@ def value_quantiles(
 def heavy_instruments(observations: DataFrame, share: float = 0.01) -> DataFrame:
     """Every instrument with more than ``share`` of all rows, and none with under half of that.
 
-    A frequent-items sketch that tracks ``n`` items miscounts by less than ``3 / n`` of the rows.
-    It is sized to keep that far below the margin on either side of the cut at three quarters.
+    The sketch is sized so that its error is well within the margin on either side of the cut,
+    which lies at three quarters of ``share``.
     """
-    reported = int(2 / share)
-    top = F.call_function(
-        "approx_top_k", F.col("instrument_id"), F.lit(reported), F.lit(20 * reported)
-    )
+    top = frequent_values(F.col("instrument_id"), int(2 / share))
     return (
         observations.agg(top.alias("top"), F.count(F.lit(1)).alias("total_rows"))
         .select(F.inline("top").alias("instrument_id", "estimated_rows"), "total_rows")

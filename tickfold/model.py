@@ -156,7 +156,11 @@ class Feed:
         return self.transform(lambda rows: rows.where(condition))
 
     def keep_members(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose ``instrument_id`` is a member."""
+        """Those of ``rows`` whose ``instrument_id`` is a member.
+
+        This is for rows already reduced to a few per day. For the sources' own rows, where one
+        instrument may be hot, see :func:`tickfold.operators.extract.member_rows`.
+        """
         if self.members is None:
             return rows.where(F.col("instrument_id").isNotNull())
         return rows.join(self.members, "instrument_id", "left_semi")

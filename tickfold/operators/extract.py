@@ -10,6 +10,7 @@ from tickfold.functions.dates import trade_month
 from tickfold.functions.text import column
 from tickfold.model import DAY, Feed, Period, WideSource
 from tickfold.operators.grouping import keys_not_in, lookup_table
+from tickfold.operators.joins import lookup_join
 from tickfold.operators.reshape import as_records
 from tickfold.sources.frames import stack
 
@@ -46,7 +47,12 @@ def dated(feed: Feed) -> Feed:
 
 def member_rows(feed: Feed) -> Feed:
     """The rows of the feed's members."""
-    return feed.transform(feed.keep_members)
+    if feed.members is None:
+        return feed.transform(feed.keep_members)
+    count = feed.members.count()
+    return feed.transform(
+        lambda rows: lookup_join(rows, feed.members, ["instrument_id"], "left_semi", count)
+    )
 
 
 def loadable_rows(feed: Feed) -> Feed:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.text import fold_code, type_name
 from tickfold.model import WideSource
+from tickfold.operators.joins import lookup_join
+
+_LISTED_IDS = 1000
 
 
 class SourceColumn(NamedTuple):
@@ -92,11 +95,25 @@ def attribute_slots(registry: DataFrame, names: Sequence[str]) -> DataFrame:
     return attribute_names(registry, names).select("attribute_id", slot.alias("slot"))
 
 
+def join_attributes(observations: DataFrame, attributes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join observations to one row per ``attribute_id``, such as :func:`attribute_names` gives.
+
+    There is about one attribute per source column, so their ids normally make a short list. An
+    inner join states it as a filter too, by which the scan skips other attributes' data.
+    """
+    ids = [row.attribute_id for row in attributes.take(_LISTED_IDS + 1)]
+    if len(ids) > _LISTED_IDS:
+        return lookup_join(observations, attributes, ["attribute_id"], how)
+    if how == "inner":
+        observations = observations.where(F.col("attribute_id").isin(ids))
+    return observations.join(F.broadcast(attributes), "attribute_id", how)
+
+
 def with_names(
     observations: DataFrame, registry: DataFrame, names: Sequence[str] | None = None
 ) -> DataFrame:
     """Observations with a ``name`` in place of their id. Those of unregistered ids are left out."""
-    named = observations.join(attribute_names(registry, names), "attribute_id")
+    named = join_attributes(observations, attribute_names(registry, names))
     return named.select("instrument_id", "trade_date", "name", "value")
 
 

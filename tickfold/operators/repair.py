@@ -10,7 +10,8 @@ from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.consolidate import current_values
 from tickfold.operators.grouping import lookup_table
-from tickfold.operators.registry import attribute_slots, current_ids
+from tickfold.operators.joins import lookup_join
+from tickfold.operators.registry import attribute_slots, current_ids, join_attributes
 from tickfold.operators.reshape import to_observations
 
 _WORD = 64
@@ -29,7 +30,7 @@ def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> F
         F.bit_or(F.when(F.floor(slot / _WORD) == word, bit).otherwise(0)).alias(f"_held_{word}")
         for word in range(len(names) // _WORD + 1)
     ]
-    slotted = observations.join(attribute_slots(registry, names), "attribute_id", "left")
+    slotted = join_attributes(observations, attribute_slots(registry, names), "left")
     held = feed.keep_members(lookup_table(slotted, DAY, *words))
 
     def blank_out_held(source: WideSource) -> WideSource:
@@ -51,7 +52,7 @@ def corrections(
     ``replaces`` counts the stored rows of the same day and name; it is 0 for a plain insert.
     """
     wanted = to_observations(current_values(feed), ids).drop("source")
-    stored = observations.join(current_ids(registry), "attribute_id").select(
+    stored = join_attributes(observations, current_ids(registry)).select(
         *DAY,
         F.col("current_id").alias("attribute_id"),
         F.when(F.col("attribute_id") == F.col("current_id"), F.col("value")).alias("stored_value"),
@@ -70,11 +71,14 @@ def corrections(
     return compared.where(F.col("value").isNotNull() & ~settled).drop("stored_value")
 
 
-def without_replaced(observations: DataFrame, registry: DataFrame, keys: DataFrame) -> DataFrame:
-    """The observations except those of the days and attributes in ``keys``, under any of its ids."""
-    keyed = observations.join(current_ids(registry), "attribute_id", "left")
-    replaced = keys.withColumnRenamed("attribute_id", "current_id")
-    return keyed.join(replaced, [*DAY, "current_id"], "left_anti").drop("current_id")
+def without_replaced(
+    observations: DataFrame, registry: DataFrame, cells: DataFrame, count: int
+) -> DataFrame:
+    """The observations except those with the day and name of one of the ``count`` given cells."""
+    keys = [*DAY, "current_id"]
+    keyed = join_attributes(observations, current_ids(registry), "left")
+    replaced = cells.withColumnRenamed("attribute_id", "current_id").select(keys)
+    return lookup_join(keyed, replaced, keys, "left_anti", count).drop("current_id")
 
 
 def withdrawn_days(feed: Feed, observations: DataFrame) -> DataFrame:

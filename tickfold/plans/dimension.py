@@ -94,8 +94,9 @@ def _checked(stored: DataFrame) -> DataFrame:
 
 def _delete(change: Transaction, active: Stored) -> int:
     stored = change.read(DIMENSION)
-    is_active = F.col("id") == F.col("instrument_id")
-    doomed = stored.join(active.lookup, is_active, "left_semi").count()
+    ids = active.frame.withColumnRenamed("instrument_id", "id")
+    kept = lookup_join(stored, ids, ["id"], "left_anti", active.rows)
+    doomed = stored.count() - kept.count()
     if doomed:
-        change.replace(DIMENSION, stored.join(active.lookup, is_active, "left_anti"))
+        change.replace(DIMENSION, kept)
     return doomed

@@ -10,10 +10,11 @@ from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, REGISTRY
 from tickfold.model import DAY, Feed, Period
 from tickfold.operators import repair
+from tickfold.operators.joins import fits_broadcast
 from tickfold.operators.registry import alias_ids
 from tickfold.plans.running import Report, in_parallel, reporting
-from tickfold.plans.steps import append_cells, register
-from tickfold.sources.scratch import Scratch, broadcast_if_few
+from tickfold.plans.steps import append_cells, register, rewrite_months
+from tickfold.sources.scratch import Scratch
 from tickfold.sources.tables import BY_MONTH, Table, Target
 from tickfold.sources.warehouse import Warehouse
 
@@ -53,13 +54,15 @@ def merge_corrections(feed: Feed, warehouse: Warehouse, period: Period | None =
             },
         )
         updates, months = changes.tallies["updates"], changes.tallies["months"]
-        keys = changes.frame.where(replacing).select(*DAY, "attribute_id")
         kept = repair.without_replaced(
-            warehouse.read(OBSERVATIONS, months), registry, broadcast_if_few(keys, updates)
+            warehouse.read(OBSERVATIONS, months), registry, changes.frame.where(replacing), updates
         )
         with warehouse.transaction(report.job) as change:
-            rows = kept.unionByName(changes.frame.drop("replaces"))
-            change.replace(OBSERVATIONS, BY_MONTH.gather(rows), months)
+            in_parallel(
+                spark,
+                lambda: rewrite_months(change, kept, months, fits_broadcast(kept, updates)),
+                lambda: change.append(OBSERVATIONS, BY_MONTH.gather(changes.frame)),
+            )
         report.add(
             attributes_added=len(registration.added),
             cells_updated=updates,
@@ -76,17 +79,15 @@ def merge_attribute_aliases(warehouse: Warehouse) -> Report:
     """
     with reporting("merge_attribute_aliases") as report, Scratch(warehouse.spark, "ids") as scratch:
         aliases = scratch.store(alias_ids(warehouse.read(REGISTRY)))
-        affected = warehouse.read(OBSERVATIONS).join(aliases.lookup, "attribute_id", "left_semi")
-        per_month = dict(affected.groupBy(trade_month()).count().collect())
+        stored = warehouse.read(OBSERVATIONS).groupBy("attribute_id", trade_month()).count()
+        affected = stored.join(aliases.lookup, "attribute_id", "left_semi")
+        per_month = dict(affected.groupBy("trade_month").sum("count").collect())
         if aliases.rows:
-            repointed = (
-                warehouse.read(OBSERVATIONS, per_month)
-                .join(aliases.lookup, "attribute_id", "left")
-                .withColumn("attribute_id", F.coalesce("surviving_id", "attribute_id"))
-            )
+            rows = aliases.look_up(warehouse.read(OBSERVATIONS, per_month), ["attribute_id"], "left")
+            rows = rows.withColumn("attribute_id", F.coalesce("surviving_id", "attribute_id"))
             with warehouse.transaction(report.job) as change:
                 change.append(ALIASES, aliases.frame.subtract(warehouse.read(ALIASES)))
-                change.replace(OBSERVATIONS, BY_MONTH.gather(repointed), per_month)
+                rewrite_months(change, rows, per_month, aliases.is_small)
             folded = F.col("id") == F.col("attribute_id")
             with warehouse.transaction(report.job) as change:
                 remaining = warehouse.read(REGISTRY).join(aliases.lookup, folded, "left_anti")
@@ -108,9 +109,8 @@ def purge_withdrawn_days(feed: Feed, warehouse: Warehouse) -> Report:
         months = days.tallies["months"]
         stored = warehouse.read(OBSERVATIONS, months)
         with warehouse.transaction(report.job) as change:
-            purged = change.append(PURGED, stored.join(days.lookup, DAY).hint("rebalance"))
-            kept = stored.join(days.lookup, DAY, "left_anti")
-            change.replace(OBSERVATIONS, BY_MONTH.gather(kept), months)
+            purged = change.append(PURGED, days.look_up(stored, DAY).hint("rebalance"))
+            rewrite_months(change, days.look_up(stored, DAY, "left_anti"), months, days.is_small)
         report.written["purged"] = purged
         report.add(days_purged=days.rows, observations_purged=purged.rows)
     return report

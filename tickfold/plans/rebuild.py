@@ -82,7 +82,7 @@ def _stage(
     """Write the kept rows, the cells and the progress rows of the months in ``equities``."""
     months = list(equities)
     stored = warehouse.read(OBSERVATIONS, months).withColumn("trade_month", trade_month())
-    survivors = stored.join(active.lookup, ["instrument_id", "trade_month"], "left_anti")
+    survivors = active.look_up(stored, ["instrument_id", "trade_month"], "left_anti")
     rows = extract.member_rows(feed.where(in_months(months))).transform(BY_MONTH.gather)
     per_month = {str(month): F.count_if(trade_month() == month) for month in months}
     before, kept, cells = in_parallel(

@@ -14,6 +14,7 @@ from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, daily_feed
 from tickfold.model import Feed, Period
 from tickfold.operators import extract
+from tickfold.operators.joins import lookup_join
 from tickfold.plans import dimension
 from tickfold.plans.running import Report, in_parallel, reporting
 from tickfold.plans.steps import Backlog, append_cells, register, set_aside
@@ -124,9 +125,9 @@ def _reload(
 
 
 def _survivors(observations: DataFrame, active: Stored, dates: Column) -> DataFrame:
-    ids = active.lookup.withColumnRenamed("instrument_id", "active_id")
-    doomed = (F.col("instrument_id") == F.col("active_id")) & dates
-    return observations.join(ids, doomed, "left_anti")
+    flagged = active.frame.withColumn("_active", F.lit(True))
+    checked = lookup_join(observations, flagged, ["instrument_id"], "left", active.rows)
+    return checked.where(F.col("_active").isNull() | ~dates).drop("_active")
 
 
 def _delete(change: Transaction, warehouse: Warehouse, active: Stored, dates: Column) -> int:

@@ -15,6 +15,9 @@ from tickfold.operators.reshape import to_observations
 from tickfold.sources.frames import local_frame
 from tickfold.sources.scratch import Scratch
 from tickfold.sources.tables import BY_MONTH, Appender, Target, Written
+from tickfold.sources.warehouse import Transaction
+
+_MOST_FILES_PER_TASK = 12
 
 
 def register(sources: Iterable[WideSource], target: Target) -> Registration:
@@ -40,6 +43,21 @@ def append_cells(change: Appender, rows: Feed, ids: Mapping[str, int]) -> Writte
     return change.append(OBSERVATIONS, cells, per_source)
 
 
+def rewrite_months(
+    change: Transaction, rows: DataFrame, months: Collection[date], in_place: bool
+) -> Written:
+    """Replace months of the long table by ``rows``, which are most of what they held.
+
+    Rows that are still ``in_place``, in the tasks that read them, are written from there without
+    a shuffle. A task then makes a file for each month that it read, so that is done only where
+    these are few: the warehouse's own files hold one month each, but adopted ones may hold any.
+    """
+    mixed = any(part.adopted for part in change.warehouse.parts(OBSERVATIONS))
+    if not in_place or (mixed and len(months) > _MOST_FILES_PER_TASK):
+        rows = BY_MONTH.gather(rows)
+    return change.replace(OBSERVATIONS, rows, months)
+
+
 def set_aside(change: Appender, target: Target, records: DataFrame) -> int:
     """Keep rows that cannot be loaded where someone can look at them; returns how many are new.
 
@@ -67,4 +85,4 @@ class Backlog:
     def rows(self, months: Collection[date] | None = None) -> Feed:
         """The source rows of the missing days, in all months or in the given ones."""
         recent = self._feed.where(in_months(self.months if months is None else months))
-        return recent.transform(lambda rows: rows.join(self._days.lookup, DAY, "left_semi"))
+        return recent.transform(lambda rows: self._days.look_up(rows, DAY, "left_semi"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickfold.functions.dates import trade_month
 from tickfold.functions.parsing import NUMBER, is_number
 from tickfold.model import DAY
-from tickfold.operators.registry import attribute_slots
+from tickfold.operators.registry import attribute_slots, join_attributes
 
 HIERARCHY = ("sector", "sub_sector", "segment")
 
@@ -21,7 +21,7 @@ def daily_figures(observations: DataFrame, registry: DataFrame, names: Sequence[
     """One row per day that has a number under any of the names, with a column for each."""
     value = F.col("value")
     numbers = (
-        observations.join(attribute_slots(registry, names), "attribute_id")
+        join_attributes(observations, attribute_slots(registry, names))
         .where(is_number(value))
         .select(*DAY, "slot", value.try_cast(NUMBER).alias("number"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions import parsing
 from tickfold.model import DAY
-from tickfold.operators.registry import attribute_slots, with_names
+from tickfold.operators.registry import attribute_slots, join_attributes, with_names
 
 
 def to_wide(observations: DataFrame, registry: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -19,7 +19,7 @@ def to_wide(observations: DataFrame, registry: DataFrame, names: Sequence[str])
     values = [F.when(F.col("slot") == slot, F.col("value")) for slot in range(len(names))]
     disputed = F.array([F.min(value) != F.max(value) for value in values]).cast("array<boolean>")
     return (
-        observations.join(attribute_slots(registry, names), "attribute_id", "left")
+        join_attributes(observations, attribute_slots(registry, names), "left")
         .groupBy(*DAY)
         .agg(
             *[F.max(value).alias(name) for name, value in zip(names, values, strict=True)],
@@ -45,7 +45,7 @@ def typed(observations: DataFrame, registry: DataFrame) -> DataFrame:
     state = F.when(kind.isNull(), "unregistered").when(readable, "ok").otherwise("unreadable")
     types = registry.select(F.col("id").alias("attribute_id"), "type_name")
     return (
-        observations.join(types, "attribute_id", "left")
+        join_attributes(observations, types, "left")
         .withColumns(readings)
         .select(*observations.columns, *readings, state.alias("state"))
     )

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tickfold.operators.joins import broadcast_if_few, fits_broadcast, lookup_join
 from tickfold.sources.files import FreshFolder
 from tickfold.sources.frames import Tallies, tallied
 
-BROADCAST_ROWS_SETTING = "spark.tickfold.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -37,18 +35,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     return FreshFolder(spark, shared_folder(spark), f"tickfold-{purpose}-")
 
 
-def broadcast_if_few(frame: DataFrame, row_count: int) -> DataFrame:
-    """Prepare narrow rows, whose number is known, as the lookup side of a join.
-
-    Up to ``spark.tickfold.maxBroadcastRows`` they are broadcast, so the other side stays where it
-    is. Beyond that the join sorts and merges, and adaptive execution splits its hot partitions.
-    The row count decides rather than the file size, because key columns compress too well for
-    that to say how much memory they need.
-    """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(frame) if row_count <= limit else frame.hint("merge")
-
-
 @dataclass(frozen=True)
 class Stored:
     """An intermediate result that has been computed once, with the figures of that write."""
@@ -57,11 +43,20 @@ class Stored:
     rows: int
     tallies: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether joins broadcast these rows, and so leave the other side where it is."""
+        return fits_broadcast(self.frame, self.rows)
+
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the lookup side of a join; see :func:`broadcast_if_few`."""
+        """The rows, marked for the kind of join that their number allows."""
         return broadcast_if_few(self.frame, self.rows)
 
+    def look_up(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, among which a key may be hot, to this result."""
+        return lookup_join(rows, self.frame, keys, how, self.rows)
+
 
 class Scratch:
     """Space for the intermediate results of one piece of work.

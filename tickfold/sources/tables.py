@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.functions.dates import in_months, trade_month
@@ -20,11 +21,13 @@ class Partitioning:
     """Splits a table into folders ``name=value`` that are read and replaced on their own.
 
     ``condition`` may state the rows of some partitions in a form that a scan can skip data by.
+    ``cluster_by`` may name a column that divides the partitions further.
     """
 
     name: str
     value: Callable[[], Column]
     condition: Callable[[Collection], Column] | None = None
+    cluster_by: str | None = None
 
     def selects(self, partitions: Collection) -> Column:
         """Whether a row belongs to one of the partitions."""
@@ -33,15 +36,16 @@ class Partitioning:
         return self.value().isin(list(partitions))
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that a write makes few, well-sized files.
+        """Bring rows that are stored together into the same tasks, so that files get a good size.
 
-        Adaptive execution spreads a large partition over as many tasks as its size calls for.
+        Adaptive execution merges the small groups and splits the large ones.
         """
-        keyed = rows.withColumn("_partition", self.value())
-        return keyed.hint("rebalance", "_partition").drop("_partition")
+        group = F.col(self.cluster_by) if self.cluster_by else self.value()
+        return rows.withColumn("_group", group).hint("rebalance", "_group").drop("_group")
 
 
-BY_MONTH = Partitioning("trade_month", trade_month, in_months)
+# Clustering by date lets many tasks write one month, and lets a reader skip files within it.
+BY_MONTH = Partitioning("trade_month", trade_month, in_months, cluster_by="trade_date")
 
 
 @dataclass(frozen=True)

@@ -179,8 +179,7 @@ class Transaction:
     """Changes in the making. Drops concern only what was committed before, in whatever order."""
 
     def __init__(self, warehouse: Warehouse, job: str):
-        self.spark = warehouse.spark
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._job = job
         self._folders: list[FreshFolder] = []
         self._drops: list[tuple[str, set[str] | None]] = []
@@ -189,14 +188,14 @@ class Transaction:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The rows that the table would hold if the transaction ended now."""
-        warehouse = self._warehouse
+        warehouse = self.warehouse
         return warehouse._read(self.applied_to(warehouse._contents), table, partitions)
 
     def append(self, table: Table, rows: DataFrame, tallies: Tallies | None = None) -> Written:
         """Add rows to a table, creating it if need be. The tallies are computed by the write."""
-        folder = self._warehouse._fresh_folder(table)
+        folder = self.warehouse._fresh_folder(table)
         self._folders.append(folder)
-        written = self._warehouse._write(folder, table, rows, tallies)
+        written = self.warehouse._write(folder, table, rows, tallies)
         self.add(written)
         return written
 
@@ -224,8 +223,9 @@ class Transaction:
 
         The files are only ever read. Changes are written to the warehouse, a partition at a time.
         """
-        schema = table.conform(self.spark.read.parquet(path)).schema.toNullable()
-        part = Part(Files(self.spark, path).qualified(path), adopted=True)
+        spark = self.warehouse.spark
+        schema = table.conform(spark.read.parquet(path)).schema.toNullable()
+        part = Part(Files(spark, path).qualified(path), adopted=True)
         self.add(Written(table, schema, 0, {}, (part,)))
 
     def mark(self, name: str, value: Any) -> None:

@@ -12,9 +12,9 @@ from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, SET_ASIDE, daily_source
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
+from tickfold.operators.joins import lookup_join
 from tickfold.plans.running import Report, in_parallel, log, reporting
 from tickfold.plans.steps import append_cells, register
-from tickfold.sources.scratch import broadcast_if_few
 from tickfold.sources.tables import BY_MONTH, Table
 from tickfold.sources.warehouse import Transaction, Warehouse
 from tickfold.streaming import batches
@@ -76,8 +76,10 @@ def _start(
         months, files = batch.agg(F.collect_set(trade_month()), F.collect_set("_file")).first()
         _refuse_new_columns(source, files)
         feed = Feed([daily_source(source.name, batch.drop("_file"))], members)
-        loaded = broadcast_if_few(warehouse.read(BASELINE, months), warehouse.mark(BASELINE.name))
-        new = extract.loadable_rows(feed).transform(lambda r: r.join(loaded, DAY, "left_anti"))
+        loaded, at_most = warehouse.read(BASELINE, months), warehouse.mark(BASELINE.name)
+        new = extract.loadable_rows(feed).transform(
+            lambda rows: lookup_join(rows, loaded, DAY, "left_anti", at_most)
+        )
         cells, aside = in_parallel(
             batch.sparkSession,
             lambda: append_cells(change, new, ids),
