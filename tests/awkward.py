@@ -107,7 +107,8 @@ def tables(seed: int) -> dict[str, pa.Table]:
             null_share = random.choice([0.1, 0.1, 0.6, 0.9, 1])
             instrument = maybe([mostly_one(instruments)], 0.05)
             day = maybe(DATES[:4] if instrument in (3, 4) else DATES, 0.05)
-            rows.append((row_id, instrument, day, *[maybe(v, null_share) for v in measures.values()]))
+            values = [maybe(choices, null_share) for choices in measures.values()]
+            rows.append((row_id, instrument, day, *values))
         return table(", ".join([KEYS, *measures]), with_copies(rows))
 
     def description():
@@ -147,9 +148,12 @@ def tables(seed: int) -> dict[str, pa.Table]:
             ],
         ),
         "instrument": table(
-            "id bigint, isin string", [(i, random.choice(CODES)) for i in some_of(equities + futures)]
+            "id bigint, isin string",
+            [(one, random.choice(CODES)) for one in some_of(equities + futures)],
+        ),
+        "fin_element": table(
+            "id bigint, name string", [(one, maybe(TEXTS)) for one in some_of(equities)]
         ),
-        "fin_element": table("id bigint, name string", [(i, maybe(TEXTS)) for i in some_of(equities)]),
         "equity_future": table(
             "id bigint, equity_id bigint",
             [(one, maybe([mostly_one([*equities, 999])], 0.1)) for one in futures],
@@ -165,7 +169,8 @@ def tables(seed: int) -> dict[str, pa.Table]:
         "equity_record": table(RECORD, with_copies(records)),
         "target_attribute": table(REGISTRY.columns, ATTRIBUTES),
         "target_equity": table(
-            DIMENSION.columns, with_copies([(mostly_one(instruments), *description()) for _ in range(25)])
+            DIMENSION.columns,
+            with_copies([(mostly_one(instruments), *description()) for _ in range(25)]),
         ),
         "target_observation": table(
             OBSERVATIONS.columns,

@@ -55,7 +55,8 @@ def test_refresh_brings_active_equities_back_with_current_fields(space):
     once = bag(space.dimension)
     dimension.refresh_period(space, space.warehouse, PERIOD)
 
-    assert {(row[0], row[3]) for row in once} == {(1, "Alfa"), (2, "D'Beta"), (3, None), (4, "Delta")}
+    names = {(row[0], row[3]) for row in once}
+    assert names == {(1, "Alfa"), (2, "D'Beta"), (3, None), (4, "Delta")}
     assert bag(space.dimension) == once
 
 
@@ -103,7 +104,8 @@ def test_components_match_a_flood_fill(spark):
         expected.append(set(edge).union(*touching))
 
     found: dict[int, list] = {}
-    for node, component in connected_components(local_frame(spark, edges, "a long, b long")).collect():
+    labelled = connected_components(local_frame(spark, edges, "a long, b long"))
+    for node, component in labelled.collect():
         found.setdefault(component, []).append(node)
 
     assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in expected if len(g) > 1)
@@ -111,11 +113,13 @@ def test_components_match_a_flood_fill(spark):
 
 def test_codes_link_only_within_their_field_and_between_equities(spark):
     equities = [(1, "ab ", None), (2, " AB", "v"), (3, "", "V"), (4, "", "AB"), (5, "é", None)]
+    equities.append((6, "É", " "))
     instruments = [(4, "x"), (9, "x"), (5, None)]
 
     groups = identity_groups(
-        local_frame(spark, [*equities, (6, "É", " ")], "id long, ticker string, bloomberg_code string"),
+        local_frame(spark, equities, "id long, ticker string, bloomberg_code string"),
         local_frame(spark, instruments, "id long, isin string"),
     )
 
-    assert bag(groups) == Counter([(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)])
+    alone = [(one, one, 1) for one in (4, 5, 6)]
+    assert bag(groups) == Counter([(1, 1, 3), (2, 1, 3), (3, 1, 3), *alone])

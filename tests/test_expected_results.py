@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
+from tickfold.operators.joins import BROADCAST_ROWS_SETTING
 from tickfold.queries import (
     audits,
     audits_sql,
@@ -115,5 +116,7 @@ def test_on_the_sample_tables(spark, sample_dir, query):
 
 
 @each_query
-def test_on_awkward_rows(spark, awkward_dir, query):
+def test_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward_dir, settings, query):
+    settings({BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+
     assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)

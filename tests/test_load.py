@@ -156,7 +156,8 @@ def test_other_table_keeps_its_timestamp_and_sets_aside_rows_without_keys(spark,
     assert bag(warehouse.read(OBSERVATIONS)) == Counter(
         [(7, 1, jan(2), "2020-01-02 09:05:00.12"), (7, 2, jan(2), "NaN")]
     )
-    assert bag(warehouse.read(SET_ASIDE).select("reason")) == {("no_date",): 1, ("no_instrument",): 1}
+    reasons = warehouse.read(SET_ASIDE).select("reason")
+    assert bag(reasons) == {("no_date",): 1, ("no_instrument",): 1}
 
 
 @pytest.mark.parametrize("kind", ["array<int>", "binary", "map<int, int>", "struct<a: int>"])

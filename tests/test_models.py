@@ -151,7 +151,11 @@ def impute(spark, rows):
 
 def test_imputation_beats_the_opening_price_without_seeing_held_out_closes(spark):
     rows = list(imputation_rows(1200))
-    odd = [(-1, 1, day(0), 10, 11, 9, 1000), (-2, 1, day(0), 1e12, 0.01, 5, None), (-3, 1, None, 1, 1, 1, 1)]
+    odd = [
+        (-1, 1, day(0), 10, 11, 9, 1000),
+        (-2, 1, day(0), 1e12, 0.01, 5, None),
+        (-3, 1, None, 1, 1, 1, 1),
+    ]
     held_out = [row for row in rows if row[2] >= CUTOFF]
 
     found = impute(spark, rows + rows[:50] + odd)
@@ -214,7 +218,8 @@ def test_planted_errors_rank_first(spark):
     closes = {(e, 1, d): f"{close:.2f}" for _, e, d, close in sector_market(20)}
     ratings = {(e, 2, d): ("AA", "B", "CCC")[e % 3] for e, _, d in closes}
     paid = {(e, 3, d): str(d) for e, _, d in closes}
-    split = {key: f"{float(text) / 5:.2f}" for key, text in closes.items() if key[::2] > (19, day(30))}
+    after_split = [(19, 1, day(number)) for number in range(31, 70)]
+    split = {key: f"{float(closes[key]) / 5:.2f}" for key in after_split}
     # These values are corrupted on purpose for this test.
     planted = {
         (1, 1, day(20)): f"{float(closes[1, 1, day(20)]) * 10:.2f}",

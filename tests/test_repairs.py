@@ -47,7 +47,8 @@ def test_backfill_completes_loaded_days_without_changing_values(space):
 
 
 def test_backfill_with_more_measures_than_a_word_has_bits(spark, warehouse):
-    columns = "instrument_id long, trade_date date, " + ", ".join(f"m{n:03} int" for n in range(130))
+    measures = ", ".join(f"m{n:03} int" for n in range(130))
+    columns = f"instrument_id long, trade_date date, {measures}"
     rows = local_frame(spark, [(1, jan(1), *range(130))], columns)
     late = [0, 63, 64, 127, 129]
     early = rows.drop(*[f"m{n:03}" for n in late])

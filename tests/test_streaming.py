@@ -41,11 +41,12 @@ def reopened(warehouse):
 
 def test_days_loaded_by_the_stream_hide_nothing_even_after_a_restart(space, deliver):
     columns = f"{KEYS}, volume bigint"
-    inbox = deliver(columns, (1, 1, jan(1), 1), (2, 1, jan(2), 2), (3, 1, None, 3), (4, 9, jan(2), 4))
-    load_continuously({"instrument_daily": inbox}, space.members, space.warehouse)
+    first = [(1, 1, jan(1), 1), (2, 1, jan(2), 2), (3, 1, None, 3), (4, 9, jan(2), 4)]
+    inboxes = {"instrument_daily": deliver(columns, *first)}
+    load_continuously(inboxes, space.members, space.warehouse)
     deliver(columns, (5, 1, jan(2), 5), (2, 1, jan(2), 2), (6, 1, jan(1), 6))
 
-    report = load_continuously({"instrument_daily": inbox}, space.members, reopened(space.warehouse))
+    report = load_continuously(inboxes, space.members, reopened(space.warehouse))
 
     assert bag(space.observations) == Counter(STORED + [(1, 5, jan(2), v) for v in "225"])
     assert (report.counts["batches"], report.counts["cells"]) == (1, 2)
@@ -141,7 +142,8 @@ def test_older_record_that_comes_later_does_not_overwrite(spark, warehouse, deli
         return number, datetime(2020, 1, day), "desk", equity, *[None] * 9
 
     for rows in ([record(1, 9, 1), record(2, 1, None)], [record(3, 5, 1), record(4, 1, 2)]):
-        wait_for(current.current_equities(deliver(RECORD, *rows).stream(spark), reopened(warehouse)))
+        records = deliver(RECORD, *rows).stream(spark)
+        wait_for(current.current_equities(records, reopened(warehouse)))
 
     stored = reopened(warehouse).read(current.CURRENT_EQUITIES)
     assert bag(stored.select("id", "record_id")) == {(1, 1): 1, (2, 4): 1}

@@ -4,6 +4,9 @@ Two things are learned for each attribute from its own history: which formats it
 how far a number usually stands out from the days around it. A value's ``score`` is its surprise
 under either, in nats: a score of ``s`` means that such values are about ``e ** s`` times rarer than
 ordinary ones. That makes formats, jumps and attributes comparable.
+
+Both are learned on reduced data, distinct texts for the one and days for the other. Only the few
+texts and days that turn out suspicious are looked up in the long table again.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.parsing import NUMERIC_TYPES, is_number, parse_date
 from tickfold.model import DAY
+from tickfold.operators.registry import attribute_names, attribute_types, join_attributes
 from tickfold.sources.scratch import Scratch
 
 _CELL = [*DAY, "attribute_id"]
 _LONGEST_CATEGORY = 16
-_LONGEST_PATTERN = 24
-_STEPS_PER_DOUBLING = 4
+_LONGEST_PATTERN = 96
+_SIZES_PER_DOUBLING = 4
 
 
 def rank_anomalies(
@@ -28,117 +32,131 @@ def rank_anomalies(
     level of the surrounding days. Repeats are scored once and counted in ``copies``.
     """
     scratch = Scratch(observations.sparkSession, "anomalies")
-    values = scratch.store(_described(observations, registry)).frame
-    formats = scratch.store(_format_surprise(values).where(F.col("score") >= least_score))
-    jumps = scratch.store(_jumps(values)).frame
-    sizes = scratch.store(_jump_surprise(jumps).where(F.col("score") >= least_score))
-
-    shown = [*_CELL, "name", "value", "copies", "reason", "expected", "score"]
-    suspects = values.join(formats.lookup, ["attribute_id", "format"]).select(shown)
-    suspects = suspects.union(jumps.join(sizes.lookup, ["attribute_id", "size"]).select(shown))
-    worst = F.max(F.struct("score", "reason", "expected")).alias("worst")
-    once = suspects.groupBy(shown[:-3]).agg(worst).select(*shown[:-3], "worst.*")
+    verdict = ["score", "reason", "expected"]
+    formats, jumps = (
+        find(observations, registry, least_score, scratch).select(*_CELL, "value", *verdict)
+        for find in (_unusual_formats, _unusual_jumps)
+    )
+    worst = (
+        formats.union(jumps)
+        .groupBy(*_CELL, "value", *verdict)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy(*_CELL, "value")
+        .agg(F.max(F.struct(*verdict, "copies")).alias("worst"))
+        .select(*_CELL, "value", "worst.*")
+    )
     ranking = Window.partitionBy("attribute_id").orderBy(F.desc("score"), *DAY, "value")
-    ranked = once.select(*shown, F.row_number().over(ranking).alias("place"))
-    return ranked.where(F.col("place") <= places)
+    ranked = worst.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    return ranked.join(attribute_names(registry), "attribute_id", "left").select(
+        "attribute_id", "name", "place", *DAY, "value", "copies", *verdict
+    )
 
 
-def _described(observations: DataFrame, registry: DataFrame) -> DataFrame:
-    """The distinct observations, each with its ``format`` and, if it is one, its ``number``."""
-    value, kind = F.col("value"), F.col("type_name")
-    attributes = registry.withColumnRenamed("id", "attribute_id")
-    impossible = F.when((kind == "DATE") & parse_date(value).isNull(), "(no date)")
-    return (
-        observations.groupBy(*_CELL, "value")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .join(attributes, "attribute_id", "left")
-        .withColumn("format", F.concat_ws(" ", _format(value), impossible))
-        .withColumn("number", F.when(kind.isin(*NUMERIC_TYPES) & is_number(value), value.try_cast("double")))
-        .drop("type_name")
+def _unusual_formats(
+    observations: DataFrame, registry: DataFrame, least_score: float, scratch: Scratch
+) -> DataFrame:
+    """The observations whose format is much rarer than their attribute's are on average.
+
+    In free text every format is rare, so none is surprising.
+    """
+    counted = observations.groupBy("attribute_id", "value").count()
+    typed = join_attributes(counted, attribute_types(registry), "left")
+    # A digest stands in for the text, which may be too long for a lookup.
+    digest = F.xxhash64("attribute_id", "value").alias("digest")
+    texts = scratch.store(typed.select("attribute_id", digest, "count", _format())).frame
+
+    uses = F.col("uses")
+    formats = texts.groupBy("attribute_id", "format").agg(F.sum("count").alias("uses"))
+    usual = formats.groupBy("attribute_id").agg(
+        (F.sum(uses * F.log(uses)) / F.sum(uses)).alias("typical"),
+        F.max_by("format", F.struct("uses", "format")).alias("expected"),
     )
+    scored = formats.join(usual, "attribute_id").select(
+        "attribute_id", "format", "expected", _score(F.col("typical") - F.log(uses))
+    )
+    rare = scratch.store(scored.where(F.col("score") >= least_score))
+    suspicious = scratch.store(rare.look_up(texts, ["attribute_id", "format"]).drop("attribute_id"))
+    found = suspicious.look_up(observations.select("*", digest), ["digest"])
+    return found.withColumn("reason", F.lit("unusual_format"))
 
 
-def _format(value: Column) -> Column:
-    """A short word stands for itself. Otherwise digits become 9 and words become a.
+def _format() -> Column:
+    """The pattern of ``value``: digits become 9, and in all but short texts words become a.
 
     The digits before a decimal point shrink to one, so that 7.50 and 1234.00 share the format 9.99.
     """
+    value = F.col("value")
     pattern = F.translate(value, "012345678", "9" * 9)
-    pattern = F.regexp_replace(pattern, r"\A(-?)9{1,20}(?=[.,E]|\z)", "$19")
-    short = F.length(value) <= _LONGEST_CATEGORY
+    pattern = F.regexp_replace(pattern, r"\A(-?9)9{0,19}(?=[.,E]|\z)", "$1")
     wordless = F.regexp_replace(pattern, r"[\p{L}\p{M}]+( [\p{L}\p{M}]+)*", "a")
-    return (
-        F.when(short, pattern)
-        .when(F.length(value) > 4 * _LONGEST_PATTERN, "(long text)")
-        .otherwise(wordless)
+    shape = (
+        F.when(F.length(value) <= _LONGEST_CATEGORY, pattern)
+        .when(F.length(value) <= _LONGEST_PATTERN, wordless)
+        .otherwise("(long text)")
     )
+    impossible = (F.col("type_name") == "DATE") & parse_date(value).isNull()
+    return F.concat_ws(" ", shape, F.when(impossible, "(no date)")).alias("format")
 
 
-def _format_surprise(values: DataFrame) -> DataFrame:
-    """How much rarer each format is than the attribute's values are on average.
+def _unusual_jumps(
+    observations: DataFrame, registry: DataFrame, least_score: float, scratch: Scratch
+) -> DataFrame:
+    """The numbers that stand out further than they do on all but a few of the attribute's days.
 
-    In free text every format is rare, so none is surprising.
+    Every day counts once, so a busy instrument does not set the standard for the others.
     """
-    counts = values.groupBy("attribute_id", "format").count()
-    uses = F.col("count")
-    usual = counts.groupBy("attribute_id").agg(
-        (F.sum(uses * F.log(uses)) / F.sum(uses)).alias("typical"),
-        F.max_by("format", F.struct("count", "format")).alias("expected"),
-    )
-    return counts.join(usual, "attribute_id").select(
-        "attribute_id",
-        "format",
-        F.lit("unusual_format").alias("reason"),
-        "expected",
-        F.round(F.col("typical") - F.log(uses), 6).alias("score"),
-    )
+    numeric = attribute_names(registry.where(F.col("type_name").isin(*NUMERIC_TYPES)))
+    numbers = join_attributes(observations, numeric).where(is_number(F.col("value")))
+    numbers = numbers.withColumn("level", F.asinh(F.col("value").try_cast("double")))
+    days = scratch.store(_daily_jumps(numbers)).frame
+
+    # The sizes form a histogram of about a hundred bins, so these windows are that short.
+    attribute = Window.partitionBy("attribute_id")
+    as_large = F.sum("count").over(attribute.orderBy(F.desc("size")))
+    rarity = _score(F.log(F.sum("count").over(attribute) / as_large))
+    scored = days.groupBy("attribute_id", "size").count().select("attribute_id", "size", rarity)
+    rare = scratch.store(scored.where(F.col("score") >= least_score))
+    suspicious = scratch.store(rare.look_up(days, ["attribute_id", "size"], "left_semi"))
 
+    level = F.col("level")
+    sized = suspicious.look_up(numbers, _CELL).withColumn("size", _jump_size(level))
+    expected = F.sinh(_nearest_level(level)).cast("float").cast("string")
+    found = rare.look_up(sized, ["attribute_id", "size"])
+    return found.withColumns({"reason": F.lit("unusual_jump"), "expected": expected})
 
-def _jumps(values: DataFrame) -> DataFrame:
-    """Each number with the ``size`` of its distance to the nearest of the surrounding days.
 
-    Taking the nearest means that a lasting change, such as a split, is no jump, and neither is the
-    day after a typing error. Distances are on a signed logarithmic scale.
-    """
-    numbers = values.where(F.col("number").isNotNull())
+def _daily_jumps(numbers: DataFrame) -> DataFrame:
+    """Each day of a series with the levels ``before`` and ``after`` it, and its largest jump."""
     series = Window.partitionBy("instrument_id", "attribute_id").orderBy("trade_date")
-    before, after = (F.lag("level", days).over(series) for days in (1, -1))
+
+    def level(days_on: int) -> Column:
+        return F.lead((F.col("low") + F.col("high")) / 2, days_on).over(series)
+
     # At either end of a series, the second day inwards stands in for the missing neighbour.
-    around = (
+    around = {"before": F.coalesce(level(-1), level(2)), "after": F.coalesce(level(1), level(-2))}
+    largest = F.greatest(_jump_size(F.col("low")), _jump_size(F.col("high")))
+    return (
         numbers.groupBy(_CELL)
-        .agg(F.avg(F.asinh("number")).alias("level"))
-        .select(
-            *_CELL,
-            F.coalesce(before, F.lead("level", 2).over(series)).alias("before"),
-            F.coalesce(after, F.lag("level", 2).over(series)).alias("after"),
-        )
+        .agg(F.min("level").alias("low"), F.max("level").alias("high"))
+        .withColumns(around)
         .dropna()
-    )
-    level = F.asinh("number")
-    nearest = F.when(
-        F.abs(level - F.col("before")) <= F.abs(level - F.col("after")), F.col("before")
-    ).otherwise(F.col("after"))
-    size = F.floor(F.log2(F.abs(level - nearest) + 1e-6) * _STEPS_PER_DOUBLING)
-    return numbers.join(around, _CELL).select(
-        *_CELL,
-        "name",
-        "value",
-        "copies",
-        F.sinh(nearest).cast("float").cast("string").alias("expected"),
-        size.alias("size"),
+        .select(*_CELL, *around, largest.alias("size"))
     )
 
 
-def _jump_surprise(jumps: DataFrame) -> DataFrame:
-    """For each size of jump, how rare it is among the attribute's numbers to jump at least so far.
+def _nearest_level(level: Column) -> Column:
+    """The nearer of the levels around a day.
 
-    The sizes are a histogram of about a hundred bins, so the windows here are that short.
+    Measuring from there means that a lasting change, such as a split, is no jump, and neither is
+    the day after a typing error. Levels are on a signed logarithmic scale.
     """
-    attribute = Window.partitionBy("attribute_id")
-    share = F.sum("count").over(attribute.orderBy(F.desc("size"))) / F.sum("count").over(attribute)
-    return jumps.groupBy("attribute_id", "size").count().select(
-        "attribute_id",
-        "size",
-        F.lit("unusual_jump").alias("reason"),
-        F.round(-F.log(share), 6).alias("score"),
-    )
+    before, after = F.col("before"), F.col("after")
+    return F.when(F.abs(level - before) <= F.abs(level - after), before).otherwise(after)
+
+
+def _jump_size(level: Column) -> Column:
+    return F.floor(F.log2(F.abs(level - _nearest_level(level)) + 1e-6) * _SIZES_PER_DOUBLING)
+
+
+def _score(surprise: Column) -> Column:
+    return F.round(surprise, 6).alias("score")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.text import fold_code
 from tickfold.operators.components import connected_components
-from tickfold.operators.grouping import lookup_table
+from tickfold.operators.joins import salted_join
 from tickfold.operators.reshape import unpivot
 
 CODES = ("ticker", "bloomberg_code", "isin")
@@ -20,14 +20,14 @@ def identity_groups(equities: DataFrame, instruments: DataFrame) -> DataFrame:
     described = equities.join(instruments.select("id", "isin"), "id", "left")
     codes = unpivot(described, ["id"], {code: fold_code(F.col(code)) for code in CODES})
     codes = codes.where(F.col("value") != "")
-    first_holders = lookup_table(codes, ["name", "value"], F.min("id").alias("b"))
-    links = codes.join(first_holders, ["name", "value"]).select(F.col("id").alias("a"), "b")
+    first_holders = codes.groupBy("name", "value").agg(F.min("id").alias("first"))
+    links = salted_join(codes, first_holders, ["name", "value"]).select("id", "first")
 
-    linked = connected_components(links).withColumnRenamed("node", "id")
-    groups = lookup_table(
-        linked, ["component"], F.min("id").alias("lowest"), F.count("id").alias("size")
+    linked = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "id")
+    groups = linked.groupBy("component").agg(
+        F.min("id").alias("lowest"), F.count("id").alias("size")
     )
-    return equities.join(linked.join(groups, "component"), "id", "left").select(
+    return equities.join(salted_join(linked, groups, ["component"]), "id", "left").select(
         "id",
         F.coalesce("lowest", "id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

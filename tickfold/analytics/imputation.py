@@ -36,7 +36,8 @@ def impute_closes(daily: DataFrame, members: DataFrame, train_before: date) -> D
     for_training = has_close & (F.col("trade_date") < train_before)
 
     def members_once(condition: Column) -> DataFrame:
-        return lookup_join(rows.where(condition), members, ["instrument_id"], "left_semi").distinct()
+        chosen = rows.where(condition)
+        return lookup_join(chosen, members, ["instrument_id"], "left_semi").distinct()
 
     weights = _fit(members_once(for_training))
     return members_once(~for_training).select(

@@ -11,6 +11,7 @@ from tickfold.functions.dates import trade_month
 from tickfold.model import DAY
 from tickfold.operators.asof import as_of
 from tickfold.operators.grouping import current_rows
+from tickfold.operators.joins import lookup_join, salted_join
 from tickfold.sources.scratch import Scratch
 
 
@@ -26,7 +27,7 @@ def log_return() -> Column:
 
 
 def closes(daily: DataFrame, members: DataFrame | None = None) -> DataFrame:
-    """The days whose current row has a positive ``close_price``, of all or only some instruments."""
+    """The days whose current row has a positive ``close_price``, for ``members`` if given."""
     current = current_rows(daily.select("id", *DAY, "close_price")).drop("id")
     positive = current.where(F.col("close_price") > 0)
     return positive if members is None else positive.join(members, "instrument_id", "left_semi")
@@ -90,7 +91,8 @@ def most_traded(daily: DataFrame, equities: DataFrame, places: int = 10) -> Data
         .agg(F.sum("turnover").alias("turnover"))
     )
     labels = equities.select(F.col("id").alias("instrument_id"), "sector", "ticker")
-    ranking = Window.partitionBy("trade_month", "sector").orderBy(F.desc("turnover"), "instrument_id")
+    peers = Window.partitionBy("trade_month", "sector")
+    ranking = peers.orderBy(F.desc("turnover"), "instrument_id")
     return (
         monthly.join(labels, "instrument_id")
         .withColumn("place", F.row_number().over(ranking))
@@ -104,22 +106,20 @@ def futures_basis(daily: DataFrame, futures: DataFrame, equities: DataFrame) ->
 
     That close is looked up once per equity and date, however many futures the equity has.
     """
-    all_closes = closes(daily)
-    underlying = futures.select(F.col("id").alias("future_id"), "equity_id").join(
-        equities.select(F.col("id").alias("equity_id")), "equity_id", "left_semi"
-    )
-    future_closes = all_closes.toDF("future_id", "trade_date", "future_close")
-    future_closes = (
-        Scratch(daily.sparkSession, "futures").store(future_closes.join(underlying, "future_id")).frame
-    )
-    equity_closes = all_closes.toDF("equity_id", "trade_date", "equity_close")
-    equity_closes = equity_closes.join(underlying.select("equity_id").distinct(), "equity_id")
+    listed = equities.select(F.col("id").alias("equity_id"))
+    pairs = futures.select(F.col("id").alias("future_id"), "equity_id")
+    pairs = lookup_join(pairs, listed, ["equity_id"], "left_semi")
+    involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("instrument_id")).distinct()
+    known = Scratch(daily.sparkSession, "closes").store(closes(daily, involved)).frame
+
+    future_closes = known.toDF("future_id", "trade_date", "future_close").join(pairs, "future_id")
+    equity_closes = known.toDF("equity_id", "trade_date", "equity_close")
     looked_up = as_of(
         future_closes.select("equity_id", "trade_date").distinct(),
         equity_closes.withColumn("equity_date", F.col("trade_date")),
         "equity_id",
     )
-    return future_closes.join(looked_up, ["equity_id", "trade_date"]).select(
+    return salted_join(future_closes, looked_up, ["equity_id", "trade_date"]).select(
         "future_id",
         "trade_date",
         "equity_id",

@@ -1,6 +1,6 @@
 """Propose a sector for each equity from the way its price moves with those of other equities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.analytics.prices import closes, log_return
@@ -23,7 +23,8 @@ def predict_sectors(daily: DataFrame, equities: DataFrame, least_days: int = 60)
     """
     label = F.nullif(F.lower(F.trim("sector")), F.lit(""))
     labels = equities.select(F.col("id").alias("instrument_id"), label.alias("label"))
-    moves = Scratch(daily.sparkSession, "sectors").store(_moves(daily, labels, least_days)).frame
+    scratch = Scratch(daily.sparkSession, "sectors")
+    moves = scratch.store(_moves(daily, labels, least_days)).frame
     participants = moves.where(F.col("move").isNull()).select("instrument_id", "label")
 
     commonest = (
@@ -33,18 +34,21 @@ def predict_sectors(daily: DataFrame, equities: DataFrame, least_days: int = 60)
         F.when(F.lit(holders > 1) | ~F.col("label").eqNullSafe(sector), sector)
         for sector, holders in commonest
     ]
-    nearest = _nearest_sectors(moves.where(F.col("move").isNotNull()))
+    nearest = _nearest_sectors(moves.where(F.col("move").isNotNull()), scratch)
     return participants.join(nearest, "instrument_id", "left").select(
         "instrument_id", "label", F.coalesce("sector", *fallbacks).alias("predicted_sector")
     )
 
 
+def _cut_off(value: Column, limit: float) -> Column:
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
+
+
 def _moves(daily: DataFrame, labels: DataFrame, least_days: int) -> DataFrame:
     """The participants' days with their scaled return as ``move``, which is null on the first."""
     equity = Window.partitionBy("instrument_id")
-    size = F.when(F.col("return").isNotNull(), F.least(F.abs("return"), F.lit(_LARGEST_USUAL_RETURN)))
-    scaled = F.col("return") * _UNIT / F.greatest("usual", F.lit(1e-12))
-    move = F.signum(scaled) * F.least(F.abs(scaled), F.lit(_LARGEST_MOVE))
+    size = F.abs(_cut_off(F.col("return"), _LARGEST_USUAL_RETURN))
+    move = _cut_off(F.col("return") * _UNIT / F.greatest("usual", F.lit(1e-12)), _LARGEST_MOVE)
     return (
         closes(daily)
         .join(labels, "instrument_id")
@@ -55,9 +59,9 @@ def _moves(daily: DataFrame, labels: DataFrame, least_days: int) -> DataFrame:
     )
 
 
-def _nearest_sectors(moves: DataFrame) -> DataFrame:
+def _nearest_sectors(moves: DataFrame, scratch: Scratch) -> DataFrame:
     """The best ``sector`` of each equity that shares a date with some other labelled equity."""
-    sector_days = (
+    sector_days = scratch.store(
         moves.where(F.col("label").isNotNull())
         .groupBy(F.col("label").alias("sector"), "trade_date")
         .agg(F.sum("move").alias("total"), F.count(F.lit(1)).alias("equities"))
@@ -66,11 +70,12 @@ def _nearest_sectors(moves: DataFrame) -> DataFrame:
     others = F.col("equities") - own
     # One more in the divisor shrinks the mean of a day with few equities towards zero.
     centroid = ((F.col("total") - own * F.col("move")) / (others + 1)).cast("bigint")
+    score = F.sum(F.col("move") * centroid) / F.sqrt(F.sum(centroid * centroid) + 1)
     scores = (
-        moves.join(sector_days, "trade_date")
+        sector_days.look_up(moves, ["trade_date"])
         .where(others > 0)
         .groupBy("instrument_id", "sector")
-        .agg((F.sum(F.col("move") * centroid) / F.sqrt(F.sum(centroid * centroid) + 1)).alias("score"))
+        .agg(score.alias("score"))
     )
     best = F.max_by("sector", F.struct("score", "sector"))
     return scores.groupBy("instrument_id").agg(best.alias("sector"))

@@ -74,14 +74,14 @@ def with_faults(source: WideSource, known: DataFrame) -> DataFrame:
 def dangling_ids(catalog: Catalog, links: Iterable[Link] = LINKS) -> DataFrame:
     """Each value of a linking column that its parent table lacks, with the rows that hold it."""
 
-    def dangling(link: Link) -> DataFrame:
-        values = catalog.table(link.table).select(F.col(link.column).alias("id")).dropna()
-        parents = catalog.table(link.parent).select("id")
-        uses = values.withColumn("used", F.lit(True)).union(parents.withColumn("used", F.lit(False)))
-        return uses.select(F.lit(f"{link.table}.{link.column}").alias("link"), "id", "used")
+    def both_ends(link: Link) -> DataFrame:
+        name = F.lit(f"{link.table}.{link.column}")
+        uses = catalog.table(link.table).select(name, link.column, F.lit(True))
+        parents = catalog.table(link.parent).select(name, "id", F.lit(False))
+        return uses.union(parents).toDF("link", "id", "used").where(F.col("id").isNotNull())
 
     return (
-        stack(map(dangling, links))
+        stack(map(both_ends, links))
         .groupBy("link", F.col("id").alias("missing_id"))
         .agg(F.count(F.lit(1)).alias("row_count"), F.bool_and("used").alias("orphaned"))
         .where("orphaned")

@@ -1,6 +1,6 @@
 """Compare what the sources hold with what the target holds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from tickfold.market import DESCRIPTION
 from tickfold.model import DAY, Feed, Period, WideSource
 from tickfold.operators import extract
 from tickfold.operators.dimension import describe_equities
-from tickfold.operators.grouping import lookup_table
+from tickfold.operators.joins import salted_join
 from tickfold.operators.registry import with_names
 from tickfold.operators.reshape import to_cells
 from tickfold.sources.frames import stack
@@ -22,8 +22,8 @@ _TOTAL = "decimal(38,8)"
 
 def cell_differences(feed: Feed, registry: DataFrame, observations: DataFrame) -> DataFrame:
     """Every value of a loaded day that the sources and the target hold unequally often."""
-    loaded = feed.keep_members(lookup_table(observations, DAY))
-    rows = feed.transform(lambda wide: wide.join(loaded, DAY, "left_semi"))
+    loaded = feed.keep_members(observations.select(*DAY).distinct())
+    rows = feed.transform(lambda wide: salted_join(wide, loaded, DAY, "left_semi"))
     cells = stack(to_cells(source) for source in rows).withColumn("in_source", F.lit(True))
     stored = with_names(observations, registry).withColumn("in_source", F.lit(False))
     return (
@@ -83,7 +83,7 @@ def _source_totals(source: WideSource) -> DataFrame:
     return monthly.select("trade_month", F.inline("totals")).where(F.col("source_cells") > 0)
 
 
-def _summable(source: WideSource, name: str):
+def _summable(source: WideSource, name: str) -> Column:
     """Integers are added as decimals, because their sum may not fit a bigint."""
     is_integer = isinstance(source.rows.schema[name].dataType, T.IntegralType)
     return column(name).cast("decimal(20,0)") if is_integer else column(name)
@@ -154,7 +154,8 @@ def dimension_drift(catalog: Catalog, dimension: DataFrame) -> DataFrame:
     The index code is left out, since an equity rightly has several.
     """
     fields = [field for field in DESCRIPTION if field != "b3_code"]
-    stored = dimension.select("id", *fields).distinct().alias("stored")
+    stored = dimension.select("id", F.struct(*fields).alias("stored"))
+    master = describe_equities(catalog).select("id", F.struct(*fields).alias("source"))
     pairs = [
         F.struct(
             F.lit(field).alias("field"),
@@ -164,7 +165,7 @@ def dimension_drift(catalog: Catalog, dimension: DataFrame) -> DataFrame:
         for field in fields
     ]
     return (
-        stored.join(describe_equities(catalog).alias("source"), "id")
+        salted_join(stored, master, ["id"])
         .select("id", F.inline(F.array(pairs)))
         .where(~F.col("stored_value").eqNullSafe(F.col("source_value")))
         .distinct()

@@ -1,11 +1,12 @@
 """How the columns of the sources relate to the registry, and what is in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.text import as_text, column
 from tickfold.model import DAY, Feed, WideSource
-from tickfold.operators.grouping import lookup_table
+from tickfold.operators.extract import member_rows
+from tickfold.operators.joins import salted_join
 from tickfold.operators.registry import column_catalog, with_names
 from tickfold.operators.reshape import to_cells, unpivot
 from tickfold.sources.frames import local_frame, stack
@@ -59,16 +60,16 @@ def renamed_attributes(
 
     A pair is ``likely`` a rename if that is so on ``likely_percent`` of the old name's days.
     """
-    retired = registry.where(~F.col("name").isin(feed.measure_names))
-    old_values = with_names(observations, retired).withColumnRenamed("name", "old_name").distinct()
-    old = Scratch(registry.sparkSession, "retired").store(old_values).frame
+    scratch = Scratch(registry.sparkSession, "retired")
+    retired = with_names(observations, registry.where(~F.col("name").isin(feed.measure_names)))
+    values = scratch.store(retired.withColumnRenamed("name", "old_name").distinct()).frame
+    days = scratch.store(values.select(*DAY, "old_name").distinct())
+    old_days = days.frame.groupBy("old_name").agg(F.count(F.lit(1)).alias("old_days"))
 
-    old_days = old.groupBy("old_name").agg(F.count_distinct(*DAY).alias("old_days"))
-    days = feed.keep_members(lookup_table(old, DAY))
-    candidates = feed.transform(lambda rows: rows.join(days, DAY, "left_semi"))
+    candidates = member_rows(feed).transform(lambda rows: days.look_up(rows, DAY, "left_semi"))
     cells = stack(to_cells(source) for source in candidates).withColumnRenamed("name", "new_name")
     equal_days = (
-        cells.join(old, [*DAY, "value"])
+        salted_join(cells, values, [*DAY, "value"])
         .groupBy("old_name", "new_name")
         .agg(F.count_distinct(*DAY).alias("equal_days"))
     )
@@ -89,7 +90,7 @@ def profile_columns(feed: Feed) -> DataFrame:
 def _profile(source: WideSource) -> DataFrame:
     """Usage is totalled per instrument while the rows are wide; only variety needs every cell."""
 
-    def usage(name: str):
+    def usage(name: str) -> Column:
         date = F.when(column(name).isNotNull(), F.col("trade_date"))
         return F.struct(
             F.lit(name).alias("name"),

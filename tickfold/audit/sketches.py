@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tickfold.functions.dates import trade_month
 from tickfold.functions.parsing import NUMERIC_TYPES, is_number
 from tickfold.model import DAY
-from tickfold.operators.joins import frequent_values
 from tickfold.operators.registry import attribute_names, join_attributes
 
+_SKETCH_GROUPS = 512
+
 
 def attribute_cardinality(observations: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Rows, distinct values and distinct instruments of each attribute, by month and overall.
@@ -59,12 +60,18 @@ def value_quantiles(
 def heavy_instruments(observations: DataFrame, share: float = 0.01) -> DataFrame:
     """Every instrument with more than ``share`` of all rows, and none with under half of that.
 
-    The sketch is sized so that its error is well within the margin on either side of the cut,
-    which lies at three quarters of ``share``.
+    A frequent-items sketch that tracks ``n`` items miscounts by less than ``3 / n`` of the rows.
+    It is sized to keep that well within the margin on either side of the cut, which lies at three
+    quarters of ``share``. The tasks' sketches are merged in two steps, so no task receives all.
     """
-    top = frequent_values(F.col("instrument_id"), int(2 / share))
+    reported = int(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(instrument_id, {20 * reported})")
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})")
     return (
-        observations.agg(top.alias("top"), F.count(F.lit(1)).alias("total_rows"))
+        observations.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(sketch.alias("sketch"), F.count(F.lit(1)).alias("rows"))
+        .groupBy(F.lit(True))
+        .agg(merged.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("instrument_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )

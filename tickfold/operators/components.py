@@ -5,9 +5,10 @@ shrinks any component by a constant share, so the number of passes grows with th
 largest one rather than with the length of its chains, and each pass is cheaper than the last.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.operators.joins import lookup_join
 from tickfold.sources.scratch import Scratch, Stored
 
 
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[Stored] = []
     while remaining.rows:
         passes.append(scratch.store(_leaders(remaining.frame, seed=len(passes))))
-        remaining = scratch.store(_contracted(remaining.frame, passes[-1].lookup))
+        remaining = scratch.store(_contracted(remaining.frame, passes[-1]))
 
     labels = remaining.frame.toDF("node", "component").limit(0)
     for leaders in reversed(passes):
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = leaders.frame.join(later, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
-    return labels
+    return scratch.store(labels).frame
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
@@ -46,6 +47,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("winner", draw("winner")).alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    renamed = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    return _simplified(renamed.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
+def _contracted(edges: DataFrame, leaders: Stored) -> DataFrame:
+    for end in ("a", "b"):
+        renamed = leaders.frame.toDF(end, f"new_{end}")
+        edges = lookup_join(edges, renamed, [end], lookup_rows=leaders.rows)
+    return _simplified(edges.select("new_a", "new_b").toDF("a", "b"))

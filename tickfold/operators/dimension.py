@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tickfold.market import DESCRIPTION
 from tickfold.operators.grouping import latest
+from tickfold.operators.joins import salted_join
 from tickfold.operators.reshape import as_records
+from tickfold.sources.frames import stack
 from tickfold.sources.tables import Catalog
 
 RECORD_ORDER = ["sent_at", "record_id"]
@@ -30,14 +32,16 @@ def future_codes(catalog: Catalog) -> DataFrame:
     return futures.select(F.col("equity_id").alias("id"), "b3_code")
 
 
-def with_codes(equities: DataFrame, codes: DataFrame) -> DataFrame:
-    """The dimension's ten columns: a row per equity and code, or one with a null for no code."""
-    return equities.join(codes, "id", "left").select("id", *DESCRIPTION)
+def join_master_tables(catalog: Catalog) -> DataFrame:
+    """The dimension's columns with a row per future, and one for each equity that has none."""
+    equities, codes = describe_equities(catalog), future_codes(catalog)
+    rows = stack([salted_join(codes, equities, ["id"]), not_yet_in(equities, codes)])
+    return rows.select("id", *DESCRIPTION)
 
 
-def not_yet_in(equities: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The equities whose id has no row in the dimension."""
-    return equities.join(dimension.select("id").distinct(), "id", "left_anti")
+def not_yet_in(equities: DataFrame, table: DataFrame) -> DataFrame:
+    """The equities whose id has no row in the table."""
+    return equities.join(table.select("id").distinct(), "id", "left_anti")
 
 
 def flatten(catalog: Catalog, known: DataFrame | None = None) -> DataFrame:
@@ -49,7 +53,7 @@ def flatten(catalog: Catalog, known: DataFrame | None = None) -> DataFrame:
     equities = describe_equities(catalog)
     if known is not None:
         equities = not_yet_in(equities, known)
-    return with_codes(equities, future_codes(catalog).distinct())
+    return equities.join(future_codes(catalog).distinct(), "id", "left").select("id", *DESCRIPTION)
 
 
 def identified(records: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tickfold.functions.dates import trade_month
 from tickfold.functions.text import column
 from tickfold.model import DAY, Feed, Period, WideSource
-from tickfold.operators.grouping import keys_not_in, lookup_table
-from tickfold.operators.joins import lookup_join
+from tickfold.operators.grouping import keys_not_in
+from tickfold.operators.joins import lookup_join, salted_join
 from tickfold.operators.reshape import as_records
 from tickfold.sources.frames import stack
 
@@ -49,9 +49,8 @@ def member_rows(feed: Feed) -> Feed:
     """The rows of the feed's members."""
     if feed.members is None:
         return feed.transform(feed.keep_members)
-    count = feed.members.count()
     return feed.transform(
-        lambda rows: lookup_join(rows, feed.members, ["instrument_id"], "left_semi", count)
+        lambda rows: lookup_join(rows, feed.members, ["instrument_id"], "left_semi")
     )
 
 
@@ -70,8 +69,9 @@ def new_rows(feed: Feed, observations: DataFrame) -> Feed:
 
     An undated row matches no loaded day, so it counts as new.
     """
-    loaded = lookup_table(observations, DAY)
-    return member_rows(feed.map(with_cells)).transform(lambda r: r.join(loaded, DAY, "left_anti"))
+    loaded = observations.select(*DAY).distinct()
+    candidates = member_rows(feed.map(with_cells))
+    return candidates.transform(lambda rows: salted_join(rows, loaded, DAY, "left_anti"))
 
 
 def source_days(feed: Feed) -> DataFrame:
@@ -115,6 +115,6 @@ def unloadable_records(feed: Feed) -> DataFrame:
 
 def side_by_side(feed: Feed) -> DataFrame:
     """The rows of all sources in one table: ``source``, the keys, then every other column."""
-    rows = stack(source.rows.withColumn("source", F.lit(source.name)) for source in feed.sources[::-1])
+    rows = stack(s.rows.withColumn("source", F.lit(s.name)) for s in reversed(feed.sources))
     first = [name for name in ("source", "id", *DAY) if name in rows.columns]
     return rows.select(*first, *[column(name) for name in rows.columns if name not in first])

@@ -5,31 +5,27 @@ All of them aggregate within each task before the shuffle, so a hot key arrives
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfold.functions.text import column
 from tickfold.model import DAY
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, to be joined to rows among which a key may be hot.
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in ``order``. Rows that tie must be copies.
 
-    Adaptive execution splits a hot partition of a join only if both sides come straight from a
-    shuffle. A plain ``groupBy`` would hand its partitioning on to the join and so rule that out.
-    Grouping by a digest of the keys as well makes the join shuffle the reduced rows afresh.
+    Taken column by column, values of fixed width can be aggregated in a hash table. Text makes
+    Spark sort in any case, and then it is cheaper to carry the row as a whole.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
-    if aggregates:
-        return rows.groupBy(digest, *keys).agg(*aggregates).drop("_digest")
-    return rows.select(digest, *keys).distinct().drop("_digest")
-
-
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in ``order``. Rows that tie must be copies."""
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    others = [name for name in rows.columns if name not in keys]
-    newest = rows.groupBy(*keys).agg(*[F.max_by(column(n), rank).alias(n) for n in others])
+    others = [field for field in rows.schema if field.name not in keys]
+    groups = rows.groupBy(*keys)
+    if len(order) == 1 and not any(isinstance(f.dataType, T.StringType) for f in others):
+        newest = groups.agg(*[F.max_by(column(f.name), order[0]).alias(f.name) for f in others])
+    else:
+        row = F.struct([column(field.name) for field in others])
+        newest = groups.agg(F.max_by(row, F.struct(*order)).alias("row")).select(*keys, "row.*")
     return newest.select(*map(column, rows.columns))
 
 

@@ -1,24 +1,36 @@
-"""Joins of many rows to a lookup table, for data in which one key may hold most of the rows."""
+"""Joins of many rows to a lookup table, for data in which one key may hold most of the rows.
+
+The lookup has few rows per key, and the join is an inner, left, semi or anti join.
+"""
 
 from collections.abc import Sequence
-from math import ceil
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickfold.sources.frames import local_frame
+
 BROADCAST_ROWS_SETTING = "spark.tickfold.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Keys beyond the hottest hundred hold under 1 percent each, and are left to adaptive execution.
-_HOT_KEYS = 100
+# Hot keys are looked for in this share of the rows. The join itself always sees every row.
+_PROBED_SHARE = 0.01
+_LEAST_SIGHTINGS = 5
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
-def fits_broadcast(frame: DataFrame, row_count: int) -> bool:
-    """Whether so many narrow rows may be sent to every executor.
 
-    The row count decides rather than the file size, because key columns compress too well for
-    that to say how much memory they need.
+def fits_broadcast(frame: DataFrame, row_count: int | None = None) -> bool:
+    """Whether these narrow rows are few enough to be sent to every executor.
+
+    They are counted, once, unless their number is given. It decides rather than the file size,
+    because key columns compress too well for that to say how much memory they need.
     """
+    if row_count is None:
+        if frame not in _row_counts:
+            _row_counts[frame] = frame.count()
+        row_count = _row_counts[frame]
     limit = frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
     return row_count <= int(limit)
 
@@ -35,39 +47,48 @@ def lookup_join(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` to a narrow table with few rows per key.
-
-    A lookup of few rows is broadcast, so that ``rows`` stay where they are; it is counted unless
-    ``lookup_rows`` says how many it has. Otherwise both sides are shuffled, with the hot keys
-    salted: their rows are dealt over several tasks, each with a copy of the key's lookup rows.
-    """
-    if fits_broadcast(lookup, lookup.count() if lookup_rows is None else lookup_rows):
+    """Broadcast a narrow lookup if it fits, which spares ``rows`` a shuffle, or else salt."""
+    if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, never_broadcast=True)
+
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    never_broadcast: bool = False,
+) -> DataFrame:
+    """Join to a lookup of any size, dealing the rows of each hot key over several tasks.
+
+    Only the lookup rows of hot keys are copied, once for each of those tasks.
+    """
     digest = F.xxhash64(*[F.col(key).try_cast(lookup.schema[key].dataType) for key in keys])
-    tasks = _tasks_per_key(rows, digest)
-    # Unlike a random salt, this is the same when a task is retried. Unlike a hash, it parts copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if hot := _hot_keys(rows, digest):
+        spread = F.broadcast(local_frame(rows.sparkSession, hot, "_digest bigint, _tasks int"))
+        tasks = F.coalesce("_tasks", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(spread, digest == F.col("_digest"), "left")
+            return marked.withColumn("_salt", salt).drop("_digest", "_tasks")
+
+        # A random salt would differ when a task is retried, and a hash would not part copies.
+        rows = salted(rows, F.spark_partition_id() % tasks)
+        lookup = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
+        keys = [*keys, "_salt"]
+    if never_broadcast:
+        lookup = lookup.hint("merge")
+    return rows.join(lookup, list(keys), how).drop("_salt")
 
 
-def frequent_values(value: Column, count: int) -> Column:
-    """An aggregate: about the ``count`` commonest values, each as ``item`` with its ``count``.
+def _hot_keys(rows: DataFrame, digest: Column) -> list[Row]:
+    """The keys that fill more than a quarter of a shuffle partition, with their number of quarters.
 
-    The sketch tracks twenty times as many, which keeps the error of a count below a sixth of
-    ``1 / count`` of all rows.
+    By that definition there are fewer than four to a partition, however many rows there are.
     """
-    return F.call_function("approx_top_k", value, F.lit(count), F.lit(20 * count))
-
-
-def _tasks_per_key(rows: DataFrame, digest: Column) -> Column:
-    """How many shuffle partitions a row's key would fill, from one scan of the key columns."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hottest, total = rows.agg(frequent_values(digest, _HOT_KEYS), F.count(F.lit(1))).first()
-    tasks = F.lit(1)
-    for key, count in hottest:
-        # Half a partition at a time, since a hot key's share comes on top of a partition's own.
-        if (needed := ceil(2 * partitions * count / total)) > 1:
-            tasks = F.when(digest == key, needed).otherwise(tasks)
-    return tasks
+    quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.sample(_PROBED_SHARE, seed=0).groupBy(digest.alias("digest")).count()
+    filled = F.ceil(F.col("count") * quarters / counts.agg(F.sum("count")).scalar())
+    seen = counts.where(F.col("count") >= _LEAST_SIGHTINGS)
+    return seen.select("digest", filled.alias("tasks")).where(F.col("tasks") > 1).collect()

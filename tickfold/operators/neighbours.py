@@ -21,11 +21,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.sources.frames import local_frame
 from tickfold.sources.scratch import Scratch, Stored
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAIR = "id bigint, peer_id bigint, similarity double"
 _SAMPLE = 256
 _CLUSTERING_PASSES = 3
 # The most numbers in one matrix: that of the centres, or one side of a block of comparisons.
@@ -46,8 +48,7 @@ def nearest_neighbours(
     scratch = Scratch(vectors.sparkSession, "neighbours")
     stored = scratch.store(vectors)
     if stored.rows < 2:
-        nothing = stored.frame.limit(0)
-        return _best(nothing.select("id", F.col("id").alias("peer_id"), F.lit(0.0).alias("similarity")), k)
+        return _best(local_frame(vectors.sparkSession, [], _PAIR), k)
 
     cell_count = max(1, min(ceil(sqrt(stored.rows) / 2), _MATRIX_SIZE // width))
     drawn = stored.frame.orderBy(F.xxhash64("id")).limit(cell_count + _SAMPLE).toArrow()
@@ -64,7 +65,14 @@ class _Cells:
     centres: np.ndarray
     sizes: np.ndarray | None = None
 
+    def in_slices(self, batches: Batches) -> Batches:
+        """The batches, cut so that neither their rows nor their closeness make too big a matrix."""
+        rows = max(1, _MATRIX_SIZE // max(self.centres.shape))
+        for batch in batches:
+            yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
     def closeness(self, rows: np.ndarray) -> np.ndarray:
+        """The cosine of each row with each centre, short of the digits that vary between runs."""
         return (rows @ self.centres.T).round(9)
 
     def passed_before(self, rows: np.ndarray) -> np.ndarray:
@@ -91,7 +99,7 @@ def _cell_sums(vectors: DataFrame, cells: _Cells) -> np.ndarray:
 
     def add_up(batches: Batches) -> Batches:
         sums = np.zeros((count, width + 1))
-        for batch in batches:
+        for batch in cells.in_slices(batches):
             rows = _unit_rows(batch, width)
             np.add.at(sums, cells.closeness(rows).argmax(axis=1), np.insert(rows, 0, 1, axis=1))
         filled = np.flatnonzero(sums)
@@ -113,7 +121,7 @@ def _candidates_needed(
     passed = cells.passed_before(queries)
 
     def true_neighbours(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in cells.in_slices(batches):
             peer_ids, peers = batch["id"].to_numpy(), _unit_rows(batch, width)
             query, peer, similarity = _top(ids, queries, peer_ids, peers, k)
             effort = passed[query, cells.closeness(peers[peer]).argmax(axis=1)]
@@ -122,9 +130,7 @@ def _candidates_needed(
                 ["id", "peer_id", "similarity", "effort"],
             )
 
-    found = vectors.frame.mapInArrow(
-        true_neighbours, "id bigint, peer_id bigint, similarity double, effort bigint"
-    )
+    found = vectors.frame.mapInArrow(true_neighbours, f"{_PAIR}, effort bigint")
     needed = _best(found, k).agg(F.percentile("effort", recall)).first()[0]
     return max(ceil(needed), 2 * k) + 1
 
@@ -133,7 +139,7 @@ def _route(vectors: DataFrame, cells: _Cells, budget: int) -> DataFrame:
     """Each vector with its ``home`` cell and the cells that it ``visits`` to meet the budget."""
 
     def route(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in cells.in_slices(batches):
             rows = _unit_rows(batch, cells.centres.shape[1])
             visited = cells.passed_before(rows) < budget
             offsets = np.append(0, visited.sum(axis=1).cumsum())
@@ -183,7 +189,7 @@ def _compare(routed: DataFrame, width: int, k: int, block_rows: int) -> DataFram
     pairs_of_blocks = grouped(visitors, every("across"), own("down")).cogroup(
         grouped(members, own("across"), every("down"))
     )
-    return pairs_of_blocks.applyInArrow(compare, "id bigint, peer_id bigint, similarity double")
+    return pairs_of_blocks.applyInArrow(compare, _PAIR)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tickfold.functions.text import fold_code, type_name
 from tickfold.model import WideSource
 from tickfold.operators.joins import lookup_join
+from tickfold.sources.frames import local_frame
 
-_LISTED_IDS = 1000
+_MOST_LISTED = 1000
 
 
 class SourceColumn(NamedTuple):
@@ -95,18 +96,24 @@ def attribute_slots(registry: DataFrame, names: Sequence[str]) -> DataFrame:
     return attribute_names(registry, names).select("attribute_id", slot.alias("slot"))
 
 
-def join_attributes(observations: DataFrame, attributes: DataFrame, how: str = "inner") -> DataFrame:
+def attribute_types(registry: DataFrame) -> DataFrame:
+    """``attribute_id`` and ``type_name`` of all attributes."""
+    return registry.select(F.col("id").alias("attribute_id"), "type_name")
+
+
+def join_attributes(rows: DataFrame, attributes: DataFrame, how: str = "inner") -> DataFrame:
     """Join observations to one row per ``attribute_id``, such as :func:`attribute_names` gives.
 
-    There is about one attribute per source column, so their ids normally make a short list. An
-    inner join states it as a filter too, by which the scan skips other attributes' data.
+    There is about one attribute per source column, so they normally make a short list, which is
+    broadcast. An inner join states it as a filter too, by which the scan skips other attributes.
     """
-    ids = [row.attribute_id for row in attributes.take(_LISTED_IDS + 1)]
-    if len(ids) > _LISTED_IDS:
-        return lookup_join(observations, attributes, ["attribute_id"], how)
+    listed = attributes.take(_MOST_LISTED + 1)
+    if len(listed) > _MOST_LISTED:
+        return lookup_join(rows, attributes, ["attribute_id"], how)
     if how == "inner":
-        observations = observations.where(F.col("attribute_id").isin(ids))
-    return observations.join(F.broadcast(attributes), "attribute_id", how)
+        rows = rows.where(F.col("attribute_id").isin([row.attribute_id for row in listed]))
+    few = local_frame(rows.sparkSession, listed, attributes.schema)
+    return rows.join(F.broadcast(few), "attribute_id", how)
 
 
 def with_names(

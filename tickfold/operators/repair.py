@@ -9,8 +9,7 @@ from tickfold.functions.text import column
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.consolidate import current_values
-from tickfold.operators.grouping import lookup_table
-from tickfold.operators.joins import lookup_join
+from tickfold.operators.joins import lookup_join, salted_join
 from tickfold.operators.registry import attribute_slots, current_ids, join_attributes
 from tickfold.operators.reshape import to_observations
 
@@ -31,7 +30,7 @@ def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> F
         for word in range(len(names) // _WORD + 1)
     ]
     slotted = join_attributes(observations, attribute_slots(registry, names), "left")
-    held = feed.keep_members(lookup_table(slotted, DAY, *words))
+    held = feed.keep_members(slotted.groupBy(*DAY).agg(*words))
 
     def blank_out_held(source: WideSource) -> WideSource:
         measures = []
@@ -39,7 +38,7 @@ def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> F
             word, position = divmod(names.index(field.name), _WORD)
             lacking = F.getbit(f"_held_{word}", F.lit(position)) == 0
             measures.append(F.when(lacking, column(field.name)).alias(field.name))
-        return source.transform(lambda rows: rows.join(held, DAY).select(*DAY, *measures))
+        return source.transform(lambda rows: salted_join(rows, held, DAY).select(*DAY, *measures))
 
     return feed.map(blank_out_held).map(extract.with_cells)
 

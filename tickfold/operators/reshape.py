@@ -1,9 +1,10 @@
-"""From wide rows to one row per value. Nothing here shuffles."""
+"""From wide rows to one row per value."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tickfold.functions.text import as_text, column
 from tickfold.model import DAY, Feed, WideSource
@@ -28,9 +29,30 @@ def unpivot(rows: DataFrame, keep: Sequence[str], texts: Mapping[str, Column]) -
     return wide.unpivot(list(keep), [column(name) for name in texts], "name", "value")
 
 
-def to_cells(source: WideSource, keep: Sequence[str] = DAY) -> DataFrame:
+def to_cells(source: WideSource) -> DataFrame:
     """The source's cells as ``name`` and ``value``. Zero, false and empty text are values."""
-    return unpivot(source.rows, keep, measure_texts(source)).where(F.col("value").isNotNull())
+    return unpivot(source.rows, DAY, measure_texts(source)).where(F.col("value").isNotNull())
+
+
+def newest_cells(source: WideSource) -> DataFrame:
+    """Each instrument's last cell of every measure, by date and then by row id (``source_id``).
+
+    The choice is made while the rows are wide, so only the chosen cells are turned into text.
+    """
+
+    def newest(field: StructField) -> Column:
+        value = column(field.name)
+        last = F.max(F.when(value.isNotNull(), F.struct("trade_date", "id", value.alias("value"))))
+        return F.struct(
+            F.lit(field.name).alias("name"),
+            last["trade_date"].alias("trade_date"),
+            last["id"].alias("source_id"),
+            as_text(last["value"], field.dataType).alias("value"),
+        )
+
+    cells = F.array([newest(field) for field in source.measures]).alias("cells")
+    chosen = source.rows.groupBy("instrument_id").agg(cells)
+    return chosen.select("instrument_id", F.inline("cells")).where(F.col("value").isNotNull())
 
 
 def to_observations(feed: Feed, ids: Mapping[str, int]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickfold.market import DIMENSION, daily_feed
 from tickfold.model import Feed, Period
 from tickfold.operators import dimension, extract
-from tickfold.operators.grouping import lookup_table
+from tickfold.operators.joins import lookup_join, salted_join
 from tickfold.plans.running import Report, in_parallel, reporting
 from tickfold.plans.steps import set_aside
 from tickfold.sources.scratch import Scratch, Stored
@@ -74,7 +74,7 @@ def upsert_records(records: DataFrame, warehouse: Warehouse) -> Report:
     """Let each equity's latest record replace all its rows, nulls and all, or be its first."""
     with reporting("upsert_dimension_records") as report:
         newest = DIMENSION.conform(dimension.latest_records(records))
-        kept = warehouse.read(DIMENSION).join(lookup_table(records, ["id"]), "id", "left_anti")
+        kept = salted_join(warehouse.read(DIMENSION), newest.select("id"), ["id"], "left_anti")
         with warehouse.transaction(report.job) as change:
             untouched, upserted, refused = in_parallel(
                 warehouse.spark,
@@ -95,8 +95,7 @@ def _checked(stored: DataFrame) -> DataFrame:
 def _delete(change: Transaction, active: Stored) -> int:
     stored = change.read(DIMENSION)
     ids = active.frame.withColumnRenamed("instrument_id", "id")
-    kept = lookup_join(stored, ids, ["id"], "left_anti", active.rows)
-    doomed = stored.count() - kept.count()
+    doomed = lookup_join(stored, ids, ["id"], "left_semi", active.rows).count()
     if doomed:
-        change.replace(DIMENSION, kept)
+        change.replace(DIMENSION, lookup_join(stored, ids, ["id"], "left_anti", active.rows))
     return doomed

@@ -83,7 +83,8 @@ def merge_attribute_aliases(warehouse: Warehouse) -> Report:
         affected = stored.join(aliases.lookup, "attribute_id", "left_semi")
         per_month = dict(affected.groupBy("trade_month").sum("count").collect())
         if aliases.rows:
-            rows = aliases.look_up(warehouse.read(OBSERVATIONS, per_month), ["attribute_id"], "left")
+            rows = warehouse.read(OBSERVATIONS, per_month)
+            rows = aliases.look_up(rows, ["attribute_id"], "left")
             rows = rows.withColumn("attribute_id", F.coalesce("surviving_id", "attribute_id"))
             with warehouse.transaction(report.job) as change:
                 change.append(ALIASES, aliases.frame.subtract(warehouse.read(ALIASES)))
@@ -132,7 +133,9 @@ def compact_observations(warehouse: Warehouse) -> Report:
         )
         with warehouse.transaction(report.job) as change:
             written, before = in_parallel(
-                warehouse.spark, lambda: change.replace(OBSERVATIONS, arranged, months), stored.count
+                warehouse.spark,
+                lambda: change.replace(OBSERVATIONS, arranged, months),
+                stored.count,
             )
         report.add(rows_written=written.rows, duplicates_removed=before - written.rows)
     return report

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from tickfold.sources.tables import Written
 
 log = logging.getLogger("tickfold")
+log.addHandler(logging.NullHandler())
 
 
 def _now() -> datetime:

@@ -33,7 +33,7 @@ def validate_daily_rows(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store the sound and the faulty source rows apart; returns the faults of each faulty row."""
-    space = Workspace(spark, data_dir, target_dir)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     publish.validate_sources(space.feed, quality.known_instruments(space), space.warehouse)
     return publish.quarantine_summary(space.feed, space.warehouse)
 

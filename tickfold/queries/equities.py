@@ -59,7 +59,7 @@ def refresh_dimension_period(
     start: str = PERIOD_START,
     end: str = PERIOD_END,
 ) -> DataFrame:
-    """Flatten the equities active in a period afresh, add missing ones, and return the dimension."""
+    """Flatten a period's active equities afresh, add missing ones, and return the dimension."""
     period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
     dimension.refresh_period(space, space.warehouse, period)
     return space.warehouse.read(DIMENSION)
@@ -69,7 +69,7 @@ def dimension_history(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store and return the dated versions of each equity's description, one per change."""
-    space = Workspace(spark, data_dir, target_dir)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     return publish(space.warehouse, "equity_history", version_history(space.table("equity_record")))
 
 

@@ -73,7 +73,7 @@ def sync_attributes(spark: SparkSession, data_dir: str, target_dir: str | None =
 
 def initial_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load both daily sources completely into a new registry and long table, and return that."""
-    space = Workspace(spark, data_dir, target_dir, empty=True)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     load.initial_load(space.feed, space.warehouse)
     return space.warehouse.read(OBSERVATIONS)
 
@@ -125,7 +125,7 @@ def load_other_wide_table(
 
     Returns that long table with the attributes' names.
     """
-    space = Workspace(spark, data_dir, target_dir, empty=True)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     source = WideSource.keyed_by(table, space.table(table), entity, dated_by, ignore)
     load.initial_load(Feed([source]), space.warehouse)
     names = attribute_names(space.warehouse.read(REGISTRY))

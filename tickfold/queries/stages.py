@@ -1,7 +1,6 @@
 """The single stages of the loads, to look at when a total is not what was expected."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickfold.functions.text import column
 from tickfold.market import OBSERVATIONS, daily_source
@@ -161,8 +160,7 @@ def anti_join_known_keys(
 
 def join_dimension_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master tables joined, with one row per equity and future, before repeats are removed."""
-    space = Workspace(spark, data_dir)
-    return dimension.with_codes(dimension.describe_equities(space), dimension.future_codes(space))
+    return dimension.join_master_tables(Workspace(spark, data_dir))
 
 
 def distinct_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

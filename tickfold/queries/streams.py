@@ -21,7 +21,8 @@ BATCHES = 3
 
 
 def _inboxes(space: Workspace, tables: tuple[str, ...], batches: int) -> dict[str, Inbox]:
-    replays = [partial(Inbox.replaying, space.spark, space.sources.path(t), batches) for t in tables]
+    paths = map(space.sources.path, tables)
+    replays = [partial(Inbox.replaying, space.spark, path, batches) for path in paths]
     return dict(zip(tables, in_parallel(space.spark, *replays), strict=True))
 
 
@@ -41,7 +42,7 @@ def stream_load_incremental(
 
 def stream_latest_values(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep each equity's latest value of every measure as daily rows arrive, and return them."""
-    space = Workspace(spark, data_dir, empty=True)
+    space = Workspace(spark, data_dir, adopt=False)
     source = daily_source("instrument_daily", _replay(space, "instrument_daily", batches))
     wait_for(current.latest_values(source, space.members, space.warehouse))
     return space.warehouse.read(current.LATEST_VALUES)
@@ -49,7 +50,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str, batches: int = BATC
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep daily trading totals per sector, in which corrections replace rows, and return them."""
-    space = Workspace(spark, data_dir, empty=True)
+    space = Workspace(spark, data_dir, adopt=False)
     rows = _replay(space, "instrument_daily", batches)
     wait_for(current.daily_totals(rows, space.table("equity"), space.warehouse))
     return space.warehouse.read(current.DAILY_TOTALS)
@@ -57,7 +58,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 def stream_match_sources(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Watch both daily feeds, and return which equity-days have come from which of them."""
-    space = Workspace(spark, data_dir, empty=True)
+    space = Workspace(spark, data_dir, adopt=False)
     inboxes = _inboxes(space, DAILY_TABLES, batches)
     sources = [daily_source(name, inbox.stream(spark)) for name, inbox in inboxes.items()]
     wait_for(current.match_sources(Feed(sources, space.members), space.warehouse))
@@ -68,6 +69,6 @@ def stream_dimension_upsert(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each equity's current description from records that come late and twice."""
-    space = Workspace(spark, data_dir, empty=True)
+    space = Workspace(spark, data_dir, adopt=False)
     wait_for(current.current_equities(_replay(space, "equity_record", batches), space.warehouse))
     return space.warehouse.read(current.CURRENT_EQUITIES)

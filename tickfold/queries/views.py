@@ -32,7 +32,7 @@ def consolidate_daily_sources(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store and return both daily sources as one wide table, with one row per equity-day."""
-    space = Workspace(spark, data_dir, target_dir)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     return publish.publish(space.warehouse, "consolidated_daily", consolidate(space.feed))
 
 
@@ -43,7 +43,7 @@ def long_to_wide(
     names: tuple[str, ...] = WIDE_NAMES,
 ) -> DataFrame:
     """Store and return the long table with a row per day and a column per requested attribute."""
-    space = Workspace(spark, data_dir, target_dir)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     wide = shapes.to_wide(space.observations, space.registry, names)
     return publish.publish(space.warehouse, "wide_observation", wide)
 

@@ -92,7 +92,7 @@ def gaps(observations: DataFrame) -> DataFrame:
         observations.select(*DAY)
         .distinct()
         .join(calendar, "trade_date")
-        .select("instrument_id", (previous + 1).alias("first"), (F.col("position") - 1).alias("last"))
+        .withColumns({"first": previous + 1, "last": F.col("position") - 1})
         .where(F.col("first") <= F.col("last"))
     )
     return (
@@ -108,7 +108,9 @@ def gaps(observations: DataFrame) -> DataFrame:
 
 
 def label_days(
-    observations: DataFrame, records: DataFrame, fields: Sequence[str] = ("ticker", "name", "sector")
+    observations: DataFrame,
+    records: DataFrame,
+    fields: Sequence[str] = ("ticker", "name", "sector"),
 ) -> DataFrame:
     """Each stored day with its row count and the fields of the last record sent by that day."""
     days = observations.groupBy(*DAY).agg(F.count(F.lit(1)).alias("observations"))

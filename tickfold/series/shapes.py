@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tickfold.functions import parsing
 from tickfold.model import DAY
-from tickfold.operators.registry import attribute_slots, join_attributes, with_names
+from tickfold.operators.registry import (
+    attribute_slots,
+    attribute_types,
+    join_attributes,
+    with_names,
+)
 
 
 def to_wide(observations: DataFrame, registry: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -43,9 +48,8 @@ def typed(observations: DataFrame, registry: DataFrame) -> DataFrame:
     for reading in readings:
         readable |= F.col(reading).isNotNull()
     state = F.when(kind.isNull(), "unregistered").when(readable, "ok").otherwise("unreadable")
-    types = registry.select(F.col("id").alias("attribute_id"), "type_name")
     return (
-        join_attributes(observations, types, "left")
+        join_attributes(observations, attribute_types(registry), "left")
         .withColumns(readings)
         .select(*observations.columns, *readings, state.alias("state"))
     )

@@ -17,7 +17,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. The master and all sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tickfold").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -16,7 +16,7 @@ from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import dimension, extract
 from tickfold.operators.consolidate import which_sources
 from tickfold.operators.grouping import current_rows, latest
-from tickfold.operators.reshape import to_cells
+from tickfold.operators.reshape import newest_cells
 from tickfold.plans.running import in_parallel
 from tickfold.sources.frames import stack
 from tickfold.sources.tables import BY_MONTH, Partitioning, Table, Written
@@ -68,8 +68,8 @@ def latest_values(
         return latest(cells, ["instrument_id", "name"], ["trade_date", "source_id"])
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        (rows,) = extract.loadable_rows(Feed([source.transform(lambda _: batch)], members))
-        cells = to_cells(rows, [*DAY, "id"]).withColumnRenamed("id", "source_id")
+        arrived = Feed([source.transform(lambda _: batch)], members)
+        cells = arrived.keep_members(newest_cells(extract.dated(arrived)[source.name]))
         _merge(change, LATEST_VALUES, _touched(LATEST_VALUES, batch), cells, newest)
 
     return batches.start(source.rows, warehouse, "latest_values", apply, every)

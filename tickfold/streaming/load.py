@@ -46,10 +46,12 @@ def load_continuously(
             sources = [daily_source(n, box.stream(warehouse.spark)) for n, box in inboxes.items()]
             registration = register(sources, warehouse)
             report.add(attributes_added=len(registration.added))
+            streams = [
+                _start(source, members, registration.ids, warehouse, report, every)
+                for source in sources
+            ]
             try:
-                batches.wait_for(
-                    *[_start(s, members, registration.ids, warehouse, report, every) for s in sources]
-                )
+                batches.wait_for(*streams)
                 return report
             except StreamingQueryException as error:
                 if f"{_NEW_COLUMNS}: " not in str(error):

@@ -14,11 +14,15 @@ from tickfold.sources.warehouse import Warehouse
 _TARGET_TABLES = {table.name: table for table in (REGISTRY, DIMENSION, OBSERVATIONS)}
 
 
+def _holds_target(warehouse: Warehouse) -> bool:
+    return any(map(warehouse.has, _TARGET_TABLES.values()))
+
+
 class Workspace:
     """A folder of source tables, and the warehouse in ``target_dir`` that is loaded from it.
 
     A new warehouse starts as a copy of the ``target_*`` tables that lie beside the sources, unless
-    ``empty`` is set. The copy refers to their files and never changes them. Without a
+    ``adopt`` is off. The copy refers to their files and never changes them. Without a
     ``target_dir`` the warehouse is a new one in scratch space, which makes any job a trial run.
     """
 
@@ -27,19 +31,19 @@ class Workspace:
         spark: SparkSession,
         data_dir: str,
         target_dir: str | None = None,
-        empty: bool = False,
+        adopt: bool = True,
     ):
         self.spark = spark
         self.sources = ParquetFolder(spark, data_dir)
         self._target_dir = target_dir
-        self._empty = empty
+        self._adopt = adopt
 
     @cached_property
     def warehouse(self) -> Warehouse:
         """The target, opened for writing."""
         root = self._target_dir or scratch_folder(self.spark, "target").path
         warehouse = Warehouse(self.spark, root)
-        if warehouse.version == 0 and not self._empty:
+        if self._adopt and not _holds_target(warehouse):
             found = [table for name, table in _TARGET_TABLES.items() if self.sources.has(name)]
             with warehouse.transaction("adopt") as change:
                 adoptions = [partial(change.adopt, t, self.sources.path(t.name)) for t in found]
@@ -50,7 +54,7 @@ class Workspace:
         """A source table, or a target table as it stands. Reading one writes nothing."""
         if name in _TARGET_TABLES and self._target_dir:
             warehouse = Warehouse(self.spark, self._target_dir)
-            if warehouse.version:
+            if _holds_target(warehouse):
                 return warehouse.read(_TARGET_TABLES[name])
         return self.sources.table(name)
 
