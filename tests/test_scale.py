@@ -11,7 +11,7 @@ from tickfold.operators import extract
 from tickfold.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from tickfold.operators.registry import with_names
 from tickfold.operators.reshape import to_observations
-from tickfold.plans.steps import Backlog, register
+from tickfold.plans.steps import register
 from tickfold.sources.scratch import Scratch
 
 
@@ -41,7 +41,7 @@ def even_keys(spark):
 
 def test_short_backlog_is_loaded_without_shuffling_or_python(space, plan_of):
     with Scratch(space.spark, "test") as scratch:
-        rows = Backlog(scratch, space.feed, space.observations).rows()
+        rows = extract.Backlog(scratch, space.feed, space.observations).rows()
         plan = plan_of(to_observations(rows, register(space.feed, space.warehouse).ids))
 
     assert plan.count("Expand") == plan.count("BroadcastHashJoin") == 2

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.text import as_text, column
 from tickfold.model import DAY, Feed, WideSource
-from tickfold.operators.extract import member_rows
 from tickfold.operators.joins import salted_join
 from tickfold.operators.registry import column_catalog, with_names
 from tickfold.operators.reshape import to_cells, unpivot
@@ -66,12 +65,13 @@ def renamed_attributes(
     days = scratch.store(values.select(*DAY, "old_name").distinct())
     old_days = days.frame.groupBy("old_name").agg(F.count(F.lit(1)).alias("old_days"))
 
-    candidates = member_rows(feed).transform(lambda rows: days.look_up(rows, DAY, "left_semi"))
+    candidates = feed.transform(lambda rows: days.look_up(rows, DAY, "left_semi"))
     cells = stack(to_cells(source) for source in candidates).withColumnRenamed("name", "new_name")
+    matches = salted_join(cells, values, [*DAY, "value"]).drop("value").distinct()
     equal_days = (
-        salted_join(cells, values, [*DAY, "value"])
+        feed.keep_members(matches)
         .groupBy("old_name", "new_name")
-        .agg(F.count_distinct(*DAY).alias("equal_days"))
+        .agg(F.count(F.lit(1)).alias("equal_days"))
     )
     likely = F.col("equal_days") * 100 >= F.col("old_days") * likely_percent
     return equal_days.join(old_days, "old_name").select(

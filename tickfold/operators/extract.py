@@ -1,18 +1,20 @@
 """Choose the wide rows that a job works on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.dates import trade_month
+from tickfold.functions.dates import in_months, trade_month
 from tickfold.functions.text import column
 from tickfold.model import DAY, Feed, Period, WideSource
 from tickfold.operators.grouping import keys_not_in
-from tickfold.operators.joins import lookup_join, salted_join
+from tickfold.operators.joins import lookup_join
 from tickfold.operators.reshape import as_records
 from tickfold.sources.frames import stack
+from tickfold.sources.scratch import Scratch
 
 
 def _combine(terms: Sequence[Column], operator: Callable[[Column, Column], Column]) -> Column:
@@ -64,16 +66,6 @@ def period_rows(feed: Feed, period: Period) -> Feed:
     return member_rows(feed.where(period.covers()))
 
 
-def new_rows(feed: Feed, observations: DataFrame) -> Feed:
-    """The members' rows that hold a cell and whose day has no observation of any attribute.
-
-    An undated row matches no loaded day, so it counts as new.
-    """
-    loaded = observations.select(*DAY).distinct()
-    candidates = member_rows(feed.map(with_cells))
-    return candidates.transform(lambda rows: salted_join(rows, loaded, DAY, "left_anti"))
-
-
 def source_days(feed: Feed) -> DataFrame:
     """The day of every dated row of the feed, with repeats, and for non-members too."""
     return stack(source.rows.select(*DAY) for source in dated(feed))
@@ -84,6 +76,40 @@ def pending_days(feed: Feed, observations: DataFrame) -> DataFrame:
     return feed.keep_members(keys_not_in(source_days(feed.map(with_cells)), observations, DAY))
 
 
+class Backlog:
+    """The days that a feed has and the long table lacks, worked out once on the keys alone.
+
+    Knowing them before the wide rows are touched pays off in a routine run: only the months that
+    have a backlog are read, and a short backlog is broadcast, so no loaded row is ever shuffled.
+    """
+
+    def __init__(self, scratch: Scratch, feed: Feed, observations: DataFrame):
+        self._feed = feed
+        self._days = scratch.store(
+            pending_days(feed, observations), {"months": F.collect_set(trade_month())}
+        )
+        self.months: list[date] = sorted(self._days.tallies["months"])
+
+    def rows(self, months: Collection[date] | None = None) -> Feed:
+        """The source rows of the missing days, in all months or in the given ones."""
+        recent = self._feed.where(in_months(self.months if months is None else months))
+        return recent.transform(lambda rows: self._days.look_up(rows, DAY, "left_semi"))
+
+
+def new_rows(feed: Feed, observations: DataFrame) -> Feed:
+    """The members' rows that hold a cell and whose day has no observation of any attribute.
+
+    An undated row matches no loaded day, so it counts as new.
+    """
+    backlog = Backlog(Scratch(observations.sparkSession, "backlog"), feed, observations)
+    undated = member_rows(feed.where(F.col("trade_date").isNull()))
+
+    def with_undated(source: WideSource) -> WideSource:
+        return source.transform(lambda rows: rows.unionByName(undated[source.name].rows))
+
+    return backlog.rows().map(with_undated).map(with_cells)
+
+
 def active_instruments(feed: Feed, period: Period) -> DataFrame:
     """The members with any row in the period in any source, even a row without values."""
     traded = source_days(feed.where(period.covers())).select("instrument_id").distinct()

@@ -8,7 +8,9 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tickfold.functions.text import column
 from tickfold.sources.frames import local_frame
 
 BROADCAST_ROWS_SETTING = "spark.tickfold.maxBroadcastRows"
@@ -73,8 +75,7 @@ def salted_join(
             marked = side.join(spread, digest == F.col("_digest"), "left")
             return marked.withColumn("_salt", salt).drop("_digest", "_tasks")
 
-        # A random salt would differ when a task is retried, and a hash would not part copies.
-        rows = salted(rows, F.spark_partition_id() % tasks)
+        rows = salted(rows, F.pmod(_scatter(rows), tasks))
         lookup = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
         keys = [*keys, "_salt"]
     if never_broadcast:
@@ -82,6 +83,15 @@ def salted_join(
     return rows.join(lookup, list(keys), how).drop("_salt")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that varies among the rows of a key, and is the same when their task is retried.
+
+    It comes from the first few numbers and dates of a row, and from its task, which parts copies.
+    """
+    cheap = [f.name for f in rows.schema if isinstance(f.dataType, (T.NumericType, T.DateType))]
+    return F.xxhash64(F.spark_partition_id(), *map(column, cheap[:3]))
+
+
 def _hot_keys(rows: DataFrame, digest: Column) -> list[Row]:
     """The keys that fill more than a quarter of a shuffle partition, with their number of quarters.
 

@@ -17,7 +17,7 @@ from tickfold.operators import extract
 from tickfold.operators.joins import lookup_join
 from tickfold.plans import dimension
 from tickfold.plans.running import Report, in_parallel, reporting
-from tickfold.plans.steps import Backlog, append_cells, register, set_aside
+from tickfold.plans.steps import append_cells, register, set_aside
 from tickfold.sources.scratch import Scratch, Stored
 from tickfold.sources.tables import BY_MONTH, Catalog
 from tickfold.sources.warehouse import Transaction, Warehouse
@@ -105,7 +105,7 @@ def _reload(
             loaded = warehouse.read(OBSERVATIONS)
             if scope is Scope.HISTORY:
                 loaded = _survivors(loaded, active, scope.dates(period))
-            backlog = Backlog(scratch, feed.where(~period.covers()), loaded)
+            backlog = extract.Backlog(scratch, feed.where(~period.covers()), loaded)
             cells = append_cells(change, backlog.rows(), registration.ids)
             return {"incremental_cells": cells.rows, "cells": cells.rows, **cells.tallies}
 
