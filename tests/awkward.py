@@ -27,6 +27,7 @@ STORED_TEXTS = [
 CODES = [None, "", " ", "ab", " AB", "Ab ", "é", "É", *(f"c{n}" for n in range(40))]
 DATES = [
     *(date(1969, 12, 31), date(2023, 12, 30), date(2023, 12, 31), date(2024, 1, 1)),
+    *(date(1, 1, 2), date(9999, 12, 31)),
     *(date(2024, 1, 14), date(2024, 1, 15), date(2024, 2, 29), date(2024, 3, 15)),
     *(date(2024, 3, 16) + timedelta(days) for days in range(30)),
 ]

@@ -15,9 +15,9 @@ from tickfold.session import build_session
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A small local session that leaves no files in the working directory."""
+    """A local session that retries a failed task once, and keeps its own files in ``folder``."""
     return build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

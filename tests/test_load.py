@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import golden
@@ -101,6 +102,26 @@ def test_stopped_load_keeps_whole_months_and_ids_and_is_finished_by_the_next(spa
     assert bag(reopened.read(REGISTRY)) == ids
 
 
+def test_task_that_dies_halfway_and_is_retried_counts_and_writes_once(spark, warehouse):
+    @F.udf("string")
+    def dies_once(number):
+        if number == 2_500 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return str(number)
+
+    rows = spark.range(0, 3_000, numPartitions=1).select(
+        F.col("id").alias("instrument_id"),
+        F.lit(jan(1)).alias("trade_date"),
+        dies_once("id").alias("measure"),
+    )
+
+    with warehouse.transaction("test") as change:
+        cells = to_observations(Feed([WideSource("wide", rows)]), {"measure": 1})
+        written = change.append(OBSERVATIONS, cells)
+
+    assert written.rows == warehouse.read(OBSERVATIONS).count() == 3_000
+
+
 def test_column_that_only_newer_files_have_is_found(spark, warehouse, tmp_path):
     path = str(tmp_path / "daily.parquet")
     local_frame(spark, [(1, jan(1), 5)], f"{KEYS}, old int").write.parquet(path)

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.golden import STORED, jan
@@ -113,6 +114,14 @@ def test_compaction_lets_a_month_be_read_alone_and_skips_tidy_months(awkward):
     assert [p.partition for p in warehouse.parts(OBSERVATIONS) if p not in tidy] == [str(february)]
 
 
+def test_compacted_files_are_sorted_by_attribute(awkward):
+    maintenance.compact_observations(awkward.warehouse)
+
+    for path in awkward.observations.inputFiles():
+        ids = pq.ParquetFile(path.removeprefix("file://")).read()["attribute_id"].to_pylist()
+        assert ids == sorted(ids)
+
+
 def test_accepted_and_quarantined_rows_add_up_to_the_input(awkward):
     report = publish.validate_sources(awkward.feed, known_instruments(awkward), awkward.warehouse)
 

@@ -11,8 +11,8 @@ from tickfold.operators import extract
 from tickfold.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from tickfold.operators.registry import with_names
 from tickfold.operators.reshape import to_observations
+from tickfold.operators.scratch import Scratch
 from tickfold.plans.steps import register
-from tickfold.sources.scratch import Scratch
 
 
 @pytest.fixture

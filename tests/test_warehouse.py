@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, files_under
+from tickfold.operators.scratch import Scratch
+from tickfold.sources.files import shared_folder
 from tickfold.sources.frames import local_frame
-from tickfold.sources.scratch import Scratch, shared_folder
 from tickfold.sources.tables import BY_MONTH, Table
 from tickfold.sources.warehouse import ConcurrentWriteError, Warehouse
 

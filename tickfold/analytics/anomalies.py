@@ -12,10 +12,12 @@ texts and days that turn out suspicious are looked up in the long table again.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.concurrency import in_parallel
 from tickfold.functions.parsing import NUMERIC_TYPES, is_number, parse_date
 from tickfold.model import DAY
 from tickfold.operators.registry import attribute_names, attribute_types, join_attributes
-from tickfold.sources.scratch import Scratch
+from tickfold.operators.scratch import Scratch
+from tickfold.sources.frames import stack
 
 _CELL = [*DAY, "attribute_id"]
 _LONGEST_CATEGORY = 16
@@ -33,12 +35,13 @@ def rank_anomalies(
     """
     scratch = Scratch(observations.sparkSession, "anomalies")
     verdict = ["score", "reason", "expected"]
-    formats, jumps = (
-        find(observations, registry, least_score, scratch).select(*_CELL, "value", *verdict)
-        for find in (_unusual_formats, _unusual_jumps)
+    formats, jumps = in_parallel(
+        observations.sparkSession,
+        lambda: _unusual_formats(observations, registry, least_score, scratch),
+        lambda: _unusual_jumps(observations, registry, least_score, places, scratch),
     )
     worst = (
-        formats.union(jumps)
+        stack(found.select(*_CELL, "value", *verdict) for found in (formats, jumps))
         .groupBy(*_CELL, "value", *verdict)
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy(*_CELL, "value")
@@ -99,7 +102,7 @@ def _format() -> Column:
 
 
 def _unusual_jumps(
-    observations: DataFrame, registry: DataFrame, least_score: float, scratch: Scratch
+    observations: DataFrame, registry: DataFrame, least_score: float, places: int, scratch: Scratch
 ) -> DataFrame:
     """The numbers that stand out further than they do on all but a few of the attribute's days.
 
@@ -114,8 +117,10 @@ def _unusual_jumps(
     attribute = Window.partitionBy("attribute_id")
     as_large = F.sum("count").over(attribute.orderBy(F.desc("size")))
     rarity = _score(F.log(F.sum("count").over(attribute) / as_large))
-    scored = days.groupBy("attribute_id", "size").count().select("attribute_id", "size", rarity)
-    rare = scratch.store(scored.where(F.col("score") >= least_score))
+    in_reach = (as_large - F.col("count") < places).alias("in_reach")
+    histogram = days.groupBy("attribute_id", "size").count()
+    scored = histogram.select("attribute_id", "size", rarity, in_reach)
+    rare = scratch.store(scored.where(F.col("in_reach") & (F.col("score") >= least_score)))
     suspicious = scratch.store(rare.look_up(days, ["attribute_id", "size"], "left_semi"))
 
     level = F.col("level")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickfold.model import DAY
 from tickfold.operators.joins import lookup_join
+from tickfold.operators.scratch import Scratch, Stored
 from tickfold.sources.frames import stack
-from tickfold.sources.scratch import Scratch, Stored
 
 
 def clip_outliers(

@@ -12,7 +12,7 @@ from tickfold.model import DAY
 from tickfold.operators.asof import as_of
 from tickfold.operators.grouping import current_rows
 from tickfold.operators.joins import lookup_join, salted_join
-from tickfold.sources.scratch import Scratch
+from tickfold.operators.scratch import Scratch
 
 
 def over_time() -> WindowSpec:

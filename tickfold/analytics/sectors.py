@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.analytics.prices import closes, log_return
-from tickfold.sources.scratch import Scratch
+from tickfold.operators.scratch import Scratch
 
 # Returns are measured in thousandths of their equity's usual size, and cut off at three times it,
 # so that splits and typing errors weigh no more than a lively day.
@@ -26,20 +26,23 @@ def predict_sectors(daily: DataFrame, equities: DataFrame, least_days: int = 60)
     scratch = Scratch(daily.sparkSession, "sectors")
     moves = scratch.store(_moves(daily, labels, least_days)).frame
     participants = moves.where(F.col("move").isNull()).select("instrument_id", "label")
-
-    commonest = (
-        participants.dropna().groupBy("label").count().orderBy(F.desc("count"), "label").take(2)
-    )
-    fallbacks = [
-        F.when(F.lit(holders > 1) | ~F.col("label").eqNullSafe(sector), sector)
-        for sector, holders in commonest
-    ]
     nearest = _nearest_sectors(moves.where(F.col("move").isNotNull()), scratch)
+    predicted = F.coalesce("sector", _commonest_other_label(participants))
     return participants.join(nearest, "instrument_id", "left").select(
-        "instrument_id", "label", F.coalesce("sector", *fallbacks).alias("predicted_sector")
+        "instrument_id", "label", predicted.alias("predicted_sector")
     )
 
 
+def _commonest_other_label(participants: DataFrame) -> Column:
+    """The guess for an equity that shares no date with a labelled one; null if there is none."""
+    holders = participants.dropna().groupBy("label").count()
+    choices = []
+    for sector, count in holders.orderBy(F.desc("count"), F.desc("label")).take(2):
+        others = count - F.col("label").eqNullSafe(sector).cast("int")
+        choices.append(F.when(others > 0, F.struct(others, F.lit(sector).alias("sector"))))
+    return F.array_max(F.array(choices))["sector"] if choices else F.lit(None)
+
+
 def _cut_off(value: Column, limit: float) -> Column:
     return F.signum(value) * F.least(F.abs(value), F.lit(limit))
 

@@ -8,8 +8,8 @@ from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators.joins import salted_join
 from tickfold.operators.registry import column_catalog, with_names
 from tickfold.operators.reshape import to_cells, unpivot
+from tickfold.operators.scratch import Scratch
 from tickfold.sources.frames import local_frame, stack
-from tickfold.sources.scratch import Scratch
 
 
 def drift_report(feed: Feed, registry: DataFrame, observations: DataFrame) -> DataFrame:

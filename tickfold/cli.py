@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tickfold.market import DAILY_TABLES
 from tickfold.plans.database import load_between_schemas
 from tickfold.plans.deliveries import load_delivery
-from tickfold.plans.running import log
+from tickfold.plans.report import log
 from tickfold.queries import (
     audits,
     equities,

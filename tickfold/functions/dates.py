@@ -1,4 +1,4 @@
-"""Calendar months, each named by its first day."""
+"""Conditions on ``trade_date``. A calendar month is named by its first day."""
 
 from calendar import monthrange
 from collections.abc import Collection
@@ -13,6 +13,11 @@ def trade_month() -> Column:
     return F.trunc("trade_date", "month").alias("trade_month")
 
 
+def in_range(start: date, end: date) -> Column:
+    """Whether ``trade_date`` lies between two dates, both included."""
+    return F.expr(f"trade_date BETWEEN DATE '{start}' AND DATE '{end}'")
+
+
 def in_months(months: Collection[date]) -> Column:
     """Whether ``trade_date`` falls in one of the months.
 
@@ -23,4 +28,5 @@ def in_months(months: Collection[date]) -> Column:
         return F.lit(False)
     last = max(months)
     end = last.replace(day=monthrange(last.year, last.month)[1])
-    return F.col("trade_date").between(min(months), end) & trade_month().isin(list(months))
+    listed = ", ".join(f"DATE '{month}'" for month in months)
+    return in_range(min(months), end) & F.expr(f"trunc(trade_date, 'month') IN ({listed})")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickfold.functions.dates import in_range
 from tickfold.functions.text import column, has_text_form
 
 DAY = ["instrument_id", "trade_date"]
@@ -46,7 +47,7 @@ class Period:
 
     def covers(self) -> Column:
         """Whether a row's ``trade_date`` lies in the period."""
-        return F.col("trade_date").between(self.start, self.end)
+        return in_range(self.start, self.end)
 
 
 @dataclass(frozen=True)

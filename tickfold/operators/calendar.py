@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.sources.scratch import Scratch, Stored
+from tickfold.operators.scratch import Scratch, Stored
 
 
 def trading_calendar(rows: DataFrame) -> Stored:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.joins import lookup_join
-from tickfold.sources.scratch import Scratch, Stored
+from tickfold.operators.scratch import Scratch, Stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from tickfold.model import DAY, Feed, Period, WideSource
 from tickfold.operators.grouping import keys_not_in
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.reshape import as_records
+from tickfold.operators.scratch import Scratch
 from tickfold.sources.frames import stack
-from tickfold.sources.scratch import Scratch
 
 
 def _combine(terms: Sequence[Column], operator: Callable[[Column, Column], Column]) -> Column:

@@ -21,8 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.operators.scratch import Scratch, Stored
 from tickfold.sources.frames import local_frame
-from tickfold.sources.scratch import Scratch, Stored
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

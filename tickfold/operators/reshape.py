@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tickfold.functions.text import as_text, column
+from tickfold.functions.text import EXACT_TIMES, as_text, column
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.sources.frames import stack
 
@@ -84,12 +84,7 @@ def _observations(source: WideSource, ids: Mapping[str, int]) -> DataFrame:
 
 def as_records(rows: DataFrame, source: str, reason: str) -> DataFrame:
     """Whole rows as JSON, the form in which rows of any shape are set aside."""
-    exact_times = {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timeZone": "UTC",
-    }
-    record = F.to_json(F.struct(*map(column, sorted(rows.columns))), exact_times)
+    record = F.to_json(F.struct(*map(column, sorted(rows.columns))), EXACT_TIMES)
     return rows.select(
         F.lit(source).alias("source"), F.lit(reason).alias("reason"), record.alias("record")
     )

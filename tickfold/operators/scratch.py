@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -11,30 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators.joins import broadcast_if_few, fits_broadcast, lookup_join
-from tickfold.sources.files import FreshFolder
+from tickfold.sources.files import FreshFolder, scratch_folder
 from tickfold.sources.frames import Tallies, tallied
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names in ``spark.checkpoint.dir``.
-
-    Only a session on a single machine falls back on a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickfold-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
-    """A new folder in shared storage, named after what it is for."""
-    return FreshFolder(spark, shared_folder(spark), f"tickfold-{purpose}-")
-
-
 @dataclass(frozen=True)
 class Stored:
     """An intermediate result that has been computed once, with the figures of that write."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickfold.market import DESCRIPTION
 from tickfold.operators.dimension import identified
 from tickfold.operators.grouping import latest
-from tickfold.sources.scratch import Scratch
+from tickfold.operators.scratch import Scratch
 
 _SLICE = ["id", "slice"]
 

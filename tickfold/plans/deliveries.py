@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickfold.concurrency import in_parallel
 from tickfold.market import SET_ASIDE, daily_source
 from tickfold.model import Feed
 from tickfold.operators import extract
-from tickfold.plans.running import Report, in_parallel, reporting
+from tickfold.operators.scratch import Scratch
+from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import append_cells, register
 from tickfold.sources.csv import FAULT, RECORD, Delivery
-from tickfold.sources.scratch import Scratch
 from tickfold.sources.warehouse import Warehouse
 
 

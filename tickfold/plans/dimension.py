@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.concurrency import in_parallel
 from tickfold.market import DIMENSION, daily_feed
 from tickfold.model import Feed, Period
 from tickfold.operators import dimension, extract
 from tickfold.operators.joins import lookup_join, salted_join
-from tickfold.plans.running import Report, in_parallel, reporting
+from tickfold.operators.scratch import Scratch, Stored
+from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import set_aside
-from tickfold.sources.scratch import Scratch, Stored
 from tickfold.sources.tables import Catalog, Target
 from tickfold.sources.warehouse import Transaction, Warehouse
 

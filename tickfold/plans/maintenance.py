@@ -6,15 +6,16 @@ finds nothing and commits nothing.
 
 from pyspark.sql import functions as F
 
+from tickfold.concurrency import in_parallel
 from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, REGISTRY
 from tickfold.model import DAY, Feed, Period
 from tickfold.operators import repair
 from tickfold.operators.joins import fits_broadcast
 from tickfold.operators.registry import alias_ids
-from tickfold.plans.running import Report, in_parallel, reporting
+from tickfold.operators.scratch import Scratch
+from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import append_cells, register, rewrite_months
-from tickfold.sources.scratch import Scratch
 from tickfold.sources.tables import BY_MONTH, Table, Target
 from tickfold.sources.warehouse import Warehouse
 

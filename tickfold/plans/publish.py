@@ -1,16 +1,19 @@
 """Jobs that store something derived: clean tables, quarantines and exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.audit.quality import with_faults
+from tickfold.concurrency import in_parallel
 from tickfold.market import DIMENSION, OBSERVATIONS, REGISTRY
 from tickfold.model import DAY, Feed, WideSource
-from tickfold.plans.running import Report, in_parallel, reporting
+from tickfold.plans.report import Report, reporting
 from tickfold.series import shapes
 from tickfold.sources.frames import stack, tallied
 from tickfold.sources.tables import Partitioning, Table
-from tickfold.sources.warehouse import Warehouse
+from tickfold.sources.warehouse import Transaction, Warehouse
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -48,7 +51,7 @@ def checked_table(source: str) -> Table:
 def validate_sources(feed: Feed, known: DataFrame, warehouse: Warehouse) -> Report:
     """Check every source row, and store the sound and the faulty ones apart, in one pass each."""
 
-    def check(source: WideSource) -> dict[str, int]:
+    def check(change: Transaction, source: WideSource) -> dict[str, int]:
         tallies = {
             f"{source.name}_{ACCEPTED}": F.count_if(F.col("faults").isNull()),
             f"{source.name}_{QUARANTINED}": F.count("faults"),
@@ -58,7 +61,7 @@ def validate_sources(feed: Feed, known: DataFrame, warehouse: Warehouse) -> Repo
 
     with reporting("validate_sources") as report:
         with warehouse.transaction(report.job) as change:
-            outcomes = in_parallel(warehouse.spark, *[lambda s=s: check(s) for s in feed])
+            outcomes = in_parallel(warehouse.spark, *[partial(check, change, s) for s in feed])
         for counts in outcomes:
             report.add(**counts)
     return report

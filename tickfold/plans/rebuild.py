@@ -6,16 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.concurrency import in_parallel
 from tickfold.functions.dates import in_months, trade_month
 from tickfold.market import OBSERVATIONS
 from tickfold.model import Feed
 from tickfold.operators import extract
 from tickfold.operators.reshape import to_observations
+from tickfold.operators.scratch import Scratch, Stored
 from tickfold.plans.load import Progress, in_groups
-from tickfold.plans.running import Report, in_parallel, reporting
+from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import register
 from tickfold.sources.frames import local_frame
-from tickfold.sources.scratch import Scratch, Stored
 from tickfold.sources.tables import BY_MONTH, Partitioning, Table, Written
 from tickfold.sources.warehouse import Warehouse
 
@@ -84,7 +85,7 @@ def _stage(
     stored = warehouse.read(OBSERVATIONS, months).withColumn("trade_month", trade_month())
     survivors = active.look_up(stored, ["instrument_id", "trade_month"], "left_anti")
     rows = extract.member_rows(feed.where(in_months(months))).transform(BY_MONTH.gather)
-    per_month = {str(month): F.count_if(trade_month() == month) for month in months}
+    per_month = {str(month): F.count_if(in_months([month])) for month in months}
     before, kept, cells = in_parallel(
         warehouse.spark,
         lambda: dict(stored.groupBy("trade_month").count().collect()),

@@ -5,25 +5,27 @@ A delete and the load that makes up for it are one commit, so a failed run loses
 """
 
 from collections.abc import Callable
-from enum import Enum
+from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.concurrency import in_parallel
 from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, daily_feed
 from tickfold.model import Feed, Period
 from tickfold.operators import extract
 from tickfold.operators.joins import lookup_join
+from tickfold.operators.scratch import Scratch, Stored
 from tickfold.plans import dimension
-from tickfold.plans.running import Report, in_parallel, reporting
+from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import append_cells, register, set_aside
-from tickfold.sources.scratch import Scratch, Stored
 from tickfold.sources.tables import BY_MONTH, Catalog
 from tickfold.sources.warehouse import Transaction, Warehouse
 
 
-class Scope(str, Enum):
+class Scope(StrEnum):
     """How much of an active equity's stored history a delete removes."""
 
     PERIOD = "period"
@@ -93,15 +95,15 @@ def _reload(
             lambda: scratch.store(extract.active_instruments(feed, period)),
         )
 
-        def delete() -> dict[str, int]:
+        def delete(change: Transaction) -> dict[str, int]:
             deleted = _delete(change, warehouse, active, scope.dates(period))
             return {"observations_deleted": deleted}
 
-        def load_period() -> dict[str, int]:
+        def load_period(change: Transaction) -> dict[str, int]:
             cells = append_cells(change, extract.period_rows(feed, period), registration.ids)
             return {"period_cells": cells.rows, "cells": cells.rows, **cells.tallies}
 
-        def load_other_days() -> dict[str, int]:
+        def load_other_days(change: Transaction) -> dict[str, int]:
             loaded = warehouse.read(OBSERVATIONS)
             if scope is Scope.HISTORY:
                 loaded = _survivors(loaded, active, scope.dates(period))
@@ -109,15 +111,15 @@ def _reload(
             cells = append_cells(change, backlog.rows(), registration.ids)
             return {"incremental_cells": cells.rows, "cells": cells.rows, **cells.tallies}
 
-        def keep_undated() -> dict[str, int]:
+        def keep_undated(change: Transaction) -> dict[str, int]:
             undated = extract.unloadable_records(feed)
             return {"rows_set_aside": set_aside(change, warehouse, undated)}
 
         steps = [delete, load_period] + ([load_other_days, keep_undated] if refill else [])
         if also:
-            steps.append(lambda: also(change, active))
+            steps.append(lambda change: also(change, active))
         with warehouse.transaction(job) as change:
-            outcomes = in_parallel(spark, *steps)
+            outcomes = in_parallel(spark, *[partial(step, change) for step in steps])
         report.add(attributes_added=len(registration.added))
         for counts in outcomes:
             report.add(**counts)

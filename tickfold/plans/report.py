@@ -1,17 +1,13 @@
-"""What all jobs share: a report of the run, and a way to run independent steps side by side."""
+"""The report that every job gives of its run."""
 
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from typing import Any
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from threading import Lock
 
 from tickfold.sources.tables import Written
 
@@ -34,10 +30,12 @@ class Report:
     error: str | None = None
     counts: Counter = field(default_factory=Counter)
     written: dict[str, Written] = field(default_factory=dict, repr=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def add(self, **counts: int) -> None:
-        """Add to the named counts."""
-        self.counts.update(counts)
+        """Add to the named counts, from any thread."""
+        with self._lock:
+            self.counts.update(counts)
 
     def add_cells(self, label: str, cells: Written) -> None:
         """Record a write of observations: its cells per source, and their sum as ``cells``."""
@@ -64,13 +62,3 @@ def reporting(job: str) -> Iterator[Report]:
     finally:
         report.finished_at = _now()
         log.log(logging.ERROR if report.error else logging.INFO, "%s", report.to_json())
-
-
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run independent steps at once, so that a small one does not leave the cluster idle.
-
-    Returns their results in order. All have ended before the first failure is raised.
-    """
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]

@@ -8,7 +8,7 @@ from tickfold.model import DAY, Feed
 from tickfold.operators import bloom
 from tickfold.operators.extract import source_days
 from tickfold.operators.joins import broadcast_if_few
-from tickfold.plans.running import Report, reporting
+from tickfold.plans.report import Report, reporting
 from tickfold.sources.tables import Table
 from tickfold.sources.warehouse import Warehouse
 

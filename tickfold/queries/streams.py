@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.concurrency import in_parallel
 from tickfold.market import DAILY_TABLES, OBSERVATIONS, daily_source
 from tickfold.model import Feed
-from tickfold.plans.running import in_parallel
 from tickfold.streaming import current
 from tickfold.streaming.batches import wait_for
 from tickfold.streaming.inbox import Inbox

@@ -6,7 +6,7 @@ from tickfold.model import as_date
 from tickfold.operators.consolidate import consolidate
 from tickfold.plans import publish
 from tickfold.series import history, monthly, shapes
-from tickfold.sources.scratch import scratch_folder
+from tickfold.sources.files import scratch_folder
 from tickfold.workspace import Workspace
 
 WIDE_NAMES = (

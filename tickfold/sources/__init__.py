@@ -1 +1 @@
-"""Reading and writing: Parquet folders, the warehouse, databases, CSV and scratch space."""
+"""Reading and writing: Parquet folders, the warehouse, databases and CSV."""

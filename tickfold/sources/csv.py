@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.functions.parsing import parse_date
-from tickfold.functions.text import column
+from tickfold.functions.text import EXACT_TIMES, column
 
 FAULT = "_fault"
 RECORD = "_record"
@@ -35,7 +35,7 @@ class Delivery:
 
     def write(self, rows: DataFrame) -> None:
         """Export rows as this delivery."""
-        rows.write.options(**_DIALECT, lineSep=self.line_end).csv(self.folder)
+        rows.write.options(**_DIALECT, **EXACT_TIMES, lineSep=self.line_end).csv(self.folder)
 
     def read(self, spark: SparkSession, types: T.StructType | str) -> DataFrame:
         """The records, with the columns that the header names and the types declared for them.

@@ -166,7 +166,8 @@ class Warehouse:
                 if partitions is not None:
                     rows = rows.where(table.partitioning.selects(partitions))
                 if part.without:
-                    rows = rows.where(~table.partitioning.value().isin(part.without))
+                    replaced = table.partitioning.value().isin(part.without)
+                    rows = rows.where(~replaced.eqNullSafe(True))
                 frames.append(rows)
             elif wanted is None or part.partition in wanted:
                 own.append(f"{self.root}/{part.path}")

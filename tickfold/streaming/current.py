@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfold.concurrency import in_parallel
 from tickfold.market import DIMENSION, SET_ASIDE
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import dimension, extract
 from tickfold.operators.consolidate import which_sources
 from tickfold.operators.grouping import current_rows, latest
 from tickfold.operators.reshape import newest_cells
-from tickfold.plans.running import in_parallel
 from tickfold.sources.frames import stack
 from tickfold.sources.tables import BY_MONTH, Partitioning, Table, Written
 from tickfold.sources.warehouse import Transaction, Warehouse

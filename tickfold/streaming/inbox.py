@@ -7,7 +7,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.sources.scratch import scratch_folder
+from tickfold.sources.files import scratch_folder
 
 
 @dataclass(frozen=True)

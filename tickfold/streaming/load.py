@@ -1,6 +1,7 @@
 """Load the daily sources into the long table as their rows arrive."""
 
 from collections.abc import Mapping
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfold.concurrency import in_parallel
 from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, SET_ASIDE, daily_source
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.joins import lookup_join
-from tickfold.plans.running import Report, in_parallel, log, reporting
+from tickfold.operators.registry import column_catalog
+from tickfold.plans.report import Report, log, reporting
 from tickfold.plans.steps import append_cells, register
 from tickfold.sources.tables import BY_MONTH, Table
 from tickfold.sources.warehouse import Transaction, Warehouse
@@ -22,8 +25,6 @@ from tickfold.streaming.inbox import Inbox
 
 BASELINE = Table("days_before_streaming", "instrument_id bigint, trade_date date", BY_MONTH)
 
-_NEW_COLUMNS = "The source has gained columns since the stream started"
-
 
 def load_continuously(
     inboxes: Mapping[str, Inbox],
@@ -40,61 +41,67 @@ def load_continuously(
     A file with a column that its stream does not read is not loaded. The streams restart with the
     wider schema, the column is registered, and the load goes on from that file.
     """
+
+    def open_sources() -> list[WideSource]:
+        return [daily_source(name, box.stream(warehouse.spark)) for name, box in inboxes.items()]
+
     with reporting("load_continuously") as report:
         _remember_loaded_days(warehouse)
+        sources = open_sources()
         while True:
-            sources = [daily_source(n, box.stream(warehouse.spark)) for n, box in inboxes.items()]
-            registration = register(sources, warehouse)
-            report.add(attributes_added=len(registration.added))
-            streams = [
-                _start(source, members, registration.ids, warehouse, report, every)
-                for source in sources
-            ]
             try:
-                batches.wait_for(*streams)
+                _run(sources, members, warehouse, report, every)
                 return report
-            except StreamingQueryException as error:
-                if f"{_NEW_COLUMNS}: " not in str(error):
+            except StreamingQueryException:
+                before, sources = sources, open_sources()
+                if column_catalog(sources) == column_catalog(before):
                     raise
-                log.info("%s; restarting", _NEW_COLUMNS)
+                log.info("The sources have gained columns; restarting")
 
 
 def _remember_loaded_days(warehouse: Warehouse) -> None:
     if not warehouse.has(BASELINE):
         days = warehouse.read(OBSERVATIONS).select(*DAY).distinct()
         with warehouse.transaction("remember_loaded_days") as change:
-            change.mark(BASELINE.name, change.append(BASELINE, BY_MONTH.gather(days)).rows)
+            change.append(BASELINE, BY_MONTH.gather(days))
 
 
-def _start(
-    source: WideSource,
+def _run(
+    sources: list[WideSource],
     members: DataFrame | None,
-    ids: Mapping[str, int],
     warehouse: Warehouse,
     report: Report,
     every: str | None,
-) -> StreamingQuery:
-    def load_batch(change: Transaction, batch: DataFrame) -> None:
+) -> None:
+    """Register the sources' columns, then run one stream for each until they end."""
+    registration = register(sources, warehouse)
+    report.add(attributes_added=len(registration.added))
+
+    def load_batch(source: WideSource, change: Transaction, batch: DataFrame) -> None:
         months, files = batch.agg(F.collect_set(trade_month()), F.collect_set("_file")).first()
         _refuse_new_columns(source, files)
         feed = Feed([daily_source(source.name, batch.drop("_file"))], members)
-        loaded, at_most = warehouse.read(BASELINE, months), warehouse.mark(BASELINE.name)
+        loaded = warehouse.read(BASELINE, months)
         new = extract.loadable_rows(feed).transform(
-            lambda rows: lookup_join(rows, loaded, DAY, "left_anti", at_most)
+            lambda rows: lookup_join(rows, loaded, DAY, "left_anti")
         )
         cells, aside = in_parallel(
             batch.sparkSession,
-            lambda: append_cells(change, new, ids),
+            lambda: append_cells(change, new, registration.ids),
             lambda: change.append(SET_ASIDE, extract.unloadable_records(feed).hint("rebalance")),
         )
         report.add(batches=1, cells=cells.rows, rows_set_aside=aside.rows, **cells.tallies)
 
-    stream = source.rows.withColumn("_file", F.col("_metadata.file_path"))
-    return batches.start(stream, warehouse, f"load_{source.name}", load_batch, every)
+    def start(source: WideSource) -> StreamingQuery:
+        stream = source.rows.withColumn("_file", F.col("_metadata.file_path"))
+        name = f"load_{source.name}"
+        return batches.start(stream, warehouse, name, partial(load_batch, source), every)
+
+    batches.wait_for(*map(start, sources))
 
 
 def _refuse_new_columns(source: WideSource, files: list[str]) -> None:
     if files:
         found = source.rows.sparkSession.read.parquet(*map(unquote, files), mergeSchema=True)
         if added := sorted(set(found.columns) - set(source.rows.columns)):
-            raise RuntimeError(f"{_NEW_COLUMNS}: {', '.join(added)}")
+            raise ValueError(f"The stream of {source.name} does not read {', '.join(added)}")

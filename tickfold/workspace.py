@@ -4,11 +4,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.concurrency import in_parallel
 from tickfold.market import DIMENSION, OBSERVATIONS, REGISTRY, daily_feed, equity_ids
 from tickfold.model import Feed
-from tickfold.plans.running import in_parallel
+from tickfold.sources.files import scratch_folder
 from tickfold.sources.parquet import ParquetFolder
-from tickfold.sources.scratch import scratch_folder
 from tickfold.sources.warehouse import Warehouse
 
 _TARGET_TABLES = {table.name: table for table in (REGISTRY, DIMENSION, OBSERVATIONS)}
