@@ -48,7 +48,8 @@ def test_days_loaded_by_the_stream_hide_nothing_even_after_a_restart(space, deli
 
     report = load_continuously(inboxes, space.members, reopened(space.warehouse))
 
-    assert bag(space.observations) == Counter(STORED + [(1, 5, jan(2), v) for v in "225"])
+    stored = reopened(space.warehouse).read(OBSERVATIONS)
+    assert bag(stored) == Counter(STORED + [(1, 5, jan(2), v) for v in "225"])
     assert (report.counts["batches"], report.counts["cells"]) == (1, 2)
     assert reopened(space.warehouse).read(SET_ASIDE).count() == 1
 

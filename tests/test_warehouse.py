@@ -79,6 +79,17 @@ def test_rows_since_a_version(filled):
     assert texts(filled.read_since(NOTES, 1)) == ["d"]
 
 
+def test_unused_folders_are_those_of_replaced_and_uncommitted_rows(filled):
+    replaced = [part for part in filled.parts(NOTES) if part.partition == str(JANUARY)]
+    (uncommitted,) = filled.stage(NOTES, notes(filled.spark, (JANUARY, "lost"))).parts
+    with filled.transaction("edit") as change:
+        change.replace(NOTES, notes(filled.spark, (JANUARY, "new")), [JANUARY])
+
+    unused = {folder.removeprefix(f"{filled.root}/") for folder in filled.unused_folders()}
+
+    assert unused == {str(Path(uncommitted.path).parent), *(part.path for part in replaced)}
+
+
 def test_second_writer_is_refused(spark, warehouse):
     rival = Warehouse(spark, warehouse.root)
     with warehouse.transaction("first") as change:

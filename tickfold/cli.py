@@ -15,8 +15,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tickfold.market import DAILY_TABLES
+from tickfold.model import Period
 from tickfold.plans.database import load_between_schemas
 from tickfold.plans.deliveries import load_delivery
+from tickfold.plans.reload import run_migration
 from tickfold.plans.report import log
 from tickfold.queries import (
     audits,
@@ -32,7 +34,8 @@ from tickfold.queries import (
 )
 from tickfold.session import build_session
 from tickfold.sources.csv import Delivery
-from tickfold.sources.jdbc import Connection, Naming
+from tickfold.sources.jdbc import Connection, DatabaseSchema, Naming
+from tickfold.sources.warehouse import Warehouse
 from tickfold.streaming.inbox import Inbox
 from tickfold.streaming.load import load_continuously
 from tickfold.workspace import Workspace
@@ -55,9 +58,26 @@ def load_database(
     The settings are a JSON file with the fields of a Connection, and optionally "names", which
     maps table names to the fields of a Naming.
     """
-    fields = json.loads(Path(settings).read_text())
+    connection, names = _database_settings(settings)
+    load_between_schemas(spark, connection, source_schema, target_schema, sources, names)
+
+
+def migrate_database(
+    spark: SparkSession, settings: str, source_schema: str, target_schema: str, start: str, end: str
+) -> None:
+    """Run the complete migration of a period from one schema of a database into another.
+
+    The settings are the same as for load_database.
+    """
+    period, (connection, names) = Period(start, end), _database_settings(settings)
+    source = DatabaseSchema(spark, connection, source_schema, names)
+    run_migration(source, DatabaseSchema(spark, connection, target_schema, names), period)
+
+
+def _database_settings(path: str) -> tuple[Connection, dict[str, Naming]]:
+    fields = json.loads(Path(path).read_text())
     names = {table: Naming(**naming) for table, naming in fields.pop("names", {}).items()}
-    load_between_schemas(spark, Connection(**fields), source_schema, target_schema, sources, names)
+    return Connection(**fields), names
 
 
 def load_csv(
@@ -94,6 +114,15 @@ def watch(
     load_continuously(inboxes, space.members, space.warehouse, every)
 
 
+def list_unused_folders(spark: SparkSession, target_dir: str) -> None:
+    """Print the warehouse's data folders that its latest version does not use.
+
+    They hold replaced rows, or those of runs that died or are still going on.
+    """
+    for folder in Warehouse(spark, target_dir).unused_folders():
+        print(folder)
+
+
 def commands() -> dict[str, Callable]:
     """All commands by name."""
     found = {
@@ -104,7 +133,8 @@ def commands() -> dict[str, Callable]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
-    return found | {function.__name__: function for function in (load_database, load_csv, watch)}
+    own = (load_database, migrate_database, load_csv, watch, list_unused_folders)
+    return found | {function.__name__: function for function in own}
 
 
 def _parser() -> argparse.ArgumentParser:

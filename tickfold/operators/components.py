@@ -17,20 +17,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes. A node linked only to itself is left out.
     """
-    scratch = Scratch(edges.sparkSession, "components")
-    remaining = scratch.store(_simplified(edges))
-    passes: list[Stored] = []
-    while remaining.rows:
-        passes.append(scratch.store(_leaders(remaining.frame, seed=len(passes))))
-        remaining = scratch.store(_contracted(remaining.frame, passes[-1]))
-
-    labels = remaining.frame.toDF("node", "component").limit(0)
-    for leaders in reversed(passes):
-        later = labels.withColumnRenamed("node", "leader")
-        labels = leaders.frame.join(later, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return scratch.store(labels).frame
+    spark = edges.sparkSession
+    with Scratch(spark, "contraction") as scratch:
+        remaining = scratch.store(_simplified(edges))
+        passes: list[Stored] = []
+        while remaining.rows:
+            passes.append(scratch.store(_leaders(remaining.frame, seed=len(passes))))
+            remaining = scratch.store(_contracted(remaining.frame, passes[-1]))
+
+        labels = remaining.frame.toDF("node", "component").limit(0)
+        for leaders in reversed(passes):
+            later = labels.withColumnRenamed("node", "leader")
+            labels = leaders.frame.join(later, "leader", "left").select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return Scratch(spark, "components").store(labels).frame
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

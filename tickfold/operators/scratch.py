@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators.joins import broadcast_if_few, fits_broadcast, lookup_join
 from tickfold.sources.files import FreshFolder, scratch_folder
-from tickfold.sources.frames import Tallies, tallied
+from tickfold.sources.frames import Tallies, write_parquet
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,4 @@ class Scratch:
     def store(self, frame: DataFrame, tallies: Tallies | None = None) -> Stored:
         """Compute ``frame`` now and cut its lineage."""
         path = FreshFolder(self._spark, self._folder.path).path
-        counted, observation = tallied(frame, tallies)
-        counted.write.parquet(path)
-        figures = dict(observation.get)
-        stored = self._spark.read.schema(frame.schema).parquet(path)
-        return Stored(stored, figures.pop("rows"), figures)
+        return Stored(*write_parquet(frame, path, tallies))

@@ -7,12 +7,13 @@ from tickfold.concurrency import in_parallel
 from tickfold.market import DIMENSION, daily_feed
 from tickfold.model import Feed, Period
 from tickfold.operators import dimension, extract
-from tickfold.operators.joins import lookup_join, salted_join
+from tickfold.operators.joins import salted_join
 from tickfold.operators.scratch import Scratch, Stored
+from tickfold.plans.deletes import delete_equities, surviving_equities
 from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import set_aside
-from tickfold.sources.tables import Catalog, Target
-from tickfold.sources.warehouse import Transaction, Warehouse
+from tickfold.sources.tables import Catalog, Changes, Target
+from tickfold.sources.warehouse import Warehouse
 
 
 def load_dimension(catalog: Catalog, target: Target) -> Report:
@@ -26,31 +27,31 @@ def load_dimension(catalog: Catalog, target: Target) -> Report:
     return report
 
 
-def delete_active(feed: Feed, warehouse: Warehouse, period: Period) -> Report:
+def delete_active(feed: Feed, target: Target, period: Period) -> Report:
     """Remove every dimension row of the equities that were active in the period."""
-    with reporting("delete_dimension_rows") as report, Scratch(warehouse.spark, "ids") as scratch:
+    with reporting("delete_dimension_rows") as report, Scratch(target.spark, "ids") as scratch:
         active = scratch.store(extract.active_instruments(feed, period))
-        with warehouse.transaction(report.job) as change:
-            deleted = _delete(change, active)
+        with target.transaction(report.job) as change:
+            deleted = delete_equities(change, target, active)
         report.add(dimension_deleted=deleted)
     return report
 
 
-def refresh_period(catalog: Catalog, warehouse: Warehouse, period: Period) -> Report:
+def refresh_period(catalog: Catalog, target: Target, period: Period) -> Report:
     """Describe the equities that were active in the period afresh, and add all missing ones."""
-    with reporting("refresh_dimension") as report, Scratch(warehouse.spark, "ids") as scratch:
+    with reporting("refresh_dimension") as report, Scratch(target.spark, "ids") as scratch:
         active = scratch.store(extract.active_instruments(daily_feed(catalog), period))
-        with warehouse.transaction(report.job) as change:
-            counts = refresh(change, catalog, active)
+        with target.transaction(report.job) as change:
+            counts = refresh(change, catalog, target, active)
         report.add(**counts)
     return report
 
 
-def refresh(change: Transaction, catalog: Catalog, active: Stored) -> dict[str, int]:
+def refresh(change: Changes, catalog: Catalog, target: Target, active: Stored) -> dict[str, int]:
     """Delete first and load second; the other order would leave the active equities missing."""
-    _checked(change.read(DIMENSION))
-    deleted = _delete(change, active)
-    added = change.append(DIMENSION, dimension.flatten(catalog, change.read(DIMENSION)))
+    stored = _checked(target.read(DIMENSION))
+    deleted = delete_equities(change, target, active)
+    added = change.append(DIMENSION, dimension.flatten(catalog, surviving_equities(stored, active)))
     return {"dimension_deleted": deleted, "dimension_added": added.rows}
 
 
@@ -91,12 +92,3 @@ def _checked(stored: DataFrame) -> DataFrame:
     if not stored.where(F.col("id").isNull()).isEmpty():
         raise ValueError("The equity dimension holds a row without an id")
     return stored
-
-
-def _delete(change: Transaction, active: Stored) -> int:
-    stored = change.read(DIMENSION)
-    ids = active.frame.withColumnRenamed("instrument_id", "id")
-    doomed = lookup_join(stored, ids, ["id"], "left_semi", active.rows).count()
-    if doomed:
-        change.replace(DIMENSION, lookup_join(stored, ids, ["id"], "left_anti", active.rows))
-    return doomed

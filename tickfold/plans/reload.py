@@ -1,28 +1,23 @@
-"""Jobs that delete observations and load them afresh.
+"""Jobs that delete observations and load them afresh, in the warehouse or in a database.
 
 An equity is *active* in a period if any source has a row for it then, even one without values.
 A delete and the load that makes up for it are one commit, so a failed run loses nothing.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 from tickfold.concurrency import in_parallel
-from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, daily_feed
-from tickfold.model import Feed, Period
+from tickfold.model import DAY, Feed, Period
 from tickfold.operators import extract
-from tickfold.operators.joins import lookup_join
 from tickfold.operators.scratch import Scratch, Stored
-from tickfold.plans import dimension
+from tickfold.plans import deletes, dimension
 from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import append_cells, register, set_aside
-from tickfold.sources.tables import BY_MONTH, Catalog
-from tickfold.sources.warehouse import Transaction, Warehouse
+from tickfold.sources.tables import Catalog, Changes, Target
 
 
 class Scope(StrEnum):
@@ -31,26 +26,26 @@ class Scope(StrEnum):
     PERIOD = "period"
     HISTORY = "history"
 
-    def dates(self, period: Period) -> Column:
-        """Whether a delete for the period reaches a row's date."""
-        return period.covers() if self is Scope.PERIOD else F.lit(True)
+    def reach(self, period: Period) -> Period | None:
+        """The dates that a delete for the period removes; None stands for all."""
+        return period if self is Scope.PERIOD else None
 
 
 def delete_observations(
-    feed: Feed, warehouse: Warehouse, period: Period, scope: Scope | str = Scope.PERIOD
+    feed: Feed, target: Target, period: Period, scope: Scope | str = Scope.PERIOD
 ) -> Report:
     """Remove the active equities' observations, in the period or on every date."""
-    with reporting("delete_observations") as report, Scratch(warehouse.spark, "ids") as scratch:
-        dates = Scope(scope).dates(period)
+    reach = Scope(scope).reach(period)
+    with reporting("delete_observations") as report, Scratch(target.spark, "ids") as scratch:
         active = scratch.store(extract.active_instruments(feed, period))
-        with warehouse.transaction(report.job) as change:
-            deleted = _delete(change, warehouse, active, dates)
+        with target.transaction(report.job) as change:
+            deleted = deletes.delete_observations(change, target, active, reach)
         report.add(observations_deleted=deleted)
     return report
 
 
 def reload_period(
-    feed: Feed, warehouse: Warehouse, period: Period, scope: Scope | str = Scope.PERIOD
+    feed: Feed, target: Target, period: Period, scope: Scope | str = Scope.PERIOD
 ) -> Report:
     """Replace the active equities' observations in the period by what the sources hold now.
 
@@ -58,87 +53,82 @@ def reload_period(
     of any equity, is loaded again, so that the delete does not cost them their past.
     """
     scope = Scope(scope)
-    return _reload("reload_period", feed, warehouse, period, scope, refill=scope is Scope.HISTORY)
+    refill = [_load_other_days, _set_aside] if scope is Scope.HISTORY else []
+    return _reload("reload_period", feed, target, period, scope, [_delete, _load_period, *refill])
 
 
-def run_migration(catalog: Catalog, warehouse: Warehouse, period: Period) -> Report:
+def run_migration(catalog: Catalog, target: Target, period: Period) -> Report:
     """Bring the whole target up to date.
 
     Registers new columns, refreshes the dimension for the period, reloads the period's
     observations and loads all other missing days.
     """
-    return _reload(
-        "run_migration",
-        daily_feed(catalog),
-        warehouse,
-        period,
-        Scope.PERIOD,
-        refill=True,
-        also=lambda change, active: dimension.refresh(change, catalog, active),
-    )
+
+    def refresh_dimension(run: _Run) -> dict[str, int]:
+        return dimension.refresh(run.change, catalog, target, run.active)
+
+    steps = [_delete, refresh_dimension, _load_period, _load_other_days, _set_aside]
+    return _reload("run_migration", daily_feed(catalog), target, period, Scope.PERIOD, steps)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """What the steps of a reload share. Each reads the target as it was, so none waits."""
+
+    feed: Feed
+    target: Target
+    period: Period
+    scope: Scope
+    ids: dict[str, int]
+    active: Stored
+    scratch: Scratch
+    change: Changes
 
 
 def _reload(
     job: str,
     feed: Feed,
-    warehouse: Warehouse,
+    target: Target,
     period: Period,
     scope: Scope,
-    refill: bool,
-    also: Callable[[Transaction, Stored], dict[str, int]] | None = None,
+    steps: list[Callable[[_Run], dict[str, int]]],
 ) -> Report:
-    spark = warehouse.spark
+    spark = target.spark
     with reporting(job) as report, Scratch(spark, "reload") as scratch:
         registration, active = in_parallel(
             spark,
-            lambda: register(feed, warehouse),
+            lambda: register(feed, target),
             lambda: scratch.store(extract.active_instruments(feed, period)),
         )
-
-        def delete(change: Transaction) -> dict[str, int]:
-            deleted = _delete(change, warehouse, active, scope.dates(period))
-            return {"observations_deleted": deleted}
-
-        def load_period(change: Transaction) -> dict[str, int]:
-            cells = append_cells(change, extract.period_rows(feed, period), registration.ids)
-            return {"period_cells": cells.rows, "cells": cells.rows, **cells.tallies}
-
-        def load_other_days(change: Transaction) -> dict[str, int]:
-            loaded = warehouse.read(OBSERVATIONS)
-            if scope is Scope.HISTORY:
-                loaded = _survivors(loaded, active, scope.dates(period))
-            backlog = extract.Backlog(scratch, feed.where(~period.covers()), loaded)
-            cells = append_cells(change, backlog.rows(), registration.ids)
-            return {"incremental_cells": cells.rows, "cells": cells.rows, **cells.tallies}
-
-        def keep_undated(change: Transaction) -> dict[str, int]:
-            undated = extract.unloadable_records(feed)
-            return {"rows_set_aside": set_aside(change, warehouse, undated)}
-
-        steps = [delete, load_period] + ([load_other_days, keep_undated] if refill else [])
-        if also:
-            steps.append(lambda change: also(change, active))
-        with warehouse.transaction(job) as change:
-            outcomes = in_parallel(spark, *[partial(step, change) for step in steps])
         report.add(attributes_added=len(registration.added))
+        with target.transaction(job) as change:
+            run = _Run(feed, target, period, scope, registration.ids, active, scratch, change)
+            outcomes = in_parallel(spark, *[partial(step, run) for step in steps])
         for counts in outcomes:
             report.add(**counts)
     return report
 
 
-def _survivors(observations: DataFrame, active: Stored, dates: Column) -> DataFrame:
-    flagged = active.frame.withColumn("_active", F.lit(True))
-    checked = lookup_join(observations, flagged, ["instrument_id"], "left", active.rows)
-    return checked.where(F.col("_active").isNull() | ~dates).drop("_active")
+def _delete(run: _Run) -> dict[str, int]:
+    reach = run.scope.reach(run.period)
+    deleted = deletes.delete_observations(run.change, run.target, run.active, reach)
+    return {"observations_deleted": deleted}
+
+
+def _load_period(run: _Run) -> dict[str, int]:
+    cells = append_cells(run.change, extract.period_rows(run.feed, run.period), run.ids)
+    return {"period_cells": cells.rows, "cells": cells.rows, **cells.tallies}
+
+
+def _load_other_days(run: _Run) -> dict[str, int]:
+    loaded = run.target.read(OBSERVATIONS)
+    if run.scope is Scope.HISTORY:
+        loaded = deletes.surviving_observations(loaded.select(*DAY), run.active, None)
+    backlog = extract.Backlog(run.scratch, run.feed.where(~run.period.covers()), loaded)
+    cells = append_cells(run.change, backlog.rows(), run.ids)
+    return {"incremental_cells": cells.rows, "cells": cells.rows, **cells.tallies}
 
 
-def _delete(change: Transaction, warehouse: Warehouse, active: Stored, dates: Column) -> int:
-    """Count the doomed rows per month on the keys alone, then rewrite only those months."""
-    stored = warehouse.read(OBSERVATIONS).where(dates)
-    per_equity = stored.groupBy("instrument_id", trade_month()).count()
-    doomed = per_equity.join(active.lookup, "instrument_id", "left_semi")
-    per_month = dict(doomed.groupBy("trade_month").agg(F.sum("count")).collect())
-    if per_month:
-        kept = _survivors(warehouse.read(OBSERVATIONS, per_month), active, dates)
-        change.replace(OBSERVATIONS, BY_MONTH.gather(kept), per_month)
-    return sum(per_month.values())
+def _set_aside(run: _Run) -> dict[str, int]:
+    undated = extract.unloadable_records(run.feed)
+    return {"rows_set_aside": set_aside(run.change, run.target, undated)}

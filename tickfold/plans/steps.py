@@ -11,7 +11,7 @@ from tickfold.model import Feed, WideSource
 from tickfold.operators.registry import Registration, assign_ids
 from tickfold.operators.reshape import to_observations
 from tickfold.sources.frames import local_frame
-from tickfold.sources.tables import BY_MONTH, Appender, Target, Written
+from tickfold.sources.tables import BY_MONTH, Changes, Target, Written
 from tickfold.sources.warehouse import Transaction
 
 _MOST_FILES_PER_TASK = 12
@@ -29,7 +29,7 @@ def register(sources: Iterable[WideSource], target: Target) -> Registration:
     return registration
 
 
-def append_cells(change: Appender, rows: Feed, ids: Mapping[str, int]) -> Written:
+def append_cells(change: Changes, rows: Feed, ids: Mapping[str, int]) -> Written:
     """Append every cell of the given rows, and count them as ``<source>_cells``.
 
     The rows are gathered by month while they are still wide, which moves several times fewer
@@ -55,7 +55,7 @@ def rewrite_months(
     return change.replace(OBSERVATIONS, rows, months)
 
 
-def set_aside(change: Appender, target: Target, records: DataFrame) -> int:
+def set_aside(change: Changes, target: Target, records: DataFrame) -> int:
     """Keep rows that cannot be loaded where someone can look at them; returns how many are new.
 
     The sources still hold such rows on the next run, which does not add them again.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,3 +41,13 @@ def tallied(rows: DataFrame, tallies: Tallies | None = None) -> tuple[DataFrame,
     figures = {"rows": F.count(F.lit(1)), **(tallies or {})}
     named = [figure.alias(name) for name, figure in figures.items()]
     return rows.observe(observation, *named), observation
+
+
+def write_parquet(
+    rows: DataFrame, path: str, tallies: Tallies | None = None
+) -> tuple[DataFrame, int, dict[str, Any]]:
+    """Write rows to a new folder. Returns them as stored, their number and their tallies."""
+    counted, observation = tallied(rows, tallies)
+    counted.write.parquet(path)
+    figures = dict(observation.get)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), figures.pop("rows"), figures

@@ -1,14 +1,22 @@
 """Source tables as Parquet."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.sources.files import Files
 
 
 class ParquetFolder:
-    """A folder that holds each table as ``<name>.parquet``, be that one file or many."""
+    """A folder that holds each table as ``<name>.parquet``, be that one file or many.
+
+    A column that a source added lately is missing from its older files, and Spark would take the
+    columns of one arbitrary file. So the schemas of all files are merged, except for the tables
+    named as ``fixed``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fixed: Collection[str] = ()):
+        self._fixed = fixed
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
@@ -22,11 +30,8 @@ class ParquetFolder:
         return Files(self._spark, self._folder).exists(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        """The named table. It is listed once, so all steps of a job see the same files.
-
-        Schemas are merged because a column that the source added lately is missing from its
-        older files, and Spark would otherwise take the columns of one arbitrary file.
-        """
+        """The named table. It is listed once, so all steps of a job see the same files."""
         if name not in self._opened:
-            self._opened[name] = self._spark.read.parquet(self.path(name), mergeSchema=True)
+            merge = name not in self._fixed
+            self._opened[name] = self._spark.read.parquet(self.path(name), mergeSchema=merge)
         return self._opened[name]

@@ -108,7 +108,7 @@ class Catalog(Protocol):
         """The named table, with the columns that it has right now."""
 
 
-class Appender(Protocol):
+class Changes(Protocol):
     """An open transaction on a target."""
 
     def append(self, table: Table, rows: DataFrame, tallies: Tallies | None = None) -> Written:
@@ -116,7 +116,7 @@ class Appender(Protocol):
 
 
 class Target(Protocol):
-    """A place that the appending loads can write to: the warehouse or a database schema."""
+    """A place that the jobs can write to: the warehouse or a database schema."""
 
     spark: SparkSession
 
@@ -126,5 +126,5 @@ class Target(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been created."""
 
-    def transaction(self, job: str) -> AbstractContextManager[Appender]:
+    def transaction(self, job: str) -> AbstractContextManager[Changes]:
         """Changes that become visible together, or not at all."""

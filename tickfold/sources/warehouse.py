@@ -102,6 +102,18 @@ class Warehouse:
         """Write rows that stay invisible until a transaction calls :meth:`Transaction.add`."""
         return self._write(self._fresh_folder(table), table, rows, tallies)
 
+    def unused_folders(self) -> Iterator[str]:
+        """The data folders that this version does not refer to. They are listed, never removed."""
+        for table, parts in self._contents.parts.items():
+            used = {part.path for part in parts}
+            partly_used = {path.rpartition("/")[0] for path in used}
+            for name in self._files.names_in(f"{self.root}/{table}"):
+                folders = [f"{table}/{name}"]
+                if folders[0] in partly_used:
+                    inside = self._files.names_in(f"{self.root}/{table}/{name}")
+                    folders = [f"{table}/{name}/{entry}" for entry in inside if "=" in entry]
+                yield from (f"{self.root}/{folder}" for folder in folders if folder not in used)
+
     def _latest_version(self) -> int:
         names = self._files.names_in(f"{self.root}/_commits")
         return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)

@@ -14,10 +14,6 @@ from tickfold.sources.warehouse import Warehouse
 _TARGET_TABLES = {table.name: table for table in (REGISTRY, DIMENSION, OBSERVATIONS)}
 
 
-def _holds_target(warehouse: Warehouse) -> bool:
-    return any(map(warehouse.has, _TARGET_TABLES.values()))
-
-
 class Workspace:
     """A folder of source tables, and the warehouse in ``target_dir`` that is loaded from it.
 
@@ -34,30 +30,31 @@ class Workspace:
         adopt: bool = True,
     ):
         self.spark = spark
-        self.sources = ParquetFolder(spark, data_dir)
-        self._target_dir = target_dir
+        self.sources = ParquetFolder(spark, data_dir, fixed=_TARGET_TABLES)
         self._adopt = adopt
+        self._warehouse = Warehouse(spark, target_dir) if target_dir else None
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """The target, opened for writing."""
-        root = self._target_dir or scratch_folder(self.spark, "target").path
-        warehouse = Warehouse(self.spark, root)
-        if self._adopt and not _holds_target(warehouse):
+        """The target, ready to be written to."""
+        if self._warehouse is None:
+            self._warehouse = Warehouse(self.spark, scratch_folder(self.spark, "target").path)
+        if self._adopt and not self._holds_target():
             found = [table for name, table in _TARGET_TABLES.items() if self.sources.has(name)]
-            with warehouse.transaction("adopt") as change:
+            with self._warehouse.transaction("adopt") as change:
                 adoptions = [partial(change.adopt, t, self.sources.path(t.name)) for t in found]
                 in_parallel(self.spark, *adoptions)
-        return warehouse
+        return self._warehouse
 
     def table(self, name: str) -> DataFrame:
         """A source table, or a target table as it stands. Reading one writes nothing."""
-        if name in _TARGET_TABLES and self._target_dir:
-            warehouse = Warehouse(self.spark, self._target_dir)
-            if _holds_target(warehouse):
-                return warehouse.read(_TARGET_TABLES[name])
+        if name in _TARGET_TABLES and self._holds_target():
+            return self._warehouse.read(_TARGET_TABLES[name])
         return self.sources.table(name)
 
+    def _holds_target(self) -> bool:
+        return bool(self._warehouse) and any(map(self._warehouse.has, _TARGET_TABLES.values()))
+
     @cached_property
     def feed(self) -> Feed:
         """Both daily tables, to be loaded for the equities."""
