@@ -1,11 +1,12 @@
 """The session and the data that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests import awkward, golden
-from tests.support import start_session, write_tables
+from tests.support import changed_settings, start_session, write_tables
 from tickfold.sources.warehouse import Warehouse
 from tickfold.workspace import Workspace
 
@@ -47,16 +48,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, object]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))

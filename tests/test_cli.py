@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,8 @@ import pytest
 from tests import golden
 from tests.support import bag
 from tickfold.cli import main
-from tickfold.market import OBSERVATIONS
+from tickfold.market import DIMENSION, OBSERVATIONS
+from tickfold.sources.jdbc import Connection, DatabaseSchema
 from tickfold.sources.warehouse import Warehouse
 
 
@@ -49,3 +51,17 @@ def test_files_from_an_inbox_and_a_csv_delivery(spark, run, tmp_path):
 
     added = Warehouse(spark, str(tmp_path / "target")).read_since(OBSERVATIONS, 1)
     assert bag(added.select("value")) == Counter([("10.50",), ("0",), ("",), ("3",)])
+
+
+def test_migration_in_a_database(spark, golden_dir, tmp_path):
+    settings = {"url": f"jdbc:derby:memory:{uuid4().hex};create=true", "writers": 1}
+    (tmp_path / "db.json").write_text(json.dumps(settings))
+    source, target = (DatabaseSchema(spark, Connection(**settings), s) for s in ("old", "new"))
+    for name in golden.TABLES:
+        source.create(name, spark.read.parquet(f"{golden_dir}/{name}.parquet"))
+    options = f"--settings {tmp_path / 'db.json'} --source-schema old --target-schema new"
+
+    main(f"migrate_database {options} --start 2020-01-02 --end 2020-01-03".split())
+    main(f"load_database {options}".split())
+
+    assert (target.read(OBSERVATIONS).count(), target.read(DIMENSION).count()) == (11, 6)

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, changed_settings
 from tickfold.operators.joins import BROADCAST_ROWS_SETTING
 from tickfold.queries import (
     audits,
@@ -110,13 +112,38 @@ EXPECTED = {
 each_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), EXPECTED[query], sample_dir)
+def check_selected(request, spark, folder):
+    """Check the queries of the selected tests a few at a time, as each leaves most cores idle."""
+
+    def check(query):
+        assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    checks = {}
+    with ThreadPoolExecutor(4) as batch, ThreadPoolExecutor(1) as streaming:
+        for query in (test.callspec.params["query"] for test in tests):
+            pool = streaming if query.__module__ == streams.__name__ else batch
+            checks[query] = pool.submit(check, query)
+    return checks
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_dir):
+    return check_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    no_broadcasts = {BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with changed_settings(spark, no_broadcasts):
+        return check_selected(request, spark, awkward_dir)
 
 
 @each_query
-def test_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward_dir, settings, query):
-    settings({BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+def test_on_the_sample_tables(sample_checks, query):
+    sample_checks[query].result()
 
-    assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)
+
+@each_query
+def test_on_awkward_rows_with_the_plans_for_large_tables(awkward_checks, query):
+    awkward_checks[query].result()
