@@ -41,7 +41,6 @@ def filled(request, spark, warehouse, tmp_path):
 def test_month_can_be_replaced_by_rows_read_from_it(filled):
     with filled.transaction("edit") as change:
         change.replace(NOTES, filled.read(NOTES, [FEBRUARY]).where("text = 'c'"), [FEBRUARY])
-        assert texts(change.read(NOTES)) == ["a", "c"]
         assert texts(filled.read(NOTES)) == ["a", "b", "c"]
 
     assert texts(Warehouse(filled.spark, filled.root).read(NOTES)) == ["a", "c"]

@@ -23,9 +23,14 @@ _WITHOUT_TEXT_FORM = (
 )
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.expr(quoted(name))
 
 
 def has_text_form(data_type: T.DataType) -> bool:
@@ -48,7 +53,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     """
     if isinstance(data_type, T.DoubleType):
         return _double_text(value)
-    return value.try_cast("string")
+    return value if data_type == T.StringType() else value.try_cast("string")
 
 
 def _double_text(value: Column) -> Column:

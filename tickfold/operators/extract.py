@@ -1,14 +1,13 @@
 """Choose the wide rows that a job works on."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
-from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.dates import in_months, trade_month
-from tickfold.functions.text import column
+from tickfold.functions.text import quoted
 from tickfold.model import DAY, Feed, Period, WideSource
 from tickfold.operators.grouping import keys_not_in
 from tickfold.operators.joins import lookup_join
@@ -17,23 +16,14 @@ from tickfold.operators.scratch import Scratch
 from tickfold.sources.frames import stack
 
 
-def _combine(terms: Sequence[Column], operator: Callable[[Column, Column], Column]) -> Column:
-    """Combine terms as a balanced tree, which stays shallow for tables with many columns."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return operator(_combine(terms[:half], operator), _combine(terms[half:], operator))
-
-
 def any_filled(names: Sequence[str]) -> Column:
     """Whether any of the columns is not null. NaN counts as filled, unlike in ``dropna``."""
-    return _combine([column(name).isNotNull() for name in names] or [F.lit(False)], or_)
+    return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "false")
 
 
 def cell_count(source: WideSource) -> Column:
     """The number of cells in a row of the source."""
-    filled = [column(field.name).isNotNull().cast("int") for field in source.measures]
-    return _combine(filled or [F.lit(0)], add)
+    return F.expr(" + ".join(f"int({quoted(f.name)} IS NOT NULL)" for f in source.measures) or "0")
 
 
 def with_cells(source: WideSource) -> WideSource:
@@ -143,4 +133,4 @@ def side_by_side(feed: Feed) -> DataFrame:
     """The rows of all sources in one table: ``source``, the keys, then every other column."""
     rows = stack(s.rows.withColumn("source", F.lit(s.name)) for s in reversed(feed.sources))
     first = [name for name in ("source", "id", *DAY) if name in rows.columns]
-    return rows.select(*first, *[column(name) for name in rows.columns if name not in first])
+    return rows.select(*first, *[quoted(name) for name in rows.columns if name not in first])

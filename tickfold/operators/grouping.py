@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickfold.functions.text import column
+from tickfold.functions.text import quoted
 from tickfold.model import DAY
 
 
@@ -22,11 +22,11 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     others = [field for field in rows.schema if field.name not in keys]
     groups = rows.groupBy(*keys)
     if len(order) == 1 and not any(isinstance(f.dataType, T.StringType) for f in others):
-        newest = groups.agg(*[F.max_by(column(f.name), order[0]).alias(f.name) for f in others])
+        newest = groups.agg(*[F.max_by(quoted(f.name), order[0]).alias(f.name) for f in others])
     else:
-        row = F.struct([column(field.name) for field in others])
+        row = F.struct([quoted(field.name) for field in others])
         newest = groups.agg(F.max_by(row, F.struct(*order)).alias("row")).select(*keys, "row.*")
-    return newest.select(*map(column, rows.columns))
+    return newest.select(*map(quoted, rows.columns))
 
 
 def current_rows(daily: DataFrame) -> DataFrame:

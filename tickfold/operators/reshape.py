@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tickfold.functions.text import EXACT_TIMES, as_text, column
+from tickfold.functions.text import EXACT_TIMES, as_text, column, quoted
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.sources.frames import stack
 
@@ -26,7 +26,7 @@ def unpivot(rows: DataFrame, keep: Sequence[str], texts: Mapping[str, Column]) -
         nothing = F.lit(None).cast("string")
         return rows.where(F.lit(False)).select(*keep, nothing.alias("name"), nothing.alias("value"))
     wide = rows.select(*keep, *[text.alias(name) for name, text in texts.items()])
-    return wide.unpivot(list(keep), [column(name) for name in texts], "name", "value")
+    return wide.unpivot(list(keep), [quoted(name) for name in texts], "name", "value")
 
 
 def to_cells(source: WideSource) -> DataFrame:
@@ -84,7 +84,7 @@ def _observations(source: WideSource, ids: Mapping[str, int]) -> DataFrame:
 
 def as_records(rows: DataFrame, source: str, reason: str) -> DataFrame:
     """Whole rows as JSON, the form in which rows of any shape are set aside."""
-    record = F.to_json(F.struct(*map(column, sorted(rows.columns))), EXACT_TIMES)
+    record = F.to_json(F.struct(*map(quoted, sorted(rows.columns))), EXACT_TIMES)
     return rows.select(
         F.lit(source).alias("source"), F.lit(reason).alias("reason"), record.alias("record")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.functions.dates import in_months, trade_month
-from tickfold.functions.text import column
 from tickfold.sources.frames import Tallies
 
 
@@ -56,20 +56,19 @@ class Table:
     columns: str | None = None
     partitioning: Partitioning | None = None
 
-    @property
+    @cached_property
     def schema(self) -> T.StructType | None:
         """The declared columns, if any."""
         return T.StructType.fromDDL(self.columns) if self.columns else None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name, and refuse rows that lack one."""
-        schema = self.schema
-        if schema is None:
+        if self.schema is None:
             return rows
-        missing = [name for name in schema.names if name not in rows.columns]
-        if missing:
+        present = set(rows.columns)
+        if missing := [name for name in self.schema.names if name not in present]:
             raise ValueError(f"Rows for {self.name} lack the columns {', '.join(missing)}")
-        return rows.select([column(f.name).cast(f.dataType) for f in schema])
+        return rows.to(self.schema)
 
 
 @dataclass(frozen=True)

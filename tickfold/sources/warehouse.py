@@ -199,11 +199,6 @@ class Transaction:
         self._additions: list[Written] = []
         self._marks: dict[str, Any] = {}
 
-    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The rows that the table would hold if the transaction ended now."""
-        warehouse = self.warehouse
-        return warehouse._read(self.applied_to(warehouse._contents), table, partitions)
-
     def append(self, table: Table, rows: DataFrame, tallies: Tallies | None = None) -> Written:
         """Add rows to a table, creating it if need be. The tallies are computed by the write."""
         folder = self.warehouse._fresh_folder(table)

@@ -151,5 +151,5 @@ def _merge(
     arrived: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
 ) -> Written:
-    both = arrived.unionByName(change.read(table, partitions))
+    both = arrived.unionByName(change.warehouse.read(table, partitions))
     return change.replace(table, table.partitioning.gather(combine(both)), partitions)
