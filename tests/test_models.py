@@ -19,7 +19,7 @@ from tickfold.analytics.sectors import predict_sectors
 from tickfold.market import OBSERVATIONS, REGISTRY
 from tickfold.operators.neighbours import nearest_neighbours
 from tickfold.queries import prices
-from tickfold.queries.common_sql import current_rows_of
+from tickfold.queries.common_sql import IS_EQUITY, current_rows_of
 from tickfold.sources.frames import local_frame
 
 CUTOFF = date(2024, 4, 1)
@@ -107,6 +107,32 @@ def test_with_few_series_all_others_are_peers_and_flat_or_short_ones_are_none(sp
     )
 
 
+def clip_by_hand(ratios):
+    """For rows of (id, equity, ratio), the pass in which each id is removed."""
+    moves, removed = defaultdict(dict), {}
+    for key, equity, ratio in ratios:
+        moves[equity][key] = log(ratio)
+    for left in moves.values():
+        for number in range(1, len(left)):
+            middle, reach = mean(left.values()), max(4 * stdev(left.values()), 1e-6)
+            extreme = {key for key, move in left.items() if abs(move - middle) > reach}
+            if not extreme:
+                break
+            removed |= dict.fromkeys(extreme, number)
+            left = {key: move for key, move in left.items() if key not in extreme}
+    return removed
+
+
+def test_clipping_on_the_sample_tables(spark, sample_dir):
+    ratios = duck(sample_dir).sql(f"""
+        SELECT DISTINCT id, instrument_id, close_price / open_price FROM instrument_daily
+        WHERE open_price > 0 AND close_price > 0 AND {IS_EQUITY}""")
+
+    found = prices.clip_price_outliers(spark, sample_dir)
+
+    assert bag(found.select("id", "removed_in")) == Counter(clip_by_hand(ratios.fetchall()).items())
+
+
 def test_clipping_matches_a_plain_loop(spark):
     random = np.random.default_rng(1)
     closes = {
@@ -119,16 +145,7 @@ def test_clipping_matches_a_plain_loop(spark):
     pairs = [(equity, close) for equity, values in closes.items() for close in values]
     rows = [(n, e, day(n) if n % 7 else None, 100, close) for n, (e, close) in enumerate(pairs)]
     ignored = [(-1, 1, day(0), 0, 100), (-2, 1, day(0), 100, None), (-3, None, day(0), 1, 100)]
-    expected = {}
-    for equity in closes:
-        left = {row[0]: log(float(price(row[4])) / 100) for row in rows if row[1] == equity}
-        for number in range(1, len(left)):
-            middle, reach = mean(left.values()), max(4 * stdev(left.values()), 1e-6)
-            extreme = {key for key, move in left.items() if abs(move - middle) > reach}
-            if not extreme:
-                break
-            expected |= dict.fromkeys(extreme, number)
-            left = {key: move for key, move in left.items() if key not in extreme}
+    expected = clip_by_hand((row[0], row[1], float(price(row[4])) / 100) for row in rows)
 
     frame = daily(spark, rows + rows[300:320] * 9 + ignored, ("open", "close"))
     found = clip_outliers(frame, members(spark, closes))

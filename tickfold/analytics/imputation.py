@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.model import DAY
-from tickfold.operators.joins import lookup_join
+from tickfold.operators.extract import of_members
 
 # A row whose high is more than this many times its low is taken for a typing error.
 _WIDEST_RANGE = 2
@@ -36,8 +36,7 @@ def impute_closes(daily: DataFrame, members: DataFrame, train_before: date) -> D
     for_training = has_close & (F.col("trade_date") < train_before)
 
     def members_once(condition: Column) -> DataFrame:
-        chosen = rows.where(condition)
-        return lookup_join(chosen, members, ["instrument_id"], "left_semi").distinct()
+        return of_members(rows.where(condition), members).distinct()
 
     weights = _fit(members_once(for_training))
     return members_once(~for_training).select(

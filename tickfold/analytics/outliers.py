@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.model import DAY
+from tickfold.operators.extract import of_members
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.scratch import Scratch, Stored
 from tickfold.sources.frames import stack
@@ -43,8 +44,7 @@ def _moves(daily: DataFrame, members: DataFrame) -> DataFrame:
     opening, closing = F.col("open_price"), F.col("close_price")
     ratio = closing.cast("double") / opening.cast("double")
     priced = daily.where((opening > 0) & (closing > 0)).select("id", *DAY, ratio.alias("ratio"))
-    once = lookup_join(priced, members, ["instrument_id"], "left_semi").distinct()
-    return once.withColumn("move", F.log("ratio"))
+    return of_members(priced, members).distinct().withColumn("move", F.log("ratio"))
 
 
 def _narrowed_bounds(moves: DataFrame, deviations: float, least_distance: float) -> DataFrame:

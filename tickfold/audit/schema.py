@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.bits import WORD_BITS, one_bit
 from tickfold.functions.text import as_text, column
 from tickfold.model import DAY, Feed, WideSource
-from tickfold.operators.joins import salted_join
 from tickfold.operators.registry import column_catalog, with_names
-from tickfold.operators.reshape import to_cells, unpivot
+from tickfold.operators.reshape import measure_texts, unpivot
 from tickfold.operators.scratch import Scratch
 from tickfold.sources.frames import local_frame, stack
 
@@ -62,14 +62,10 @@ def renamed_attributes(
     scratch = Scratch(registry.sparkSession, "retired")
     retired = with_names(observations, registry.where(~F.col("name").isin(feed.measure_names)))
     values = scratch.store(retired.withColumnRenamed("name", "old_name").distinct()).frame
-    days = scratch.store(values.select(*DAY, "old_name").distinct())
-    old_days = days.frame.groupBy("old_name").agg(F.count(F.lit(1)).alias("old_days"))
-
-    candidates = feed.transform(lambda rows: days.look_up(rows, DAY, "left_semi"))
-    cells = stack(to_cells(source) for source in candidates).withColumnRenamed("name", "new_name")
-    matches = salted_join(cells, values, [*DAY, "value"]).drop("value").distinct()
+    old_days = values.groupBy("old_name").agg(F.count_distinct(*DAY).alias("old_days"))
+    matches = _possible_matches(feed, values, scratch).join(values, [*DAY, "value"])
     equal_days = (
-        feed.keep_members(matches)
+        feed.keep_members(matches.drop("value").distinct())
         .groupBy("old_name", "new_name")
         .agg(F.count(F.lit(1)).alias("equal_days"))
     )
@@ -79,6 +75,22 @@ def renamed_attributes(
     )
 
 
+def _possible_matches(feed: Feed, values: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct cells that may equal one of ``values`` on its day, with their ``new_name``.
+
+    Each value sets one of its day's 64 bits. A cell whose bit is clear cannot match, which rules
+    out nearly all other columns before any cell is shuffled.
+    """
+    position = F.pmod(F.hash("value"), WORD_BITS)
+    days = scratch.store(values.groupBy(*DAY).agg(F.bit_or(one_bit(position)).alias("_bits")))
+    cells = stack(
+        unpivot(days.look_up(source.rows, DAY), [*DAY, "_bits"], measure_texts(source))
+        for source in feed
+    )
+    possible = cells.where(F.getbit("_bits", position) == 1).drop("_bits")
+    return possible.distinct().withColumnRenamed("name", "new_name")
+
+
 def profile_columns(feed: Feed) -> DataFrame:
     """How full and how varied each source column is, for how many instruments and since when.
 

@@ -160,7 +160,7 @@ class Feed:
         """Those of ``rows`` whose ``instrument_id`` is a member.
 
         This is for rows already reduced to a few per day. For the sources' own rows, where one
-        instrument may be hot, see :func:`tickfold.operators.extract.member_rows`.
+        instrument may be hot, see :func:`tickfold.operators.extract.of_members`.
         """
         if self.members is None:
             return rows.where(F.col("instrument_id").isNotNull())

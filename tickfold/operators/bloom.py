@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.bits import one_bit
 from tickfold.model import DAY
 
-# With 4 days to a word and 6 bits to a day, about 0.4 percent of absent days look present.
+# With 4 days to a word and 6 bits to a day, about 0.5 percent of absent days look present.
 _DAYS_PER_WORD = 4
 _BITS_PER_DAY = 6
 _FEWEST_WORDS = 1024
@@ -48,6 +49,4 @@ def _bits() -> Column:
         F.shiftrightunsigned(_hash("bits"), 6 * n).bitwiseAND(63).cast("int")
         for n in range(_BITS_PER_DAY)
     ]
-    one = F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, position) for position in positions]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return reduce(lambda a, b: a.bitwiseOR(b), map(one_bit, positions))

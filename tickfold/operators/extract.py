@@ -37,13 +37,16 @@ def dated(feed: Feed) -> Feed:
     return feed.where(F.col("trade_date").isNotNull())
 
 
+def of_members(rows: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The rows of the members, or of all instruments if there is no list. One may be hot."""
+    if members is None:
+        return rows.where(F.col("instrument_id").isNotNull())
+    return lookup_join(rows, members, ["instrument_id"], "left_semi")
+
+
 def member_rows(feed: Feed) -> Feed:
     """The rows of the feed's members."""
-    if feed.members is None:
-        return feed.transform(feed.keep_members)
-    return feed.transform(
-        lambda rows: lookup_join(rows, feed.members, ["instrument_id"], "left_semi")
-    )
+    return feed.transform(lambda rows: of_members(rows, feed.members))
 
 
 def loadable_rows(feed: Feed) -> Feed:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.bits import WORD_BITS, one_bit
 from tickfold.functions.text import column
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
@@ -13,8 +14,6 @@ from tickfold.operators.joins import lookup_join, salted_join
 from tickfold.operators.registry import attribute_slots, current_ids, join_attributes
 from tickfold.operators.reshape import to_observations
 
-_WORD = 64
-
 
 def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> Feed:
     """The source rows of loaded days, with only those measures that the day has no value of.
@@ -23,11 +22,10 @@ def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> F
     rather than one per cell, and complete rows are dropped before they are ever unpivoted.
     """
     names = feed.measure_names
-    slot = F.col("slot")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % _WORD)
+    in_word, bit = F.floor(F.col("slot") / WORD_BITS), one_bit(F.col("slot") % WORD_BITS)
     words = [
-        F.bit_or(F.when(F.floor(slot / _WORD) == word, bit).otherwise(0)).alias(f"_held_{word}")
-        for word in range(len(names) // _WORD + 1)
+        F.bit_or(F.when(in_word == word, bit).otherwise(0)).alias(f"_held_{word}")
+        for word in range(len(names) // WORD_BITS + 1)
     ]
     slotted = join_attributes(observations, attribute_slots(registry, names), "left")
     held = feed.keep_members(slotted.groupBy(*DAY).agg(*words))
@@ -35,7 +33,7 @@ def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> F
     def blank_out_held(source: WideSource) -> WideSource:
         measures = []
         for field in source.measures:
-            word, position = divmod(names.index(field.name), _WORD)
+            word, position = divmod(names.index(field.name), WORD_BITS)
             lacking = F.getbit(f"_held_{word}", F.lit(position)) == 0
             measures.append(F.when(lacking, column(field.name)).alias(field.name))
         return source.transform(lambda rows: salted_join(rows, held, DAY).select(*DAY, *measures))

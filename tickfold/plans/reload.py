@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tickfold.concurrency import in_parallel
 from tickfold.market import OBSERVATIONS, daily_feed
 from tickfold.model import DAY, Feed, Period
@@ -53,7 +55,7 @@ def reload_period(
     of any equity, is loaded again, so that the delete does not cost them their past.
     """
     scope = Scope(scope)
-    refill = [_load_other_days, _set_aside] if scope is Scope.HISTORY else []
+    refill = [_load_history, _load_inactive, _set_aside] if scope is Scope.HISTORY else []
     return _reload("reload_period", feed, target, period, scope, [_delete, _load_period, *refill])
 
 
@@ -84,6 +86,13 @@ class _Run:
     scratch: Scratch
     change: Changes
 
+    @property
+    def outside_period(self) -> Feed:
+        return self.feed.where(~self.period.covers())
+
+    def join_active(self, rows: DataFrame, how: str) -> DataFrame:
+        return self.active.look_up(rows, ["instrument_id"], how)
+
 
 def _reload(
     job: str,
@@ -116,17 +125,30 @@ def _delete(run: _Run) -> dict[str, int]:
 
 
 def _load_period(run: _Run) -> dict[str, int]:
-    cells = append_cells(run.change, extract.period_rows(run.feed, run.period), run.ids)
-    return {"period_cells": cells.rows, "cells": cells.rows, **cells.tallies}
+    return _append(run, extract.period_rows(run.feed, run.period), "period_cells")
 
 
 def _load_other_days(run: _Run) -> dict[str, int]:
-    loaded = run.target.read(OBSERVATIONS)
-    if run.scope is Scope.HISTORY:
-        loaded = deletes.surviving_observations(loaded.select(*DAY), run.active, None)
-    backlog = extract.Backlog(run.scratch, run.feed.where(~run.period.covers()), loaded)
-    cells = append_cells(run.change, backlog.rows(), run.ids)
-    return {"incremental_cells": cells.rows, "cells": cells.rows, **cells.tallies}
+    backlog = extract.Backlog(run.scratch, run.outside_period, run.target.read(OBSERVATIONS))
+    return _append(run, backlog.rows(), "incremental_cells")
+
+
+def _load_history(run: _Run) -> dict[str, int]:
+    """After a history delete the active equities lack every day, so none needs looking up."""
+    rows = run.outside_period.transform(partial(run.join_active, how="left_semi"))
+    return _append(run, rows, "incremental_cells")
+
+
+def _load_inactive(run: _Run) -> dict[str, int]:
+    inactive = partial(run.join_active, how="left_anti")
+    loaded = inactive(run.target.read(OBSERVATIONS).select(*DAY))
+    backlog = extract.Backlog(run.scratch, run.outside_period.transform(inactive), loaded)
+    return _append(run, backlog.rows(), "incremental_cells")
+
+
+def _append(run: _Run, rows: Feed, count_as: str) -> dict[str, int]:
+    cells = append_cells(run.change, rows, run.ids)
+    return {count_as: cells.rows, "cells": cells.rows, **cells.tallies}
 
 
 def _set_aside(run: _Run) -> dict[str, int]:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A sketch per attribute and month is more than the default of 128 groups before Spark sorts.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the call site of every column expression takes a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -112,7 +112,7 @@ def match_sources(feed: Feed, warehouse: Warehouse, every: str | None = None) ->
         return newest.withColumn("state", which_sources(feed.names))
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        arrived = feed.keep_members(matched(batch))
+        arrived = extract.of_members(batch, feed.members)
         _merge(change, MATCHED_DAYS, _touched(MATCHED_DAYS, batch), arrived, matched)
 
     stream = stack(
@@ -151,5 +151,5 @@ def _merge(
     arrived: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
 ) -> Written:
-    both = arrived.unionByName(change.warehouse.read(table, partitions))
+    both = stack([arrived, change.warehouse.read(table, partitions)])
     return change.replace(table, table.partitioning.gather(combine(both)), partitions)
