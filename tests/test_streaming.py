@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.golden import KEYS, RECORD, STORED, jan
+from tests.golden import KEYS, MISSING, RECORD, STORED, jan
 from tests.support import bag, table
 from tickfold.market import OBSERVATIONS, REGISTRY, SET_ASIDE, daily_source
 from tickfold.model import Feed
+from tickfold.queries.streams import stream_load_incremental
 from tickfold.sources.files import Files
 from tickfold.sources.warehouse import Warehouse
 from tickfold.streaming import current
@@ -149,3 +150,20 @@ def test_older_record_that_comes_later_does_not_overwrite(spark, warehouse, deli
     stored = reopened(warehouse).read(current.CURRENT_EQUITIES)
     assert bag(stored.select("id", "record_id")) == {(1, 1): 1, (2, 4): 1}
     assert reopened(warehouse).read(SET_ASIDE).count() == 1
+
+
+def test_stopped_replay_goes_on_where_it_was(spark, golden_dir, tmp_path, monkeypatch):
+    target, publish_text = str(tmp_path / "target"), Files.publish_text
+
+    def stop_at_the_second_batch(files, path, text):
+        if '"stream load_instrument_daily": 1' in text:
+            raise OSError("power cut")
+        publish_text(files, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Files, "publish_text", stop_at_the_second_batch)
+        stream_load_incremental(spark, golden_dir, target)
+    stream_load_incremental(spark, golden_dir, target)
+
+    assert bag(Warehouse(spark, target).read(OBSERVATIONS)) == Counter(STORED + MISSING)
+    assert stream_load_incremental(spark, golden_dir, target).isEmpty()

@@ -1,7 +1,8 @@
 """The continuous jobs, run over stored tables until they have caught up.
 
-Each replays its source tables as streams of several batches into a new warehouse, which is how a
-backfill goes through the streaming path. For live folders, call :mod:`tickfold.streaming`.
+Each replays its source tables as streams of several batches, which is how a backfill goes through
+the streaming path. Started again with the same ``target_dir``, a stopped replay goes on where it
+was. For folders that keep filling, call :mod:`tickfold.streaming` with an inbox of your own.
 """
 
 from functools import partial
@@ -22,43 +23,49 @@ BATCHES = 3
 
 def _inboxes(space: Workspace, tables: tuple[str, ...], batches: int) -> dict[str, Inbox]:
     paths = map(space.sources.path, tables)
-    replays = [partial(Inbox.replaying, space.spark, path, batches) for path in paths]
+    replays = [partial(Inbox.replaying, path, batches, space.warehouse) for path in paths]
     return dict(zip(tables, in_parallel(space.spark, *replays), strict=True))
 
 
 def _replay(space: Workspace, table: str, batches: int) -> DataFrame:
-    return Inbox.replaying(space.spark, space.sources.path(table), batches).stream(space.spark)
+    return Inbox.replaying(space.sources.path(table), batches, space.warehouse).stream(space.spark)
 
 
 def stream_load_incremental(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream both daily sources into the long table; returns the appended observations."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, target_dir)
     before = space.warehouse.version
     load_continuously(_inboxes(space, DAILY_TABLES, batches), space.members, space.warehouse)
     return space.warehouse.read_since(OBSERVATIONS, before)
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_latest_values(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep each equity's latest value of every measure as daily rows arrive, and return them."""
-    space = Workspace(spark, data_dir, adopt=False)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     source = daily_source("instrument_daily", _replay(space, "instrument_daily", batches))
     wait_for(current.latest_values(source, space.members, space.warehouse))
     return space.warehouse.read(current.LATEST_VALUES)
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep daily trading totals per sector, in which corrections replace rows, and return them."""
-    space = Workspace(spark, data_dir, adopt=False)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     rows = _replay(space, "instrument_daily", batches)
     wait_for(current.daily_totals(rows, space.table("equity"), space.warehouse))
     return space.warehouse.read(current.DAILY_TOTALS)
 
 
-def stream_match_sources(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_match_sources(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Watch both daily feeds, and return which equity-days have come from which of them."""
-    space = Workspace(spark, data_dir, adopt=False)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     inboxes = _inboxes(space, DAILY_TABLES, batches)
     sources = [daily_source(name, inbox.stream(spark)) for name, inbox in inboxes.items()]
     wait_for(current.match_sources(Feed(sources, space.members), space.warehouse))
@@ -66,9 +73,9 @@ def stream_match_sources(spark: SparkSession, data_dir: str, batches: int = BATC
 
 
 def stream_dimension_upsert(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each equity's current description from records that come late and twice."""
-    space = Workspace(spark, data_dir, adopt=False)
+    space = Workspace(spark, data_dir, target_dir, adopt=False)
     wait_for(current.current_equities(_replay(space, "equity_record", batches), space.warehouse))
     return space.warehouse.read(current.CURRENT_EQUITIES)

@@ -6,6 +6,7 @@ why repeats, order and the division into batches make no difference.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +24,9 @@ from tickfold.sources.tables import BY_MONTH, Partitioning, Table, Written
 from tickfold.sources.warehouse import Transaction, Warehouse
 from tickfold.streaming import batches
 
-# Changing this moves keys to other buckets, so it holds for the life of a warehouse.
-_BUCKETS = 8
-
-
-def _by_bucket(key: str) -> Partitioning:
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(F.col(key).cast("bigint")), _BUCKETS))
-
-
 LATEST_VALUES = Table(
     "latest_value",
     "instrument_id bigint, name string, trade_date date, source_id bigint, value string",
-    _by_bucket("instrument_id"),
 )
 CURRENT_TRADING = Table(
     "current_trading",
@@ -53,16 +45,19 @@ MATCHED_DAYS = Table(
     BY_MONTH,
 )
 CURRENT_EQUITIES = Table(
-    "current_equity",
-    DIMENSION.columns + ", record_id bigint, sent_at timestamp_ntz",
-    _by_bucket("id"),
+    "current_equity", DIMENSION.columns + ", record_id bigint, sent_at timestamp_ntz"
 )
 
 
 def latest_values(
-    source: WideSource, members: DataFrame | None, warehouse: Warehouse, every: str | None = None
+    source: WideSource,
+    members: DataFrame | None,
+    warehouse: Warehouse,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each member's newest value of every measure. A null never erases a value."""
+    table = _bucketed(LATEST_VALUES, "instrument_id", buckets, warehouse)
 
     def newest(cells: DataFrame) -> DataFrame:
         return latest(cells, ["instrument_id", "name"], ["trade_date", "source_id"])
@@ -70,7 +65,7 @@ def latest_values(
     def apply(change: Transaction, batch: DataFrame) -> None:
         arrived = Feed([source.transform(lambda _: batch)], members)
         cells = arrived.keep_members(newest_cells(extract.dated(arrived)[source.name]))
-        _merge(change, LATEST_VALUES, _touched(LATEST_VALUES, batch), cells, newest)
+        _merge(change, table, _touched(table, batch), cells, newest)
 
     return batches.start(source.rows, warehouse, "latest_values", apply, every)
 
@@ -123,22 +118,37 @@ def match_sources(feed: Feed, warehouse: Warehouse, every: str | None = None) ->
 
 
 def current_equities(
-    records: DataFrame, warehouse: Warehouse, every: str | None = None
+    records: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep each equity's record that was sent last. Records without an id are set aside."""
+    table = _bucketed(CURRENT_EQUITIES, "id", buckets, warehouse)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        arrived = dimension.identified(CURRENT_EQUITIES.conform(batch))
-        buckets = _touched(CURRENT_EQUITIES, arrived)
+        arrived = dimension.identified(table.conform(batch))
+        touched = _touched(table, arrived)
         in_parallel(
             batch.sparkSession,
-            lambda: _merge(change, CURRENT_EQUITIES, buckets, arrived, dimension.latest_records),
+            lambda: _merge(change, table, touched, arrived, dimension.latest_records),
             lambda: change.append(SET_ASIDE, dimension.unidentified_records(batch)),
         )
 
     return batches.start(records, warehouse, "current_equities", apply, every)
 
 
+def _bucketed(table: Table, key: str, buckets: int | None, warehouse: Warehouse) -> Table:
+    """The table split by a hash of its key, so that a small batch rewrites only a little of it.
+
+    There is a bucket per core unless ``buckets`` says otherwise. The first start's number is kept,
+    since another would move the keys.
+    """
+    mark = f"buckets {table.name}"
+    count = warehouse.mark(mark) or buckets or warehouse.spark.sparkContext.defaultParallelism
+    with warehouse.transaction("choose_buckets") as change:
+        change.mark(mark, count)
+    bucket = F.pmod(F.xxhash64(F.col(key).cast("bigint")), count)
+    return replace(table, partitioning=Partitioning("bucket", lambda: bucket))
+
+
 def _touched(table: Table, batch: DataFrame) -> list:
     """The partitions of the table that rows of the batch fall into."""
     return [row[0] for row in batch.select(table.partitioning.value()).distinct().collect()]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.sources.files import scratch_folder
+from tickfold.sources.files import FreshFolder
+from tickfold.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -18,18 +19,22 @@ class Inbox:
     files_per_batch: int = 1000
 
     @classmethod
-    def replaying(cls, spark: SparkSession, path: str, batches: int) -> Inbox:
+    def replaying(cls, path: str, batches: int, warehouse: Warehouse) -> Inbox:
         """An inbox that delivers a stored table in about that many batches, for a backfill.
 
-        A table with enough files is streamed from where it lies. Otherwise its rows are copied, in
-        their order, into enough files in scratch space.
+        A table with enough files is streamed from where it lies. Otherwise its rows are copied into
+        enough files under the warehouse, which remembers them so that a restart finds the same.
         """
-        rows = spark.read.parquet(path, mergeSchema=True)
-        if len(rows.inputFiles()) < max(batches, 2):
-            path = scratch_folder(spark, "replay").path
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
-            rows = spark.read.schema(rows.schema).parquet(path)
-        return cls(path, ceil(len(rows.inputFiles()) / batches))
+        mark = f"replay {path}"
+        if not warehouse.mark(mark):
+            rows = warehouse.spark.read.parquet(path, mergeSchema=True)
+            if len(rows.inputFiles()) < max(batches, 2):
+                path = FreshFolder(warehouse.spark, f"{warehouse.root}/replays").path
+                rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
+                rows = warehouse.spark.read.schema(rows.schema).parquet(path)
+            with warehouse.transaction("prepare_replay") as change:
+                change.mark(mark, asdict(cls(path, ceil(len(rows.inputFiles()) / batches))))
+        return cls(**warehouse.mark(mark))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The arriving rows, with every column that any file in the folder has by now."""
