@@ -74,7 +74,7 @@ def test_neighbours_when_a_third_of_the_vectors_are_copies(spark):
     rows = [(n, list(range(40)), row.tolist()) for n, row in enumerate(matrix)]
     vectors = local_frame(spark, rows, "id bigint, positions array<int>, values array<double>")
 
-    found = nearest_neighbours(vectors, width=40, k=5, block_rows=100)
+    found = nearest_neighbours(vectors, width=40, k=5, block_rows=40)
 
     assert_good_neighbours(found, dict(enumerate(matrix)))
     assert {row.peer_id for row in found.where("id = 899").collect()} == {0, 600, 601, 602, 603}

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickfold.operators.scratch import Scratch, Stored
@@ -29,10 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIR = "id bigint, peer_id bigint, similarity double"
 _SAMPLE = 256
-_CLUSTERING_PASSES = 3
+_CLUSTERING_PASSES = 2
 # The most numbers in one matrix: that of the centres, or one side of a block of comparisons.
 _MATRIX_SIZE = 4_000_000
-_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 2048
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -55,7 +55,10 @@ def nearest_neighbours(
     cells = _cluster(stored, _unit_rows(drawn.slice(0, cell_count), width))
     budget = _candidates_needed(stored, cells, drawn.slice(max(0, len(drawn) - _SAMPLE)), k, recall)
     routed = scratch.store(_route(stored.frame, cells, budget)).frame
-    return _best(_compare(routed, width, k, max(1, min(block_rows, _MATRIX_SIZE // width))), k)
+    members = scratch.store(_possible_peers(routed, k)).frame
+    visitors = routed.withColumn("cell", F.explode("visits"))
+    block_rows = max(1, min(block_rows, _MATRIX_SIZE // width))
+    return _best(_compare(visitors, members, width, k, block_rows), k)
 
 
 @dataclass(frozen=True)
@@ -86,11 +89,11 @@ class _Cells:
 def _cluster(vectors: Stored, centres: np.ndarray) -> _Cells:
     """Spherical k-means. Each task sums its vectors per cell, so only sums are shuffled."""
     for _ in range(_CLUSTERING_PASSES):
-        cells = _Cells(centres)
-        sums = _cell_sums(vectors.frame, cells)
-        lengths = np.linalg.norm(sums[:, 1:], axis=1, keepdims=True)
-        centres = np.divide(sums[:, 1:], lengths, out=centres.copy(), where=lengths > 0)
-    return _Cells(cells.centres, sums[:, 0].astype(np.int64))
+        sums = _cell_sums(vectors.frame, _Cells(centres))[:, 1:]
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+    sizes = _cell_sums(vectors.frame, _Cells(centres))[:, 0]
+    return _Cells(centres, sizes.astype(np.int64))
 
 
 def _cell_sums(vectors: DataFrame, cells: _Cells) -> np.ndarray:
@@ -150,14 +153,25 @@ def _route(vectors: DataFrame, cells: _Cells, budget: int) -> DataFrame:
     return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, home bigint, visits array<bigint>")
 
 
-def _compare(routed: DataFrame, width: int, k: int, block_rows: int) -> DataFrame:
+def _possible_peers(routed: DataFrame, k: int) -> DataFrame:
+    """The vectors that can be anyone's peer, each in its home ``cell``.
+
+    Equal vectors tie, and ties go to the lower id, so only the first ``k + 1`` of them ever are.
+    Leaving the others out changes no result, and keeps a crowd of copies from meeting itself.
+    """
+    copies = Window.partitionBy(F.xxhash64("values"), "positions", "values").orderBy("id")
+    first = routed.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    return first.select(F.col("home").alias("cell"), "id", "positions", "values")
+
+
+def _compare(
+    visitors: DataFrame, members: DataFrame, width: int, k: int, block_rows: int
+) -> DataFrame:
     """The best ``k`` members of each visited cell for each visitor.
 
     A cell's members and its visitors are both dealt into blocks of about ``block_rows``, and each
     pair of blocks is a group of its own. So a crowded cell makes more groups, not larger ones.
     """
-    members = routed.withColumn("cell", F.col("home"))
-    visitors = routed.withColumn("cell", F.explode("visits"))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
@@ -171,7 +185,7 @@ def _compare(routed: DataFrame, width: int, k: int, block_rows: int) -> DataFram
     # One row per cell, and _MATRIX_SIZE bounds the cells.
     layout = F.broadcast(blocks(members, "across").join(blocks(visitors, "down"), "cell"))
 
-    def grouped(rows: DataFrame, across: Column, down: Column):
+    def grouped(rows: DataFrame, across: Column, down: Column) -> GroupedData:
         placed = rows.join(layout, "cell").select(
             "cell", across.alias("across"), down.alias("down"), "id", "positions", "values"
         )

@@ -32,7 +32,7 @@ def register(sources: Iterable[WideSource], target: Target) -> Registration:
 def append_cells(change: Changes, rows: Feed, ids: Mapping[str, int]) -> Written:
     """Append every cell of the given rows, and count them as ``<source>_cells``.
 
-    The rows are gathered by month while they are still wide, which moves several times fewer
+    The rows are gathered by date while they are still wide, which moves several times fewer
     bytes than gathering the cells would.
     """
     cells = to_observations(rows.transform(BY_MONTH.gather), ids)

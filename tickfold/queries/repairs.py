@@ -1,8 +1,11 @@
 """Repairs of days that are already loaded."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.market import OBSERVATIONS
+from tickfold.model import Period
 from tickfold.plans import maintenance
 from tickfold.workspace import Workspace
 
@@ -17,11 +20,15 @@ def backfill_missing_cells(
 
 
 def merge_corrections(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, since: str | None = None
 ) -> DataFrame:
-    """Upsert the sources' current values into the long table, and return it."""
+    """Upsert the sources' current values into the long table, and return it.
+
+    Given a date in ``since``, earlier days are neither compared nor changed.
+    """
+    period = Period(since, date.max) if since else None
     space = Workspace(spark, data_dir, target_dir)
-    maintenance.merge_corrections(space.feed, space.warehouse)
+    maintenance.merge_corrections(space.feed, space.warehouse, period)
     return space.warehouse.read(OBSERVATIONS)
 
 

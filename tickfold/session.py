@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A sketch per attribute and month is more than the default of 128 groups before Spark sorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A job generates more classes than the default of 100, and a stream needs the same each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

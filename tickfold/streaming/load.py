@@ -36,7 +36,8 @@ def load_continuously(
 
     ``inboxes`` are keyed by the name of their daily table. Only the days that were loaded before
     the very first start are passed over. Comparing with the live table instead would lose every
-    row of a day but those of its first batch.
+    row of a day but those of its first batch. ``members`` is read at the start; the days of an
+    equity that is listed later are left to the next incremental load.
 
     A file with a column that its stream does not read is not loaded. The streams restart with the
     wider schema, the column is registered, and the load goes on from that file.
