@@ -128,14 +128,10 @@ def _profile(source: WideSource) -> DataFrame:
     )
     texts = {f.name: as_text(column(f.name), f.dataType) for f in source.attributes}
     values = unpivot(source.rows, [], texts).where(F.col("value").isNotNull())
-    variety = values.distinct().groupBy("name").count()
-    return totals.join(variety, "name", "left").select(
-        F.lit(source.name).alias("source"),
-        "name",
-        "filled",
-        "missing",
-        F.coalesce("count", F.lit(0)).alias("distinct_values"),
-        "instruments",
-        "first_date",
-        "last_date",
-    )
+    variety = values.distinct().groupBy("name").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+    listed = [(source.name, name) for name in texts]
+    columns = local_frame(source.rows.sparkSession, listed, "source string, name string")
+    profile = columns.join(totals, "name", "left").join(variety, "name", "left")
+    counts = ["filled", "missing", "distinct_values", "instruments"]
+    return profile.fillna(0, counts).select("source", "name", *counts, "first_date", "last_date")

@@ -63,9 +63,18 @@ def _double_text(value: Column) -> Column:
     ``1.9999999999999998E23`` for ``2.0E23``. Such long spellings are tried again with fewer.
     """
     text = value.cast("string")
-    spellings = [F.format_string(f"%.{places}E", value) for places in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(s.cast("double") == value, s) for s in spellings])
-    tidy = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
+    mantissa = F.substring_index(text, "E", 1).try_cast("decimal(20,18)")
+    exponent = F.substring_index(text, "E", -1)
+    shorter = [
+        F.round(mantissa, 14),
+        F.round(mantissa, 15),
+        F.floor(mantissa, 15),
+        F.ceil(mantissa, 15),
+        F.round(mantissa, 16),
+    ]
+    spellings = [F.concat_ws("E", digits.cast("string"), exponent) for digits in shorter]
+    shortest = F.coalesce(*[F.when(s.try_cast("double") == value, s) for s in spellings])
+    tidy = F.regexp_replace(shortest, r"(\.\d+?)0*E", "$1E")
     return F.when(text.rlike(r"\.\d{15,}E"), F.coalesce(tidy, text)).otherwise(text)
 
 
