@@ -16,6 +16,7 @@ from tickfold.operators import extract
 from tickfold.operators.registry import assign_ids, column_catalog
 from tickfold.operators.reshape import to_observations
 from tickfold.plans import load
+from tickfold.queries import loads
 from tickfold.sources.frames import local_frame
 from tickfold.sources.parquet import ParquetFolder
 from tickfold.sources.warehouse import Warehouse
@@ -62,6 +63,14 @@ def test_single_source_load_still_registers_both(space):
     assert space.registry.count() == 6
 
 
+def test_days_before_the_look_back_wait_for_a_full_load(spark, golden_dir, tmp_path):
+    recent = loads.load_incremental(spark, golden_dir, str(tmp_path), since="2020-01-03")
+    older = loads.load_incremental(spark, golden_dir, str(tmp_path))
+
+    assert bag(recent) == Counter(MISSING_TRADING[3:])
+    assert bag(recent) + bag(older) == Counter(MISSING)
+
+
 def test_unknown_source_is_refused(space):
     with pytest.raises(ValueError, match="Unknown source"):
         load.load_incremental(space.feed, space.warehouse, ["weekly"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, files_under
+from tickfold.model import Period
 from tickfold.operators.scratch import Scratch
 from tickfold.sources.files import shared_folder
 from tickfold.sources.frames import local_frame
@@ -71,6 +72,13 @@ def test_write_that_fails_in_a_task_changes_nothing(filled):
     assert files_under(filled.root).items() >= before.items()
 
 
+def test_period_is_read_without_the_files_of_other_months(filled):
+    rows = filled.read_period(NOTES, Period("2020-02-02", date.max))
+
+    assert texts(rows) == ["c"]
+    assert not any(str(JANUARY) in path for path in rows.inputFiles())
+
+
 def test_rows_since_a_version(filled):
     with filled.transaction("add") as change:
         change.append(NOTES, notes(filled.spark, (JANUARY, "d")))

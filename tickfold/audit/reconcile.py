@@ -133,7 +133,7 @@ def delete_preview(
     source_rows = [f"{name}_rows" for name in reversed(feed.names)]
     counted = [
         source.rows.select("instrument_id", F.lit(True).alias(f"{source.name}_rows"))
-        for source in feed.where(period.covers())
+        for source in feed.within(period)
     ]
     counted += [
         dimension.select(F.col("id").alias("instrument_id"), F.lit(True).alias("dimension_rows")),

@@ -156,6 +156,10 @@ class Feed:
         """The feed cut down to the rows that meet a condition."""
         return self.transform(lambda rows: rows.where(condition))
 
+    def within(self, period: Period | None) -> Feed:
+        """The feed cut down to the rows of a period, if there is one."""
+        return self.where(period.covers()) if period else self
+
     def keep_members(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose ``instrument_id`` is a member.
 

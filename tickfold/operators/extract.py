@@ -56,7 +56,7 @@ def loadable_rows(feed: Feed) -> Feed:
 
 def period_rows(feed: Feed, period: Period) -> Feed:
     """The members' rows in a period, even those without a value."""
-    return member_rows(feed.where(period.covers()))
+    return member_rows(feed.within(period))
 
 
 def source_days(feed: Feed) -> DataFrame:
@@ -105,7 +105,7 @@ def new_rows(feed: Feed, observations: DataFrame) -> Feed:
 
 def active_instruments(feed: Feed, period: Period) -> DataFrame:
     """The members with any row in the period in any source, even a row without values."""
-    traded = source_days(feed.where(period.covers())).select("instrument_id").distinct()
+    traded = source_days(feed.within(period)).select("instrument_id").distinct()
     return feed.keep_members(traded)
 
 

@@ -26,7 +26,7 @@ def surviving_observations(stored: DataFrame, ids: Stored, period: Period | None
 
 def delete_observations(change: Changes, target: Target, ids: Stored, period: Period | None) -> int:
     """Delete all but the :func:`surviving_observations`, and return how many that is."""
-    stored = target.read(OBSERVATIONS).where(period.covers() if period else F.lit(True))
+    stored = target.read_period(OBSERVATIONS, period)
     per_equity = stored.groupBy("instrument_id", trade_month()).count()
     doomed = per_equity.join(ids.lookup, "instrument_id", "left_semi")
     per_month = dict(doomed.groupBy("trade_month").sum("count").collect())

@@ -41,14 +41,13 @@ def merge_corrections(feed: Feed, warehouse: Warehouse, period: Period | None =
     A null in the source deletes nothing. A ``period`` limits the comparison to those dates.
     """
     spark = warehouse.spark
-    dates = period.covers() if period else F.lit(True)
     replacing = F.col("replaces") > 0
     with reporting("merge_corrections") as report, Scratch(spark, "corrections") as scratch:
         registration = register(feed, warehouse)
         registry = warehouse.read(REGISTRY)
-        stored = warehouse.read(OBSERVATIONS).where(dates)
+        stored = warehouse.read_period(OBSERVATIONS, period)
         changes = scratch.store(
-            repair.corrections(feed.where(dates), stored, registry, registration.ids),
+            repair.corrections(feed.within(period), stored, registry, registration.ids),
             {
                 "updates": F.count_if(replacing),
                 "months": F.collect_set(F.when(replacing, trade_month())),

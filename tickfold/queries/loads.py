@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.market import DAILY_TABLES, OBSERVATIONS, REGISTRY, daily_sources
-from tickfold.model import Feed, WideSource
+from tickfold.model import Feed, Period, WideSource
 from tickfold.operators import extract
 from tickfold.operators.registry import attribute_names
 from tickfold.plans import load
@@ -16,14 +16,15 @@ from tickfold.workspace import Workspace
 
 
 def load_incremental(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Register new columns and load every missing equity-day from both daily sources.
 
-    Returns the appended observations.
+    Given a date in ``since``, earlier days are not looked at. Returns the appended observations.
     """
+    period = Period(since, date.max) if since else None
     space = Workspace(spark, data_dir, target_dir)
-    report = load.load_incremental(space.feed, space.warehouse)
+    report = load.load_incremental(space.feed, space.warehouse, period=period)
     return stack(map(space.warehouse.read_back, report.written.values()))
 
 

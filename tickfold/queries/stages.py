@@ -107,7 +107,7 @@ def wide_to_long(
 ) -> DataFrame:
     """Append the equities' cells of a period without asking what is loaded, and return them."""
     period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
-    report = load.append_rows(space.feed.where(period.covers()), space.warehouse)
+    report = load.append_rows(space.feed.within(period), space.warehouse)
     return space.warehouse.read_back(report.written["appended"])
 
 

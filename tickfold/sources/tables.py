@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.functions.dates import in_months, trade_month
+from tickfold.model import Period
 from tickfold.sources.frames import Tallies
 
 
@@ -125,5 +126,8 @@ class Target(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been created."""
 
+    def read_period(self, table: Table, period: Period | None) -> DataFrame:
+        """The table's rows that are dated in the period, or all if there is none."""
+
     def transaction(self, job: str) -> AbstractContextManager[Changes]:
         """Changes that become visible together, or not at all."""

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickfold.model import Period
 from tickfold.sources.files import Files, FreshFolder
 from tickfold.sources.frames import Tallies, local_frame, stack, tallied
 from tickfold.sources.tables import Part, Table, Written
@@ -72,7 +73,15 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The rows of a table or of some partitions. Later commits do not change the frame."""
-        return self._read(self._contents, table, partitions)
+        return self._scan(table, self._schema(table), self.parts(table), partitions)
+
+    def read_period(self, table: Table, period: Period | None) -> DataFrame:
+        """A monthly table's rows in a period, or all. Other months' files are not even listed."""
+        if period is None:
+            return self.read(table)
+        first, last = str(period.start.replace(day=1)), str(period.end)
+        parts = [p for p in self.parts(table) if p.adopted or first <= p.partition <= last]
+        return self._scan(table, self._schema(table), parts, None).where(period.covers())
 
     def read_back(self, written: Written) -> DataFrame:
         """The rows of one write, as stored."""
@@ -82,7 +91,7 @@ class Warehouse:
         """The table's rows that were appended or rewritten after the given version."""
         old = {part.path for part in Warehouse(self.spark, self.root, version).parts(table)}
         newer = [part for part in self.parts(table) if part.path not in old]
-        return self._read(replace(self._contents, parts={table.name: newer}), table, None)
+        return self._scan(table, self._schema(table), newer, None)
 
     @contextmanager
     def transaction(self, job: str) -> Iterator[Transaction]:
@@ -154,14 +163,12 @@ class Warehouse:
             folder.discard()
         return Written(table, stored.schema.toNullable(), count, figures, parts if count else ())
 
-    def _read(self, contents: _Contents, table: Table, partitions: Collection | None) -> DataFrame:
-        if table.name in contents.schemas:
-            schema = T.StructType.fromJson(contents.schemas[table.name])
-        elif table.columns:
-            schema = table.schema
-        else:
+    def _schema(self, table: Table) -> T.StructType:
+        if self.has(table):
+            return T.StructType.fromJson(self._contents.schemas[table.name])
+        if table.schema is None:
             raise LookupError(f"{self.root} has no table {table.name}")
-        return self._scan(table, schema, contents.parts.get(table.name, []), partitions)
+        return table.schema
 
     def _scan(
         self,
