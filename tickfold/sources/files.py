@@ -42,13 +42,17 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        """Publish a small UTF-8 file."""
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Make a small new file appear whole or not at all. Refuses a name that is taken."""
         if self.exists(path):
             raise FileExistsError(path)
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
