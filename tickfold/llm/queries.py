@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickfold.llm.jaccard import jaccard_components
+from tickfold.llm.kneser_ney import train_kneser_ney
 from tickfold.llm.language import identify_languages, train_language_filters
+from tickfold.llm.mixing import Mixture, mix_sources
 from tickfold.llm.packing import cut_pieces, place_pieces
+from tickfold.llm.quality import classify_quality, trusted_documents
+from tickfold.llm.repeated_passages import remove_repeated_passages
 from tickfold.llm.token_counts import count_tokens
 from tickfold.llm.token_files import read_token_files, write_token_files
 from tickfold.llm.tokenizer import TOKEN_ID, tokenizer_file
@@ -19,6 +24,8 @@ from tickfold.sources.files import scratch_folder
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+SEQUENCE_END_ID = 0
+TRAINING_MIXTURE = Mixture(budget=0.9, entropy=0.98, most_epochs=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -33,6 +40,25 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataF
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it may stay."""
+    docs = read_table(spark, data_dir).select("doc_id", "text", "lang")
+    model = train_kneser_ney(trusted_documents(docs, read_table(spark, data_dir, "labels")))
+    return classify_quality(docs, model).drop("text")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that occurred before, and the spans cut out."""
+    return remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by nine tenths of their three-word shingles or more."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    grouped = jaccard_components(docs, shingle_words=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the held-out quarter."""
     docs = read_table(spark, data_dir)
@@ -56,10 +82,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, every: int
     return top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors, k, scale=64)
 
 
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as often as a mix of nearly equal sources uses them, with their place in it."""
+    return mix_sources(read_table(spark, data_dir), TRAINING_MIXTURE)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document with its checksum and its place in a training sequence."""
     docs = read_table(spark, data_dir)
-    pieces = cut_pieces(docs, tokenizer_file(TRAINING_TOKENIZER), 0, SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, tokenizer_file(TRAINING_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
