@@ -104,7 +104,8 @@ class _Join:
         store = self._steps.store
         entries = nodes.select("node", "size", F.explode("prefix").alias("column"))
         columns = entries.groupBy("column").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-        entries = store(store(columns.where("n > 1").drop("n")).look_up(entries, ["column"])).frame
+        shared = store(columns.where("n > 1").drop("n")).frame
+        entries = store(salted_join(entries, shared, ["column"], never_broadcast=True)).frame
         members = store(entries.groupBy("node", "size").agg(F.min("anchor").alias("anchor"))).frame
         families = store(members.groupBy("anchor").agg(self._bands()))
 

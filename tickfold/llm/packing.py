@@ -20,6 +20,7 @@ from tickfold.llm.arrays import bounds_of, by_bytes, owners, packed
 from tickfold.llm.blocks import table_maker
 from tickfold.llm.staging import Steps, ship_package
 from tickfold.llm.tokenizer import BATCH_BYTES, encoder
+from tickfold.operators.ranking import ranked
 from tickfold.operators.scratch import Stored
 from tickfold.sources.frames import stack
 
@@ -69,10 +70,10 @@ def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 1 << 16) ->
     )
     with Steps(spark, "packing") as steps:
         # From here on a piece goes by its first rank, which does not depend on how it was read.
-        ranked = steps.ranked(waiting, F.desc("size"), "tie")
-        waiting = ranked.select(F.col("rank").alias("item"), "size", "rank")
+        first = ranked(steps, waiting, F.desc("size"), "tie")
+        waiting = first.select(F.col("rank").alias("item"), "size", "rank")
         placed = stack(_passes(steps, waiting, numbered.rows, capacity, lane_rows))
-        placed = placed.withColumnRenamed("item", "rank").join(ranked.hint("merge"), "rank")
+        placed = placed.withColumnRenamed("item", "rank").join(first.hint("merge"), "rank")
         places = kept.store(placed.select("item", "sequence_id", "offset"))
     return numbered.frame.join(places.lookup, "item").select("own.*", "sequence_id", "offset")
 
@@ -112,9 +113,9 @@ def _passes(
             return
         gaps = stack([state.frame.where(is_gap), gaps.where(~is_dealt)])
         gaps = gaps.where(F.col("size") >= state.tallies["least"]).select("sequence_id", "size")
-        gaps = steps.ranked(gaps, F.desc("size"), "sequence_id")
+        gaps = ranked(steps, gaps, F.desc("size"), "sequence_id")
         waiting = state.frame.where(is_waiting).select("item", "size")
-        waiting = steps.ranked(waiting, F.desc("size"), "item")
+        waiting = ranked(steps, waiting, F.desc("size"), "item")
 
 
 def _sweep(lane: pa.Table, capacity: int, is_last: bool) -> list:

@@ -27,6 +27,7 @@ from tickfold.llm import arrays
 from tickfold.llm.blocks import Block, Blocks, table_maker
 from tickfold.llm.staging import Steps
 from tickfold.llm.words import Words, run_hashes, split_words
+from tickfold.operators.joins import salted_join
 from tickfold.sources.frames import stack
 
 _PORTION_BYTES = 1 << 20
@@ -97,7 +98,8 @@ def remove_repeated_passages(
 def _later(steps: Steps, windows: DataFrame) -> DataFrame:
     """The windows that are not the first with their hash."""
     shared = steps.store(windows.groupBy("hash").count().where("count > 1").select("hash"))
-    windows = steps.store(shared.look_up(windows, ["hash"], "left_semi")).frame
+    windows = salted_join(windows, shared.frame, ["hash"], "left_semi", never_broadcast=True)
+    windows = steps.store(windows).frame
     place = F.struct("seniority", "row", "first")
     earliest = windows.groupBy("hash").agg(F.min(place).alias("place")).select("place.*")
     return windows.join(earliest.hint("merge"), ["row", "first"], "left_anti")

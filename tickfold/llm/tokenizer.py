@@ -34,11 +34,11 @@ _LIBRARY_BATCH_BYTES = 128 << 10
 _REMEMBERED_BYTES = 64 << 20
 
 # The last two bytes of the non-ASCII characters that some tokenizer takes for white space.
-_WIDE_SPACES = [c for c in map(chr, range(0x80, 0x3001)) if c.isspace() or c in "᠎▁"]
+_WIDE_SPACES = [c for c in map(chr, range(0x80, 0x3001)) if c.isspace() or c in "\u180e▁"]
 _WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 
 # A tokenizer must treat this text alike, whole and split, before any other text is split.
-_PROBE = "  Two  words, it's 12.5,a.\n\n \tÉté ́a.,b  c?! (d)\r\ne\nf.g  \n"
+_PROBE = "  Two  words, it's 12.5,a.\n\n \tÉté \u0301a.,b\u00a0 c?! (d)\r\ne\nf.g  \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
