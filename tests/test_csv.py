@@ -74,3 +74,9 @@ def test_records_that_do_not_fit_are_set_aside(warehouse, deliver):
 def test_column_without_a_declared_type_is_refused(deliver):
     with pytest.raises(ValueError, match="without a type"):
         deliver("odd", "instrument_id,trade_date,surprise\n1,2020-01-01,x\n")
+
+
+def test_lines_may_end_in_carriage_return_and_line_feed(warehouse, deliver):
+    deliver("one", 'instrument_id,trade_date,note\r\n1,2020-01-01,"a\r\nb"\r\n1,2020-01-02,c\r\n')
+
+    assert bag(warehouse.read(OBSERVATIONS).select("value")) == {("a\r\nb",): 1, ("c",): 1}

@@ -10,15 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.golden import KEYS, MISSING, RECORD, STORED, jan
-from tests.support import bag, table
+from tests.golden import KEYS, MISSING, RECORD, STORED, TABLES, jan
+from tests.support import assert_matches_sql, bag, table, write_tables
 from tickfold.market import OBSERVATIONS, REGISTRY, SET_ASIDE, daily_source
 from tickfold.model import Feed
+from tickfold.queries import streams, streams_sql
 from tickfold.queries.streams import stream_load_incremental
 from tickfold.sources.files import Files
-from tickfold.sources.warehouse import Warehouse
+from tickfold.sources.warehouse import ConcurrentWriteError, Warehouse
 from tickfold.streaming import current
-from tickfold.streaming.batches import wait_for
+from tickfold.streaming.batches import KEPT_VERSIONS_SETTING, wait_for
 from tickfold.streaming.inbox import Inbox
 from tickfold.streaming.load import load_continuously
 
@@ -110,7 +111,7 @@ def test_latest_value_is_replaced_neither_by_a_null_nor_by_an_older_day(spark, w
         source = daily_source("instrument_daily", deliver(columns, *rows).stream(spark))
         wait_for(current.latest_values(source, None, reopened(warehouse)))
 
-    assert bag(reopened(warehouse).read(current.LATEST_VALUES)) == Counter(
+    assert bag(current.LATEST_VALUES.read(reopened(warehouse))) == Counter(
         [(1, "volume", jan(3), 2, "2"), (1, "status", jan(2), 1, "open")]
     )
 
@@ -123,7 +124,7 @@ def test_correction_leaves_no_trace_in_the_totals(spark, space, warehouse, deliv
         stream = deliver(columns, *rows).stream(spark)
         wait_for(current.daily_totals(stream, space.table("equity"), reopened(warehouse)))
 
-    assert bag(reopened(warehouse).read(current.DAILY_TOTALS)) == {(jan(2), "Finance", 2, 9, 1): 1}
+    assert bag(current.DAILY_TOTALS.read(reopened(warehouse))) == {(jan(2), "Finance", 2, 9, 1): 1}
 
 
 def test_partner_matches_after_a_restart(spark, warehouse, deliver):
@@ -134,7 +135,7 @@ def test_partner_matches_after_a_restart(spark, warehouse, deliver):
             for name, rows in (("instrument_daily", trading), ("equity_daily", company))
         ]
         wait_for(current.match_sources(Feed(sources), reopened(warehouse)))
-        states += bag(reopened(warehouse).read(current.MATCHED_DAYS))
+        states += bag(current.MATCHED_DAYS.read(reopened(warehouse)))
 
     assert states == [(1, jan(2), 1, None, "instrument_daily"), (1, jan(2), 1, 8, "both")]
 
@@ -147,7 +148,7 @@ def test_older_record_that_comes_later_does_not_overwrite(spark, warehouse, deli
         records = deliver(RECORD, *rows).stream(spark)
         wait_for(current.current_equities(records, reopened(warehouse)))
 
-    stored = reopened(warehouse).read(current.CURRENT_EQUITIES)
+    stored = current.CURRENT_EQUITIES.read(reopened(warehouse))
     assert bag(stored.select("id", "record_id")) == {(1, 1): 1, (2, 4): 1}
     assert reopened(warehouse).read(SET_ASIDE).count() == 1
 
@@ -163,7 +164,94 @@ def test_stopped_replay_goes_on_where_it_was(spark, golden_dir, tmp_path, monkey
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Files, "publish_text", stop_at_the_second_batch)
         stream_load_incremental(spark, golden_dir, target)
-    stream_load_incremental(spark, golden_dir, target)
+    returned = stream_load_incremental(spark, golden_dir, target)
 
+    assert bag(returned) == Counter(MISSING)
     assert bag(Warehouse(spark, target).read(OBSERVATIONS)) == Counter(STORED + MISSING)
-    assert stream_load_incremental(spark, golden_dir, target).isEmpty()
+    assert bag(stream_load_incremental(spark, golden_dir, target)) == Counter(MISSING)
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_replay_takes_in_a_later_file_however_many_it_began_with(spark, tmp_path, files):
+    data, target = tmp_path / "my data", str(tmp_path / "target")
+    for number in range(files + 1):
+        if number == files:
+            streams.stream_dimension_upsert(spark, str(data), target, batches=2)
+        record = (number, datetime(2020, 1, 1), "desk", number, *[None] * 9)
+        write_tables(data / "equity_record.parquet", {str(number): table(RECORD, [record])})
+
+    found = streams.stream_dimension_upsert(spark, str(data), target, batches=2)
+
+    assert_matches_sql(found, streams_sql.CURRENT_EQUITIES, str(data))
+
+
+def test_replayed_load_returns_the_rows_of_all_its_runs_once(spark, tmp_path):
+    trading = TABLES["instrument_daily"]
+    data = write_tables(tmp_path / "data", {n: t for n, t in TABLES.items() if t is not trading})
+    for name, rows in {"early": trading[:3], "late": trading[3:]}.items():
+        write_tables(tmp_path / "data/instrument_daily.parquet", {name: rows})
+        returned = stream_load_incremental(spark, data, str(tmp_path / "target"), batches=1)
+
+    assert bag(returned) == Counter(MISSING)
+
+
+def test_type_that_widens_while_the_stream_runs_keeps_its_id(warehouse, deliver, monkeypatch):
+    inbox = deliver(f"{KEYS}, lot int, price decimal(9,2)", (1, 1, jan(1), 7, None))
+    stream, wider = Inbox.stream, [(2, 1, jan(2), 2**40, Decimal("0.1234"))]
+
+    def stream_then_deliver(self, spark):
+        rows = stream(self, spark)
+        if wider:
+            deliver(f"{KEYS}, lot bigint, price decimal(20,4)", wider.pop())
+        return rows
+
+    monkeypatch.setattr(Inbox, "stream", stream_then_deliver)
+    load_continuously({"daily": inbox}, None, warehouse)
+
+    assert set(bag(warehouse.read(REGISTRY).select("id", "name"))) == {(1, "lot"), (2, "price")}
+    assert bag(warehouse.read(OBSERVATIONS)) == Counter(
+        [(1, 1, jan(1), "7"), (1, 1, jan(2), str(2**40)), (1, 2, jan(2), "0.1234")]
+    )
+
+
+def test_equity_listed_while_the_stream_runs_is_loaded_from_then_on(spark, warehouse, deliver):
+    for number in (1, 2):
+        inbox = deliver(f"{KEYS}, volume bigint", (number, 5, jan(number), number))
+    listings = iter([spark.range(1).toDF("instrument_id"), spark.range(9).toDF("instrument_id")])
+
+    report = load_continuously({"daily": inbox}, lambda: next(listings), warehouse)
+
+    assert (report.counts["batches"], report.counts["cells"]) == (2, 1)
+
+
+def test_small_late_batch_writes_little_however_large_the_state(spark, warehouse, deliver):
+    columns = f"{KEYS}, volume bigint, turnover decimal(20,2)"
+    equities = spark.range(100).selectExpr("id", "string(id) AS sector")
+    history = [(n, n % 100, jan(1 + n // 100), 1, Decimal(1)) for n in range(1000)]
+    written = []
+    for rows in (history, [(1000, 7, jan(1), 5, None), (1001, 999, jan(1), 5, None)]):
+        stream = deliver(columns, *rows).stream(spark)
+        wait_for(current.daily_totals(stream, equities, warehouse))
+        wait_for(current.latest_values(daily_source("daily", stream), None, warehouse))
+        files = Path(warehouse.root.removeprefix("file:")).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(path).num_rows for path in files))
+
+    assert written == [2200, 2204]
+    totals = current.DAILY_TOTALS.read(warehouse).where("volume != 1 OR equities != 1")
+    assert bag(totals) == {(jan(1), "7", 1, 5, 0): 1}
+
+
+def test_long_stream_keeps_few_folders_and_commits(spark, warehouse, deliver, settings):
+    settings({KEPT_VERSIONS_SETTING: 2})
+    stale = reopened(warehouse)
+    for number in range(12):
+        inbox = deliver(f"{KEYS}, volume bigint", (number, number, jan(1), number))
+
+    wait_for(current.latest_values(daily_source("daily", inbox.stream(spark)), None, warehouse))
+
+    root = Path(warehouse.root.removeprefix("file:"))
+    assert len(list(root.glob("_commits/*.json"))) == 2
+    assert len(list(root.glob("latest_value/*"))) <= 5
+    assert current.LATEST_VALUES.read(reopened(warehouse)).count() == 12
+    with pytest.raises(ConcurrentWriteError), stale.transaction("late") as change:
+        change.mark("anything", 1)

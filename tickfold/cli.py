@@ -18,6 +18,7 @@ from tickfold.market import DAILY_TABLES
 from tickfold.model import Period
 from tickfold.plans.database import load_between_schemas
 from tickfold.plans.deliveries import load_delivery
+from tickfold.plans.dimension import load_dimension
 from tickfold.plans.reload import run_migration
 from tickfold.plans.report import log
 from tickfold.queries import (
@@ -62,6 +63,18 @@ def load_database(
     load_between_schemas(spark, connection, source_schema, target_schema, sources, names)
 
 
+def load_database_dimension(
+    spark: SparkSession, settings: str, source_schema: str, target_schema: str
+) -> None:
+    """Flatten the master tables in one schema of a database into the dimension in another.
+
+    The settings are the same as for load_database.
+    """
+    connection, names = _database_settings(settings)
+    source = DatabaseSchema(spark, connection, source_schema, names)
+    load_dimension(source, DatabaseSchema(spark, connection, target_schema, names))
+
+
 def migrate_database(
     spark: SparkSession, settings: str, source_schema: str, target_schema: str, start: str, end: str
 ) -> None:
@@ -111,7 +124,7 @@ def watch(
     """
     space = Workspace(spark, data_dir, target_dir)
     inboxes = {source: Inbox(f"{inbox}/{source}") for source in sources}
-    load_continuously(inboxes, space.members, space.warehouse, every)
+    load_continuously(inboxes, lambda: Workspace(spark, data_dir).members, space.warehouse, every)
 
 
 def list_unused_folders(spark: SparkSession, target_dir: str) -> None:
@@ -133,7 +146,8 @@ def commands() -> dict[str, Callable]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
-    own = (load_database, migrate_database, load_csv, watch, list_unused_folders)
+    on_databases = (load_database, load_database_dimension, migrate_database)
+    own = (*on_databases, load_csv, watch, list_unused_folders)
     return found | {function.__name__: function for function in own}
 
 

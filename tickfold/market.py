@@ -1,9 +1,12 @@
 """The market-data schema: which source tables there are, and the tables of the target."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.model import Feed, WideSource
+from tickfold.sources.parquet import ParquetFolder
 from tickfold.sources.tables import BY_MONTH, Catalog, Table
 
 DAILY_TABLES = ("equity_daily", "instrument_daily")
@@ -52,3 +55,11 @@ def daily_sources(catalog: Catalog) -> Feed:
 def daily_feed(catalog: Catalog) -> Feed:
     """The daily tables of a catalog, to be loaded for its equities."""
     return Feed(daily_sources(catalog).sources, equity_ids(catalog))
+
+
+def delivered_feed(
+    folder: ParquetFolder, members: DataFrame | None, tables: Iterable[str] = DAILY_TABLES
+) -> Feed:
+    """Daily tables for a load, in which every value keeps the type that its own file declares."""
+    sources = [daily_source(name, rows) for name in tables for rows in folder.generations(name)]
+    return Feed(sources, members)

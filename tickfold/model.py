@@ -56,6 +56,7 @@ class WideSource:
 
     Columns in ``ignore``, such as a row number, are no attributes at all. Columns in ``exclude``
     are attributes but are not loaded from this source. Either may name columns that it lacks.
+    These and the keys are recognised in any case; measures keep the names that they have.
     """
 
     name: str
@@ -64,6 +65,10 @@ class WideSource:
     exclude: Sequence[str] = ()
 
     def __post_init__(self):
+        ours = {name.lower(): name for name in (*DAY, *self.ignore)}
+        names = [ours.get(name.lower(), name) for name in self.rows.columns]
+        if names != self.rows.columns:
+            object.__setattr__(self, "rows", self.rows.toDF(*names))
         types = {field.name: field.dataType for field in self.rows.schema}
         if not isinstance(types.get("instrument_id"), T.IntegralType):
             raise ValueError(f"{self.name} needs an integer column instrument_id")
@@ -102,7 +107,8 @@ class WideSource:
     @property
     def measures(self) -> list[T.StructField]:
         """The columns whose values are loaded."""
-        return [field for field in self.attributes if field.name not in self.exclude]
+        excluded = {name.lower() for name in self.exclude}
+        return [field for field in self.attributes if field.name.lower() not in excluded]
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> WideSource:
         """The same source with ``change`` applied to its rows."""
@@ -115,7 +121,8 @@ class Feed:
 
     ``members`` has the one column ``instrument_id``; without it every instrument is loaded.
     A new column that several sources have is registered with the type that it has in the first.
-    Where their values are merged, the last source wins.
+    Where their values are merged, the last source wins. For a load, a table whose types have
+    changed may be given as several sources of one name.
     """
 
     sources: Sequence[WideSource]
@@ -133,7 +140,7 @@ class Feed:
     @property
     def names(self) -> list[str]:
         """The names of the sources, in order."""
-        return [source.name for source in self.sources]
+        return list(dict.fromkeys(source.name for source in self.sources))
 
     @property
     def measure_names(self) -> list[str]:
@@ -142,7 +149,8 @@ class Feed:
 
     def only(self, names: Iterable[str]) -> Feed:
         """The feed cut down to the named sources, in the order given."""
-        return replace(self, sources=[self[name] for name in names])
+        known = [self[name].name for name in names]
+        return replace(self, sources=[s for name in known for s in self.sources if s.name == name])
 
     def map(self, change: Callable[[WideSource], WideSource]) -> Feed:
         """The feed with ``change`` applied to every source."""

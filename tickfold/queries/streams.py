@@ -1,8 +1,9 @@
 """The continuous jobs, run over stored tables until they have caught up.
 
 Each replays its source tables as streams of several batches, which is how a backfill goes through
-the streaming path. Started again with the same ``target_dir``, a stopped replay goes on where it
-was. For folders that keep filling, call :mod:`tickfold.streaming` with an inbox of your own.
+the streaming path. Started again with the same ``target_dir``, a replay goes on where it was, and
+takes in the files that have come since. For folders that keep filling, call
+:mod:`tickfold.streaming` with an inbox of your own, which copies nothing.
 """
 
 from functools import partial
@@ -10,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.concurrency import in_parallel
-from tickfold.market import DAILY_TABLES, OBSERVATIONS, daily_source
+from tickfold.market import DAILY_TABLES, daily_source
 from tickfold.model import Feed
 from tickfold.streaming import current
 from tickfold.streaming.batches import wait_for
 from tickfold.streaming.inbox import Inbox
-from tickfold.streaming.load import load_continuously
+from tickfold.streaming.load import load_continuously, streamed_observations
 from tickfold.workspace import Workspace
 
 BATCHES = 3
@@ -34,11 +35,10 @@ def _replay(space: Workspace, table: str, batches: int) -> DataFrame:
 def stream_load_incremental(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream both daily sources into the long table; returns the appended observations."""
+    """Stream both daily sources into the long table; returns what all its runs have appended."""
     space = Workspace(spark, data_dir, target_dir)
-    before = space.warehouse.version
     load_continuously(_inboxes(space, DAILY_TABLES, batches), space.members, space.warehouse)
-    return space.warehouse.read_since(OBSERVATIONS, before)
+    return streamed_observations(space.warehouse, DAILY_TABLES)
 
 
 def stream_latest_values(
@@ -48,7 +48,7 @@ def stream_latest_values(
     space = Workspace(spark, data_dir, target_dir, adopt=False)
     source = daily_source("instrument_daily", _replay(space, "instrument_daily", batches))
     wait_for(current.latest_values(source, space.members, space.warehouse))
-    return space.warehouse.read(current.LATEST_VALUES)
+    return current.LATEST_VALUES.read(space.warehouse)
 
 
 def stream_daily_totals(
@@ -58,7 +58,7 @@ def stream_daily_totals(
     space = Workspace(spark, data_dir, target_dir, adopt=False)
     rows = _replay(space, "instrument_daily", batches)
     wait_for(current.daily_totals(rows, space.table("equity"), space.warehouse))
-    return space.warehouse.read(current.DAILY_TOTALS)
+    return current.DAILY_TOTALS.read(space.warehouse)
 
 
 def stream_match_sources(
@@ -69,7 +69,7 @@ def stream_match_sources(
     inboxes = _inboxes(space, DAILY_TABLES, batches)
     sources = [daily_source(name, inbox.stream(spark)) for name, inbox in inboxes.items()]
     wait_for(current.match_sources(Feed(sources, space.members), space.warehouse))
-    return space.warehouse.read(current.MATCHED_DAYS)
+    return current.MATCHED_DAYS.read(space.warehouse)
 
 
 def stream_dimension_upsert(
@@ -78,4 +78,4 @@ def stream_dimension_upsert(
     """Keep each equity's current description from records that come late and twice."""
     space = Workspace(spark, data_dir, target_dir, adopt=False)
     wait_for(current.current_equities(_replay(space, "equity_record", batches), space.warehouse))
-    return space.warehouse.read(current.CURRENT_EQUITIES)
+    return current.CURRENT_EQUITIES.read(space.warehouse)

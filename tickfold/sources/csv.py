@@ -27,7 +27,10 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """A folder of CSV files with one header. Its ``name`` tells it apart from all others."""
+    """A folder of CSV files with one header. Its ``name`` tells it apart from all others.
+
+    Lines that end in CRLF are recognised by the header, so ``line_end`` need not say so.
+    """
 
     name: str
     folder: str
@@ -45,20 +48,24 @@ class Delivery:
         number of fields only while it reads all columns.
         """
 
-        def reader():
+        def reader(line_end: str):
             # The parser turns empty fields into nullValue; one that no file holds keeps "" apart.
             return spark.read.options(
-                **_DIALECT, lineSep=self.line_end, multiLine=True, nullValue=uuid4().hex
+                **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid4().hex
             )
 
         types = T.StructType.fromDDL(types) if isinstance(types, str) else types
-        header = reader().csv(self.folder).columns
+        line_end = self.line_end
+        first = spark.read.text(self.folder, lineSep=line_end).first()
+        if line_end == "\n" and first and first.value.endswith("\r"):
+            line_end = "\r\n"
+        header = reader(line_end).csv(self.folder).columns
         undeclared = [name for name in header if name not in types.names]
         if undeclared:
             raise ValueError(f"Delivery {self.name} has columns without a type: {undeclared}")
 
         texts = T.StructType([T.StructField(name, T.StringType()) for name in (*header, RECORD)])
-        raw = reader().csv(
+        raw = reader(line_end).csv(
             self.folder, texts, enforceSchema=False, columnNameOfCorruptRecord=RECORD
         )
         values = {name: _typed(column(name), types[name].dataType) for name in header}

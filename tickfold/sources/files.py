@@ -17,6 +17,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The full URI of a path, which means the same from any working directory."""
@@ -26,6 +27,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether an existing path is a folder."""
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -57,12 +62,18 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
+        self._published.add(path)
+
+    def withdraw(self, path: str) -> None:
+        """Remove a file that this very object has published. Any other path is refused."""
+        self._published.remove(path)
+        self._system.delete(self._path(path), False)
 
 
 class FreshFolder:
     """A folder under ``parent`` with a name never used before, to be filled by this run.
 
-    This is the only kind of path that the library ever removes.
+    This is the only kind of folder that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
@@ -70,6 +81,14 @@ class FreshFolder:
         self.name = prefix + uuid4().hex
         self.path = f"{parent}/{self.name}"
 
+    def move_into(self, parent: str) -> None:
+        """Make the finished folder appear in another one, all at once."""
+        system, path = self._files._system, self._files._path
+        system.mkdirs(path(parent))
+        if not system.rename(path(self.path), path(f"{parent}/{self.name}")):
+            raise OSError(f"Could not move {self.path} into {parent}")
+        self.path = f"{parent}/{self.name}"
+
     def discard(self) -> None:
         """Remove the folder with whatever this run wrote into it."""
         self._files._system.delete(self._files._path(self.path), True)

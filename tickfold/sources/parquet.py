@@ -1,10 +1,11 @@
-"""Source tables as Parquet."""
+"""Source tables as Parquet, whose files need not agree on their columns or types."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.sources.files import Files
+from tickfold.sources.frames import stack
 
 
 class ParquetFolder:
@@ -12,14 +13,14 @@ class ParquetFolder:
 
     A column that a source added lately is missing from its older files, and Spark would take the
     columns of one arbitrary file. So the schemas of all files are merged, except for the tables
-    named as ``fixed``.
+    named as ``fixed``. A table is listed once, so all steps of a job see the same files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fixed: Collection[str] = ()):
         self._fixed = fixed
         self._spark = spark
         self._folder = str(folder).rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, list[DataFrame]] = {}
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
@@ -30,8 +31,46 @@ class ParquetFolder:
         return Files(self._spark, self._folder).exists(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        """The named table. It is listed once, so all steps of a job see the same files."""
+        """The named table. A column whose type has widened has the widest type in all rows."""
+        return stack(self.generations(name))
+
+    def generations(self, name: str) -> list[DataFrame]:
+        """The named table in parts that keep their own types; see :func:`read_generations`."""
         if name not in self._opened:
-            merge = name not in self._fixed
-            self._opened[name] = self._spark.read.parquet(self.path(name), mergeSchema=merge)
+            if name in self._fixed:
+                self._opened[name] = [self._spark.read.parquet(self.path(name))]
+            else:
+                self._opened[name] = read_generations(self._spark, [self.path(name)])
         return self._opened[name]
+
+
+def read_generations(spark: SparkSession, paths: Sequence[str], **options) -> list[DataFrame]:
+    """The rows at the paths, as one frame for each set of files that agree on their types.
+
+    That is normally one. Otherwise the files are halved by age until the types agree, which takes
+    a few passes over their footers for each change of type. The oldest generation comes first.
+    """
+
+    def merged(files: Sequence[str], **more) -> DataFrame | None:
+        try:
+            return spark.read.options(**options | more).parquet(*files, mergeSchema=True)
+        except Exception as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            return None
+
+    if (whole := merged(paths)) is not None:
+        return [whole]
+
+    # Single files have the partition columns of their folders only if they are told their table.
+    base = {"basePath": paths[0]} if len(paths) == 1 else {}
+    listing = spark.read.options(**options).format("binaryFile").load(list(paths))
+    by_age = [path for _, path in sorted(listing.select("modificationTime", "path").collect())]
+    pending, alike = [by_age], {}
+    while pending:
+        files = pending.pop()
+        if (rows := merged(files, **base)) is not None:
+            alike.setdefault(rows.schema.simpleString(), []).extend(files)
+        else:
+            pending += [files[len(files) // 2 :], files[: len(files) // 2]]
+    return [merged(files, **base) for files in alike.values()]

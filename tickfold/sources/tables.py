@@ -66,7 +66,7 @@ class Table:
         """Pick the declared columns by name, and refuse rows that lack one."""
         if self.schema is None:
             return rows
-        present = set(rows.columns)
+        present = {name.lower() for name in rows.columns}
         if missing := [name for name in self.schema.names if name not in present]:
             raise ValueError(f"Rows for {self.name} lack the columns {', '.join(missing)}")
         return rows.to(self.schema)
@@ -85,6 +85,11 @@ class Part:
     adopted: bool = False
     without: list[str] = field(default_factory=list)
 
+    @property
+    def folder(self) -> str:
+        """The folder of the write that made this part, which may hold other partitions too."""
+        return self.path if self.partition is None else self.path.rpartition("/")[0]
+
 
 @dataclass(frozen=True)
 class Written:

@@ -56,6 +56,8 @@ class Warehouse:
         self.version = self._latest_version() if version is None else version
         self._lock = Lock()
         self._contents = _Contents()
+        self._own_versions: dict[int, set[str]] = {}
+        self._own_folders: dict[str, FreshFolder] = {}
         if self.version:
             self._contents = _Contents.parse(self._files.read_text(self._commit_file(self.version)))
 
@@ -81,7 +83,11 @@ class Warehouse:
             return self.read(table)
         first, last = str(period.start.replace(day=1)), str(period.end)
         parts = [p for p in self.parts(table) if p.adopted or first <= p.partition <= last]
-        return self._scan(table, self._schema(table), parts, None).where(period.covers())
+        return self.read_parts(table, parts).where(period.covers())
+
+    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        return self._scan(table, self._schema(table), parts, None)
 
     def read_back(self, written: Written) -> DataFrame:
         """The rows of one write, as stored."""
@@ -90,8 +96,7 @@ class Warehouse:
     def read_since(self, table: Table, version: int) -> DataFrame:
         """The table's rows that were appended or rewritten after the given version."""
         old = {part.path for part in Warehouse(self.spark, self.root, version).parts(table)}
-        newer = [part for part in self.parts(table) if part.path not in old]
-        return self._scan(table, self._schema(table), newer, None)
+        return self.read_parts(table, [part for part in self.parts(table) if part.path not in old])
 
     @contextmanager
     def transaction(self, job: str) -> Iterator[Transaction]:
@@ -106,6 +111,20 @@ class Warehouse:
             contents = transaction.applied_to(self._contents)
             if contents != self._contents:
                 self._commit(job, contents)
+                self._own_folders |= {folder.path: folder for folder in transaction.folders}
+
+    def retire(self, keep: int) -> None:
+        """Remove the versions that this instance has made, but for its last ``keep``.
+
+        With them go the folders that it wrote and that only they used. A stream calls this, so
+        that it does not fill the store. What other runs have written is never touched.
+        """
+        with self._lock:
+            for version in sorted(self._own_versions)[: -max(keep, 1)]:
+                self._files.withdraw(self._commit_file(version))
+                del self._own_versions[version]
+            for path in self._own_folders.keys() - set().union(*self._own_versions.values()):
+                self._own_folders.pop(path).discard()
 
     def stage(self, table: Table, rows: DataFrame, tallies: Tallies | None = None) -> Written:
         """Write rows that stay invisible until a transaction calls :meth:`Transaction.add`."""
@@ -132,13 +151,17 @@ class Warehouse:
 
     def _commit(self, job: str, contents: _Contents) -> None:
         text = json.dumps({"job": job, **asdict(contents)})
+        overtaken = f"{self.root} has moved on from version {self.version}; run {job} again"
+        # The next number may be free only because a stream has retired that version.
+        if self._latest_version() > self.version:
+            raise ConcurrentWriteError(overtaken)
         try:
             self._files.publish_text(self._commit_file(self.version + 1), text)
         except FileExistsError:
-            raise ConcurrentWriteError(
-                f"{self.root} has moved on from version {self.version}; run {job} again"
-            ) from None
+            raise ConcurrentWriteError(overtaken) from None
         self.version, self._contents = self.version + 1, contents
+        used = {f"{self.root}/{part.folder}" for parts in contents.parts.values() for part in parts}
+        self._own_versions[self.version] = used
 
     def _fresh_folder(self, table: Table) -> FreshFolder:
         return FreshFolder(self.spark, f"{self.root}/{table.name}")
@@ -201,15 +224,16 @@ class Transaction:
     def __init__(self, warehouse: Warehouse, job: str):
         self.warehouse = warehouse
         self._job = job
-        self._folders: list[FreshFolder] = []
+        self.folders: list[FreshFolder] = []
         self._drops: list[tuple[str, set[str] | None]] = []
+        self._dropped_parts: list[tuple[str, Collection[Part]]] = []
         self._additions: list[Written] = []
         self._marks: dict[str, Any] = {}
 
     def append(self, table: Table, rows: DataFrame, tallies: Tallies | None = None) -> Written:
         """Add rows to a table, creating it if need be. The tallies are computed by the write."""
         folder = self.warehouse._fresh_folder(table)
-        self._folders.append(folder)
+        self.folders.append(folder)
         written = self.warehouse._write(folder, table, rows, tallies)
         self.add(written)
         return written
@@ -229,6 +253,10 @@ class Transaction:
         """Take a table's rows, or those of some partitions, out of it. No file is deleted."""
         self._drops.append((table.name, None if partitions is None else set(map(str, partitions))))
 
+    def drop_parts(self, table: Table, parts: Collection[Part]) -> None:
+        """Take some of a table's folders out of it. No file is deleted."""
+        self._dropped_parts.append((table.name, parts))
+
     def add(self, written: Written) -> None:
         """Make staged rows part of their table."""
         self._additions.append(written)
@@ -249,7 +277,7 @@ class Transaction:
 
     def abandon(self) -> None:
         """Remove the files that this transaction wrote and that will never be committed."""
-        for folder in self._folders:
+        for folder in self.folders:
             folder.discard()
 
     def applied_to(self, contents: _Contents) -> _Contents:
@@ -257,6 +285,8 @@ class Transaction:
         schemas, parts = dict(contents.schemas), dict(contents.parts)
         for name, partitions in list(self._drops):
             parts[name] = [] if partitions is None else _without(parts.get(name, []), partitions)
+        for name, dropped in list(self._dropped_parts):
+            parts[name] = [part for part in parts.get(name, []) if part not in dropped]
         for written in list(self._additions):
             name = written.table.name
             schemas[name] = written.schema.jsonValue()

@@ -9,6 +9,10 @@ from tickfold.sources.warehouse import Transaction, Warehouse
 
 ApplyBatch = Callable[[Transaction, DataFrame], None]
 
+# How many of its own versions a running stream keeps, for readers that are still at work on them.
+KEPT_VERSIONS_SETTING = "spark.tickfold.streamVersionsKept"
+DEFAULT_KEPT_VERSIONS = 100
+
 
 def start(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None = None
@@ -21,12 +25,14 @@ def start(
     The query ends when it has caught up, unless ``every`` gives an interval such as ``5 minutes``.
     """
     mark = f"stream {name}"
+    kept = int(warehouse.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS)))
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number > warehouse.mark(mark, -1):
             with warehouse.transaction(name) as change:
                 apply(change, batch)
                 change.mark(mark, number)
+            warehouse.retire(kept)
 
     writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")

@@ -1,71 +1,90 @@
 """Tables of what is current, kept up to date from streams in which no row is ever too late.
 
-Without a watermark Spark's state store could never let go of a key. So the stored table is the
-state: a batch is merged into the partitions that it touches. Every merge keeps a maximum, which is
-why repeats, order and the division into batches make no difference.
+Without a watermark Spark's state store could never let go of a key. So a stored table is the
+state, to which each batch adds its reduced rows. Keys keep a maximum, which is why repeats, order
+and the division into batches make no difference.
 """
 
-from collections.abc import Callable
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.concurrency import in_parallel
-from tickfold.market import DIMENSION, SET_ASIDE
+from tickfold.market import DAILY_TABLES, DIMENSION, SET_ASIDE
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import dimension, extract
 from tickfold.operators.consolidate import which_sources
 from tickfold.operators.grouping import current_rows, latest
 from tickfold.operators.reshape import newest_cells
+from tickfold.operators.scratch import Scratch
 from tickfold.sources.frames import stack
-from tickfold.sources.tables import BY_MONTH, Partitioning, Table, Written
+from tickfold.sources.tables import BY_MONTH, Table
 from tickfold.sources.warehouse import Transaction, Warehouse
 from tickfold.streaming import batches
+from tickfold.streaming.state import State
 
-LATEST_VALUES = Table(
-    "latest_value",
-    "instrument_id bigint, name string, trade_date date, source_id bigint, value string",
+_AMOUNTS = ("volume", "turnover")
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("equities", *_AMOUNTS)]
+    totals = changes.groupBy("trade_date", "sector").agg(*sums)
+    return totals.where("equities != 0 OR volume != 0 OR turnover != 0")
+
+
+def _matched(days: DataFrame) -> DataFrame:
+    newest = days.groupBy(*DAY).agg(*[F.max(f"{name}_id").alias(f"{name}_id") for name in DAILY_TABLES])
+    return newest.withColumn("state", which_sources(DAILY_TABLES))
+
+
+LATEST_VALUES = State(
+    Table(
+        "latest_value",
+        "instrument_id bigint, name string, trade_date date, source_id bigint, value string",
+    ),
+    partial(latest, keys=["instrument_id", "name"], order=["trade_date", "source_id"]),
 )
-CURRENT_TRADING = Table(
-    "current_trading",
-    "instrument_id bigint, trade_date date, id bigint, volume bigint, turnover decimal(20,2)",
-    BY_MONTH,
+CURRENT_TRADING = State(
+    Table(
+        "current_trading",
+        "instrument_id bigint, trade_date date, id bigint, sector string,"
+        " volume bigint, turnover decimal(20,2)",
+        BY_MONTH,
+    ),
+    current_rows,
 )
-DAILY_TOTALS = Table(
-    "daily_sector_total",
-    "trade_date date, sector string, equities bigint, volume bigint, turnover decimal(30,2)",
-    BY_MONTH,
+DAILY_TOTALS = State(
+    Table(
+        "daily_sector_total",
+        "trade_date date, sector string, equities bigint, volume bigint, turnover decimal(30,2)",
+    ),
+    _summed,
 )
-MATCHED_DAYS = Table(
-    "matched_day",
-    "instrument_id bigint, trade_date date,"
-    " instrument_daily_id bigint, equity_daily_id bigint, state string",
-    BY_MONTH,
+MATCHED_DAYS = State(
+    Table(
+        "matched_day",
+        "instrument_id bigint, trade_date date,"
+        " instrument_daily_id bigint, equity_daily_id bigint, state string",
+    ),
+    _matched,
 )
-CURRENT_EQUITIES = Table(
-    "current_equity", DIMENSION.columns + ", record_id bigint, sent_at timestamp_ntz"
+CURRENT_EQUITIES = State(
+    Table("current_equity", DIMENSION.columns + ", record_id bigint, sent_at timestamp_ntz"),
+    dimension.latest_records,
 )
 
 
 def latest_values(
-    source: WideSource,
-    members: DataFrame | None,
-    warehouse: Warehouse,
-    every: str | None = None,
-    buckets: int | None = None,
+    source: WideSource, members: DataFrame | None, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each member's newest value of every measure. A null never erases a value."""
-    table = _bucketed(LATEST_VALUES, "instrument_id", buckets, warehouse)
-
-    def newest(cells: DataFrame) -> DataFrame:
-        return latest(cells, ["instrument_id", "name"], ["trade_date", "source_id"])
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         arrived = Feed([source.transform(lambda _: batch)], members)
-        cells = arrived.keep_members(newest_cells(extract.dated(arrived)[source.name]))
-        _merge(change, table, _touched(table, batch), cells, newest)
+        cells = newest_cells(extract.dated(arrived)[source.name])
+        LATEST_VALUES.add(change, arrived.keep_members(cells))
 
     return batches.start(source.rows, warehouse, "latest_values", apply, every)
 
@@ -75,40 +94,41 @@ def daily_totals(
 ) -> StreamingQuery:
     """Keep the trading totals of each date and sector, in which a correction replaces its row.
 
-    The current row of every day is stored beside the totals, which are summed afresh from it for
-    the months that a batch touches.
+    The current row of every equity's day is stored beside the totals. A newer row adds to them
+    what it holds, and takes off what the one before it held.
     """
     sectors = equities.select(F.col("id").alias("instrument_id"), "sector")
 
+    def counted(days: DataFrame, sign: int) -> DataFrame:
+        amounts = [(F.col(name) * sign).alias(name) for name in _AMOUNTS]
+        return days.select("trade_date", "sector", F.lit(sign).alias("equities"), *amounts)
+
     def apply(change: Transaction, batch: DataFrame) -> None:
-        months = _touched(CURRENT_TRADING, batch)
-        days = warehouse.read_back(_merge(change, CURRENT_TRADING, months, batch, current_rows))
-        totals = (
-            days.join(sectors, "instrument_id")
-            .groupBy("trade_date", "sector")
-            .agg(
-                F.count(F.lit(1)).alias("equities"),
-                F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
-                F.coalesce(F.sum("turnover"), F.lit(0)).alias("turnover"),
+        with Scratch(batch.sparkSession, "totals") as scratch:
+            days = CURRENT_TRADING.table.conform(current_rows(batch).join(sectors, "instrument_id"))
+            arrived = scratch.store(days, {"dates": F.collect_set("trade_date")})
+            dates = arrived.tallies["dates"]
+            stored = warehouse.read(CURRENT_TRADING.table, {day.replace(day=1) for day in dates})
+            stored = arrived.look_up(stored.where(F.col("trade_date").isin(dates)), DAY, "left_semi")
+            before = current_rows(stored).select(*DAY, F.struct("*").alias("before"))
+            newer = arrived.frame.join(before, DAY, "left").where("before IS NULL OR id > before.id")
+            newer = scratch.store(newer).frame
+            replaced = newer.where("before IS NOT NULL").select("before.*")
+            in_parallel(
+                batch.sparkSession,
+                lambda: CURRENT_TRADING.add(change, newer.drop("before")),
+                lambda: DAILY_TOTALS.add(change, stack([counted(newer, 1), counted(replaced, -1)])),
             )
-        )
-        change.replace(DAILY_TOTALS, totals, months)
 
-    stream = CURRENT_TRADING.conform(rows).dropna(subset=DAY)
+    stream = rows.select("id", *DAY, *_AMOUNTS).toDF("id", *DAY, *_AMOUNTS)
     return batches.start(stream, warehouse, "daily_totals", apply, every)
 
 
 def match_sources(feed: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep, for each member's day, the newest row id of both daily sources and which have come."""
-    ids = [f"{name}_id" for name in feed.names]
-
-    def matched(days: DataFrame) -> DataFrame:
-        newest = days.groupBy(*DAY).agg(*[F.max(name).alias(name) for name in ids])
-        return newest.withColumn("state", which_sources(feed.names))
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        arrived = extract.of_members(batch, feed.members)
-        _merge(change, MATCHED_DAYS, _touched(MATCHED_DAYS, batch), arrived, matched)
+        MATCHED_DAYS.add(change, extract.of_members(batch, feed.members))
 
     stream = stack(
         source.rows.select(*DAY, F.col("id").alias(f"{source.name}_id"))
@@ -118,48 +138,15 @@ def match_sources(feed: Feed, warehouse: Warehouse, every: str | None = None) ->
 
 
 def current_equities(
-    records: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int | None = None
+    records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each equity's record that was sent last. Records without an id are set aside."""
-    table = _bucketed(CURRENT_EQUITIES, "id", buckets, warehouse)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        arrived = dimension.identified(table.conform(batch))
-        touched = _touched(table, arrived)
         in_parallel(
             batch.sparkSession,
-            lambda: _merge(change, table, touched, arrived, dimension.latest_records),
+            lambda: CURRENT_EQUITIES.add(change, CURRENT_EQUITIES.table.conform(batch)),
             lambda: change.append(SET_ASIDE, dimension.unidentified_records(batch)),
         )
 
     return batches.start(records, warehouse, "current_equities", apply, every)
-
-
-def _bucketed(table: Table, key: str, buckets: int | None, warehouse: Warehouse) -> Table:
-    """The table split by a hash of its key, so that a small batch rewrites only a little of it.
-
-    There is a bucket per core unless ``buckets`` says otherwise. The first start's number is kept,
-    since another would move the keys.
-    """
-    mark = f"buckets {table.name}"
-    count = warehouse.mark(mark) or buckets or warehouse.spark.sparkContext.defaultParallelism
-    with warehouse.transaction("choose_buckets") as change:
-        change.mark(mark, count)
-    bucket = F.pmod(F.xxhash64(F.col(key).cast("bigint")), count)
-    return replace(table, partitioning=Partitioning("bucket", lambda: bucket))
-
-
-def _touched(table: Table, batch: DataFrame) -> list:
-    """The partitions of the table that rows of the batch fall into."""
-    return [row[0] for row in batch.select(table.partitioning.value()).distinct().collect()]
-
-
-def _merge(
-    change: Transaction,
-    table: Table,
-    partitions: list,
-    arrived: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-) -> Written:
-    both = stack([arrived, change.warehouse.read(table, partitions)])
-    return change.replace(table, table.partitioning.gather(combine(both)), partitions)

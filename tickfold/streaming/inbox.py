@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+import json
+from dataclasses import dataclass
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.sources.files import FreshFolder
+from tickfold.sources.files import Files, FreshFolder
+from tickfold.sources.frames import stack
+from tickfold.sources.parquet import read_generations
 from tickfold.sources.warehouse import Warehouse
 
+_ORIGINS = "_origins.json"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -20,24 +26,37 @@ class Inbox:
 
     @classmethod
     def replaying(cls, path: str, batches: int, warehouse: Warehouse) -> Inbox:
-        """An inbox that delivers a stored table in about that many batches, for a backfill.
+        """An inbox under the warehouse that delivers a stored table, for a backfill.
 
-        A table with enough files is streamed from where it lies. Otherwise its rows are copied into
-        enough files under the warehouse, which remembers them so that a restart finds the same.
+        Every call copies the files that the table has gained since the last one, cut so that they
+        make about ``batches`` batches. A copy enters the inbox in one step together with the list
+        of its origins, so a stop at any point neither loses a file nor delivers it twice.
         """
-        mark = f"replay {path}"
-        if not warehouse.mark(mark):
-            rows = warehouse.spark.read.parquet(path, mergeSchema=True)
-            if len(rows.inputFiles()) < max(batches, 2):
-                path = FreshFolder(warehouse.spark, f"{warehouse.root}/replays").path
-                rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
-                rows = warehouse.spark.read.schema(rows.schema).parquet(path)
-            with warehouse.transaction("prepare_replay") as change:
-                change.mark(mark, asdict(cls(path, ceil(len(rows.inputFiles()) / batches))))
-        return cls(**warehouse.mark(mark))
+        spark, files = warehouse.spark, Files(warehouse.spark, warehouse.root)
+        home = f"{warehouse.root}/replays/{path.rstrip('/').rpartition('/')[2]}"
+        copied = {
+            origin
+            for name in files.names_in(f"{home}/inbox")
+            for origin in json.loads(files.read_text(f"{home}/inbox/{name}/{_ORIGINS}"))
+        }
+        new = sorted(set(spark.read.parquet(path).inputFiles()) - copied)
+        if new:
+            copy = FreshFolder(spark, f"{home}/drafts")
+            for rows in read_generations(spark, [*map(unquote, new)], **_base_path(spark, path)):
+                writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches))
+                writer.mode("append").parquet(copy.path)
+            files.publish_text(f"{copy.path}/{_ORIGINS}", json.dumps(new))
+            copy.move_into(f"{home}/inbox")
+        delivered = len(spark.read.parquet(f"{home}/inbox/*").inputFiles())
+        return cls(f"{home}/inbox/*", ceil(delivered / batches))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The arriving rows, with every column that any file in the folder has by now."""
-        schema = spark.read.parquet(self.folder, mergeSchema=True).schema
+        """The arriving rows, with every column that any file has by now, in its widest type."""
+        schema = stack(read_generations(spark, [self.folder])).schema
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
+
+
+def _base_path(spark: SparkSession, table: str) -> dict[str, str]:
+    """The option that lets single files of a table keep the partition columns of their folders."""
+    return {"basePath": table} if Files(spark, table).is_folder(table) else {}

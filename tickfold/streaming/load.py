@@ -1,6 +1,6 @@
 """Load the daily sources into the long table as their rows arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from urllib.parse import unquote
 
@@ -15,9 +15,10 @@ from tickfold.market import OBSERVATIONS, SET_ASIDE, daily_source
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.joins import lookup_join
-from tickfold.operators.registry import column_catalog
 from tickfold.plans.report import Report, log, reporting
 from tickfold.plans.steps import append_cells, register
+from tickfold.sources.frames import local_frame, stack
+from tickfold.sources.parquet import read_generations
 from tickfold.sources.tables import BY_MONTH, Table
 from tickfold.sources.warehouse import Transaction, Warehouse
 from tickfold.streaming import batches
@@ -25,10 +26,12 @@ from tickfold.streaming.inbox import Inbox
 
 BASELINE = Table("days_before_streaming", "instrument_id bigint, trade_date date", BY_MONTH)
 
+Members = DataFrame | Callable[[], DataFrame] | None
+
 
 def load_continuously(
     inboxes: Mapping[str, Inbox],
-    members: DataFrame | None,
+    members: Members,
     warehouse: Warehouse,
     every: str | None = None,
 ) -> Report:
@@ -36,11 +39,11 @@ def load_continuously(
 
     ``inboxes`` are keyed by the name of their daily table. Only the days that were loaded before
     the very first start are passed over. Comparing with the live table instead would lose every
-    row of a day but those of its first batch. ``members`` is read at the start; the days of an
-    equity that is listed later are left to the next incremental load.
+    row of a day but those of its first batch. ``members`` may be a function, which is asked for
+    every batch, so that an equity that is listed meanwhile is loaded from then on.
 
-    A file with a column that its stream does not read is not loaded. The streams restart with the
-    wider schema, the column is registered, and the load goes on from that file.
+    A file with a new column or a wider type is not loaded at first. The streams restart with the
+    wider schema, new columns are registered, and the load goes on from that file.
     """
 
     def open_sources() -> list[WideSource]:
@@ -55,9 +58,19 @@ def load_continuously(
                 return report
             except StreamingQueryException:
                 before, sources = sources, open_sources()
-                if column_catalog(sources) == column_catalog(before):
+                if [s.rows.schema for s in sources] == [s.rows.schema for s in before]:
                     raise
-                log.info("The sources have gained columns; restarting")
+                log.info("The columns of the sources have changed; restarting")
+
+
+def streamed_observations(warehouse: Warehouse, sources: Iterable[str]) -> DataFrame:
+    """What the streams of these sources have appended in all their runs, unless since rewritten."""
+    jobs = set(map(_stream_name, sources))
+    return warehouse.read_parts(OBSERVATIONS, [p for p in warehouse.parts(OBSERVATIONS) if p.job in jobs])
+
+
+def _stream_name(source: str) -> str:
+    return f"load_{source}"
 
 
 def _remember_loaded_days(warehouse: Warehouse) -> None:
@@ -69,7 +82,7 @@ def _remember_loaded_days(warehouse: Warehouse) -> None:
 
 def _run(
     sources: list[WideSource],
-    members: DataFrame | None,
+    members: Members,
     warehouse: Warehouse,
     report: Report,
     every: str | None,
@@ -80,8 +93,9 @@ def _run(
 
     def load_batch(source: WideSource, change: Transaction, batch: DataFrame) -> None:
         months, files = batch.agg(F.collect_set(trade_month()), F.collect_set("_file")).first()
-        _refuse_new_columns(source, files)
-        feed = Feed([daily_source(source.name, batch.drop("_file"))], members)
+        _refuse_wider_files(source, files)
+        listed = members() if callable(members) else members
+        feed = Feed([daily_source(source.name, batch.drop("_file"))], listed)
         loaded = warehouse.read(BASELINE, months)
         new = extract.loadable_rows(feed).transform(
             lambda rows: lookup_join(rows, loaded, DAY, "left_anti")
@@ -95,14 +109,16 @@ def _run(
 
     def start(source: WideSource) -> StreamingQuery:
         stream = source.rows.withColumn("_file", F.col("_metadata.file_path"))
-        name = f"load_{source.name}"
+        name = _stream_name(source.name)
         return batches.start(stream, warehouse, name, partial(load_batch, source), every)
 
     batches.wait_for(*map(start, sources))
 
 
-def _refuse_new_columns(source: WideSource, files: list[str]) -> None:
+def _refuse_wider_files(source: WideSource, files: list[str]) -> None:
     if files:
-        found = source.rows.sparkSession.read.parquet(*map(unquote, files), mergeSchema=True)
-        if added := sorted(set(found.columns) - set(source.rows.columns)):
-            raise ValueError(f"The stream of {source.name} does not read {', '.join(added)}")
+        spark = source.rows.sparkSession
+        read = local_frame(spark, [], source.rows.schema)
+        needed = stack([read, *read_generations(spark, [*map(unquote, files)])])
+        if changed := sorted(name for name, _ in set(needed.dtypes) - set(read.dtypes)):
+            raise ValueError(f"The stream of {source.name} cannot read {', '.join(changed)}")

@@ -1,0 +1,47 @@
+"""Stored state that a stream updates at the cost of its batches, however large the state is."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tickfold.sources.frames import stack
+from tickfold.sources.tables import Table
+from tickfold.sources.warehouse import Transaction, Warehouse
+
+
+@dataclass(frozen=True)
+class State:
+    """A table in which ``combine`` reduces the rows of a key to one, in any order and grouping.
+
+    A batch is appended as a *run*, and readers combine the runs. The newest runs are merged once
+    they have grown to the size of the one before. So the number of runs, and how often a row is
+    written, grow only with the logarithm of the table's size.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of every key."""
+        return self.table.conform(self.combine(warehouse.read(self.table)))
+
+    def add(self, change: Transaction, rows: DataFrame) -> None:
+        """Make rows part of the state."""
+        mark = f"runs {self.table.name}"
+        runs = change.warehouse.mark(mark, [])
+        kept = _runs_to_keep([size for _, size in runs])
+        folders = {folder for folder, _ in runs[kept:]}
+        merged = [part for part in change.warehouse.parts(self.table) if part.folder in folders]
+
+        run = self.combine(stack([rows, change.warehouse.read_parts(self.table, merged)]))
+        split = self.table.partitioning
+        written = change.append(self.table, split.gather(run) if split else run)
+        change.drop_parts(self.table, merged)
+        change.mark(mark, runs[:kept] + [[part.folder, written.rows] for part in written.parts[:1]])
+
+
+def _runs_to_keep(sizes: list[int]) -> int:
+    """How many of the oldest runs are each still larger than all later ones together."""
+    outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+    return next(outgrown, len(sizes))

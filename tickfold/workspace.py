@@ -5,7 +5,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.concurrency import in_parallel
-from tickfold.market import DIMENSION, OBSERVATIONS, REGISTRY, daily_feed, equity_ids
+from tickfold.market import (
+    DIMENSION,
+    OBSERVATIONS,
+    REGISTRY,
+    daily_feed,
+    delivered_feed,
+    equity_ids,
+)
 from tickfold.model import Feed
 from tickfold.sources.files import scratch_folder
 from tickfold.sources.parquet import ParquetFolder
@@ -60,6 +67,11 @@ class Workspace:
         """Both daily tables, to be loaded for the equities."""
         return daily_feed(self)
 
+    @cached_property
+    def deliveries(self) -> Feed:
+        """The same rows for the loads that only append, each with the types of its own file."""
+        return delivered_feed(self.sources, self.members)
+
     @property
     def members(self) -> DataFrame:
         """The ids of the equities."""
