@@ -17,6 +17,7 @@ from tickfold.analytics.outliers import clip_outliers
 from tickfold.analytics.peers import similar_series
 from tickfold.analytics.sectors import predict_sectors
 from tickfold.market import OBSERVATIONS, REGISTRY
+from tickfold.operators import neighbours
 from tickfold.operators.neighbours import nearest_neighbours
 from tickfold.queries import prices
 from tickfold.queries.common_sql import IS_EQUITY, current_rows_of
@@ -54,15 +55,15 @@ def sector_market(equities, days=70):
 def assert_good_neighbours(found, vectors, k=5):
     ids = sorted(vectors)
     matrix = np.array([vectors[one] / np.linalg.norm(vectors[one]) for one in ids])
-    cosine = {a: dict(zip(ids, row, strict=True)) for a, row in zip(ids, matrix @ matrix.T)}
+    cosine, row = matrix @ matrix.T, {one: place for place, one in enumerate(ids)}
     k, by_id, good = min(k, len(ids) - 1), defaultdict(list), 0
     for one, peer, similarity, place in found.collect():
-        assert one != peer and similarity == pytest.approx(cosine[one][peer], abs=1e-9)
+        assert one != peer and similarity == pytest.approx(cosine[row[one], row[peer]], abs=1e-9)
         by_id[one].append((-similarity, peer, place))
     for one in ids:
         assert [place for *_, place in sorted(by_id[one])] == list(range(1, k + 1))
         assert len({peer for _, peer, _ in by_id[one]}) == k
-        bar = sorted(value for peer, value in cosine[one].items() if peer != one)[-k]
+        bar = np.sort(np.delete(cosine[row[one]], row[one]))[-k]
         good += sum(-negated >= bar - 1e-9 for negated, *_ in by_id[one])
     assert sorted(by_id) == ids and good >= 0.85 * k * len(ids)
 
@@ -74,12 +75,30 @@ def test_neighbours_when_a_third_of_the_vectors_are_copies(spark):
     rows = [(n, list(range(40)), row.tolist()) for n, row in enumerate(matrix)]
     vectors = local_frame(spark, rows, "id bigint, positions array<int>, values array<double>")
 
-    found = nearest_neighbours(vectors, width=40, k=5, block_rows=40)
+    found = nearest_neighbours(vectors, width=40, k=5)
 
     assert_good_neighbours(found, dict(enumerate(matrix)))
     assert {row.peer_id for row in found.where("id = 899").collect()} == {0, 600, 601, 602, 603}
 
 
+def test_ten_times_the_vectors_need_little_more_than_ten_times_the_comparisons(spark, monkeypatch):
+    scored, comparisons = neighbours._scored, Counter()
+    for count in (400, 4000):
+
+        def counting(pairs, vectors, count=count):
+            comparisons[count] += pairs.count()
+            return scored(pairs, vectors)
+
+        monkeypatch.setattr(neighbours, "_scored", counting)
+        random = np.random.default_rng(count)
+        matrix = random.normal(size=(count, 8)) @ random.normal(size=(8, 40))
+        rows = [(n, list(range(40)), row.tolist()) for n, row in enumerate(matrix)]
+        vectors = local_frame(spark, rows, "id bigint, positions array<int>, values array<double>")
+        assert_good_neighbours(nearest_neighbours(vectors, 40, 5), dict(enumerate(matrix)))
+
+    assert comparisons[4000] < 20 * comparisons[400]
+
+
 def test_similar_series_on_the_sample_tables(spark, sample_dir):
     returns = duck(sample_dir).sql(f"""
         SELECT instrument_id, trade_date - min(trade_date) OVER (),
@@ -270,3 +289,29 @@ def test_anomalies_on_awkward_rows_are_stored_values_ranked_without_gaps(spark,
         assert stored[row.instrument_id, row.attribute_id, row.trade_date, row.value] == row.copies
         places[row.attribute_id].append(row.place)
     assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) for ranks in places.values())
+
+
+def test_every_planted_error_comes_back_however_many_and_however_far_into_a_text(spark):
+    # These values are corrupted on purpose for this test.
+    prices = spark.range(40_000).selectExpr("id", "1L", "if(id < 500, '1,50', '1.50')")
+    words = "concat(repeat('word ', 30), translate(string(id), '0123456789', 'abcdefghij'))"
+    notes = spark.range(200).selectExpr("id", "2L", f"concat({words}, if(id = 7, ' ###', ''))")
+    rows = prices.union(notes).toDF("instrument_id", "attribute_id", "value")
+    registry = [(1, "close_price", "DECIMAL"), (2, "note", "VARCHAR")]
+
+    found = rank_anomalies(
+        rows.selectExpr("*", "DATE '2024-01-01' AS trade_date"),
+        local_frame(spark, registry, REGISTRY.columns),
+    )
+
+    assert bag(found.select("attribute_id", "instrument_id", "place")) == Counter(
+        [(2, 7, 1), *[(1, n, n + 1) for n in range(500)]]
+    )
+
+
+def test_imputation_learns_from_wide_ranges_if_those_are_usual(spark):
+    rows = [(n, 1, day(n), 10, 30 + n, 10, 30 + n) for n in range(20)]
+
+    found = impute(spark, [*rows, (99, 1, CUTOFF, 10, 40, 10, None)])
+
+    assert found[99].predicted_close == pytest.approx(40, rel=1e-3)

@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 from tickfold.concurrency import in_parallel
 from tickfold.functions.parsing import NUMERIC_TYPES, is_number, parse_date
 from tickfold.model import DAY
+from tickfold.operators.ranking import ranked_within
 from tickfold.operators.registry import attribute_names, attribute_types, join_attributes
 from tickfold.operators.scratch import Scratch
 from tickfold.sources.frames import stack
 
 _CELL = [*DAY, "attribute_id"]
-_LONGEST_CATEGORY = 16
-_LONGEST_PATTERN = 96
 _SIZES_PER_DOUBLING = 4
 
+# An attribute is categorical if its wordings are used at least this often on average.
+_USES_OF_A_CATEGORY = 20
+
 
 def rank_anomalies(
-    observations: DataFrame, registry: DataFrame, places: int = 100, least_score: float = 4.0
+    observations: DataFrame, registry: DataFrame, least_score: float = 4.0
 ) -> DataFrame:
-    """Each attribute's most surprising values: up to ``places`` that reach ``least_score``.
+    """Every value that reaches ``least_score``, with its ``place`` among its attribute's.
 
     ``reason`` is ``unusual_format`` or ``unusual_jump``, and ``expected`` the usual format or the
     level of the surrounding days. Repeats are scored once and counted in ``copies``.
@@ -38,7 +40,7 @@ def rank_anomalies(
     formats, jumps = in_parallel(
         observations.sparkSession,
         lambda: _unusual_formats(observations, registry, least_score, scratch),
-        lambda: _unusual_jumps(observations, registry, least_score, places, scratch),
+        lambda: _unusual_jumps(observations, registry, least_score, scratch),
     )
     worst = (
         stack(found.select(*_CELL, "value", *verdict) for found in (formats, jumps))
@@ -48,9 +50,10 @@ def rank_anomalies(
         .agg(F.max(F.struct(*verdict, "copies")).alias("worst"))
         .select(*_CELL, "value", "worst.*")
     )
-    ranking = Window.partitionBy("attribute_id").orderBy(F.desc("score"), *DAY, "value")
-    ranked = worst.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    return ranked.join(attribute_names(registry), "attribute_id", "left").select(
+    worst = scratch.store(worst).frame
+    ranked = ranked_within(scratch, worst, "attribute_id", F.desc("score"), *DAY, "value")
+    ranked = ranked.withColumn("place", F.col("rank") + 1)
+    return join_attributes(ranked, attribute_names(registry), "left").select(
         "attribute_id", "name", "place", *DAY, "value", "copies", *verdict
     )
 
@@ -60,49 +63,52 @@ def _unusual_formats(
 ) -> DataFrame:
     """The observations whose format is much rarer than their attribute's are on average.
 
-    In free text every format is rare, so none is surprising.
+    The format of a categorical attribute includes its words, so that a misspelt one stands out.
+    In any other attribute, such as free text, only the shape around the words counts.
     """
     counted = observations.groupBy("attribute_id", "value").count()
     typed = join_attributes(counted, attribute_types(registry), "left")
     # A digest stands in for the text, which may be too long for a lookup.
     digest = F.xxhash64("attribute_id", "value").alias("digest")
-    texts = scratch.store(typed.select("attribute_id", digest, "count", _format())).frame
+    texts = scratch.store(typed.select("attribute_id", digest, "count", *_formats())).frame
+    is_categorical = F.sum("count") >= _USES_OF_A_CATEGORY * F.count_distinct("wording")
+    kinds = texts.groupBy("attribute_id").agg(is_categorical.alias("is_categorical"))
+    chosen = F.when(F.col("is_categorical"), F.col("wording")).otherwise(F.col("shape"))
+    texts = join_attributes(texts, kinds).withColumns({"format": chosen, "key": F.xxhash64(chosen)})
 
     uses = F.col("uses")
-    formats = texts.groupBy("attribute_id", "format").agg(F.sum("count").alias("uses"))
+    formats = texts.groupBy("attribute_id", "key", "format").agg(F.sum("count").alias("uses"))
     usual = formats.groupBy("attribute_id").agg(
         (F.sum(uses * F.log(uses)) / F.sum(uses)).alias("typical"),
         F.max_by("format", F.struct("uses", "format")).alias("expected"),
     )
-    scored = formats.join(usual, "attribute_id").select(
-        "attribute_id", "format", "expected", _score(F.col("typical") - F.log(uses))
+    scored = join_attributes(formats, usual).select(
+        "attribute_id", "key", "expected", _score(F.col("typical") - F.log(uses))
     )
     rare = scratch.store(scored.where(F.col("score") >= least_score))
-    suspicious = scratch.store(rare.look_up(texts, ["attribute_id", "format"]).drop("attribute_id"))
+    suspicious = rare.look_up(texts, ["attribute_id", "key"])
+    suspicious = scratch.store(suspicious.select("digest", "expected", "score"))
     found = suspicious.look_up(observations.select("*", digest), ["digest"])
     return found.withColumn("reason", F.lit("unusual_format"))
 
 
-def _format() -> Column:
-    """The pattern of ``value``: digits become 9, and in all but short texts words become a.
+def _formats() -> list[Column]:
+    """Two patterns of the whole ``value``: its ``wording`` and its ``shape``.
 
-    The digits before a decimal point shrink to one, so that 7.50 and 1234.00 share the format 9.99.
+    In both, digits become 9 and those before a decimal point shrink to one, so that 7.50 and
+    1234.00 share the pattern 9.99. In the shape, every run of words also becomes one a.
     """
     value = F.col("value")
-    pattern = F.translate(value, "012345678", "9" * 9)
-    pattern = F.regexp_replace(pattern, r"\A(-?9)9{0,19}(?=[.,E]|\z)", "$1")
-    wordless = F.regexp_replace(pattern, r"[\p{L}\p{M}]+( [\p{L}\p{M}]+)*", "a")
-    shape = (
-        F.when(F.length(value) <= _LONGEST_CATEGORY, pattern)
-        .when(F.length(value) <= _LONGEST_PATTERN, wordless)
-        .otherwise("(long text)")
-    )
-    impossible = (F.col("type_name") == "DATE") & parse_date(value).isNull()
-    return F.concat_ws(" ", shape, F.when(impossible, "(no date)")).alias("format")
+    wording = F.translate(value, "012345678", "9" * 9)
+    wording = F.regexp_replace(wording, r"\A(-?9)9{0,19}(?=[.,E]|\z)", "$1")
+    shape = F.regexp_replace(F.regexp_replace(wording, r"[\p{L}\p{M}]+", "a"), "a[a ]*a", "a")
+    remark = F.when((F.col("type_name") == "DATE") & parse_date(value).isNull(), "(no date)")
+    patterns = {"wording": wording, "shape": shape}
+    return [F.concat_ws(" ", pattern, remark).alias(name) for name, pattern in patterns.items()]
 
 
 def _unusual_jumps(
-    observations: DataFrame, registry: DataFrame, least_score: float, places: int, scratch: Scratch
+    observations: DataFrame, registry: DataFrame, least_score: float, scratch: Scratch
 ) -> DataFrame:
     """The numbers that stand out further than they do on all but a few of the attribute's days.
 
@@ -117,10 +123,9 @@ def _unusual_jumps(
     attribute = Window.partitionBy("attribute_id")
     as_large = F.sum("count").over(attribute.orderBy(F.desc("size")))
     rarity = _score(F.log(F.sum("count").over(attribute) / as_large))
-    in_reach = (as_large - F.col("count") < places).alias("in_reach")
     histogram = days.groupBy("attribute_id", "size").count()
-    scored = histogram.select("attribute_id", "size", rarity, in_reach)
-    rare = scratch.store(scored.where(F.col("in_reach") & (F.col("score") >= least_score)))
+    scored = histogram.select("attribute_id", "size", rarity)
+    rare = scratch.store(scored.where(F.col("score") >= least_score))
     suspicious = scratch.store(rare.look_up(days, ["attribute_id", "size"], "left_semi"))
 
     level = F.col("level")

@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from tickfold.model import DAY
 from tickfold.operators.extract import of_members
 
-# A row whose high is more than this many times its low is taken for a typing error.
-_WIDEST_RANGE = 2
-_PRODUCT_UNITS = 1e9
+_SUM_UNITS = 1e9
 
+# Keeps the logarithm finite for a day on which the price did not move.
+_LEAST_SWING = 1e-4
 
-def impute_closes(daily: DataFrame, members: DataFrame, train_before: date) -> DataFrame:
+
+def impute_closes(
+    daily: DataFrame, members: DataFrame, train_before: date, half_weight_at: float = 6.0
+) -> DataFrame:
     """Learn from the members' rows before a date, and predict the close of all their other rows.
 
     ``role`` is ``test`` where there is a close to compare with, and ``missing`` otherwise. With
     nothing to learn from, the prediction is the opening price.
+
+    Every training row counts, but a mistyped price must not bend the model. So a row's weight
+    falls with its swing, to one half at ``half_weight_at`` times the typical swing.
     """
     prices = ("open_price", "high_price", "low_price")
     usable = F.col("trade_date").isNotNull()
@@ -38,7 +44,7 @@ def impute_closes(daily: DataFrame, members: DataFrame, train_before: date) -> D
     def members_once(condition: Column) -> DataFrame:
         return of_members(rows.where(condition), members).distinct()
 
-    weights = _fit(members_once(for_training))
+    weights = _fit(members_once(for_training), half_weight_at)
     return members_once(~for_training).select(
         "id",
         *DAY,
@@ -55,33 +61,31 @@ def _features() -> list[Column]:
     return [F.lit(1.0), _move_to("high_price"), _move_to("low_price")]
 
 
-def _fit(rows: DataFrame) -> list[float] | None:
-    """Least squares on the rows whose prices are consistent, from a single aggregation.
+def _fit(rows: DataFrame, half_weight_at: float) -> list[float] | None:
+    """Weighted least squares on all rows, from two aggregations."""
+    moves = [F.abs(_move_to(price)) for price in ("high_price", "low_price", "close_price")]
+    swing = F.greatest(*moves) + _LEAST_SWING
+    count, logarithms = _sums(rows, [F.lit(1.0), F.log(swing)])
+    if not count:
+        return None
+    weight = 1 / (1 + F.pow(swing / (half_weight_at * np.exp(logarithms / count)), 4))
+    features = _features()
+    products = [weight * a * b for a in features for b in (*features, _move_to("close_price"))]
+    equations = _sums(rows, products).reshape(len(features), -1)
+    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
+
 
-    The products are added as whole numbers. Unlike that of doubles, their sum does not depend on
-    the order of the rows, so the same input always gives the same model.
+def _sums(rows: DataFrame, terms: list[Column]) -> np.ndarray:
+    """The sum of each term, added as whole numbers.
+
+    Unlike that of doubles, their sum does not depend on the order of the rows, so the same input
+    always gives the same model.
     """
-    low, high = F.col("low_price"), F.col("high_price")
-    consistent = (
-        F.col("open_price").between(low, high)
-        & F.col("close_price").between(low, high)
-        & (high <= low * _WIDEST_RANGE)
-    )
-    features = _features()
-    products = [
-        (feature * other * _PRODUCT_UNITS).cast("bigint")
-        for feature in features
-        for other in (*features, _move_to("close_price"))
-    ]
     # A task's sums fit a bigint, which is fast; only the sums of those need the room of a decimal.
-    per_task = rows.where(consistent).groupBy(F.spark_partition_id())
-    partial = per_task.agg(F.array([F.sum(product) for product in products]).alias("sums"))
-    sums = [F.sum(F.col("sums")[n].cast("decimal(28,0)")) for n in range(len(products))]
-    totals = partial.agg(*sums).first()
-    if totals[0] is None:
-        return None
-    equations = np.array(totals, dtype=float).reshape(len(features), -1)
-    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
+    whole = F.array([F.sum((term * _SUM_UNITS).cast("bigint")) for term in terms])
+    per_task = rows.groupBy(F.spark_partition_id()).agg(whole.alias("sums"))
+    sums = [F.sum(F.col("sums")[n].cast("decimal(28,0)")) for n in range(len(terms))]
+    return np.array([total or 0 for total in per_task.agg(*sums).first()], float) / _SUM_UNITS
 
 
 def _predict(weights: list[float]) -> Column:

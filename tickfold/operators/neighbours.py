@@ -1,242 +1,172 @@
-"""Approximate nearest neighbours by cosine, through an inverted file that tunes itself.
+"""Approximate nearest neighbours by cosine, through neighbours of neighbours.
 
-Vectors are clustered into cells by k-means, and each is compared only with the members of the
-cells nearest to it. How many candidates that must be depends on the data, so it is measured: the
-true neighbours of a small sample show how far a search has to go to reach the wanted recall.
-
-Spark partitions and shuffles the vectors; NumPy does the matrix products within a task.
+Vectors are first lined up by the sides of random planes that they lie on, and each is compared with
+the few next to it. From then on, each is compared with the neighbours of its neighbours (Dong,
+Charikar and Li, WWW 2011). A pass costs a bounded number of comparisons per vector. The true
+neighbours of a small sample tell when the search has found enough, or must be widened.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.concurrency import in_parallel
+from tickfold.operators.joins import salted_join
+from tickfold.operators.ranking import ranked
 from tickfold.operators.scratch import Scratch, Stored
-from tickfold.sources.frames import local_frame
+from tickfold.sources.frames import local_frame, stack
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIR = "id bigint, peer_id bigint, similarity double"
 _SAMPLE = 256
-_CLUSTERING_PASSES = 2
-# The most numbers in one matrix: that of the centres, or one side of a block of comparisons.
-_MATRIX_SIZE = 4_000_000
-_BLOCK_ROWS = 2048
+_PLANES = 62
+_ROWS_AT_ONCE = 1024
+
+# A pass that raises the recall by less than this factor has stalled.
+_LEAST_GAIN = 1.02
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def nearest_neighbours(
-    vectors: DataFrame, width: int, k: int, recall: float = 0.92, block_rows: int = _BLOCK_ROWS
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, width: int, k: int, recall: float = 0.9) -> DataFrame:
     """For each ``id``, ``k`` others as ``peer_id``, with their ``similarity`` and ``place``.
 
     ``vectors`` are sparse and not zero: ``values`` at ``positions`` below ``width``. About
-    ``recall`` of the true neighbours are found. Ties go to the lower id.
+    ``recall`` of the true neighbours are found, or more. Ties go to the lower id.
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
-    stored = scratch.store(vectors)
-    if stored.rows < 2:
-        return _best(local_frame(vectors.sparkSession, [], _PAIR), k)
-
-    cell_count = max(1, min(ceil(sqrt(stored.rows) / 2), _MATRIX_SIZE // width))
-    drawn = stored.frame.orderBy(F.xxhash64("id")).limit(cell_count + _SAMPLE).toArrow()
-    cells = _cluster(stored, _unit_rows(drawn.slice(0, cell_count), width))
-    budget = _candidates_needed(stored, cells, drawn.slice(max(0, len(drawn) - _SAMPLE)), k, recall)
-    routed = scratch.store(_route(stored.frame, cells, budget)).frame
-    members = scratch.store(_possible_peers(routed, k)).frame
-    visitors = routed.withColumn("cell", F.explode("visits"))
-    block_rows = max(1, min(block_rows, _MATRIX_SIZE // width))
-    return _best(_compare(visitors, members, width, k, block_rows), k)
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The centres of the cells, as rows of length one, and how many vectors each holds."""
-
-    centres: np.ndarray
-    sizes: np.ndarray | None = None
-
-    def in_slices(self, batches: Batches) -> Batches:
-        """The batches, cut so that neither their rows nor their closeness make too big a matrix."""
-        rows = max(1, _MATRIX_SIZE // max(self.centres.shape))
-        for batch in batches:
-            yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
-
-    def closeness(self, rows: np.ndarray) -> np.ndarray:
-        """The cosine of each row with each centre, short of the digits that vary between runs."""
-        return (rows @ self.centres.T).round(9)
-
-    def passed_before(self, rows: np.ndarray) -> np.ndarray:
-        """For each row and cell, the vectors in the cells that the row's search visits earlier."""
-        order = np.argsort(-self.closeness(rows), axis=1, kind="stable")
-        passed = np.empty(order.shape, dtype=np.int64)
-        np.put_along_axis(passed, order, self.sizes[order].cumsum(axis=1) - self.sizes[order], 1)
-        return passed
-
-
-def _cluster(vectors: Stored, centres: np.ndarray) -> _Cells:
-    """Spherical k-means. Each task sums its vectors per cell, so only sums are shuffled."""
-    for _ in range(_CLUSTERING_PASSES):
-        sums = _cell_sums(vectors.frame, _Cells(centres))[:, 1:]
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
-    sizes = _cell_sums(vectors.frame, _Cells(centres))[:, 0]
-    return _Cells(centres, sizes.astype(np.int64))
-
-
-def _cell_sums(vectors: DataFrame, cells: _Cells) -> np.ndarray:
-    """For each cell, the number of its vectors followed by their sum."""
-    count, width = cells.centres.shape
-
-    def add_up(batches: Batches) -> Batches:
-        sums = np.zeros((count, width + 1))
-        for batch in cells.in_slices(batches):
-            rows = _unit_rows(batch, width)
-            np.add.at(sums, cells.closeness(rows).argmax(axis=1), np.insert(rows, 0, 1, axis=1))
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"entry": filled, "total": sums.ravel()[filled]})
-
-    partial = vectors.mapInArrow(add_up, "entry bigint, total double")
-    totals = partial.groupBy("entry").agg(F.sum("total").alias("total")).toArrow()
-    sums = np.zeros(count * (width + 1))
-    sums[totals["entry"].to_numpy()] = totals["total"].to_numpy()
-    return sums.reshape(count, -1)
-
-
-def _candidates_needed(
-    vectors: Stored, cells: _Cells, sample: pa.Table, k: int, recall: float
-) -> int:
-    """How many vectors a search must pass to meet ``recall`` of the sample's true neighbours."""
-    width = cells.centres.shape[1]
-    ids, queries = sample["id"].to_numpy(), _unit_rows(sample, width)
-    passed = cells.passed_before(queries)
-
-    def true_neighbours(batches: Batches) -> Batches:
-        for batch in cells.in_slices(batches):
-            peer_ids, peers = batch["id"].to_numpy(), _unit_rows(batch, width)
-            query, peer, similarity = _top(ids, queries, peer_ids, peers, k)
-            effort = passed[query, cells.closeness(peers[peer]).argmax(axis=1)]
-            yield pa.record_batch(
-                [ids[query], peer_ids[peer], similarity, effort],
-                ["id", "peer_id", "similarity", "effort"],
-            )
-
-    found = vectors.frame.mapInArrow(true_neighbours, f"{_PAIR}, effort bigint")
-    needed = _best(found, k).agg(F.percentile("effort", recall)).first()[0]
-    return max(ceil(needed), 2 * k) + 1
-
-
-def _route(vectors: DataFrame, cells: _Cells, budget: int) -> DataFrame:
-    """Each vector with its ``home`` cell and the cells that it ``visits`` to meet the budget."""
-
-    def route(batches: Batches) -> Batches:
-        for batch in cells.in_slices(batches):
-            rows = _unit_rows(batch, cells.centres.shape[1])
-            visited = cells.passed_before(rows) < budget
-            offsets = np.append(0, visited.sum(axis=1).cumsum())
-            visits = pa.ListArray.from_arrays(offsets, visited.nonzero()[1])
-            home = pa.array(cells.closeness(rows).argmax(axis=1))
-            yield batch.append_column("home", home).append_column("visits", visits)
-
-    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, home bigint, visits array<bigint>")
-
-
-def _possible_peers(routed: DataFrame, k: int) -> DataFrame:
-    """The vectors that can be anyone's peer, each in its home ``cell``.
-
-    Equal vectors tie, and ties go to the lower id, so only the first ``k + 1`` of them ever are.
-    Leaving the others out changes no result, and keeps a crowd of copies from meeting itself.
-    """
-    copies = Window.partitionBy(F.xxhash64("values"), "positions", "values").orderBy("id")
-    first = routed.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    return first.select(F.col("home").alias("cell"), "id", "positions", "values")
+    units = vectors.mapInArrow(lambda rows: _unit_vectors(rows, width), "id bigint, unit binary")
+    units = scratch.store(units.withColumn("digest", F.md5("unit")))
+
+    # Equal vectors tie, so only the first k + 1 of them can be anyone's peer.
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    searched = scratch.store(units.frame.withColumn("copy", copy).where(F.col("copy") <= k + 1))
+    found = _search(scratch, searched, k, recall)
+    if searched.rows < units.rows:
+        spare = units.frame.join(searched.frame, "id", "left_anti").select("id", "digest")
+        firsts = searched.frame.select("digest", F.col("id").alias("peer_id"))
+        twins = salted_join(spare, firsts, ["digest"])
+        found = stack([found, twins.select("id", "peer_id", F.lit(1.0).alias("similarity"))])
+    return _best(found, k)
+
+
+def _search(scratch: Scratch, vectors: Stored, k: int, recall: float) -> DataFrame:
+    """Each vector's best peers so far, once they are good enough."""
+    spark = vectors.frame.sparkSession
+    best = local_frame(spark, [], _PAIR)
+    if vectors.rows < 2:
+        return best
+    sample = vectors.frame.orderBy(F.xxhash64("id")).limit(_SAMPLE).toArrow()
+    bars, pairs = in_parallel(
+        spark,
+        lambda: _bars(vectors.frame, sample, k),
+        lambda: _lined_up(scratch, vectors, sample, 2 * k),
+    )
+    compared, reach, reached = [], 2 * k + 2, 0.0
+    while True:
+        compared.append(scratch.store(_scored(_untried(pairs, compared), vectors.frame)).frame)
+        best = _best(stack([best, _both_ways(compared[-1])]), reach).drop("place")
+        best = scratch.store(best).frame
+        before, reached = reached, _recall(best, bars, k)
+        if reached >= recall:
+            return best
+        near = _best(_both_ways(best).distinct(), 2 * reach).toDF("peer_id", "next", "s", "place")
+        pairs = best.join(near, "peer_id").select("id", F.col("next").alias("peer_id"))
+        if reached <= before * _LEAST_GAIN:
+            reach += reach // 2
+            pairs = stack([pairs, _lined_up(scratch, vectors, sample, reach)])
 
 
-def _compare(
-    visitors: DataFrame, members: DataFrame, width: int, k: int, block_rows: int
-) -> DataFrame:
-    """The best ``k`` members of each visited cell for each visitor.
+def _lined_up(scratch: Scratch, vectors: Stored, sample: pa.Table, reach: int) -> DataFrame:
+    """Each vector with the next few in the order of a random projection tree, closed to a ring."""
+    drawn = _matrix(sample["unit"])
+    planes = np.random.default_rng(reach).normal(size=(_PLANES, len(drawn))) @ (drawn - drawn.mean(0))
 
-    A cell's members and its visitors are both dealt into blocks of about ``block_rows``, and each
-    pair of blocks is a group of its own. So a crowded cell makes more groups, not larger ones.
-    """
+    @F.arrow_udf("bigint")
+    def leaf(units: pa.Array) -> pa.Array:
+        return pa.array(((_matrix(units) @ planes.T).round(9) > 0) @ (1 << np.arange(_PLANES)))
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+    line = ranked(scratch, vectors.frame.select("id", leaf("unit").alias("leaf")), "leaf", "id")
+    ahead = line.select("id", F.explode(F.sequence("rank", F.col("rank") + reach)).alias("rank"))
+    ahead = ahead.withColumn("rank", F.col("rank") % vectors.rows)
+    return ahead.join(line.select("rank", F.col("id").alias("peer_id")), "rank").drop("rank")
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(count))
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _untried(pairs: DataFrame, compared: list[DataFrame]) -> DataFrame:
+    """Each pair of two different vectors once, unless it has been compared already."""
+    ends = [F.least("id", "peer_id").alias("id"), F.greatest("id", "peer_id").alias("peer_id")]
+    new = pairs.where(F.col("id") != F.col("peer_id")).select(*ends).distinct()
+    return new.join(stack(compared), ["id", "peer_id"], "left_anti") if compared else new
 
-    # One row per cell, and _MATRIX_SIZE bounds the cells.
-    layout = F.broadcast(blocks(members, "across").join(blocks(visitors, "down"), "cell"))
 
-    def grouped(rows: DataFrame, across: Column, down: Column) -> GroupedData:
-        placed = rows.join(layout, "cell").select(
-            "cell", across.alias("across"), down.alias("down"), "id", "positions", "values"
-        )
-        # Both sides come from one table, and a cogroup needs their columns to be its own.
-        return placed.toDF(*placed.columns).groupBy("cell", "across", "down")
+def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs with their similarity, short of its last digits so that equal vectors tie."""
 
-    def compare(queries: pa.Table, peers: pa.Table) -> pa.Table:
-        peers = peers.sort_by("id")
-        ids, peer_ids = queries["id"].to_numpy(), peers["id"].to_numpy()
-        query, peer, similarity = _top(
-            ids, _unit_rows(queries, width), peer_ids, _unit_rows(peers, width), k
-        )
-        return pa.table({"id": ids[query], "peer_id": peer_ids[peer], "similarity": similarity})
+    @F.arrow_udf("double")
+    def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", _matrix(ours), _matrix(theirs)).round(12))
 
-    pairs_of_blocks = grouped(visitors, every("across"), own("down")).cogroup(
-        grouped(members, own("across"), every("down"))
-    )
-    return pairs_of_blocks.applyInArrow(compare, _PAIR)
+    for end in ("id", "peer_id"):
+        pairs = pairs.join(vectors.select("id", "unit").toDF(end, f"unit_of_{end}"), end)
+    return pairs.select("id", "peer_id", cosine("unit_of_id", "unit_of_peer_id").alias("similarity"))
+
+
+def _bars(vectors: DataFrame, sample: pa.Table, k: int) -> dict[int, float]:
+    """For each sampled id, the similarity of its true ``k``-th best peer."""
+    ids, queries = sample["id"].to_numpy(), _matrix(sample["unit"])
+
+    def closest(batches: Batches) -> Batches:
+        tops = np.full((len(ids), k), -np.inf)
+        for batch in _in_slices(batches):
+            scores = queries @ _matrix(batch["unit"]).T
+            scores[ids[:, None] == batch["id"].to_numpy()] = -np.inf
+            tops = np.partition(np.hstack([tops, scores]), -k, axis=1)[:, -k:]
+        yield pa.record_batch({"id": np.repeat(ids, k), "similarity": tops.ravel()})
+
+    found = vectors.select("id", "unit").mapInArrow(closest, "id bigint, similarity double")
+    found = found.where(F.col("similarity") >= -2).withColumn("peer_id", F.lit(0))
+    return dict(_best(found, k).groupBy("id").min("similarity").collect())
+
+
+def _recall(best: DataFrame, bars: dict[int, float], k: int) -> float:
+    sampled = _best(best.where(F.col("id").isin(list(bars))), k).collect()
+    return sum(row.similarity >= bars[row.id] - 1e-9 for row in sampled) / len(sampled)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.union(pairs.select("peer_id", "id", "similarity"))
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
+    """Each id's first ``k`` rows. Spark applies the limit in every task before it shuffles."""
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer_id")
     return candidates.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
 
 
-def _unit_rows(vectors: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    """Sparse vectors as the rows of a matrix, scaled to length one."""
-    rows = np.zeros((len(vectors), width))
-    if len(vectors):
-        row = pc.list_parent_indices(vectors["positions"]).to_numpy()
-        position = pc.list_flatten(vectors["positions"]).to_numpy()
-        rows[row, position] = pc.list_flatten(vectors["values"]).to_numpy()
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _unit_vectors(batches: Batches, width: int) -> Batches:
+    """Sparse vectors as dense ones of length one, each packed into bytes."""
+    for batch in _in_slices(batches):
+        rows = np.zeros((len(batch), width))
+        row = pc.list_parent_indices(batch["positions"]).to_numpy()
+        rows[row, batch["positions"].flatten().to_numpy()] = batch["values"].flatten().to_numpy()
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        yield pa.record_batch({"id": batch["id"], "unit": [unit.tobytes() for unit in rows]})
 
 
-def _top(
-    ids: np.ndarray, queries: np.ndarray, peer_ids: np.ndarray, peers: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers and similarities of each query's best ``k`` peers other than itself.
+def _in_slices(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from (batch.slice(n, _ROWS_AT_ONCE) for n in range(0, len(batch), _ROWS_AT_ONCE))
 
-    Similarities lose their last digits, so that equal vectors tie and the earlier row wins.
-    """
-    scores = queries @ peers.T
-    scores.round(12, out=scores)
-    scores[np.intersect1d(ids, peer_ids, return_indices=True)[1:]] = -np.inf
-    query = np.arange(len(ids))
-    peer = np.empty((min(k, len(peer_ids)), len(ids)), dtype=np.int64)
-    similarity = np.empty(peer.shape)
-    for place in range(len(peer)):
-        peer[place] = scores.argmax(axis=1)
-        similarity[place] = scores[query, peer[place]]
-        scores[query, peer[place]] = -np.inf
-    found = np.isfinite(similarity)
-    return np.broadcast_to(query, peer.shape)[found], peer[found], similarity[found]
+
+def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(units.to_pylist())).reshape(len(units), -1)

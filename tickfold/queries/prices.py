@@ -65,8 +65,8 @@ def predict_equity_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_observation_anomalies(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, places: int = 100
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Each attribute's stored values that are most likely wrong, by format or by a sudden jump."""
+    """All stored values that are likely wrong, by format or by a sudden jump, the worst first."""
     space = Workspace(spark, data_dir, target_dir)
-    return rank_anomalies(space.observations, space.registry, places)
+    return rank_anomalies(space.observations, space.registry)
