@@ -140,7 +140,7 @@ def tables(seed: int) -> dict[str, pa.Table]:
         for n in range(40)
     ]
     sectors = ["Oil", " oil", "", "ﬁ", "\U0001f4c8"]
-    return {
+    market = {
         "equity": table(
             EQUITY,
             [
@@ -183,3 +183,10 @@ def tables(seed: int) -> dict[str, pa.Table]:
             with_copies(events),
         ),
     }
+    for name in ("instrument_daily", "equity_daily"):
+        rows = market[name].to_pylist()
+        ids = [row["id"] for row in rows if row["trade_date"] is None] + [rows[0]["id"], 0]
+        repairs = [(number, maybe(ids, 0.1), maybe(DATES)) for number in range(-9, 60)]
+        columns = "repair_id bigint, row_id bigint, trade_date date"
+        market[f"{name}_repair"] = table(columns, with_copies(repairs))
+    return market

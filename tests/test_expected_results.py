@@ -55,6 +55,8 @@ EXPECTED = {
     equities.equity_identity_groups: equities_sql.IDENTITY_GROUPS,
     repairs.backfill_missing_cells: repairs_sql.BACKFILLED_OBSERVATIONS,
     repairs.merge_corrections: repairs_sql.TARGET_AFTER_CORRECTIONS,
+    repairs.merge_corrections_period: repairs_sql.TARGET_AFTER_PERIOD_CORRECTIONS,
+    repairs.reload_set_aside_rows: repairs_sql.REPAIRED_OBSERVATIONS,
     repairs.merge_attribute_aliases: repairs_sql.TARGET_AFTER_ALIAS_MERGE,
     repairs.purge_withdrawn_days: repairs_sql.WITHDRAWN_OBSERVATIONS,
     repairs.compact_observations: repairs_sql.DISTINCT_OBSERVATIONS,
@@ -73,6 +75,7 @@ EXPECTED = {
     views.long_to_wide: views_sql.WIDE_DAYS,
     views.typed_observations: views_sql.TYPED_OBSERVATIONS,
     views.export_equity_documents: views_sql.DOCUMENTS,
+    views.export_history_pages: views_sql.HISTORY_PAGES,
     views.snapshot_as_of: views_sql.SNAPSHOT,
     views.value_change_intervals: views_sql.CHANGE_INTERVALS,
     views.forward_fill_series: views_sql.FILLED_SERIES,

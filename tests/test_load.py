@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests import golden
 from tests.golden import MISSING, MISSING_COMPANY, MISSING_TRADING, STORED, jan
-from tests.support import bag, files_under
-from tickfold.market import OBSERVATIONS, REGISTRY, SET_ASIDE
-from tickfold.model import Feed, WideSource
+from tests.support import bag, files_under, table, write_tables
+from tickfold.market import OBSERVATIONS, REGISTRY, SET_ASIDE, delivered_feed
+from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.registry import assign_ids, column_catalog
 from tickfold.operators.reshape import to_observations
-from tickfold.plans import load
+from tickfold.plans import load, reload
+from tickfold.plans.loaded_days import LoadedDays
 from tickfold.queries import loads
 from tickfold.sources.frames import local_frame
 from tickfold.sources.parquet import ParquetFolder
@@ -101,7 +103,7 @@ def test_stopped_load_keeps_whole_months_and_ids_and_is_finished_by_the_next(spa
         raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):
-        load.load_incremental(feed, warehouse, months_per_commit=1, on_commit=stop)
+        load.load_incremental(feed, warehouse, commits=3, on_commit=stop)
     reopened = Warehouse(spark, warehouse.root)
     ids = bag(reopened.read(REGISTRY))
     assert bag(reopened.read(OBSERVATIONS)) == {(1, 1, jan(1), "1"): 1, (1, 2, jan(1), "x"): 1}
@@ -235,3 +237,62 @@ def test_sync_registers_excluded_columns_and_takes_the_first_type(spark, warehou
 def test_null_registry_keys_are_refused(spark, row):
     with pytest.raises(ValueError, match="without an id or a name"):
         assign_ids(local_frame(spark, [row], REGISTRY.columns), feed_of(spark, [], "b int"))
+
+
+def test_rehearsed_stop_leaves_work_even_in_a_backlog_of_one_month(spark, golden_dir, tmp_path):
+    stored = loads.resume_stopped_load(spark, golden_dir, str(tmp_path))
+
+    last = Warehouse(spark, str(tmp_path)).version
+    at_the_stop = bag(Warehouse(spark, str(tmp_path), last - 1).read(OBSERVATIONS))
+    first, second = at_the_stop - Counter(STORED), bag(stored) - at_the_stop
+    assert first and second and first + second == Counter(MISSING)
+    assert not {row[::2] for row in first} & {row[::2] for row in second}
+
+
+def test_routine_load_reads_one_row_per_loaded_day_and_still_sees_deletes(space):
+    warehouse = space.warehouse
+    load.load_incremental(space.feed, warehouse)
+    days = LoadedDays(warehouse).rows
+    assert bag(days) == bag(space.observations.select(*DAY).distinct())
+    assert all("/loaded_day/" in path for path in days.inputFiles())
+
+    reload.delete_observations(space.feed, warehouse, golden.PERIOD, "period")
+    assert set(bag(LoadedDays(warehouse).rows)) == {(1, jan(1)), (4, jan(5))}
+
+    assert load.load_incremental(space.feed, warehouse).counts["cells"] == len(MISSING)
+    assert bag(LoadedDays(warehouse).rows) == bag(space.observations.select(*DAY).distinct())
+
+
+@pytest.mark.parametrize("loaded_between", [True, False])
+def test_widened_columns_keep_their_ids_and_each_file_its_scale(warehouse, tmp_path, loaded_between):
+    keys = "ID bigint, INSTRUMENT_ID bigint, TRADE_DATE date"
+    deliveries = {
+        "a": table(f"{keys}, LOT int, PRICE decimal(9,2)", [(1, 1, jan(1), 5, Decimal("1.5"))]),
+        "b": table(f"{keys}, LOT bigint, PRICE decimal(20,4)", [(2, 1, jan(2), 2**40, Decimal(2))]),
+    }
+    for name, rows in deliveries.items():
+        write_tables(tmp_path / "my sources/daily.parquet", {name: rows})
+        folder = ParquetFolder(warehouse.spark, tmp_path / "my sources")
+        if loaded_between or name == "b":
+            load.load_incremental(delivered_feed(folder, None, ["daily"]), warehouse)
+
+    assert set(bag(warehouse.read(REGISTRY))) == {(1, "LOT", "INT"), (2, "PRICE", "DECIMAL")}
+    assert bag(warehouse.read(OBSERVATIONS).drop("instrument_id")) == Counter(
+        [(1, jan(1), "5"), (2, jan(1), "1.50"), (1, jan(2), str(2**40)), (2, jan(2), "2.0000")]
+    )
+    assert bag(folder.table("daily").select("LOT", "PRICE")) == {(5, 1.5): 1, (2**40, 2): 1}
+
+
+def test_column_called_source_is_kept_beside_the_name_of_its_table(spark):
+    rows = extract.side_by_side(feed_of(spark, [(1, jan(1), "a", "b")], "Source string, source_ string"))
+
+    assert bag(rows.select("source", "source__", "source_")) == {("wide", "a", "b"): 1}
+
+
+def test_another_wide_table_leaves_the_market_tables_alone(spark, awkward_dir, space):
+    load.load_incremental(space.feed, space.warehouse)
+
+    events = loads.load_other_wide_table(spark, awkward_dir, space.warehouse.root)
+
+    assert Warehouse(spark, space.warehouse.root).version == space.warehouse.version
+    assert {name for (name,) in bag(events.select("name"))} == {"ts", "event_type", "value", "props"}

@@ -2,16 +2,19 @@
 
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.golden import STORED, jan
+from tests.golden import KEYS, STORED, jan
 from tests.support import bag
 from tickfold.audit.quality import known_instruments
 from tickfold.market import OBSERVATIONS, REGISTRY
 from tickfold.model import Feed, Period, WideSource
-from tickfold.plans import load, maintenance, publish
+from tickfold.operators import repair
+from tickfold.plans import load, maintenance, publish, recovery
+from tickfold.queries import equities, periods, repairs
 from tickfold.sources.files import Files
 from tickfold.sources.frames import local_frame
 from tickfold.workspace import Workspace
@@ -21,6 +24,7 @@ REPAIRS = {
     "corrections": lambda space: maintenance.merge_corrections(space.feed, space.warehouse),
     "aliases": lambda space: maintenance.merge_attribute_aliases(space.warehouse),
     "purge": lambda space: maintenance.purge_withdrawn_days(space.feed, space.warehouse),
+    "respell": lambda space: maintenance.respell_values(space.feed, space.warehouse),
     "compact": lambda space: maintenance.compact_observations(space.warehouse),
 }
 
@@ -138,3 +142,92 @@ def test_unreadable_and_unregistered_observations_are_quarantined(awkward):
 
     quarantine = awkward.warehouse.read(publish.TYPED, [publish.QUARANTINED])
     assert set(bag(quarantine.select("state"))) == {("unreadable",), ("unregistered",)}
+
+
+def test_only_days_that_differ_are_unpivoted_for_corrections(space):
+    load.load_incremental(space.feed, space.warehouse)
+    ids = {row.name: row.id for row in space.registry.collect()}
+
+    days = repair.differing_days(space.feed, space.observations, space.registry, ids)
+
+    assert bag(days.select("instrument_id", "trade_date")) == {(1, jan(1)): 1}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        periods.delete_observation_history,
+        periods.delete_observations,
+        periods.reload_period,
+        periods.reload_with_history_delete,
+        periods.run_migration,
+        equities.delete_dimension_rows,
+        equities.refresh_dimension_period,
+        repairs.merge_corrections_period,
+    ],
+)
+@pytest.mark.parametrize("dates", [{}, {"start": "2020-01-01"}, {"end": "2030-01-01"}])
+def test_named_warehouse_is_never_changed_without_both_dates(spark, golden_dir, tmp_path, job, dates):
+    with pytest.raises(ValueError, match="both start and end"):
+        job(spark, golden_dir, str(tmp_path), **dates)
+
+    assert not list(tmp_path.iterdir())
+
+
+def test_set_aside_rows_load_once_under_their_last_repair(spark, warehouse):
+    rows = [(1, 1, None, Decimal(0), ""), (2, 1, None, None, "two"), (3, 1, jan(1), None, "dated")]
+    rows = local_frame(spark, [rows[0], *rows], f"{KEYS}, paid decimal(18,8), word string")
+    feed = Feed([WideSource("daily", rows)])
+
+    def reload(*given):
+        load.load_incremental(feed, warehouse)
+        table = local_frame(spark, given, "repair_id bigint, row_id bigint, trade_date date")
+        report = recovery.reload_set_aside(feed, {"daily": table}, warehouse)
+        counts = [report.counts[f"daily_{name}"] for name in ("rows_loaded", "rows_waiting", "cells")]
+        return counts, bag(warehouse.read_back(report.written["repaired"]))
+
+    taken_back = [(3, 2, jan(5)), (4, 2, None)]
+    first = reload((2, 1, jan(1)), (2, 1, jan(1)), (1, 1, jan(9)), *taken_back, (5, 3, jan(7)))
+    second = reload((6, 1, jan(8)), (7, 2, jan(6)))
+
+    assert first == ([2, 1, 4], {(1, 1, jan(1), "0.00000000"): 2, (1, 2, jan(1), ""): 2})
+    assert second == ([1, 0, 1], {(1, 2, jan(6), "two"): 1})
+
+
+def test_old_spellings_are_rewritten_only_where_the_type_holds_them(spark, warehouse):
+    # Old and deliberately corrupted spellings, made up for the test.
+    rewritten = {
+        "price": {"012,5": "12.50", "5E-1": "0.50", "-0": "0.00", "1,230": "1.23"},
+        "lot": {"7,0": "7", "10E-1": "1", "-2147483648,00": "-2147483648"},
+        "paid": {"0E-8": "0.00000000"},
+        "day": {"31/01/2024": "2024-01-31", "01/01/0001": "0001-01-01"},
+        "flag": {"True": "true", "FALSE": "false"},
+    }
+    kept = {
+        "price": ["1,234", "12345678", " 1", "N/D", "", "1\n", "1E-9"],
+        "lot": ["7,5", "02147483648"],
+        "paid": ["1E-9"],
+        "day": ["30/02/2024", "1/1/2024", "01/01/0000", "2024-01-31"],
+        "flag": ["yes", "True "],
+        "word": ["012,5"],
+        "retired": ["012,5"],
+    }
+    ids = {name: number for number, name in enumerate(kept)}
+    cases = [(ids[name], *pair) for name, pairs in rewritten.items() for pair in pairs.items()]
+    cases += [(ids[name], text, text) for name, texts in kept.items() for text in texts]
+    cases += [(99, "1,5", "1,5"), cases[0]]
+    measures = "price decimal(9,2), lot int, paid decimal(18,8), day date, flag boolean, word string"
+    first, last = (local_frame(spark, [], f"{KEYS}, {own}") for own in ("lot bigint", measures))
+    with warehouse.transaction("take over") as change:
+        names = [(number, name, "VARCHAR") for name, number in ids.items()]
+        change.append(REGISTRY, local_frame(spark, names, REGISTRY.columns))
+        stored = [(1, number, jan(1), old) for number, old, _ in cases]
+        change.append(OBSERVATIONS, local_frame(spark, stored, OBSERVATIONS.columns))
+
+    feed = Feed([WideSource("first", first), WideSource("last", last)])
+    report = maintenance.respell_values(feed, warehouse)
+
+    changed = Counter(case for case in cases if case[1] != case[2])
+    assert bag(warehouse.read(OBSERVATIONS)) == Counter((1, n, jan(1), new) for n, _, new in cases)
+    log = warehouse.read(maintenance.RESPELT).select("attribute_id", "old_value", "value")
+    assert bag(log) == changed and report.counts["values_rewritten"] == changed.total()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NUMBER = "decimal(28,8)"
 
@@ -11,6 +12,7 @@ TEXT_TYPES = ("VARCHAR", "CHAR")
 
 _PLAIN_NUMBER = "-?[0-9]{1,20}([.][0-9]{1,8})?"
 _ANY_NUMBER = "-?[0-9]{1,20}([.,][0-9]{1,8})?(E-[0-9])?"
+_HOLDS_ANY_NUMBER = "decimal(37,17)"
 _YEAR_FIRST = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_FIRST = "([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
@@ -25,10 +27,10 @@ def is_number(text: Column) -> Column:
     return _matches(text, _PLAIN_NUMBER)
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: Column, decimal: str = NUMBER) -> Column:
     """A number in the current spelling or an old one: a decimal comma or a negative exponent."""
     return F.when(
-        _matches(text, _ANY_NUMBER), F.replace(text, F.lit(","), F.lit(".")).try_cast(NUMBER)
+        _matches(text, _ANY_NUMBER), F.replace(text, F.lit(","), F.lit(".")).try_cast(decimal)
     )
 
 
@@ -43,3 +45,17 @@ def parse_date(text: Column) -> Column:
 def parse_flag(text: Column) -> Column:
     """``true`` or ``false``, in any mix of upper and lower case."""
     return F.when(_matches(text, "(?i)true|false"), text.try_cast("boolean"))
+
+
+def parse_exactly(text: Column, data_type: T.DataType) -> Column | None:
+    """Text in any known spelling as a value of the type, null where that would round or overflow.
+
+    Only decimals, integers, dates and flags have several spellings; other types give None.
+    """
+    if isinstance(data_type, T.DecimalType | T.IntegralType):
+        number = parse_number(text, _HOLDS_ANY_NUMBER)
+        held = number.try_cast(data_type)
+        return F.when(held.try_cast(_HOLDS_ANY_NUMBER) == number, held)
+    if isinstance(data_type, T.DateType):
+        return parse_date(text)
+    return parse_flag(text) if isinstance(data_type, T.BooleanType) else None

@@ -1,7 +1,12 @@
 """Choose the wide rows that a job works on."""
 
+from __future__ import annotations
+
 from collections.abc import Collection, Sequence
+from copy import copy
+from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,16 +83,48 @@ class Backlog:
 
     def __init__(self, scratch: Scratch, feed: Feed, observations: DataFrame):
         self._feed = feed
-        self._days = scratch.store(
-            pending_days(feed, observations), {"months": F.collect_set(trade_month())}
-        )
+        draw = _draw()
+        tallies = {"months": F.collect_set(trade_month()), "low": F.min(draw), "high": F.max(draw)}
+        self._days = scratch.store(pending_days(feed, observations), tallies)
         self.months: list[date] = sorted(self._days.tallies["months"])
 
+    @property
+    def days(self) -> DataFrame:
+        """The missing days."""
+        return self._days.frame
+
     def rows(self, months: Collection[date] | None = None) -> Feed:
         """The source rows of the missing days, in all months or in the given ones."""
         recent = self._feed.where(in_months(self.months if months is None else months))
         return recent.transform(lambda rows: self._days.look_up(rows, DAY, "left_semi"))
 
+    def divided(self, count: int) -> list[Backlog]:
+        """The backlog in ``count`` shares of whole days, by month if it has enough months.
+
+        The last share always has a day, and so has the first unless there is only one.
+        """
+        if count < 1:
+            raise ValueError(f"A backlog needs at least one share, not {count}")
+        if count == 1 or not self.months:
+            return [self]
+        if len(self.months) >= count:
+            cuts = [len(self.months) * n // count for n in range(count + 1)]
+            groups = [self.months[first:last] for first, last in pairwise(cuts)]
+            return [self._share(months, in_months(months)) for months in groups]
+        low, high = self._days.tallies["low"], self._days.tallies["high"]
+        cuts = [high - (high - low) * n // count for n in range(count, 0, -1)] + [high + 1]
+        return [self._share(self.months, _draw().between(a, b - 1)) for a, b in pairwise(cuts)]
+
+    def _share(self, months: list[date], condition: Column) -> Backlog:
+        share = copy(self)
+        share.months, share._days = months, replace(self._days, frame=self.days.where(condition))
+        return share
+
+
+def _draw() -> Column:
+    """A number for each day that spreads the days evenly."""
+    return F.xxhash64(*DAY)
+
 
 def new_rows(feed: Feed, observations: DataFrame) -> Feed:
     """The members' rows that hold a cell and whose day has no observation of any attribute.
@@ -133,7 +170,14 @@ def unloadable_records(feed: Feed) -> DataFrame:
 
 
 def side_by_side(feed: Feed) -> DataFrame:
-    """The rows of all sources in one table: ``source``, the keys, then every other column."""
+    """The rows of all sources in one table: ``source``, the keys, then every other column.
+
+    A source's own column of that name is kept, with underscores added until the name is free.
+    """
+    taken, spare = {name.lower() for s in feed for name in s.rows.columns}, "source_"
+    while spare in taken:
+        spare += "_"
+    feed = feed.transform(lambda rows: rows.withColumnRenamed("source", spare))
     rows = stack(s.rows.withColumn("source", F.lit(s.name)) for s in reversed(feed.sources))
     first = [name for name in ("source", "id", *DAY) if name in rows.columns]
     return rows.select(*first, *[quoted(name) for name in rows.columns if name not in first])

@@ -1,18 +1,27 @@
 """Find what a loaded day lacks, has wrong, or should no longer have."""
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.bits import WORD_BITS, one_bit
-from tickfold.functions.text import column
+from tickfold.functions.parsing import parse_exactly
+from tickfold.functions.text import as_text, column
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.consolidate import current_values
 from tickfold.operators.joins import lookup_join, salted_join
-from tickfold.operators.registry import attribute_slots, current_ids, join_attributes
+from tickfold.operators.registry import (
+    attribute_names,
+    attribute_slots,
+    current_ids,
+    join_attributes,
+)
 from tickfold.operators.reshape import to_observations
+from tickfold.operators.scratch import Stored
+from tickfold.sources.frames import stack
 
 
 def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> Feed:
@@ -41,31 +50,80 @@ def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> F
     return feed.map(blank_out_held).map(extract.with_cells)
 
 
-def corrections(
+def differing_days(
     feed: Feed, observations: DataFrame, registry: DataFrame, ids: Mapping[str, int]
 ) -> DataFrame:
-    """The current values that are not yet stored exactly once, under their current id.
+    """The current values, still wide, of the days whose stored cells may not be just those.
+
+    Both sides are reduced to a count and a digest per day, so no text is shuffled for a day that
+    is right. ``_is_stored`` says whether the day has any cell of a measure.
+    """
+    (current,) = current_values(feed)
+    cells = [(F.lit(ids[f.name]).cast("bigint"), column(f.name)) for f in current.measures]
+    digests = [F.when(value.isNotNull(), _digest(key, value)).otherwise(0) for key, value in cells]
+    count = extract.cell_count(current).cast("bigint").alias("replaces")
+    wanted = F.struct(count, reduce(_xor, digests, F.lit(0).cast("bigint")).alias("digest"))
+
+    own = join_attributes(observations, attribute_names(registry, feed.measure_names))
+    stored = own.groupBy(*DAY).agg(F.struct(*_summary()).alias("_stored"))
+    days = current.rows.withColumn("_wanted", wanted).join(stored, DAY, "left")
+    # As one condition this stays above the join. Pushed down to the measures, its first half
+    # would make the optimizer derive a constraint for every subset of them.
+    differs = F.when(F.col("_wanted.replaces") > 0, ~F.col("_stored").eqNullSafe(F.col("_wanted")))
+    days = days.where(differs).withColumn("_is_stored", F.col("_stored").isNotNull())
+    return days.drop("_stored", "_wanted")
+
+
+def corrections(
+    days: Stored, observations: DataFrame, registry: DataFrame, ids: Mapping[str, int]
+) -> DataFrame:
+    """The cells of :func:`differing_days` that are not stored exactly once under their current id.
 
     ``replaces`` counts the stored rows of the same day and name; it is 0 for a plain insert.
     """
-    wanted = to_observations(current_values(feed), ids).drop("source")
-    stored = join_attributes(observations, current_ids(registry)).select(
-        *DAY,
-        F.col("current_id").alias("attribute_id"),
-        F.when(F.col("attribute_id") == F.col("current_id"), F.col("value")).alias("stored_value"),
-        F.lit(1).alias("stored"),
-    )
-    compared = (
-        wanted.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*DAY, "attribute_id")
-        .agg(
-            F.max("value").alias("value"),
-            F.max("stored_value").alias("stored_value"),
-            F.count("stored").alias("replaces"),
-        )
-    )
-    settled = (F.col("replaces") == 1) & F.col("value").eqNullSafe(F.col("stored_value"))
-    return compared.where(F.col("value").isNotNull() & ~settled).drop("stored_value")
+
+    def cells_of(rows: DataFrame) -> DataFrame:
+        source = WideSource("current", rows, ignore=["_is_stored"])
+        return to_observations(Feed([source]), ids).drop("source")
+
+    known = days.frame.where("_is_stored")
+    stored = lookup_join(observations, known.select(*DAY), DAY, "left_semi", days.rows)
+    stored = join_attributes(stored, current_ids(registry))
+    stored = stored.groupBy(*DAY, F.col("current_id").alias("attribute_id")).agg(*_summary())
+    compared = cells_of(known).join(stored, [*DAY, "attribute_id"], "left")
+    settled = (F.col("replaces") == 1) & (F.col("digest") == _digest("attribute_id", "value"))
+    changed = compared.where(~settled.eqNullSafe(True)).drop("digest")
+    return stack([changed, cells_of(days.frame.where("NOT _is_stored"))]).fillna(0, "replaces")
+
+
+def _digest(attribute_id: Column | str, value: Column | str) -> Column:
+    return F.xxhash64(attribute_id, value)
+
+
+def _xor(left: Column, right: Column) -> Column:
+    return left.bitwiseXOR(right)
+
+
+def _summary() -> list[Column]:
+    """The count and digest of a group of observations. Together they tell it from any set."""
+    digest = F.bit_xor(_digest("attribute_id", "value"))
+    return [F.count(F.lit(1)).alias("replaces"), digest.alias("digest")]
+
+
+def respelt(feed: Feed, observations: DataFrame, registry: DataFrame) -> DataFrame:
+    """The observations with the ``value`` that a load would write today, and their ``old_value``.
+
+    An attribute has the type of the last source column with its name. A value without a type, or
+    one that the type cannot hold exactly, stays as it is.
+    """
+    types = {field.name: field.dataType for source in feed for field in source.rows.schema}
+    value, spellings = F.col("value"), []
+    for data_type in dict.fromkeys(types.values()):
+        slots = [slot for slot, other in enumerate(types.values()) if other == data_type]
+        if (parsed := parse_exactly(value, data_type)) is not None:
+            spellings.append(F.when(F.col("slot").isin(slots), as_text(parsed, data_type)))
+    typed = join_attributes(observations, attribute_slots(registry, list(types)), "left")
+    return typed.withColumns({"value": F.coalesce(*spellings, value), "old_value": value}).drop("slot")
 
 
 def without_replaced(

@@ -12,7 +12,8 @@ from tickfold.market import DIMENSION, OBSERVATIONS
 from tickfold.model import Period
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.scratch import Stored
-from tickfold.sources.tables import BY_MONTH, Changes, Target
+from tickfold.plans.steps import rewrite_months
+from tickfold.sources.tables import Changes, Target
 from tickfold.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,7 @@ def delete_observations(change: Changes, target: Target, ids: Stored, period: Pe
     per_month = dict(doomed.groupBy("trade_month").sum("count").collect())
     if per_month and isinstance(target, Warehouse):
         kept = surviving_observations(target.read(OBSERVATIONS, per_month), ids, period)
-        change.replace(OBSERVATIONS, BY_MONTH.gather(kept), per_month)
+        rewrite_months(change, kept, per_month, ids.is_small)
     elif per_month:
         change.delete(OBSERVATIONS, ids.frame, period)
     return sum(per_month.values())

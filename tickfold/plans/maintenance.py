@@ -21,6 +21,9 @@ from tickfold.sources.warehouse import Warehouse
 
 ALIASES = Table("attribute_alias", "attribute_id bigint, surviving_id bigint")
 PURGED = Table("purged_observation", OBSERVATIONS.columns + ", reason string")
+RESPELT = Table("respelt_observation", OBSERVATIONS.columns + ", old_value string")
+
+_TRADING_DAYS_A_MONTH = 21
 
 
 def backfill_missing_cells(feed: Feed, target: Target) -> Report:
@@ -46,8 +49,13 @@ def merge_corrections(feed: Feed, warehouse: Warehouse, period: Period | None =
         registration = register(feed, warehouse)
         registry = warehouse.read(REGISTRY)
         stored = warehouse.read_period(OBSERVATIONS, period)
+        days = scratch.store(
+            repair.differing_days(feed.within(period), stored, registry, registration.ids),
+            {"months": F.collect_set(F.when(F.col("_is_stored"), trade_month()))},
+        )
+        stored = warehouse.read(OBSERVATIONS, days.tallies["months"])
         changes = scratch.store(
-            repair.corrections(feed.within(period), stored, registry, registration.ids),
+            repair.corrections(days, stored, registry, registration.ids),
             {
                 "updates": F.count_if(replacing),
                 "months": F.collect_set(F.when(replacing, trade_month())),
@@ -117,6 +125,25 @@ def purge_withdrawn_days(feed: Feed, warehouse: Warehouse) -> Report:
     return report
 
 
+def respell_values(feed: Feed, warehouse: Warehouse) -> Report:
+    """Rewrite values in old spellings, such as ``12,5`` or ``31/01/2024``, as loads write them.
+
+    No value changes its meaning, and no row is lost. The changed rows are first written to
+    ``respelt_observation`` with their old text.
+    """
+    with reporting("respell_values") as report:
+        registry = warehouse.read(REGISTRY)
+        rows = repair.respelt(feed, warehouse.read(OBSERVATIONS), registry)
+        changed = rows.where(F.col("value") != F.col("old_value")).hint("rebalance")
+        with warehouse.transaction(report.job) as change:
+            kept = change.append(RESPELT, changed, {"months": F.collect_set(trade_month())})
+            months = kept.tallies["months"]
+            rows = repair.respelt(feed, warehouse.read(OBSERVATIONS, months), registry)
+            rewrite_months(change, rows, months, in_place=True)
+        report.add(values_rewritten=kept.rows)
+    return report
+
+
 def compact_observations(warehouse: Warehouse) -> Report:
     """Rewrite the long table without exact duplicates, one folder per month.
 
@@ -128,9 +155,12 @@ def compact_observations(warehouse: Warehouse) -> Report:
         untidy = [part for part in warehouse.parts(OBSERVATIONS) if part.job != report.job]
         months = None if any(p.adopted for p in untidy) else {p.partition for p in untidy}
         stored = warehouse.read(OBSERVATIONS, months)
-        arranged = BY_MONTH.gather(stored.distinct()).sortWithinPartitions(
-            trade_month(), "attribute_id", *DAY
-        )
+        # One shuffle both brings duplicates together and gathers dates, each in several slices.
+        tasks = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = -(-tasks // (_TRADING_DAYS_A_MONTH * len(months or [None])))
+        sliced = stored.withColumn("slice", F.pmod(F.xxhash64(*stored.columns), F.lit(slices)))
+        distinct = sliced.repartition("trade_date", "slice").distinct().drop("slice")
+        arranged = distinct.sortWithinPartitions(trade_month(), "attribute_id", *DAY)
         with warehouse.transaction(report.job) as change:
             written, before = in_parallel(
                 warehouse.spark,

@@ -9,6 +9,7 @@ from tickfold.audit.quality import with_faults
 from tickfold.concurrency import in_parallel
 from tickfold.market import DIMENSION, OBSERVATIONS, REGISTRY
 from tickfold.model import DAY, Feed, WideSource
+from tickfold.operators.scratch import Scratch
 from tickfold.plans.report import Report, reporting
 from tickfold.series import shapes
 from tickfold.sources.frames import stack, tallied
@@ -28,6 +29,10 @@ DOCUMENT = (
     "instrument_id bigint, trade_date date, ticker string, b3_codes array<string>,"
     " observations array<struct<name: string, value: string>>"
 )
+PAGE = (
+    "instrument_id bigint, page bigint, page_count bigint, entries"
+    " array<struct<trade_date: date, attribute_id: bigint, name: string, value: string>>"
+)
 
 
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -99,6 +104,16 @@ def export_documents(warehouse: Warehouse, folder: str) -> Report:
     return report
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Exported documents. A line that does not fit their schema is an error."""
-    return spark.read.json(folder, DOCUMENT, mode="FAILFAST")
+def export_pages(warehouse: Warehouse, folder: str, page_size: int) -> Report:
+    """Write one JSON line per page of history into ``folder``, which must not exist yet."""
+    with reporting("export_pages") as report, Scratch(warehouse.spark, "pages") as scratch:
+        tables = map(warehouse.read, (OBSERVATIONS, REGISTRY))
+        pages, observation = tallied(shapes.history_pages(scratch, *tables, page_size))
+        pages.write.json(folder, ignoreNullFields=False)
+        report.add(pages=observation.get["rows"])
+    return report
+
+
+def read_documents(spark: SparkSession, folder: str, schema: str = DOCUMENT) -> DataFrame:
+    """Exported documents or pages. A line that does not fit their schema is an error."""
+    return spark.read.json(folder, schema, mode="FAILFAST")

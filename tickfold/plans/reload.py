@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickfold.concurrency import in_parallel
-from tickfold.market import OBSERVATIONS, daily_feed
-from tickfold.model import DAY, Feed, Period
+from tickfold.market import daily_feed
+from tickfold.model import Feed, Period
 from tickfold.operators import extract
 from tickfold.operators.scratch import Scratch, Stored
 from tickfold.plans import deletes, dimension
+from tickfold.plans.loaded_days import LoadedDays
 from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import append_cells, register, set_aside
 from tickfold.sources.tables import Catalog, Changes, Target
@@ -129,7 +130,7 @@ def _load_period(run: _Run) -> dict[str, int]:
 
 
 def _load_other_days(run: _Run) -> dict[str, int]:
-    backlog = extract.Backlog(run.scratch, run.outside_period, run.target.read(OBSERVATIONS))
+    backlog = extract.Backlog(run.scratch, run.outside_period, LoadedDays(run.target).rows)
     return _append(run, backlog.rows(), "incremental_cells")
 
 
@@ -141,7 +142,7 @@ def _load_history(run: _Run) -> dict[str, int]:
 
 def _load_inactive(run: _Run) -> dict[str, int]:
     inactive = partial(run.join_active, how="left_anti")
-    loaded = inactive(run.target.read(OBSERVATIONS).select(*DAY))
+    loaded = inactive(LoadedDays(run.target).rows)
     backlog = extract.Backlog(run.scratch, run.outside_period.transform(inactive), loaded)
     return _append(run, backlog.rows(), "incremental_cells")
 

@@ -8,6 +8,20 @@ Beside each module, ``<module>_sql.py`` states the expected results in plain Duc
 tests compare them with.
 """
 
-# The period that the period jobs work on unless they are given another.
-PERIOD_START = "2024-01-15"
-PERIOD_END = "2024-03-15"
+from tickfold.model import Period
+
+
+class _ExampleDate(str):
+    """A date that nobody asked for."""
+
+
+# The period of a trial run that is given none.
+PERIOD_START = _ExampleDate("2024-01-15")
+PERIOD_END = _ExampleDate("2024-03-15")
+
+
+def chosen_period(start: str, end: str, target_dir: str | None) -> Period:
+    """The period of a job that writes. A real warehouse is changed only for dates that are given."""
+    if target_dir and any(isinstance(day, _ExampleDate) for day in (start, end)):
+        raise ValueError(f"Give both start and end to change {target_dir}")
+    return Period(start, end)

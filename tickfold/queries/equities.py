@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickfold.analytics.identity import identity_groups
 from tickfold.audit import reconcile
 from tickfold.market import DIMENSION
-from tickfold.model import Period
 from tickfold.operators.versions import version_history
 from tickfold.plans import dimension
 from tickfold.plans.publish import publish
-from tickfold.queries import PERIOD_END, PERIOD_START
+from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
 from tickfold.series.history import label_days
 from tickfold.workspace import Workspace
 
@@ -47,7 +46,7 @@ def delete_dimension_rows(
     end: str = PERIOD_END,
 ) -> DataFrame:
     """Remove the equities active in a period from the dimension, and return what is left."""
-    period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
     dimension.delete_active(space.feed, space.warehouse, period)
     return space.warehouse.read(DIMENSION)
 
@@ -60,7 +59,7 @@ def refresh_dimension_period(
     end: str = PERIOD_END,
 ) -> DataFrame:
     """Flatten a period's active equities afresh, add missing ones, and return the dimension."""
-    period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
     dimension.refresh_period(space, space.warehouse, period)
     return space.warehouse.read(DIMENSION)
 

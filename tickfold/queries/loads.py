@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickfold.market import DAILY_TABLES, OBSERVATIONS, REGISTRY, daily_sources
 from tickfold.model import Feed, Period, WideSource
 from tickfold.operators import extract
-from tickfold.operators.registry import attribute_names
+from tickfold.operators.registry import attribute_names, join_attributes
 from tickfold.plans import load
 from tickfold.sources.frames import stack
 from tickfold.workspace import Workspace
@@ -24,7 +24,7 @@ def load_incremental(
     """
     period = Period(since, date.max) if since else None
     space = Workspace(spark, data_dir, target_dir)
-    report = load.load_incremental(space.feed, space.warehouse, period=period)
+    report = load.load_incremental(space.deliveries, space.warehouse, period=period)
     return stack(map(space.warehouse.read_back, report.written.values()))
 
 
@@ -39,7 +39,7 @@ def load_incremental_single_source(
     Returns the whole long table.
     """
     space = Workspace(spark, data_dir, target_dir)
-    load.load_incremental(space.feed, space.warehouse, [source])
+    load.load_incremental(space.deliveries, space.warehouse, [source])
     return space.warehouse.read(OBSERVATIONS)
 
 
@@ -54,7 +54,7 @@ def load_sources_in_turn(
     Returns the appended observations with their source.
     """
     space = Workspace(spark, data_dir, target_dir)
-    report = load.load_in_turn(space.feed, space.warehouse, order)
+    report = load.load_in_turn(space.deliveries, space.warehouse, order)
     return stack(
         space.warehouse.read_back(cells).select(F.lit(source).alias("source"), "*")
         for source, cells in report.written.items()
@@ -75,7 +75,7 @@ def sync_attributes(spark: SparkSession, data_dir: str, target_dir: str | None =
 def initial_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load both daily sources completely into a new registry and long table, and return that."""
     space = Workspace(spark, data_dir, target_dir, adopt=False)
-    load.initial_load(space.feed, space.warehouse)
+    load.initial_load(space.deliveries, space.warehouse)
     return space.warehouse.read(OBSERVATIONS)
 
 
@@ -84,24 +84,22 @@ class StopRequested(Exception):
 
 
 def resume_stopped_load(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, stop_after_months: int = 6
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, shares: int = 2
 ) -> DataFrame:
-    """Rehearse a recovery: stop an incremental load after its first months, and start it again.
+    """Rehearse a recovery: stop an incremental load after one of its shares, and start it again.
 
     The second run opens both locations afresh and knows only what is stored. Returns the whole
     long table, which is the same wherever the stop fell.
     """
 
     def stop(months: list[date]) -> None:
-        raise StopRequested(f"stopped after {len(months)} months")
+        raise StopRequested(f"stopped after days of {len(months)} months")
 
     first = Workspace(spark, data_dir, target_dir)
     with suppress(StopRequested):
-        load.load_incremental(
-            first.feed, first.warehouse, months_per_commit=stop_after_months, on_commit=stop
-        )
+        load.load_incremental(first.deliveries, first.warehouse, commits=shares, on_commit=stop)
     second = Workspace(spark, data_dir, first.warehouse.root)
-    load.load_incremental(second.feed, second.warehouse)
+    load.load_incremental(second.deliveries, second.warehouse)
     return second.warehouse.read(OBSERVATIONS)
 
 
@@ -124,15 +122,15 @@ def load_other_wide_table(
 ) -> DataFrame:
     """Load any wide table into a registry and long table of its own, given its key columns.
 
-    Returns that long table with the attributes' names.
+    They form a warehouse in ``feeds/<table>`` under ``target_dir``, apart from any market tables
+    there. Returns that long table with the attributes' names.
     """
-    space = Workspace(spark, data_dir, target_dir, adopt=False)
+    space = Workspace(spark, data_dir, target_dir and f"{target_dir}/feeds/{table}", adopt=False)
     source = WideSource.keyed_by(table, space.table(table), entity, dated_by, ignore)
     load.initial_load(Feed([source]), space.warehouse)
     names = attribute_names(space.warehouse.read(REGISTRY))
     return (
-        space.warehouse.read(OBSERVATIONS)
-        .join(names, "attribute_id")
+        join_attributes(space.warehouse.read(OBSERVATIONS), names)
         .select("instrument_id", "attribute_id", "name", "trade_date", "value")
         .withColumnsRenamed({"instrument_id": "entity_id", "trade_date": "observed_on"})
     )

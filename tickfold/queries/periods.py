@@ -7,7 +7,7 @@ from tickfold.market import OBSERVATIONS
 from tickfold.model import Period
 from tickfold.operators import extract
 from tickfold.plans import rebuild, reload
-from tickfold.queries import PERIOD_END, PERIOD_START
+from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
 from tickfold.sources.frames import local_frame
 from tickfold.workspace import Workspace
 
@@ -41,7 +41,7 @@ def delete_observation_history(
     scope: str = "history",
 ) -> DataFrame:
     """Remove the whole stored history of the equities active in a period; returns what is left."""
-    period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
     reload.delete_observations(space.feed, space.warehouse, period, scope)
     return space.warehouse.read(OBSERVATIONS)
 
@@ -65,7 +65,7 @@ def reload_period(
     end: str = PERIOD_END,
 ) -> DataFrame:
     """Correct a period by loading it afresh from both sources; returns the whole long table."""
-    period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
     reload.reload_period(space.feed, space.warehouse, period)
     return space.warehouse.read(OBSERVATIONS)
 
@@ -81,7 +81,7 @@ def reload_with_history_delete(
 
     Returns the whole long table.
     """
-    period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
     reload.reload_period(space.feed, space.warehouse, period, reload.Scope.HISTORY)
     return space.warehouse.read(OBSERVATIONS)
 
@@ -97,7 +97,7 @@ def run_migration(
 
     Returns one row that counts what was written and deleted.
     """
-    period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
     counts = reload.run_migration(space, space.warehouse, period).counts
     shown = (
         "attributes_added",

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.market import OBSERVATIONS
+from tickfold.market import OBSERVATIONS, daily_sources
 from tickfold.model import Period
-from tickfold.plans import maintenance
+from tickfold.plans import load, maintenance, recovery
+from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
 from tickfold.workspace import Workspace
 
 
@@ -32,6 +33,42 @@ def merge_corrections(
     return space.warehouse.read(OBSERVATIONS)
 
 
+def merge_corrections_period(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    start: str = PERIOD_START,
+    end: str = PERIOD_END,
+) -> DataFrame:
+    """Upsert the sources' current values for a period only; returns the whole long table."""
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
+    maintenance.merge_corrections(space.feed, space.warehouse, period)
+    return space.warehouse.read(OBSERVATIONS)
+
+
+def reload_set_aside_rows(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load the missing days, and then the undated rows for which a repair has given a date.
+
+    Returns the observations appended for those rows.
+    """
+    space = Workspace(spark, data_dir, target_dir)
+    load.load_incremental(space.deliveries, space.warehouse)
+    repairs = {name: space.table(f"{name}_repair") for name in space.feed.names}
+    report = recovery.reload_set_aside(space.feed, repairs, space.warehouse)
+    return space.warehouse.read_back(report.written["repaired"])
+
+
+def respell_stored_values(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Rewrite values that earlier loaders spelt differently; returns the whole long table."""
+    space = Workspace(spark, data_dir, target_dir)
+    maintenance.respell_values(daily_sources(space), space.warehouse)
+    return space.warehouse.read(OBSERVATIONS)
+
+
 def merge_attribute_aliases(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from tickfold.queries.common_sql import (
     EQUITY_MEASURES,
+    IN_PERIOD,
     INSTRUMENT_MEASURES,
     IS_EQUITY,
     NAMED,
@@ -21,7 +22,9 @@ SEMI JOIN target_observation USING (instrument_id, trade_date)
 ANTI JOIN named USING (instrument_id, trade_date, name)
 """
 
-TARGET_AFTER_CORRECTIONS = f"""
+
+def _target_after_corrections(dates: str) -> str:
+    return f"""
 WITH {NUMBERED_CELLS},
 trading AS ({current_rows_of("instrument_daily")}),
 company AS ({current_rows_of("equity_daily")}),
@@ -29,7 +32,7 @@ corrections AS (
     SELECT * FROM (
         {values_of("instrument_daily", "trading", INSTRUMENT_MEASURES)}
         UNION ALL {values_of("equity_daily", "company", EQUITY_MEASURES)})
-    WHERE value IS NOT NULL
+    WHERE value IS NOT NULL AND {dates}
     QUALIFY row_number() OVER (
         PARTITION BY instrument_id, trade_date, name ORDER BY source = 'equity_daily') = 1)
 SELECT {OBSERVATION} FROM corrections JOIN ids USING (name)
@@ -39,6 +42,32 @@ FROM (SELECT * FROM target_observation LEFT JOIN target_attribute ON attribute_i
 ANTI JOIN corrections USING (instrument_id, trade_date, name)
 """
 
+
+def _repaired_rows_of(table: str) -> str:
+    return f"""
+    SELECT undated.* REPLACE (repair.trade_date AS trade_date)
+    FROM (SELECT * FROM {table} WHERE trade_date IS NULL AND {IS_EQUITY}) undated
+    JOIN (
+        SELECT * FROM {table}_repair
+        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY repair_id DESC) = 1
+    ) repair ON row_id = id
+    WHERE repair.trade_date IS NOT NULL"""
+
+
+TARGET_AFTER_CORRECTIONS = _target_after_corrections("true")
+TARGET_AFTER_PERIOD_CORRECTIONS = _target_after_corrections(IN_PERIOD)
+
+REPAIRED_OBSERVATIONS = f"""
+WITH {NUMBERED_CELLS},
+trading AS ({_repaired_rows_of("instrument_daily")}),
+company AS ({_repaired_rows_of("equity_daily")})
+SELECT {OBSERVATION}
+FROM ({values_of("instrument_daily", "trading", INSTRUMENT_MEASURES)}
+    UNION ALL {values_of("equity_daily", "company", EQUITY_MEASURES)})
+JOIN ids USING (name)
+WHERE value IS NOT NULL
+"""
+
 TARGET_AFTER_ALIAS_MERGE = f"""
 WITH survivors AS (
     SELECT id, max(id) OVER (

@@ -10,7 +10,7 @@ from tickfold.operators.joins import lookup_join
 from tickfold.operators.registry import assign_ids
 from tickfold.plans import dimension as dimension_jobs
 from tickfold.plans import load
-from tickfold.queries import PERIOD_END, PERIOD_START
+from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
 from tickfold.sources.frames import local_frame
 from tickfold.workspace import Workspace
 
@@ -106,7 +106,7 @@ def wide_to_long(
     end: str = PERIOD_END,
 ) -> DataFrame:
     """Append the equities' cells of a period without asking what is loaded, and return them."""
-    period, space = Period(start, end), Workspace(spark, data_dir, target_dir)
+    period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
     report = load.append_rows(space.feed.within(period), space.warehouse)
     return space.warehouse.read_back(report.written["appended"])
 

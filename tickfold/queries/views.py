@@ -66,6 +66,19 @@ def export_equity_documents(
     return publish.read_documents(spark, folder)
 
 
+def export_history_pages(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    folder: str | None = None,
+    page_size: int = 100,
+) -> DataFrame:
+    """Write each instrument's history as JSON pages of bounded length, and return them read back."""
+    folder = folder or scratch_folder(spark, "pages").path
+    publish.export_pages(Workspace(spark, data_dir, target_dir).warehouse, folder, page_size)
+    return publish.read_documents(spark, folder, publish.PAGE)
+
+
 def snapshot_as_of(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, on: str = "2023-12-31"
 ) -> DataFrame:

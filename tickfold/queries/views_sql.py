@@ -158,3 +158,16 @@ SELECT trade_month,
     count(DISTINCT instrument_id) AS instruments
 FROM classified GROUP BY trade_month, ROLLUP (sector, sub_sector, segment)
 """
+
+HISTORY_PAGES = """
+WITH numbered AS (
+    SELECT instrument_id, trade_date, attribute_id, name, value,
+        row_number() OVER (
+            PARTITION BY instrument_id ORDER BY trade_date, attribute_id, value) AS place,
+        count(*) OVER (PARTITION BY instrument_id) AS total
+    FROM target_observation LEFT JOIN target_attribute ON attribute_id = id)
+SELECT instrument_id, (place + 99) // 100 AS page, (total + 99) // 100 AS page_count,
+    list({trade_date: trade_date, attribute_id: attribute_id, name: name, value: value}
+        ORDER BY place) AS entries
+FROM numbered GROUP BY ALL
+"""

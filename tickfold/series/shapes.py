@@ -1,4 +1,4 @@
-"""The long table in other shapes: wide again, typed, or as one document per day."""
+"""The long table in other shapes: wide again, typed, or as documents and pages."""
 
 from collections.abc import Sequence
 
@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tickfold.functions import parsing
 from tickfold.model import DAY
+from tickfold.operators.ranking import ranked_within
 from tickfold.operators.registry import (
+    attribute_names,
     attribute_slots,
     attribute_types,
     join_attributes,
     with_names,
 )
+from tickfold.operators.scratch import Scratch
 
 
 def to_wide(observations: DataFrame, registry: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,3 +71,26 @@ def documents(observations: DataFrame, registry: DataFrame, dimension: DataFrame
     return days.join(labels, "instrument_id", "left").select(
         *DAY, "ticker", F.coalesce("b3_codes", F.array()).alias("b3_codes"), "observations"
     )
+
+
+def history_pages(
+    scratch: Scratch, observations: DataFrame, registry: DataFrame, page_size: int
+) -> DataFrame:
+    """Each instrument's observations by date, attribute and value, cut into numbered pages.
+
+    No row holds more than a page, and a busy instrument is sorted by many tasks.
+    """
+    if page_size < 1:
+        raise ValueError(f"A page needs room for at least one entry, not {page_size}")
+    order = ("trade_date", "attribute_id", "value")
+    numbered = ranked_within(scratch, observations, "instrument_id", *order)
+    entry = F.struct("trade_date", "attribute_id", "name", "value")
+    return (
+        join_attributes(numbered, attribute_names(registry), "left")
+        .groupBy(
+            "instrument_id",
+            F.expr(f"rank DIV {page_size:d} + 1").alias("page"),
+            F.expr(f"(group_rows - 1) DIV {page_size:d} + 1").alias("page_count"),
+        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
