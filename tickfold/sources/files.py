@@ -6,10 +6,15 @@ can reach, with the same credentials.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
+
 
 class Files:
     """The file system that holds ``location``."""
@@ -111,4 +116,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     """A new folder in shared storage, named after what it is for."""
-    return FreshFolder(spark, shared_folder(spark), f"tickfold-{purpose}-")
+    return FreshFolder(spark, _scratch_parent.get() or shared_folder(spark), f"tickfold-{purpose}-")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders that this thread makes in the block into one, removed at its end.
+
+    Lazy results depend on their scratch folders, so store them before the block ends.
+    """
+    folder = scratch_folder(spark, "scope")
+    outer = _scratch_parent.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch_parent.reset(outer)
+        folder.discard()
