@@ -15,16 +15,17 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def brute_force(rows, size, percent):
-    """Each row as (id, text, shingles, least id of its component), and the number of components."""
+    """Each row as (id, text, shingles, component's least id, links), and the components' number."""
     sets = []
     for _, text in rows:
         words = words_of((text or "").translate(LOWER))
         starts = range(max(len(words) - size + 1, min(len(words), 1)))
         sets.append({tuple(words[start : start + size]) for start in starts})
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), Counter()
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+            links.update([a, b])
             old, new = group[b], group[a]
             if old != new:
                 group = [new if label == old else label for label in group]
@@ -32,14 +33,17 @@ def brute_force(rows, size, percent):
     for (key, _), label in zip(rows, group):
         if key is not None:
             least[label] = min(key, least.get(label, key))
-    expected = Counter((*row, len(own), least.get(label)) for row, own, label in zip(rows, sets, group))
+    expected = [(*row, len(sets[n]), least.get(group[n]), links[n]) for n, row in enumerate(rows)]
     return expected, len(set(group))
 
 
 def assert_exact(grouped, rows, size, percent):
     found = grouped.collect()
     expected, components = brute_force(rows, size, percent)
-    assert Counter((r.doc_id, r.text, r.n_shingles, r.component_id) for r in found) == expected
+    names = ["doc_id", "text", "n_shingles", "component_id", *{"n_links"} & set(grouped.columns)]
+    assert Counter(tuple(row[name] for name in names) for row in found) == Counter(
+        row[: len(names)] for row in expected
+    )
     firsts = [row for row in found if row.is_first]
     assert len(firsts) == components and all(row.doc_id == row.component_id for row in firsts)
 
@@ -68,6 +72,15 @@ def test_components_equal_those_of_all_pairs(spark, size, percent, band):
     assert_exact(grouped, rows, size, percent)
 
 
+def test_links_are_counted_once_across_all_tiles(spark):
+    rows = [*drifting_copies(4, 250), (9001, None), (9002, None), (9003, "alone")]
+
+    grouped = jaccard_components(documents(spark, rows), 3, 0.8, band_shingles=900, count_links=True)
+
+    assert "n_links" in grouped.columns
+    assert_exact(grouped, rows, 3, 80)
+
+
 def test_odd_rows_and_the_very_threshold_without_any_broadcast(spark, settings):
     settings({"spark.tickfold.maxBroadcastRows": 0})
     rows = awkward_rows()
@@ -86,9 +99,12 @@ def test_odd_rows_and_the_very_threshold_without_any_broadcast(spark, settings):
 
 def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     rng, seats, multiply = random.Random(3), [], jaccard._Join._multiply
-    monkeypatch.setattr(
-        jaccard._Join, "_multiply", lambda join, rows: seats.append(rows.count()) or multiply(join, rows)
-    )
+
+    def counting(join, seated, *columns):
+        seats.append(seated.count())
+        return multiply(join, seated, *columns)
+
+    monkeypatch.setattr(jaccard._Join, "_multiply", counting)
     base = prose(rng, 150)
     rows = [(key, f"{base} own{key}") for key in range(3000)] + [(-1, prose(rng, 150))]
 

@@ -29,9 +29,11 @@ from tickfold.llm.shingles import least_reachable, prefix_lengths, shingle_sets,
 from tickfold.llm.staging import Steps
 from tickfold.operators.components import connected_components
 from tickfold.operators.joins import lookup_join, salted_join
-from tickfold.sources.frames import stack
+from tickfold.sources.frames import local_frame, stack
 
 _SUMMARIES = "row bigint, doc_id bigint, size bigint, digest binary, prefix array<bigint>"
+_FORESTS = "node bigint, root bigint, links bigint"
+_NODE = ["node", "size", "copies"]
 _MOST_BAND_ROWS = 1024
 
 
@@ -41,6 +43,7 @@ def jaccard_components(
     threshold: float = 0.8,
     block_bytes: int = 8 << 20,
     band_shingles: int = 1 << 19,
+    count_links: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``is_first`` to every document.
 
@@ -49,6 +52,9 @@ def jaccard_components(
     lead to, and ``is_first`` marks exactly one row in each, which has that id. Words are split at
     ASCII white space with A to Z in lower case, and a text with too few is one shingle.
 
+    ``count_links`` also adds ``n_links``, the exact number of other rows that a row is linked with.
+    Nothing is then taken as settled, so a crowd of near copies is multiplied in full, in tiles.
+
     A null or wordless text has no shingles and no links. Repeated rows are linked like any copies.
     A row without an id is first only where no row has one, and then the component's id is null.
     """
@@ -62,19 +68,23 @@ def jaccard_components(
         may_link = F.col("digest").isNotNull()
         seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
         nodes = summaries.where(may_link).groupBy("digest", "size")
-        nodes = nodes.agg(F.min(seniority).alias("senior"), F.first("prefix").alias("prefix"))
+        copies, prefix = F.count("*").alias("copies"), F.first("prefix").alias("prefix")
+        nodes = nodes.agg(F.min(seniority).alias("senior"), copies, prefix)
         nodes = steps.store(nodes.withColumn("node", F.col("senior.row"))).frame
 
-        groups = join.components(nodes, join.links(nodes))
+        groups = join.components(nodes, join.links(nodes, settle=not count_links))
         seniors = steps.store(groups.groupBy("component").agg(F.min("senior").alias("first")))
-        firsts = steps.store(seniors.look_up(groups, ["component"]).select("digest", "first"))
+        firsts = seniors.look_up(groups, ["component"]).select("digest", "first", "n_links")
+        firsts = steps.store(firsts)
         alone = summaries.where(~may_link).withColumn("first", seniority)
         notes = stack([alone, firsts.look_up(summaries.where(may_link), ["digest"])]).select(
             "row",
             F.col("size").alias("n_shingles"),
             F.col("first.doc_id").alias("component_id"),
             (F.col("first.row") == F.col("row")).alias("is_first"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
+        notes = notes if count_links else notes.drop("n_links")
         return blocks.annotated(Steps(spark, "groups").store(notes).frame)
 
 
@@ -99,28 +109,37 @@ class _Join:
         summarise = partial(_summarise, words=self._words, threshold=self._threshold)
         return self._steps.store(self._blocks.visit(answers, summarise, _SUMMARIES)).frame
 
-    def links(self, nodes: DataFrame) -> DataFrame:
-        """Edges from a ``node`` to a ``root`` that connect whatever all links would connect."""
+    def links(self, nodes: DataFrame, settle: bool) -> DataFrame:
+        """Edges from a ``node`` to a ``root`` that connect whatever all links would connect.
+
+        Unless families ``settle`` first, a node's ``links`` add up to the rows it is linked with.
+        """
         store = self._steps.store
-        entries = nodes.select("node", "size", F.explode("prefix").alias("column"))
+        entries = nodes.select(*_NODE, F.explode("prefix").alias("column"))
         columns = entries.groupBy("column").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
         shared = store(columns.where("n > 1").drop("n")).frame
         entries = store(salted_join(entries, shared, ["column"], never_broadcast=True)).frame
-        members = store(entries.groupBy("node", "size").agg(F.min("anchor").alias("anchor"))).frame
-        families = store(members.groupBy("anchor").agg(self._bands()))
-
+        members = store(entries.groupBy(_NODE).agg(F.min("anchor").alias("anchor"))).frame
+
+        own = local_frame(nodes.sparkSession, [], _FORESTS)
+        members = members.withColumn("is_loose", F.lit(True))
+        if settle:
+            own, members = self._within_families(members)
+        sides = store(members.select("node", F.struct("anchor", "is_loose").alias("side")))
+        entries = store(sides.look_up(entries.drop("anchor"), ["node"])).frame
+        return stack(forests.drop("tile") for forests in [own, *self._across(entries)])
+
+    def _within_families(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links in each band of a family, and the members with whether they are still loose."""
+        families = self._steps.store(members.groupBy("anchor").agg(self._bands()))
         members = families.look_up(members, ["anchor"])
         guests = families.frame.select(F.col("anchor").alias("node"), "anchor", _every("bands"))
-        seated = stack([members.withColumn("band", _band()), guests])
-        own = self._multiply(seated.select("node", F.struct("anchor", "band").alias("tile")))
+        seated = stack([members.withColumn("band", _band()), guests]).fillna(0, "copies")
+        own = self._multiply(seated, F.struct("anchor", "band"), F.lit(0))
 
-        roots = own.select("node", "tile.anchor", "root")
-        is_loose = (F.col("bands") > 1) & ~F.coalesce("root", "node").eqNullSafe(F.col("anchor"))
-        sides = members.join(roots.hint("merge"), ["node", "anchor"], "left").select(
-            "node", F.struct("anchor", is_loose.alias("is_loose")).alias("side")
-        )
-        entries = store(store(sides).look_up(entries.drop("anchor"), ["node"])).frame
-        return stack(links.select("node", "root") for links in [own, *self._across(entries)])
+        roots = own.select("node", "tile.anchor", "root").hint("merge")
+        is_loose = (F.col("bands") > 1) & (F.coalesce("root", "node") != F.col("anchor"))
+        return own, members.join(roots, ["node", "anchor"], "left").withColumn("is_loose", is_loose)
 
     def _across(self, entries: DataFrame) -> list[DataFrame]:
         """The links between sides, a side being the settled or the loose part of a family."""
@@ -128,7 +147,7 @@ class _Join:
         present = store(entries.select("column", F.col("side").alias("other")).distinct())
         facing = salted_join(entries, present.frame, ["column"], never_broadcast=True)
         facing = facing.where((F.col("side") != F.col("other")) | F.col("side.is_loose"))
-        facing = store(facing.select("node", "size", "side", "other").distinct())
+        facing = store(facing.select(*_NODE, "side", "other").distinct())
         if not facing.rows:
             return []
 
@@ -144,22 +163,23 @@ class _Join:
         here = F.struct(F.col("side"), _band().alias("band"))
         there = F.struct(F.col("other").alias("side"), F.col("band"))
         tile = F.struct(F.least(here, there).alias("rows"), F.greatest(here, there).alias("columns"))
-        seated = seated.select("*", _every("other_bands"))
-        return [self._multiply(seated.select("node", tile.alias("tile")))]
+        edge = F.when(here < there, -1).when(here > there, 1).otherwise(0)
+        return [self._multiply(seated.select("*", _every("other_bands")), tile, edge)]
 
     def _bands(self) -> Column:
         """The number of bands for a group of nodes. It bounds both their shingles and their rows."""
         weight = F.col("size") / self._band_shingles + 1 / _MOST_BAND_ROWS
         return F.ceil(F.sum(F.least(weight, F.lit(1)))).alias("bands")
 
-    def _multiply(self, seats: DataFrame) -> DataFrame:
-        """Fetch the set of each ``node`` into its ``tile``, and link it to the least node there."""
-        tile = seats.schema["tile"].dataType.simpleString()
-        fetch = partial(_fetch, words=self._words)
-        sets = self._blocks.visit(
-            seats.withColumnRenamed("node", "row"), fetch, f"node bigint, tile {tile}, set binary"
-        )
-        schema = f"node bigint, tile {tile}, root bigint"
+    def _multiply(self, seated: DataFrame, tile: Column, edge: Column) -> DataFrame:
+        """Fetch the set of each node into its tile, and link it to the least node that it reaches.
+
+        ``edge`` is -1 for a tile's rows, 1 for its columns, and 0 where these are the same band.
+        """
+        seats = seated.select("node", "copies", tile.alias("tile"), edge.alias("edge"))
+        fetch, schema = partial(_fetch, words=self._words), seats.schema.toNullable()
+        sets = self._blocks.visit(seats.withColumnRenamed("node", "row"), fetch, schema.add("set", "binary"))
+        schema = f"{_FORESTS}, tile {schema['tile'].dataType.simpleString()}"
         as_table, threshold = table_maker(schema), self._threshold
         forests = sets.groupBy("tile").applyInArrow(
             lambda rows: as_table(_forest(rows, threshold)), schema
@@ -169,7 +189,7 @@ class _Join:
     def components(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
         """The nodes with a ``component``. The stars that tiles return are contracted first."""
         store = self._steps.store
-        stars = store(links.groupBy("node").agg(F.min("root").alias("star")))
+        stars = store(links.groupBy("node").agg(F.min("root").alias("star"), F.sum("links").alias("n")))
 
         def starred(rows: DataFrame) -> DataFrame:
             return stars.look_up(rows, ["node"], "left").withColumn("star", F.coalesce("star", "node"))
@@ -178,7 +198,8 @@ class _Join:
         merged = connected_components(starred(ends).select("a", F.col("star").alias("b")))
         groups = lookup_join(starred(nodes), merged.toDF("star", "component"), ["star"], "left")
         component = F.coalesce("component", "star").alias("component")
-        return store(groups.select("digest", "senior", component)).frame
+        n_links = (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        return store(groups.select("digest", "senior", component, n_links)).frame
 
 
 def _band() -> Column:
@@ -239,13 +260,18 @@ def _fetch(block: Block, seats: pa.Table, words: int) -> list:
     places, which = np.unique(block.places(seats["row"]), return_inverse=True)
     sets = arrays.packed(*shingle_sets(block.texts.take(places), words))
     portions = arrays.balanced(arrays.byte_lengths(sets)[which], 8 << 20)
-    copies = pa.chunked_array([sets.take(which[portion]) for portion in portions], pa.binary())
-    return [seats["row"], seats["tile"], copies]
+    fetched = pa.chunked_array([sets.take(which[portion]) for portion in portions], pa.binary())
+    return [*seats.drop_columns("block").columns, fetched]
 
 
 def _forest(tile: pa.Table, threshold: Fraction) -> list:
     nodes, firsts = np.unique(tile["node"].to_numpy(), return_index=True)
-    shingles, bounds = arrays.unpacked(tile["set"].take(firsts), dtype=np.uint64)
-    roots = nodes[least_reachable(similar_sets(shingles, bounds, threshold))]
-    linked = np.flatnonzero(roots != nodes)
-    return [nodes[linked], tile["tile"][: len(linked)], roots[linked]]
+    tile = tile.take(firsts)
+    similar = similar_sets(*arrays.unpacked(tile["set"], dtype=np.uint64), threshold)
+    np.fill_diagonal(similar, False)
+    edges = tile["edge"].to_numpy()
+    # A pair is counted only in the tile that has one of the two as a row and one as a column.
+    links = (similar & (edges[:, None] == -edges)) @ tile["copies"].to_numpy()
+    linked = np.flatnonzero(similar.any(axis=1))
+    roots = nodes[least_reachable(similar)]
+    return [nodes[linked], roots[linked], links[linked], tile["tile"][: len(linked)]]
