@@ -72,7 +72,8 @@ def test_junk_goes_and_clean_text_stays_even_in_a_language_never_trained_on(spar
     rng = random.Random(5)
     model = train_kneser_ney(documents(spark, [(n, prose(rng, 200)) for n in range(60)]))
     clean = [(n, prose(rng, 80, lang), lang) for n, lang in enumerate(["en", "de"] * 40)]
-    # Corrupted text, made up for the test.
+    # An address and corrupted text, made up for the test.
+    clean[0] = (0, f"{prose(rng, 5)} jo@example.org", "en")
     junk = [(100 + n, prose(rng, 80).upper().replace(" ", "!! "), "en") for n in range(5)]
 
     verdicts = classify_quality(documents(spark, clean + junk), model).collect()
@@ -85,7 +86,8 @@ def test_without_a_margin_each_language_keeps_its_quantile(spark):
     model = train_kneser_ney(documents(spark, [(n, prose(rng, 50)) for n in range(20)]))
     rows = [(n, prose(rng, 6, lang or "ru"), lang) for n, lang in enumerate(["en", "de", None] * 50)]
 
-    verdicts = classify_quality(documents(spark, rows), model, quantile=0.6, margin=1).collect()
+    plain_cut = {"quantile": 0.6, "margin": 1, "allowance_bits": 0}
+    verdicts = classify_quality(documents(spark, rows), model, **plain_cut).collect()
 
     for lang in ("en", "de", None):
         own = sorted((r.perplexity, r.perplexity_limit, r.keep) for r in verdicts if r.lang == lang)

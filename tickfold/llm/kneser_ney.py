@@ -60,12 +60,12 @@ def train_kneser_ney(trusted: DataFrame, order: int = 5) -> KneserNeyModel:
 
 
 def perplexities(blocks: Blocks, model: KneserNeyModel, label: str) -> DataFrame:
-    """Each ``row`` with its ``perplexity`` per byte, null without text, and its ``label`` column."""
+    """Each ``row`` with its ``label`` column, its ``bytes`` and, if any, its ``perplexity`` per byte."""
     order = model.order
     asked = blocks.map(partial(_ask, order=order), "block bigint, gram bigint")
     answers = asked.join(model.grams.hint("merge"), "gram")
     score = partial(_score, order=order, label=label)
-    return blocks.visit(answers, score, "row bigint, label string, perplexity double")
+    return blocks.visit(answers, score, "row bigint, label string, bytes bigint, perplexity double")
 
 
 def _continuations(longest: DataFrame, order: int) -> DataFrame:
@@ -171,4 +171,4 @@ def _score(block: Block, answers: pa.Table, order: int, label: str) -> list:
         totals[touched] += np.add.reduceat(surprise[which], cuts[:-1])
     predicted = np.diff(bounds) - (order - 1)
     perplexity = pa.array(np.exp2(totals / _UNITS_PER_BIT / predicted), mask=predicted == 1)
-    return [block.rows, block.table[label], perplexity]
+    return [block.rows, block.table[label], predicted - 1, perplexity]

@@ -23,13 +23,15 @@ def classify_quality(
     model: KneserNeyModel,
     quantile: float = 0.75,
     margin: float = 2.0,
+    allowance_bits: float = 256.0,
     block_bytes: int = 40 << 20,
 ) -> DataFrame:
     """Add ``perplexity`` (per byte of the whole text), ``perplexity_limit`` and ``keep``.
 
     The limit is ``margin`` times the ``quantile`` of the perplexities of all documents with the
     same ``lang``. A margin of 1 rejects a fixed share of each language. A greater one rejects only
-    what stands out, and so leaves a clean corpus whole.
+    what stands out, and so leaves a clean corpus whole. Each document may also be more surprising
+    by ``allowance_bits`` in all, so that one address or rare name does not condemn a short text.
 
     A null or empty text has no perplexity and is rejected. Null is a language like any other.
     Equal texts of one language get the same result, and repeated rows all stay in the output.
@@ -41,7 +43,7 @@ def classify_quality(
     scored = perplexities(blocks, model, "lang").withColumn("label", group_key("label"))
     scored = steps.store(scored).frame
     limits = steps.store(_quantiles(scored, quantile))
-    limit = F.col("quantile") * margin
+    limit = F.col("quantile") * margin * F.pow(F.lit(2), allowance_bits / (F.col("bytes") + 1))
     verdicts = limits.look_up(scored, ["label"], "left").select(
         "row",
         "perplexity",
