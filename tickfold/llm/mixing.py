@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.staging import Steps, group_key
-from tickfold.operators.scratch import Stored
 
 _BISECTIONS = 50
 _ADDED = ("n_tokens", "epoch", "mix_position")
@@ -113,14 +112,15 @@ def mix_sources(
     placed = in_blocks(sized).withColumn("within", _before(["source", "block"], ["draw"]))
     middle = F.col("start") + F.col("within") + F.col("size") / 2
     # A block is bounded and has a turn per epoch, so no key of this join is hot.
-    used = placed.join(turns.lookup, ["source", "block"])
+    used = placed.join(turns.hint("merge"), ["source", "block"])
+    # As a condition of its own, the size would be tested in the scan, and tokens counted twice.
     used = used.where(F.when(F.col("size") > 0, middle < F.col("budget")))
     own = [F.col("own")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
     added = (F.col("size"), F.col("epoch"), middle / F.col("budget"))
     return used.select(*own, *[column.alias(name) for column, name in zip(added, _ADDED)])
 
 
-def _turns(steps: Steps, blocks: DataFrame, seed: int) -> Stored:
+def _turns(steps: Steps, blocks: DataFrame, seed: int) -> DataFrame:
     """Each use of a block within its source's budget, with the source's tokens before it."""
     last_epoch = F.floor((F.col("budget") - 1) / F.col("tokens")).cast("int")
     turns = blocks.where("budget > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
@@ -132,7 +132,8 @@ def _turns(steps: Steps, blocks: DataFrame, seed: int) -> Stored:
     stretches = stretches.select(*stretch, _before(stretch[:2], ["stretch"]).alias("earlier"))
     start = F.col("epoch") * F.col("tokens") + F.col("earlier") + _before(stretch, ["slot", "block"])
     turns = turns.join(stretches.hint("merge"), stretch).withColumn("start", start)
-    return steps.store(turns.where("start < budget").select("source", "block", "epoch", "start"))
+    turns = turns.where("start < budget").select("source", "block", "epoch", "start")
+    return steps.store(turns).frame
 
 
 def _before(group: list[str], order: list[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.operators.scratch import Scratch, Stored
-from tickfold.sources.files import Files, scratch_folder
+from tickfold.sources.files import Files, FreshFolder, shared_folder
 from tickfold.sources.frames import Tallies
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,7 +27,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = scratch_folder(spark, "code")
+        folder = FreshFolder(spark, shared_folder(spark), "tickfold-code-")
         files, path = Files(spark, folder.path), f"{folder.path}/{folder.name}.zip"
         files.publish(path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(path))
