@@ -22,6 +22,7 @@ from tickfold.llm.queries import (
 from tickfold.llm.repeated_passages import remove_repeated_passages
 from tickfold.llm.staging import Steps
 from tickfold.llm.tokenizer import tokenizer_file
+from tickfold.sources.files import scratch_scope
 
 _READ_BY_STAGES = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,10 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with Parquet in shared storage between them."""
-    steps, docs = Steps(spark, "pipeline"), read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = steps.store(stage(spark, docs, sf_dir)).frame
+    """Apply all stages to the folder's documents, with Parquet in shared storage between them.
+
+    Only the last stage's result is left there. A stage's own scratch goes as soon as it is done.
+    """
+    docs, result = read_table(spark, sf_dir), Steps(spark, "packed")
+    with Steps(spark, "stages") as between:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            destination = result if number == len(STAGES) else between
+            with scratch_scope(spark):
+                docs = destination.store(stage(spark, docs, sf_dir)).frame
     return docs
 
 
