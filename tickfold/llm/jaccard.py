@@ -34,7 +34,10 @@ from tickfold.sources.frames import local_frame, stack
 _SUMMARIES = "row bigint, doc_id bigint, size bigint, digest binary, prefix array<bigint>"
 _FORESTS = "node bigint, root bigint, links bigint"
 _NODE = ["node", "size", "copies"]
-_MOST_BAND_ROWS = 1024
+
+# Within a family, short bands mean less work. Between sides, they would mean more copies of a set.
+_FAMILY_BAND_ROWS = 96
+_SIDE_BAND_ROWS = 1024
 
 
 def jaccard_components(
@@ -131,7 +134,7 @@ class _Join:
 
     def _within_families(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links in each band of a family, and the members with whether they are still loose."""
-        families = self._steps.store(members.groupBy("anchor").agg(self._bands()))
+        families = self._steps.store(members.groupBy("anchor").agg(self._bands(_FAMILY_BAND_ROWS)))
         members = families.look_up(members, ["anchor"])
         guests = families.frame.select(F.col("anchor").alias("node"), "anchor", _every("bands"))
         seated = stack([members.withColumn("band", _band()), guests]).fillna(0, "copies")
@@ -152,7 +155,7 @@ class _Join:
             return []
 
         sizes = F.struct(F.min("size").alias("least"), F.max("size").alias("most")).alias("sizes")
-        fronts = facing.frame.groupBy("side", "other").agg(self._bands(), sizes)
+        fronts = facing.frame.groupBy("side", "other").agg(self._bands(_SIDE_BAND_ROWS), sizes)
         opposite = fronts.toDF("other", "side", "other_bands", "other_sizes").hint("merge")
         fronts = store(fronts.drop("sizes").join(opposite, ["side", "other"]))
         low, high = self._threshold.as_integer_ratio()
@@ -166,9 +169,9 @@ class _Join:
         edge = F.when(here < there, -1).when(here > there, 1).otherwise(0)
         return [self._multiply(seated.select("*", _every("other_bands")), tile, edge)]
 
-    def _bands(self) -> Column:
+    def _bands(self, rows: int) -> Column:
         """The number of bands for a group of nodes. It bounds both their shingles and their rows."""
-        weight = F.col("size") / self._band_shingles + 1 / _MOST_BAND_ROWS
+        weight = F.col("size") / self._band_shingles + 1 / rows
         return F.ceil(F.sum(F.least(weight, F.lit(1)))).alias("bands")
 
     def _multiply(self, seated: DataFrame, tile: Column, edge: Column) -> DataFrame:
