@@ -36,7 +36,7 @@ _WINDOWS = "hash bigint, seniority bigint, row bigint, first int, last int"
 _REMOVED = "removed_spans array<struct<start: bigint, end: bigint>>, removed_words bigint"
 
 # Seeds are extended in stretches of the suffix array, with this many bits of rank each.
-_STRETCH_BITS = 12
+_STRETCH_BITS = 6
 
 
 @dataclass(frozen=True)
