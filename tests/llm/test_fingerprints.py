@@ -72,9 +72,8 @@ def test_every_row_gets_a_fingerprint_that_is_like_itself(spark):
     docs = with_clashes(documents(spark, rows), "fingerprint")
 
     printed = docs.withColumn("fingerprint", fingerprint("text"))
-    compared = printed.select(
-        "text", "fingerprint", likeness("fingerprint", "fingerprint"), likeness("fingerprint", "lang")
-    ).collect()
+    scores = [likeness("fingerprint", other) for other in ("fingerprint", "lang")]
+    compared = printed.select("text", "fingerprint", *scores).collect()
 
     assert len(compared) == len(rows) and len(set(compared)) == len({text for _, text in rows})
     for text, chain, to_itself, to_null in compared:

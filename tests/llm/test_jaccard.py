@@ -74,8 +74,9 @@ def test_components_equal_those_of_all_pairs(spark, size, percent, band):
 
 def test_links_are_counted_once_across_all_tiles(spark):
     rows = [*drifting_copies(4, 250), (9001, None), (9002, None), (9003, "alone")]
+    docs = documents(spark, rows)
 
-    grouped = jaccard_components(documents(spark, rows), 3, 0.8, band_shingles=900, count_links=True)
+    grouped = jaccard_components(docs, 3, 0.8, band_shingles=900, count_links=True)
 
     assert "n_links" in grouped.columns
     assert_exact(grouped, rows, 3, 80)

@@ -23,7 +23,8 @@ PASSAGE = prose(random.Random(9), 60)
 def write_corpus(folder, rows):
     sized = [(*row, row[1] and len(row[1]) or None) for row in rows]
     labels = table("doc_id bigint, quality int, toxic int", [(key, 1, 0) for key in CLEAN[:60]])
-    return write_tables(folder, {"documents": table(f"{SCHEMA}, n_chars bigint", sized), "labels": labels})
+    docs = table(f"{SCHEMA}, n_chars bigint", sized)
+    return write_tables(folder, {"documents": docs, "labels": labels})
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,8 @@ def folder(tmp_path_factory):
     texts |= {key: texts[3] + " more" * (key % 3) for key in COPIES}
     texts |= {key: f"{prose(rng, 80)} o{key} {PASSAGE} e{key}" for key in QUOTING}
     texts |= dict(enumerate(ODD_TEXTS, 500)) | {None: prose(rng, 150)}
-    rows = [(key, text, "en", rng.choice(["web"] * 8 + ["books", None])) for key, text in texts.items()]
+    sources = ["web"] * 8 + ["books", None]
+    rows = [(key, text, "en", rng.choice(sources)) for key, text in texts.items()]
     return write_corpus(tmp_path_factory.mktemp("corpus"), [*rows, rows[5]])
 
 
@@ -86,7 +88,8 @@ def test_every_row_of_the_mix_is_packed(outputs):
         pieces[row.doc_id][row.piece] = np.frombuffer(row.ids, TOKEN_ID).tolist()
 
     sequences_of(outputs[5], SEQUENCE_TOKENS)
-    assert Counter(r.doc_id for r in outputs[5] if r.piece == 0) == Counter(r.doc_id for r in outputs[4])
+    begun = Counter(row.doc_id for row in outputs[5] if row.piece == 0)
+    assert begun == Counter(row.doc_id for row in outputs[4])
     for row in outputs[4]:
         own = pieces[row.doc_id]
         assert [token for piece in sorted(own) for token in own[piece]] == [*encode(row.text), 0]

@@ -84,7 +84,8 @@ def test_junk_goes_and_clean_text_stays_even_in_a_language_never_trained_on(spar
 def test_without_a_margin_each_language_keeps_its_quantile(spark):
     rng = random.Random(6)
     model = train_kneser_ney(documents(spark, [(n, prose(rng, 50)) for n in range(20)]))
-    rows = [(n, prose(rng, 6, lang or "ru"), lang) for n, lang in enumerate(["en", "de", None] * 50)]
+    langs = ["en", "de", None] * 50
+    rows = [(n, prose(rng, 6, lang or "ru"), lang) for n, lang in enumerate(langs)]
 
     plain_cut = {"quantile": 0.6, "margin": 1, "allowance_bits": 0}
     verdicts = classify_quality(documents(spark, rows), model, **plain_cut).collect()

@@ -50,8 +50,9 @@ def patchwork(seed, count):
 def test_exactly_the_windows_seen_before_are_cut(spark, settings, size, prefix):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
     rows = patchwork(size, 150)
+    docs = documents(spark, rows)
 
-    cut = remove_repeated_passages(documents(spark, rows), size, prefix, block_bytes=30_000).collect()
+    cut = remove_repeated_passages(docs, size, prefix, block_bytes=30_000).collect()
 
     assert outcome(cut) == brute_force(rows, size)
     for row in cut:
@@ -90,4 +91,6 @@ def test_odd_rows_have_a_defined_result(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_cut(spark, rows):
-    assert outcome(remove_repeated_passages(documents(spark, rows)).collect()) == brute_force(rows, 50)
+    cut = remove_repeated_passages(documents(spark, rows)).collect()
+
+    assert outcome(cut) == brute_force(rows, 50)

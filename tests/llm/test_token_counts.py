@@ -11,6 +11,7 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpus import awkward_rows, documents, with_clashes
 from tests.support import bag
@@ -19,7 +20,7 @@ from tickfold.llm.token_counts import count_tokens
 from tickfold.llm.tokenizer import Encoder, split_safely, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*" \n\t\r.,'sa1É\u0301\xa0\N{EM SPACE}\x85\x1c▁語😀", "  ", "the", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*" \n\t\r.,'sa1É\u0301\xa0\N{EM SPACE}\x85\x1c▁語😀", "the", "<|endoftext|>", "<s>"]
 
 
 @cache
@@ -59,7 +60,7 @@ def test_splitting_never_changes_the_ids(name, texts):
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(tmp_path):
     unsplit = tokenizers.Tokenizer.from_file(tokenizer_file(FILES[0]))
-    unsplit.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
+    unsplit.pre_tokenizer = ByteLevel(add_prefix_space=True, use_regex=False)
     path = str(tmp_path / "unsplit.json")
     unsplit.save(path)
     text = "one.two,three\nfour five"

@@ -63,7 +63,7 @@ def test_a_share_of_the_stream_has_the_documents_that_start_in_it(spark, written
 
     part = read_token_files(spark, written, starting_in=share).select("start").collect()
 
-    assert sorted(row.start for row in part) == sorted(s for s in starts if share[0] <= s < share[1])
+    assert sorted(row.start for row in part) == sorted(s for s in starts if s in range(*share))
 
 
 def test_metadata_is_read_without_tokens_and_filters_reach_the_files(spark, written):

@@ -107,7 +107,8 @@ def byte_grams(
         stop = min(start + stride, len(data))
         grams = eight_bytes(data[start : stop + size])[: stop - start] & (256**size - 1)
         first, last = np.searchsorted(bounds, [start + 1, stop])
-        yield grams, slice(first - 1, last), np.clip(bounds[first - 1 : last + 1], start, stop) - start
+        cuts = np.clip(bounds[first - 1 : last + 1], start, stop) - start
+        yield grams, slice(first - 1, last), cuts
 
 
 def sliding_argmin(keys: np.ndarray, width: int) -> np.ndarray:

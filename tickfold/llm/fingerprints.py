@@ -89,7 +89,8 @@ def bit_overlap(first: bytes, second: bytes) -> float:
     """The share of the bits of two chains that each finds in the other, beyond chance."""
     if first == second or not first or not second:
         return float(first == second)
-    ours, theirs = (np.frombuffer(d, np.uint64).reshape(-1, FILTER_BITS // 64) for d in (first, second))
+    one_filter = np.dtype((np.uint64, FILTER_BITS // 64))
+    ours, theirs = np.frombuffer(first, one_filter), np.frombuffer(second, one_filter)
     bits = np.bitwise_count(ours).sum() + np.bitwise_count(theirs).sum()
     return float((_found(ours, theirs) + _found(theirs, ours)) / bits)
 

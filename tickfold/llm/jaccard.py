@@ -31,6 +31,8 @@ from tickfold.operators.components import connected_components
 from tickfold.operators.joins import lookup_join, salted_join
 from tickfold.sources.frames import local_frame, stack
 
+_QUESTIONS = "block bigint, shard int, columns binary, counts binary"
+_ANSWERS = "block bigint, shard int, levels binary"
 _SUMMARIES = "row bigint, doc_id bigint, size bigint, digest binary, prefix array<bigint>"
 _FORESTS = "node bigint, root bigint, links bigint"
 _NODE = ["node", "size", "copies"]
@@ -107,8 +109,8 @@ class _Join:
         even a shingle of every document arrives just once per block.
         """
         ask = partial(_ask, words=self._words, shards=shards)
-        asked = self._blocks.map(ask, "block bigint, shard int, columns binary, counts binary")
-        answers = asked.groupBy("shard").applyInArrow(_answer, "block bigint, shard int, levels binary")
+        asked = self._blocks.map(ask, _QUESTIONS)
+        answers = asked.groupBy("shard").applyInArrow(_answer, _ANSWERS)
         summarise = partial(_summarise, words=self._words, threshold=self._threshold)
         return self._steps.store(self._blocks.visit(answers, summarise, _SUMMARIES)).frame
 
@@ -119,8 +121,9 @@ class _Join:
         """
         store = self._steps.store
         entries = nodes.select(*_NODE, F.explode("prefix").alias("column"))
-        columns = entries.groupBy("column").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-        shared = store(columns.where("n > 1").drop("n")).frame
+        ends = [F.min("node").alias("anchor"), F.max("node").alias("last")]
+        columns = entries.groupBy("column").agg(*ends)
+        shared = store(columns.where("anchor < last").drop("last")).frame
         entries = store(salted_join(entries, shared, ["column"], never_broadcast=True)).frame
         members = store(entries.groupBy(_NODE).agg(F.min("anchor").alias("anchor"))).frame
 
@@ -165,12 +168,12 @@ class _Join:
         )
         here = F.struct(F.col("side"), _band().alias("band"))
         there = F.struct(F.col("other").alias("side"), F.col("band"))
-        tile = F.struct(F.least(here, there).alias("rows"), F.greatest(here, there).alias("columns"))
+        tile = F.struct(F.least(here, there).alias("down"), F.greatest(here, there).alias("across"))
         edge = F.when(here < there, -1).when(here > there, 1).otherwise(0)
         return [self._multiply(seated.select("*", _every("other_bands")), tile, edge)]
 
     def _bands(self, rows: int) -> Column:
-        """The number of bands for a group of nodes. It bounds both their shingles and their rows."""
+        """The number of bands for a group of nodes, which bounds their shingles and rows."""
         weight = F.col("size") / self._band_shingles + 1 / rows
         return F.ceil(F.sum(F.least(weight, F.lit(1)))).alias("bands")
 
@@ -181,7 +184,8 @@ class _Join:
         """
         seats = seated.select("node", "copies", tile.alias("tile"), edge.alias("edge"))
         fetch, schema = partial(_fetch, words=self._words), seats.schema.toNullable()
-        sets = self._blocks.visit(seats.withColumnRenamed("node", "row"), fetch, schema.add("set", "binary"))
+        seats = seats.withColumnRenamed("node", "row")
+        sets = self._blocks.visit(seats, fetch, schema.add("set", "binary"))
         schema = f"{_FORESTS}, tile {schema['tile'].dataType.simpleString()}"
         as_table, threshold = table_maker(schema), self._threshold
         forests = sets.groupBy("tile").applyInArrow(
@@ -192,16 +196,18 @@ class _Join:
     def components(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
         """The nodes with a ``component``. The stars that tiles return are contracted first."""
         store = self._steps.store
-        stars = store(links.groupBy("node").agg(F.min("root").alias("star"), F.sum("links").alias("n")))
+        per_node = [F.min("root").alias("star"), F.sum("links").alias("links")]
+        stars = store(links.groupBy("node").agg(*per_node))
 
         def starred(rows: DataFrame) -> DataFrame:
-            return stars.look_up(rows, ["node"], "left").withColumn("star", F.coalesce("star", "node"))
+            rows = stars.look_up(rows, ["node"], "left")
+            return rows.withColumn("star", F.coalesce("star", "node"))
 
         ends = starred(links).select(F.col("star").alias("a"), F.col("root").alias("node"))
         merged = connected_components(starred(ends).select("a", F.col("star").alias("b")))
         groups = lookup_join(starred(nodes), merged.toDF("star", "component"), ["star"], "left")
         component = F.coalesce("component", "star").alias("component")
-        n_links = (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         return store(groups.select("digest", "senior", component, n_links)).frame
 
 

@@ -37,7 +37,7 @@ _UNITS_PER_BIT = 1 << 24
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """For each ``gram``, its discounted ``share`` of its context, and as a context its ``backoff``."""
+    """Each ``gram`` with its discounted ``share`` of its context, and its own ``backoff``."""
 
     grams: DataFrame
     order: int
@@ -60,7 +60,7 @@ def train_kneser_ney(trusted: DataFrame, order: int = 5) -> KneserNeyModel:
 
 
 def perplexities(blocks: Blocks, model: KneserNeyModel, label: str) -> DataFrame:
-    """Each ``row`` with its ``label`` column, its ``bytes`` and, if any, its ``perplexity`` per byte."""
+    """Each ``row`` with its ``label``, its ``bytes`` and, if any, its ``perplexity`` per byte."""
     order = model.order
     asked = blocks.map(partial(_ask, order=order), "block bigint, gram bigint")
     answers = asked.join(model.grams.hint("merge"), "gram")

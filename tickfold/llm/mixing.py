@@ -123,14 +123,16 @@ def mix_sources(
 def _turns(steps: Steps, blocks: DataFrame, seed: int) -> DataFrame:
     """Each use of a block within its source's budget, with the source's tokens before it."""
     last_epoch = F.floor((F.col("budget") - 1) / F.col("tokens")).cast("int")
-    turns = blocks.where("budget > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    every_epoch = F.explode(F.sequence(F.lit(0), last_epoch))
+    turns = blocks.where("budget > 0").withColumn("epoch", every_epoch)
     slot = F.xxhash64(F.lit(seed), "source", "epoch", "block")
     turns = turns.withColumns({"slot": slot, "stretch": F.shiftright(slot, 64 - _STRETCH_BITS)})
 
     stretch = ["source", "epoch", "stretch"]
     stretches = turns.groupBy(stretch).agg(F.sum("size").alias("size"))
     stretches = stretches.select(*stretch, _before(stretch[:2], ["stretch"]).alias("earlier"))
-    start = F.col("epoch") * F.col("tokens") + F.col("earlier") + _before(stretch, ["slot", "block"])
+    in_epoch = F.col("earlier") + _before(stretch, ["slot", "block"])
+    start = F.col("epoch") * F.col("tokens") + in_epoch
     turns = turns.join(stretches.hint("merge"), stretch).withColumn("start", start)
     turns = turns.where("start < budget").select("source", "block", "epoch", "start")
     return steps.store(turns).frame

@@ -225,7 +225,8 @@ def _cut(block: Block, repeats: pa.Table, sizes: _Sizes) -> list:
         begins = np.concatenate([own, origin + firsts[here]])
         ends = np.concatenate([own, origin + lasts[here]]) + sizes.window
         size = len(words.hashes) + 1
-        is_cut = np.cumsum(np.bincount(begins, minlength=size) - np.bincount(ends, minlength=size)) > 0
+        opened = np.bincount(begins, minlength=size) - np.bincount(ends, minlength=size)
+        is_cut = np.cumsum(opened) > 0
 
         for text in np.unique(np.searchsorted(words.bounds, begins, "right") - 1):
             place, own_words = places[text], slice(*words.bounds[text : text + 2])

@@ -83,7 +83,8 @@ def read_token_files(
     start = F.col("first_token") + F.col("shard_start")
     if starting_in:
         low, high = starting_in
-        touched = (F.col("first_token") < high) & (F.col("first_token") + F.col("shard_tokens") > low)
+        begin = F.col("first_token")
+        touched = (begin < high) & (begin + F.col("shard_tokens") > low)
         edge = F.struct("shard", "first_token")
         first, last = shards.where(touched).agg(F.min(edge), F.max(edge)).first()
         shard, within = F.col("shard"), F.col("shard_start")

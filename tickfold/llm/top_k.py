@@ -58,8 +58,8 @@ def top_inner_products(
     steps = Steps(queries.sparkSession, "vectors")
 
     def dealt(side: DataFrame, rows: int, name: str) -> tuple[DataFrame, Column]:
-        vectors = quantized(side, scale).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-        stored = steps.store(vectors)
+        by_id = quantized(side, scale).groupBy("vec_id")
+        stored = steps.store(by_id.agg(F.max("embedding").alias("embedding")))
         blocks = max(1, -(-stored.rows // rows))
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
@@ -117,7 +117,8 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> list:
     if not len(queries) or not len(candidates):
         return []
     candidates = candidates.sort_by("vec_id")
-    vectors = _matrix(pa.chunked_array(queries["embedding"].chunks + candidates["embedding"].chunks))
+    both = queries["embedding"].chunks + candidates["embedding"].chunks
+    vectors = _matrix(pa.chunked_array(both))
     masses = np.square(vectors, dtype=np.float64)
     if masses.sum(axis=1).max() < _EXACT_IN_DOUBLES:
         vectors = vectors.astype(np.float64)
