@@ -28,7 +28,7 @@ _READ_BY_STAGES = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without text, and those far more surprising than is usual in their language."""
+    """Drop documents that have no text or are far more surprising than most in their language."""
     rows = _shielded(docs)
     model = train_kneser_ney(trusted_documents(rows, read_table(spark, sf_dir, "labels")))
     return _restored(classify_quality(rows, model).where("keep"), docs)
@@ -57,7 +57,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row with its token ids and its place in a training sequence."""
-    return pack_documents(docs, tokenizer_file(TRAINING_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
+    return pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
 
 
 STAGES = [
