@@ -29,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIR = "id bigint, peer_id bigint, similarity double"
 _SAMPLE = 256
-_PLANES = 62
+_TREES = 4
+_PLANES = 40
 _ROWS_AT_ONCE = 1024
 
 # A pass that raises the recall by less than this factor has stalled.
@@ -70,7 +71,7 @@ def _search(scratch: Scratch, vectors: Stored, k: int, recall: float) -> DataFra
     bars, pairs = in_parallel(
         spark,
         lambda: _bars(vectors.frame, sample, k),
-        lambda: _lined_up(scratch, vectors, sample, 2 * k),
+        lambda: _lined_up(scratch, vectors, sample, k),
     )
     compared, reach, reached = [], 2 * k + 2, 0.0
     while True:
@@ -88,18 +89,26 @@ def _search(scratch: Scratch, vectors: Stored, k: int, recall: float) -> DataFra
 
 
 def _lined_up(scratch: Scratch, vectors: Stored, sample: pa.Table, reach: int) -> DataFrame:
-    """Each vector with the next few in the order of a random projection tree, closed to a ring."""
+    """Each vector with the next ``reach`` along the leaves of each of some random projection trees.
+
+    It takes several trees for the neighbours of neighbours to lead anywhere new.
+    """
     drawn = _matrix(sample["unit"])
-    planes = np.random.default_rng(reach).normal(size=(_PLANES, len(drawn))) @ (drawn - drawn.mean(0))
+    blends = np.random.default_rng(reach).normal(size=(_TREES * _PLANES, len(drawn)))
+    planes = blends @ (drawn - drawn.mean(axis=0))
 
-    @F.arrow_udf("bigint")
-    def leaf(units: pa.Array) -> pa.Array:
-        return pa.array(((_matrix(units) @ planes.T).round(9) > 0) @ (1 << np.arange(_PLANES)))
+    @F.arrow_udf("array<bigint>")
+    def leaves(units: pa.Array) -> pa.Array:
+        sides = (_matrix(units) @ planes.T).round(9).reshape(-1, _PLANES) > 0
+        codes = sides @ (1 << np.arange(_PLANES))
+        return pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, _TREES), codes)
 
-    line = ranked(scratch, vectors.frame.select("id", leaf("unit").alias("leaf")), "leaf", "id")
-    ahead = line.select("id", F.explode(F.sequence("rank", F.col("rank") + reach)).alias("rank"))
-    ahead = ahead.withColumn("rank", F.col("rank") % vectors.rows)
-    return ahead.join(line.select("rank", F.col("id").alias("peer_id")), "rank").drop("rank")
+    placed = vectors.frame.select("id", F.posexplode_outer(leaves("unit")).alias("tree", "leaf"))
+    lines = ranked(scratch, placed, "tree", "leaf", "id")
+    ahead = lines.withColumn("rank", F.explode(F.sequence("rank", F.col("rank") + reach)))
+    spot = (F.col("rank") % vectors.rows).alias("spot")
+    peers = lines.select("tree", spot, F.col("id").alias("peer_id"))
+    return ahead.select("tree", spot, "id").join(peers, ["tree", "spot"]).select("id", "peer_id")
 
 
 def _untried(pairs: DataFrame, compared: list[DataFrame]) -> DataFrame:
@@ -118,7 +127,8 @@ def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
     for end in ("id", "peer_id"):
         pairs = pairs.join(vectors.select("id", "unit").toDF(end, f"unit_of_{end}"), end)
-    return pairs.select("id", "peer_id", cosine("unit_of_id", "unit_of_peer_id").alias("similarity"))
+    similarity = cosine("unit_of_id", "unit_of_peer_id").alias("similarity")
+    return pairs.select("id", "peer_id", similarity)
 
 
 def _bars(vectors: DataFrame, sample: pa.Table, k: int) -> dict[int, float]:
