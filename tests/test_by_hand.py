@@ -12,6 +12,7 @@ from tests import golden
 from tests.golden import KEYS, jan
 from tests.support import bag, table, write_tables
 from tickfold.market import OBSERVATIONS, REGISTRY
+from tickfold.model import DAY
 from tickfold.queries import audits, equities, prices, views
 
 FEB = date(2020, 2, 1)
@@ -131,7 +132,7 @@ def test_consolidation_fills_a_null_from_the_other_source(spark, golden_dir):
     merged = views.consolidate_daily_sources(spark, golden_dir)
 
     assert_rows(
-        merged.select("instrument_id", "trade_date", "sources", "open_price", "close_price", "rating"),
+        merged.select(*DAY, "sources", "open_price", "close_price", "rating"),
         (1, jan(1), "instrument_daily", 10, D("10.5"), None),
         (1, jan(2), "both", D("10.5"), 99, "A"),
         (2, jan(2), "instrument_daily", None, None, None),
@@ -211,7 +212,7 @@ def closes(*rows):
 
 
 def test_split_counts_for_the_days_before_it_even_without_a_close(spark, market):
-    splits = [(1, 1, jan(2), D(9)), (2, 1, jan(2), D(2)), (3, 1, jan(4), D(5)), (4, 1, jan(3), D(0))]
+    splits = [(1, 1, jan(2), 9), (2, 1, jan(2), 2), (3, 1, jan(4), 5), (4, 1, jan(3), 0)]
     folder = market(
         instrument_daily=closes((1, jan(1), 100), (1, jan(3), 60), (1, jan(4), 6), (1, jan(5), 0)),
         equity_daily=table(f"{KEYS}, split_factor decimal(12,6)", splits),
@@ -234,8 +235,8 @@ def test_rolling_statistics_wait_for_a_full_window(spark, market):
 
 
 def test_most_traded_counts_corrections_once_and_ties_go_to_the_lower_id(spark, market):
-    rows = [(4, jan(1), 99), (4, jan(1), 2), (4, jan(2), 3), (3, jan(1), 5), (4, FEB, 1), (9, FEB, 7)]
-    rows = closes(*rows).rename_columns({"close_price": "turnover"})
+    rows = [(4, jan(1), 99), (4, jan(1), 2), (4, jan(2), 3), (3, jan(1), 5)]
+    rows = closes(*rows, (4, FEB, 1), (9, FEB, 7)).rename_columns({"close_price": "turnover"})
 
     assert_rows(
         prices.top_traded_equities(spark, market(instrument_daily=rows), places=1),

@@ -264,7 +264,7 @@ def test_routine_load_reads_one_row_per_loaded_day_and_still_sees_deletes(space)
 
 
 @pytest.mark.parametrize("loaded_between", [True, False])
-def test_widened_columns_keep_their_ids_and_each_file_its_scale(warehouse, tmp_path, loaded_between):
+def test_widened_columns_keep_their_ids_and_own_scales(warehouse, tmp_path, loaded_between):
     keys = "ID bigint, INSTRUMENT_ID bigint, TRADE_DATE date"
     deliveries = {
         "a": table(f"{keys}, LOT int, PRICE decimal(9,2)", [(1, 1, jan(1), 5, Decimal("1.5"))]),
@@ -284,7 +284,9 @@ def test_widened_columns_keep_their_ids_and_each_file_its_scale(warehouse, tmp_p
 
 
 def test_column_called_source_is_kept_beside_the_name_of_its_table(spark):
-    rows = extract.side_by_side(feed_of(spark, [(1, jan(1), "a", "b")], "Source string, source_ string"))
+    feed = feed_of(spark, [(1, jan(1), "a", "b")], "Source string, source_ string")
+
+    rows = extract.side_by_side(feed)
 
     assert bag(rows.select("source", "source__", "source_")) == {("wide", "a", "b"): 1}
 
@@ -295,4 +297,4 @@ def test_another_wide_table_leaves_the_market_tables_alone(spark, awkward_dir, s
     events = loads.load_other_wide_table(spark, awkward_dir, space.warehouse.root)
 
     assert Warehouse(spark, space.warehouse.root).version == space.warehouse.version
-    assert {name for (name,) in bag(events.select("name"))} == {"ts", "event_type", "value", "props"}
+    assert {row.name for row in events.collect()} == {"ts", "event_type", "value", "props"}

@@ -167,7 +167,7 @@ def test_only_days_that_differ_are_unpivoted_for_corrections(space):
     ],
 )
 @pytest.mark.parametrize("dates", [{}, {"start": "2020-01-01"}, {"end": "2030-01-01"}])
-def test_named_warehouse_is_never_changed_without_both_dates(spark, golden_dir, tmp_path, job, dates):
+def test_warehouse_is_never_changed_without_both_dates(spark, golden_dir, tmp_path, job, dates):
     with pytest.raises(ValueError, match="both start and end"):
         job(spark, golden_dir, str(tmp_path), **dates)
 
@@ -183,7 +183,7 @@ def test_set_aside_rows_load_once_under_their_last_repair(spark, warehouse):
         load.load_incremental(feed, warehouse)
         table = local_frame(spark, given, "repair_id bigint, row_id bigint, trade_date date")
         report = recovery.reload_set_aside(feed, {"daily": table}, warehouse)
-        counts = [report.counts[f"daily_{name}"] for name in ("rows_loaded", "rows_waiting", "cells")]
+        counts = [report.counts[f"daily_{n}"] for n in ("rows_loaded", "rows_waiting", "cells")]
         return counts, bag(warehouse.read_back(report.written["repaired"]))
 
     taken_back = [(3, 2, jan(5)), (4, 2, None)]
@@ -216,8 +216,9 @@ def test_old_spellings_are_rewritten_only_where_the_type_holds_them(spark, wareh
     cases = [(ids[name], *pair) for name, pairs in rewritten.items() for pair in pairs.items()]
     cases += [(ids[name], text, text) for name, texts in kept.items() for text in texts]
     cases += [(99, "1,5", "1,5"), cases[0]]
-    measures = "price decimal(9,2), lot int, paid decimal(18,8), day date, flag boolean, word string"
-    first, last = (local_frame(spark, [], f"{KEYS}, {own}") for own in ("lot bigint", measures))
+    measures = "price decimal(9,2), lot int, paid decimal(18,8), day date, flag boolean"
+    first = local_frame(spark, [], f"{KEYS}, lot bigint, word string")
+    last = local_frame(spark, [], f"{KEYS}, {measures}")
     with warehouse.transaction("take over") as change:
         names = [(number, name, "VARCHAR") for name, number in ids.items()]
         change.append(REGISTRY, local_frame(spark, names, REGISTRY.columns))

@@ -123,7 +123,8 @@ def respelt(feed: Feed, observations: DataFrame, registry: DataFrame) -> DataFra
         if (parsed := parse_exactly(value, data_type)) is not None:
             spellings.append(F.when(F.col("slot").isin(slots), as_text(parsed, data_type)))
     typed = join_attributes(observations, attribute_slots(registry, list(types)), "left")
-    return typed.withColumns({"value": F.coalesce(*spellings, value), "old_value": value}).drop("slot")
+    spelt = typed.withColumns({"value": F.coalesce(*spellings, value), "old_value": value})
+    return spelt.drop("slot")
 
 
 def without_replaced(

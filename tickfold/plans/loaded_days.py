@@ -34,7 +34,8 @@ class LoadedDays:
         if self._replaced is None:
             covered = []
         paths = {part.path for part in covered}
-        valid = [p for p in target.parts(LOADED_DAYS) if paths and p.partition not in self._replaced]
+        kept = target.parts(LOADED_DAYS) if covered else []
+        valid = [part for part in kept if part.partition not in self._replaced]
         fresh = [part for part in self._parts if part.path not in paths]
         self._uncovered = target.read_parts(OBSERVATIONS, fresh).select(*DAY)
         self.rows = stack([target.read_parts(LOADED_DAYS, valid), self._uncovered])

@@ -41,7 +41,8 @@ def reload_set_aside(feed: Feed, repairs: Mapping[str, DataFrame], target: Targe
         def repaired(source: WideSource) -> WideSource:
             given = repairs[source.name].selectExpr("repair_id", "row_id AS id", "trade_date")
             dates = latest(given, ["id"], ["repair_id"]).drop("repair_id")
-            rows = lookup_join(waiting_rows(source, target).drop("trade_date"), dates, ["id"], "left")
+            undated = waiting_rows(source, target).drop("trade_date")
+            rows = lookup_join(undated, dates, ["id"], "left")
             stored = scratch.store(rows, {"dated": F.count("trade_date")})
             loaded = stored.tallies["dated"]
             report.add(**{f"{source.name}_rows_loaded": loaded})

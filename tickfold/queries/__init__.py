@@ -21,7 +21,7 @@ PERIOD_END = _ExampleDate("2024-03-15")
 
 
 def chosen_period(start: str, end: str, target_dir: str | None) -> Period:
-    """The period of a job that writes. A real warehouse is changed only for dates that are given."""
+    """The period of a job that writes. A real warehouse changes only for dates that are given."""
     if target_dir and any(isinstance(day, _ExampleDate) for day in (start, end)):
         raise ValueError(f"Give both start and end to change {target_dir}")
     return Period(start, end)

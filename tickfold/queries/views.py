@@ -73,7 +73,7 @@ def export_history_pages(
     folder: str | None = None,
     page_size: int = 100,
 ) -> DataFrame:
-    """Write each instrument's history as JSON pages of bounded length, and return them read back."""
+    """Write each instrument's history as JSON pages of bounded length, and read them back."""
     folder = folder or scratch_folder(spark, "pages").path
     publish.export_pages(Workspace(spark, data_dir, target_dir).warehouse, folder, page_size)
     return publish.read_documents(spark, folder, publish.PAGE)

@@ -35,8 +35,8 @@ def _summed(changes: DataFrame) -> DataFrame:
 
 
 def _matched(days: DataFrame) -> DataFrame:
-    newest = days.groupBy(*DAY).agg(*[F.max(f"{name}_id").alias(f"{name}_id") for name in DAILY_TABLES])
-    return newest.withColumn("state", which_sources(DAILY_TABLES))
+    newest = [F.max(f"{name}_id").alias(f"{name}_id") for name in DAILY_TABLES]
+    return days.groupBy(*DAY).agg(*newest).withColumn("state", which_sources(DAILY_TABLES))
 
 
 LATEST_VALUES = State(
@@ -109,10 +109,11 @@ def daily_totals(
             arrived = scratch.store(days, {"dates": F.collect_set("trade_date")})
             dates = arrived.tallies["dates"]
             stored = warehouse.read(CURRENT_TRADING.table, {day.replace(day=1) for day in dates})
-            stored = arrived.look_up(stored.where(F.col("trade_date").isin(dates)), DAY, "left_semi")
+            stored = stored.where(F.col("trade_date").isin(dates))
+            stored = arrived.look_up(stored, DAY, "left_semi")
             before = current_rows(stored).select(*DAY, F.struct("*").alias("before"))
-            newer = arrived.frame.join(before, DAY, "left").where("before IS NULL OR id > before.id")
-            newer = scratch.store(newer).frame
+            newer = arrived.frame.join(before, DAY, "left")
+            newer = scratch.store(newer.where("before IS NULL OR id > before.id")).frame
             replaced = newer.where("before IS NOT NULL").select("before.*")
             in_parallel(
                 batch.sparkSession,

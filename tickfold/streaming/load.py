@@ -66,7 +66,8 @@ def load_continuously(
 def streamed_observations(warehouse: Warehouse, sources: Iterable[str]) -> DataFrame:
     """What the streams of these sources have appended in all their runs, unless since rewritten."""
     jobs = set(map(_stream_name, sources))
-    return warehouse.read_parts(OBSERVATIONS, [p for p in warehouse.parts(OBSERVATIONS) if p.job in jobs])
+    parts = [part for part in warehouse.parts(OBSERVATIONS) if part.job in jobs]
+    return warehouse.read_parts(OBSERVATIONS, parts)
 
 
 def _stream_name(source: str) -> str:
