@@ -18,6 +18,12 @@ def in_range(start: date, end: date) -> Column:
     return F.expr(f"trade_date BETWEEN DATE '{start}' AND DATE '{end}'")
 
 
+def on_dates(dates: Collection[date]) -> Column:
+    """Whether ``trade_date`` is one of the dates."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"trade_date IN ({listed})") if dates else F.lit(False)
+
+
 def in_months(months: Collection[date]) -> Column:
     """Whether ``trade_date`` falls in one of the months.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.concurrency import in_parallel
+from tickfold.functions.dates import on_dates
 from tickfold.market import DAILY_TABLES, DIMENSION, SET_ASIDE
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import dimension, extract
@@ -109,8 +110,7 @@ def daily_totals(
             arrived = scratch.store(days, {"dates": F.collect_set("trade_date")})
             dates = arrived.tallies["dates"]
             stored = warehouse.read(CURRENT_TRADING.table, {day.replace(day=1) for day in dates})
-            stored = stored.where(F.col("trade_date").isin(dates))
-            stored = arrived.look_up(stored, DAY, "left_semi")
+            stored = arrived.look_up(stored.where(on_dates(dates)), DAY, "left_semi")
             before = current_rows(stored).select(*DAY, F.struct("*").alias("before"))
             newer = arrived.frame.join(before, DAY, "left")
             newer = scratch.store(newer.where("before IS NULL OR id > before.id")).frame
