@@ -12,7 +12,9 @@ from tickfold.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from tickfold.operators.registry import with_names
 from tickfold.operators.reshape import to_observations
 from tickfold.operators.scratch import Scratch
+from tickfold.plans import reload
 from tickfold.plans.steps import register
+from tickfold.sources.warehouse import Transaction
 
 
 @pytest.fixture
@@ -56,6 +58,16 @@ def test_backlog_reads_only_the_keys_of_the_target_and_shuffles_once(space, plan
     assert re.findall(r"Exchange hashpartitioning.*\n.*?(\w+)\(", plan) == ["HashAggregate"]
 
 
+def test_delete_for_a_short_list_leaves_the_survivors_in_their_tasks(space, plan_of, monkeypatch):
+    written = []
+    monkeypatch.setattr(Transaction, "replace", lambda _, table, rows, months: written.append(rows))
+
+    reload.delete_observations(space.feed, space.warehouse, PERIOD, "history")
+
+    (plan,) = map(plan_of, written)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_period_and_attribute_filters_reach_the_scan(space, plan_of):
     period = plan_of(extract.period_rows(space.feed, PERIOD)["equity_daily"].rows)
     volumes = plan_of(with_names(space.observations, space.registry, ["volume"]))

@@ -13,7 +13,7 @@ _ROW_NUMBER_BITS = 33
 def ranked(scratch: Scratch, rows: DataFrame, *order: Column | str) -> DataFrame:
     """The rows with their ``rank`` in the given order, from 0 and without gaps or ties.
 
-    Only one count per partition comes to the driver.
+    Only one count per partition is collected.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = scratch.store(in_order.withColumn("rank", F.monotonically_increasing_id())).frame

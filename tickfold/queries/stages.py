@@ -6,8 +6,8 @@ from tickfold.functions.text import column
 from tickfold.market import OBSERVATIONS, daily_source
 from tickfold.model import DAY, Period, WideSource
 from tickfold.operators import dimension, extract, reshape
-from tickfold.operators.joins import lookup_join
 from tickfold.operators.registry import assign_ids
+from tickfold.operators.scratch import Scratch
 from tickfold.plans import dimension as dimension_jobs
 from tickfold.plans import load
 from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
@@ -147,7 +147,8 @@ def semi_join_active(
     """The observations that deleting the history of a period's active equities would remove."""
     space = Workspace(spark, data_dir, target_dir)
     active = extract.active_instruments(space.feed, Period(start, end))
-    return lookup_join(space.observations, active, ["instrument_id"], "left_semi")
+    active = Scratch(spark, "ids").store(active)
+    return active.look_up(space.observations, ["instrument_id"], "left_semi")
 
 
 def anti_join_known_keys(
