@@ -65,7 +65,7 @@ def word_count(text: Column | str = "text") -> Column:
 def source_budgets(totals: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``weight`` and ``budget`` to rows that give the ``tokens`` of one source each.
 
-    The driver sees only the distinct totals. With T tokens in all, there are under sqrt(2 T).
+    Only the distinct totals are collected. With T tokens in all, there are under sqrt(2 T).
     """
     sizes = sorted(map(tuple, totals.groupBy("tokens").count().collect())) or [(1, 1)]
     exponent = mixture.exponent(sizes)

@@ -96,7 +96,7 @@ def read_token_files(
                 & ((shard > first.shard) | (within >= low - first.first_token))
                 & ((shard < last.shard) | (within < high - last.first_token))
             )
-    # There is one row per file in ``shards``, and the driver lists those files anyway.
+    # There is one row per file in ``shards``, and Spark lists those files anyway.
     placed = tokens.join(F.broadcast(shards), "shard")
     return placed.select("doc_id", start.alias("start"), "n_tokens", "ids")
 
