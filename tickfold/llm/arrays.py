@@ -12,6 +12,9 @@ Strings = pa.Array | pa.ChunkedArray
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 
+# 2 ** 64 divided by the golden ratio: the usual multiplier for hashing.
+GOLDEN_MULTIPLIER = 0x9E3779B97F4A7C15
+
 
 def unpacked(
     values: Strings, before: bytes = b"", after: bytes = b"", dtype: np.dtype = np.uint8
@@ -120,3 +123,24 @@ def sliding_argmin(keys: np.ndarray, width: int) -> np.ndarray:
         best = np.minimum(best[:-step], best[step:])
         covered += step
     return (best & 0xFFFFFFFF).view(np.int64)
+
+
+class KeyIndex:
+    """Finds many numbers among sorted 64-bit keys: by hash, and where that fails by bisection."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+        self._bits = (4 * len(self._keys)).bit_length()
+        self._slots = np.zeros(1 << self._bits, np.int32)
+        self._slots[self._slots_of(keys)] = np.arange(len(keys))
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each number among the keys, or the number of keys if it is none of them."""
+        places = self._slots.take(self._slots_of(wanted))
+        missed = np.flatnonzero(self._keys.take(places) != wanted)
+        found = np.searchsorted(self._keys, wanted[missed])
+        places[missed] = np.where(self._keys[found] == wanted[missed], found, len(self._keys) - 1)
+        return places
+
+    def _slots_of(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * GOLDEN_MULTIPLIER >> 64 - self._bits).view(np.int64)

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.llm.arrays import Strings, byte_grams, unpacked
+from tickfold.llm import arrays
+from tickfold.llm.arrays import KeyIndex, Strings
 from tickfold.llm.blocks import Block, Blocks
 from tickfold.llm.staging import Steps, ship_package
 from tickfold.sources.frames import stack
@@ -26,7 +27,7 @@ from tickfold.sources.frames import stack
 # Two bytes that UTF-8 never uses stand before and behind each text.
 _BEGIN, _END = 0xFE, 0xFF
 _SYMBOLS = 256
-_STRIDE = 1 << 21
+_STRIDE = 1 << 19
 
 # For counts of 1, 2 and more, where there is too little text to estimate the discounts.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -114,8 +115,13 @@ def _estimates(counts: DataFrame, discounts: list[list[float]]) -> DataFrame:
     )
 
 
-def _framed(texts: Strings, order: int) -> tuple[np.ndarray, np.ndarray]:
-    return unpacked(texts, bytes([_BEGIN] * (order - 1)), bytes([_END]))
+def _longest_grams(texts: Strings, order: int) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """The ``byte_grams`` of the framed texts. Only a small portion of them is copied at a time."""
+    for portion in arrays.by_bytes(texts, _STRIDE - _STRIDE // 8):
+        data, bounds = arrays.unpacked(texts[portion], bytes([_BEGIN] * (order - 1)), bytes([_END]))
+        for grams, touched, cuts in arrays.byte_grams(data, bounds, order, _STRIDE):
+            rows = slice(portion.start + touched.start, portion.start + touched.stop)
+            yield grams.view(np.int64), rows, cuts
 
 
 def _is_predicted(grams: np.ndarray, order: int) -> np.ndarray:
@@ -124,15 +130,19 @@ def _is_predicted(grams: np.ndarray, order: int) -> np.ndarray:
     return has_end & (256 ** (order - 1) - 1) == 0
 
 
-def _tally(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct longest n-grams of framed texts, and how often each occurs."""
-    portions = byte_grams(data, bounds, order, _STRIDE)
-    parts = pa.chunked_array([pc.value_counts(grams.view(np.int64)) for grams, _, _ in portions])
-    grouped = pa.Table.from_struct_array(parts).group_by("values", use_threads=False)
-    sums = grouped.aggregate([("counts", "sum")]).sort_by("values")
-    grams, counts = sums["values"].to_numpy(), sums["counts_sum"].to_numpy()
-    whole = _is_predicted(grams, order)
-    return grams[whole] | 256**order, counts[whole]
+def _tally(texts: Strings, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct longest n-grams of the texts in ascending order, and how often each occurs."""
+    known, totals = np.zeros((2, 0), np.int64)
+    for grams, _, _ in _longest_grams(texts, order):
+        grams.sort()
+        bounds = arrays.runs(grams)
+        merged = np.concatenate([known, grams[bounds[:-1]]])
+        in_order = np.argsort(merged, kind="stable")
+        firsts = arrays.runs(merged[in_order])[:-1]
+        totals = np.add.reduceat(np.concatenate([totals, np.diff(bounds)])[in_order], firsts)
+        known = merged[in_order[firsts]]
+    whole = _is_predicted(known, order)
+    return known[whole] | 256**order, totals[whole]
 
 
 def _backoff_chain(longest: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -144,31 +154,31 @@ def _backoff_chain(longest: np.ndarray, order: int) -> Iterator[tuple[np.ndarray
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch([*_tally(*_framed(batch["text"], order), order)], ["gram", "count"])
+        yield pa.record_batch([*_tally(batch["text"], order)], ["gram", "count"])
 
 
 def _ask(block: Block, order: int) -> list:
-    longest, _ = _tally(*_framed(block.texts, order), order)
-    needed = pc.unique(np.concatenate(list(_backoff_chain(longest, order)), axis=None)).sort()
+    longest, _ = _tally(block.texts, order)
+    needed = [pc.unique(grams) for pair in _backoff_chain(longest, order) for grams in pair]
+    needed = pc.unique(pa.chunked_array(needed)).sort()
     return [np.full(len(needed), block.number), needed]
 
 
 def _score(block: Block, answers: pa.Table, order: int, label: str) -> list:
-    def answer(column: str, grams: np.ndarray, unseen: float) -> np.ndarray:
-        found = answers[column].take(pc.index_in(grams, answers["gram"].combine_chunks()))
-        return found.fill_null(unseen).to_numpy().astype(np.float64)
+    answers = answers.sort_by("gram")
+    answered = KeyIndex(answers["gram"].to_numpy())
+    share = np.append(answers["share"].to_numpy().astype(np.float64), 0)
+    backoff = np.append(answers["backoff"].to_numpy().astype(np.float64), 1)
 
-    data, bounds = _framed(block.texts, order)
-    longest, _ = _tally(data, bounds, order)
+    longest, _ = _tally(block.texts, order)
     chance = 1 / _SYMBOLS
     for grams, contexts in _backoff_chain(longest, order):
-        chance = answer("share", grams, 0.0) + answer("backoff", contexts, 1.0) * chance
+        chance = share[answered.places(grams)] + backoff[answered.places(contexts)] * chance
     surprise = np.append(np.rint(-np.log2(chance) * _UNITS_PER_BIT), 0).astype(np.int64)
 
-    known, totals = pa.array(longest - 256**order), np.zeros(len(block.table), np.int64)
-    for grams, touched, cuts in byte_grams(data, bounds, order, _STRIDE):
-        which = pc.index_in(grams.view(np.int64), known).fill_null(len(known)).to_numpy()
-        totals[touched] += np.add.reduceat(surprise[which], cuts[:-1])
-    predicted = np.diff(bounds) - (order - 1)
+    scored, totals = KeyIndex(longest - 256**order), np.zeros(len(block.table), np.int64)
+    for grams, touched, cuts in _longest_grams(block.texts, order):
+        totals[touched] += np.add.reduceat(surprise[scored.places(grams)], cuts[:-1])
+    predicted = arrays.byte_lengths(block.texts) + 1
     perplexity = pa.array(np.exp2(totals / _UNITS_PER_BIT / predicted), mask=predicted == 1)
     return [block.rows, block.table[label], predicted - 1, perplexity]

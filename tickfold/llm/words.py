@@ -5,12 +5,11 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from tickfold.llm.arrays import Strings, eight_bytes, mixed, unpacked
+from tickfold.llm.arrays import GOLDEN_MULTIPLIER, Strings, eight_bytes, mixed, unpacked
 
 # Words are hashed side by side, eight bytes a step; the rare longer ones go one by one.
 _SHORT_WORD_BYTES = 32
 _BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
-_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
@@ -51,9 +50,9 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     padded = np.concatenate([words, np.zeros(length, np.uint64)])
     hashes, covered = padded, 1
     for digit in f"{length:b}"[1:]:
-        hashes = hashes[:-covered] * pow(_MULTIPLIER, covered, 2**64) + hashes[covered:]
+        hashes = hashes[:-covered] * pow(GOLDEN_MULTIPLIER, covered, 2**64) + hashes[covered:]
         covered *= 2
         if digit == "1":
-            hashes = hashes[:-1] * _MULTIPLIER + padded[covered:]
+            hashes = hashes[:-1] * GOLDEN_MULTIPLIER + padded[covered:]
             covered += 1
     return mixed(hashes[: len(words)])
