@@ -1,6 +1,6 @@
 """A quality classifier: text that surprises a model of trusted text too much is rejected."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.blocks import Blocks
@@ -54,10 +54,11 @@ def classify_quality(
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """For each label, the upper edge of the histogram step in which the quantile lies."""
-    step = F.floor(F.log2("perplexity") * _STEPS_PER_DOUBLING) + 1
-    histogram = scored.dropna(subset="perplexity").groupBy("label", step.alias("step")).count()
-    label = Window.partitionBy("label")
-    reached = F.sum("count").over(label.orderBy("step")) >= quantile * F.sum("count").over(label)
-    upper = histogram.withColumn("reached", reached).where("reached").groupBy("label")
-    return upper.agg(F.pow(F.lit(2), F.min("step") / _STEPS_PER_DOUBLING).alias("quantile"))
+    """For each label, the upper edge of the histogram step in which the quantile lies.
+
+    Spark's exact percentile counts the distinct values in each task, and the steps are few.
+    """
+    stepped = scored.withColumn("step", F.floor(F.log2("perplexity") * _STEPS_PER_DOUBLING) + 1)
+    step = F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY step)")
+    edge = F.pow(F.lit(2), step / _STEPS_PER_DOUBLING)
+    return stepped.groupBy("label").agg(edge.alias("quantile"))
