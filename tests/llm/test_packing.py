@@ -36,8 +36,8 @@ def best_fit_decreasing(lengths, capacity):
 
 
 def pieces_of(spark, lengths):
-    rows = [(number, 0, length) for number, length in enumerate(lengths)]
-    return local_frame(spark, rows, "doc_id bigint, piece int, length bigint")
+    rows = [(number, number, 0, length) for number, length in enumerate(lengths)]
+    return local_frame(spark, rows, "row bigint, doc_id bigint, piece int, length bigint")
 
 
 def test_every_id_is_packed_once_and_only_long_documents_are_cut(spark):
@@ -54,7 +54,8 @@ def test_every_id_is_packed_once_and_only_long_documents_are_cut(spark):
             expected[key, piece, start, len(part), part.tobytes()] += 1
     assert bag(packed.select("doc_id", "piece", "start", "length", "ids")) == expected
     sequences = sequences_of(packed.collect(), 512)
-    assert {row.sequence_id: (row.ids, row.doc_ids) for row in assemble_sequences(packed).collect()} == {
+    assembled = assemble_sequences(packed).collect()
+    assert {row.sequence_id: (row.ids, row.doc_ids) for row in assembled} == {
         number: (b"".join(part.ids for part in parts), [part.doc_id for part in parts])
         for number, parts in sequences.items()
     }
@@ -73,8 +74,9 @@ def test_every_id_is_packed_once_and_only_long_documents_are_cut(spark):
 def test_lanes_need_hardly_more_sequences_than_sequential_best_fit(spark, draw):
     rng = random.Random(1)
     lengths = [draw(rng) for _ in range(6000)]
+    pieces = pieces_of(spark, lengths)
 
-    placed = place_pieces(pieces_of(spark, lengths), 200, lane_rows=1500).collect()
+    placed = place_pieces(pieces, 200, lane_rows=1500).join(pieces, "row").collect()
 
     assert sorted(piece.doc_id for piece in placed) == list(range(6000))
     assert len(sequences_of(placed, 200)) <= 1.002 * best_fit_decreasing(lengths, 200) + 1

@@ -6,7 +6,6 @@ gets a number of its own, ``row``, which holds whatever its ``doc_id`` is, and a
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +27,8 @@ _LARGEST_BLOCK = ROW_BYTES << (_PLACE_BITS - 1)
 _MOST_BUCKETS = 100_000
 _LAST_ID = 2**63 - 1
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Block(NamedTuple):
     """One block, as a task sees it."""
@@ -63,24 +64,28 @@ class Block(NamedTuple):
 class Blocks:
     """All rows of ``docs``, written to shared storage in blocks of about ``block_bytes``.
 
-    ``reading`` names the columns that tasks need by name, besides ``doc_id`` and ``text``. The
-    files stay, since results are read from them lazily.
+    ``reading`` names the columns that tasks need by name, besides ``doc_id`` and ``text``. With
+    ``derive``, a step and the schema of its result, the rows stored are those that the step makes
+    of the documents; they need the same two columns. The files stay, since results are lazy.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int, reading: Iterable[str] = ()):
+    def __init__(
+        self,
+        docs: DataFrame,
+        block_bytes: int,
+        reading: Iterable[str] = (),
+        derive: tuple[Callable[[Batches], Batches], T.StructType] | None = None,
+    ):
         if not 0 < block_bytes <= _LARGEST_BLOCK:
             raise ValueError(f"block_bytes must lie between 1 and {_LARGEST_BLOCK}")
         ship_package(docs.sparkSession)
-        self._schema = docs.schema
-        named = {"text", *reading}
-        own = [
-            name.lower() if name.lower() in named else f"_{place}"
-            for place, name in enumerate(docs.columns)
-        ]
-        id_column = own[[name.lower() for name in docs.columns].index("doc_id")]
-        rows = docs.toDF(*own).withColumn("doc_id", F.col(id_column).cast("bigint"))
-        pack = partial(_pack, own=own, block_bytes=block_bytes)
-        self._frame = _bucketed(rows.mapInArrow(pack, "block bigint, bytes bigint, content binary"))
+        step, self._schema = derive or (iter, docs.schema)
+        rows, own = (docs, self._schema.names) if derive else _renamed(docs, {"text", *reading})
+        packed = rows.mapInArrow(
+            lambda batches: _pack(step(batches), own, block_bytes),
+            "block bigint, bytes bigint, content binary",
+        )
+        self._frame = _bucketed(packed)
 
     def total_bytes(self) -> int:
         """The size of all blocks before compression."""
@@ -90,7 +95,7 @@ class Blocks:
         """Run a step on every block. It returns the columns of its result."""
         as_table = table_maker(schema)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Batches) -> Batches:
             for batch in batches:
                 for place in range(len(batch)):
                     yield from as_table(step(_unpack(batch, place))).to_batches()
@@ -147,9 +152,15 @@ def table_maker(schema: str | T.StructType) -> Callable[[list], pa.Table]:
     return lambda columns: pa.table(columns, schema=wanted) if columns else wanted.empty_table()
 
 
-def _pack(
-    batches: Iterator[pa.RecordBatch], own: list[str], block_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _renamed(docs: DataFrame, named: set[str]) -> tuple[DataFrame, list[str]]:
+    """The documents with a 64-bit ``doc_id``, and their own columns under names that are safe."""
+    names = [name.lower() for name in docs.columns]
+    own = [name if name in named else f"_{place}" for place, name in enumerate(names)]
+    doc_id = F.col(own[names.index("doc_id")]).cast("bigint")
+    return docs.toDF(*own).withColumn("doc_id", doc_id), own
+
+
+def _pack(batches: Batches, own: list[str], block_bytes: int) -> Batches:
     first = TaskContext.get().partitionId() << _BLOCK_BITS
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for number, parts in enumerate(_filled(batches, block_bytes), first):
@@ -158,11 +169,12 @@ def _pack(
         with pa.ipc.new_stream(content, schema, options=options) as stream:
             for part in parts:
                 stream.write(part)
-        columns = [[number], [sum(part.nbytes for part in parts)], [content.getvalue().to_pybytes()]]
+        size = sum(part.nbytes for part in parts)
+        columns = [[number], [size], [content.getvalue().to_pybytes()]]
         yield pa.record_batch(columns, names=["block", "bytes", "content"])
 
 
-def _filled(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+def _filled(batches: Batches, block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     parts, size = [], 0
     for batch in batches:
         for portion in by_bytes(batch["text"], max(1, block_bytes // 8)):

@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfold.llm.arrays import bounds_of, by_bytes, owners, packed
-from tickfold.llm.blocks import table_maker
-from tickfold.llm.staging import Steps, ship_package
+from tickfold.llm.blocks import Blocks, table_maker
+from tickfold.llm.staging import Steps
 from tickfold.llm.tokenizer import BATCH_BYTES, encoder
 from tickfold.operators.ranking import ranked
 from tickfold.operators.scratch import Stored
@@ -28,6 +29,10 @@ from tickfold.sources.frames import stack
 # one with only a sequence its gap. ``size`` is the piece's length or the gap's.
 _STATE = "item bigint, sequence_id bigint, size bigint, offset bigint"
 
+# The pieces wait in blocks, with their ids in the place of a text, while only lengths move.
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, text binary"
+_BLOCK_BYTES = 16 << 20
+
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, lane_rows: int = 1 << 16
@@ -42,49 +47,41 @@ def pack_documents(
     A null or empty text is just the end id. Repeated rows and rows without an id are all packed,
     and equal lengths are taken by ``doc_id``. Other columns are ignored. No documents, no rows.
     """
-    return place_pieces(cut_pieces(docs, tokenizer, end_id, capacity), capacity, lane_rows)
-
-
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """The first half of ``pack_documents``: all pieces with their ids, not yet placed."""
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
-    ship_package(docs.sparkSession)
+    if capacity < 1 or lane_rows < 1:
+        raise ValueError("capacity and lane_rows must be positive")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").toDF("doc_id", "text")
     cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    blocks = Blocks(texts, _BLOCK_BYTES, derive=(cut, T.StructType.fromDDL(_PIECES)))
+    lengths = blocks.map(
+        lambda block: [block.rows, *block.table.select(["doc_id", "piece", "length"]).columns],
+        "row bigint, doc_id bigint, piece int, length bigint",
+    )
+    placed = blocks.annotated(place_pieces(lengths, capacity, lane_rows))
+    return placed.withColumnRenamed("text", "ids")
 
 
-def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 1 << 16) -> DataFrame:
-    """The second half: add ``sequence_id`` and ``offset`` to the rows of ``cut_pieces``.
+def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``row``, from its ``length`` alone.
 
-    The passes move only lengths and numbers. All other columns are joined back at the end.
+    ``doc_id`` and ``piece`` break ties. No length may exceed the capacity.
     """
-    spark = pieces.sparkSession
-    kept = Steps(spark, "pieces")
-    numbered = kept.store(
-        pieces.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("item"))
-    )
-    waiting = numbered.frame.select(
-        "item", F.col("own.length").alias("size"), F.struct("own.doc_id", "own.piece").alias("tie")
-    )
-    with Steps(spark, "packing") as steps:
+    with Steps(pieces.sparkSession, "packing") as steps:
+        stored = steps.store(pieces)
         # From here on a piece goes by its first rank, which does not depend on how it was read.
-        first = ranked(steps, waiting, F.desc("size"), "tie")
-        waiting = first.select(F.col("rank").alias("item"), "size", "rank")
-        placed = stack(_passes(steps, waiting, numbered.rows, capacity, lane_rows))
+        first = ranked(steps, stored.frame, F.desc("length"), "doc_id", "piece")
+        waiting = first.selectExpr("rank AS item", "length AS size", "rank")
+        placed = stack(_passes(steps, waiting, stored.rows, capacity, lane_rows))
         placed = placed.withColumnRenamed("item", "rank").join(first.hint("merge"), "rank")
-        places = kept.store(placed.select("item", "sequence_id", "offset"))
-    return numbered.frame.join(places.lookup, "item").select("own.*", "sequence_id", "offset")
+        places = placed.select("row", "sequence_id", "offset")
+        return Steps(pieces.sparkSession, "places").store(places).frame
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Packed pieces as one row per sequence, with its ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(parts["ids"], F.lit(b""), lambda left, right: F.concat(left, right))
     return pieces.groupBy("sequence_id").agg(
-        F.aggregate(parts["ids"], F.lit(b""), lambda left, right: F.concat(left, right)).alias("ids"),
-        parts["doc_id"].alias("doc_ids"),
-        parts["offset"].alias("offsets"),
+        ids.alias("ids"), parts["doc_id"].alias("doc_ids"), parts["offset"].alias("offsets")
     )
 
 
@@ -167,6 +164,6 @@ def _cut(
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": np.diff(cuts),
-                    "ids": packed(ids, cuts),
+                    "text": packed(ids, cuts),
                 }
             )

@@ -12,7 +12,7 @@ from tickfold.llm.jaccard import jaccard_components
 from tickfold.llm.kneser_ney import train_kneser_ney
 from tickfold.llm.language import identify_languages, train_language_filters
 from tickfold.llm.mixing import Mixture, mix_sources
-from tickfold.llm.packing import cut_pieces, place_pieces
+from tickfold.llm.packing import pack_documents
 from tickfold.llm.quality import classify_quality, trusted_documents
 from tickfold.llm.repeated_passages import remove_repeated_passages
 from tickfold.llm.token_counts import count_tokens
@@ -89,9 +89,10 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document with its checksum and its place in a training sequence."""
-    docs = read_table(spark, data_dir)
-    pieces = cut_pieces(docs, tokenizer_file(TRAINING_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    docs, tokenizer = read_table(spark, data_dir), tokenizer_file(TRAINING_TOKENIZER)
+    pieces = pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def _checksums(lists: pa.Array) -> pa.Array:
