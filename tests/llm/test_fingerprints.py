@@ -10,7 +10,14 @@ import pytest
 
 from tests.llm.corpus import awkward_rows, documents, prose, with_clashes
 from tickfold.llm import fingerprints
-from tickfold.llm.fingerprints import WINDOW, bit_overlap, digests, fingerprint, likeness
+from tickfold.llm.fingerprints import (
+    WINDOW,
+    bit_overlap,
+    compare_texts,
+    digests,
+    fingerprint,
+    likeness,
+)
 
 
 def digest(text):
@@ -79,3 +86,13 @@ def test_every_row_gets_a_fingerprint_that_is_like_itself(spark):
     for text, chain, to_itself, to_null in compared:
         assert (bool(chain), to_itself, to_null) == (bool(text), 1, 0 if text else 1)
     assert documents(spark, []).select(fingerprint("text")).collect() == []
+
+
+def test_comparing_texts_at_once_equals_comparing_their_fingerprints(spark):
+    docs = documents(spark, awkward_rows()).selectExpr("text", "left(text, 400) AS head")
+    ours, theirs = fingerprint("text"), fingerprint("head")
+
+    rows = docs.select(compare_texts("text", "head"), ours, theirs, likeness(ours, theirs))
+
+    for at_once, first, second, alike in rows.collect():
+        assert at_once == [(first, 1), (second, alike)]

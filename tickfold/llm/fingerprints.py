@@ -7,6 +7,7 @@ chain of small Bloom filters, and two chains are compared by the bits that they
 """
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,7 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def digest(texts: pa.Array) -> pa.Array:
-        portions = (digests(texts[part]) for part in arrays.by_bytes(texts, 16 * _STRIDE))
-        return pa.array([base64.b64encode(d) for part in portions for d in part], pa.string())
+        return pa.array(map(base64.b64encode, _each_digest(texts)), pa.string())
 
     return digest(text)
 
@@ -69,6 +69,28 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return compare(first, second)
 
 
+def compare_texts(text: Column | str, *others: Column | str) -> Column:
+    """For a text and then each of the others, its ``fingerprint`` and ``likeness`` to the first.
+
+    This gives what the two functions above give, with one Python worker per task instead of two.
+    """
+    ship_package(SparkSession.active())
+    result = pa.list_(pa.struct({"fingerprint": pa.string(), "likeness": pa.float64()}))
+
+    @F.arrow_udf("array<struct<fingerprint: string, likeness: double>>")
+    def compare(*columns: pa.Array) -> pa.Array:
+        rows = zip(*map(_each_digest, columns))
+        described = [[(base64.b64encode(d), bit_overlap(row[0], d)) for d in row] for row in rows]
+        return pa.array(described, result)
+
+    return compare(text, *others)
+
+
+def _each_digest(texts: pa.Array) -> Iterator[bytes]:
+    for portion in arrays.by_bytes(texts, 16 * _STRIDE):
+        yield from digests(texts[portion])
+
+
 def digests(texts: arrays.Strings) -> list[bytes]:
     """The chain of filters of each text. A feature that repeats in a text goes in once."""
     text, hashes = _features(texts)
