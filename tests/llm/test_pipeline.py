@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +13,6 @@ from tests.llm.test_token_counts import library
 from tests.support import table, write_tables
 from tickfold.llm.queries import SEQUENCE_TOKENS, TRAINING_TOKENIZER, read_table
 from tickfold.llm.tokenizer import TOKEN_ID, tokenizer_file
-from tickfold.sources.files import shared_folder
 
 CLEAN, JUNK, COPIES, QUOTING = range(120), range(200, 205), range(300, 310), range(400, 405)
 PASSAGE = prose(random.Random(9), 60)
@@ -95,14 +93,13 @@ def test_every_row_of_the_mix_is_packed(outputs):
         assert [token for piece in sorted(own) for token in own[piece]] == [*encode(row.text), 0]
 
 
-def test_run_gives_the_same_and_leaves_only_its_result(spark, folder, outputs):
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.iterdir())
+def test_run_agrees_and_leaves_only_its_result(spark, folder, outputs, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickfold.sources.files.shared_folder", lambda _: str(tmp_path))
 
     packed = corpus_pipeline.run(spark, folder).collect()
 
     assert Counter(packed) == Counter(outputs[5])
-    assert len(set(shared.iterdir()) - before) == 1
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
