@@ -35,6 +35,11 @@ _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 # Surprise is added up in whole units, so that equal texts get exactly equal sums.
 _UNITS_PER_BIT = 1 << 24
 
+# An n-gram is an echo if its text had it within this many bytes before: a word or a short phrase.
+ECHO_BYTES = 32
+
+_SCORES = "row bigint, label string, bytes bigint, perplexity double, echo double"
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -61,12 +66,15 @@ def train_kneser_ney(trusted: DataFrame, order: int = 5) -> KneserNeyModel:
 
 
 def perplexities(blocks: Blocks, model: KneserNeyModel, label: str) -> DataFrame:
-    """Each ``row`` with its ``label``, its ``bytes`` and, if any, its ``perplexity`` per byte."""
+    """Each ``row`` with its ``label``, its ``bytes`` and, if any, its ``perplexity`` per byte.
+
+    The model looks back only a few bytes, so one likely word over and over scores like prose.
+    ``echo`` tells them apart: it is the share of the surprise that falls on n-grams just seen.
+    """
     order = model.order
     asked = blocks.map(partial(_ask, order=order), "block bigint, gram bigint")
     answers = asked.join(model.grams.hint("merge"), "gram")
-    score = partial(_score, order=order, label=label)
-    return blocks.visit(answers, score, "row bigint, label string, bytes bigint, perplexity double")
+    return blocks.visit(answers, partial(_score, order=order, label=label), _SCORES)
 
 
 def _continuations(longest: DataFrame, order: int) -> DataFrame:
@@ -176,9 +184,26 @@ def _score(block: Block, answers: pa.Table, order: int, label: str) -> list:
         chance = share[answered.places(grams)] + backoff[answered.places(contexts)] * chance
     surprise = np.append(np.rint(-np.log2(chance) * _UNITS_PER_BIT), 0).astype(np.int64)
 
-    scored, totals = KeyIndex(longest - 256**order), np.zeros(len(block.table), np.int64)
-    for grams, touched, cuts in _longest_grams(block.texts, order):
-        totals[touched] += np.add.reduceat(surprise[scored.places(grams)], cuts[:-1])
-    predicted = arrays.byte_lengths(block.texts) + 1
-    perplexity = pa.array(np.exp2(totals / _UNITS_PER_BIT / predicted), mask=predicted == 1)
-    return [block.rows, block.table[label], predicted - 1, perplexity]
+    totals, echoed = _add_up(block.texts, order, KeyIndex(longest - 256**order), surprise)
+    sizes = arrays.byte_lengths(block.texts)
+    figures = [np.exp2(totals / _UNITS_PER_BIT / (sizes + 1)), echoed / np.maximum(totals, 1)]
+    return [block.rows, block.table[label], sizes, *(pa.array(x, mask=sizes == 0) for x in figures)]
+
+
+def _add_up(
+    texts: Strings, order: int, scored: KeyIndex, surprise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the surprise of all its n-grams, and that of its echoes alone."""
+    totals, echoed = np.zeros((2, len(texts)), np.int64)
+    recent = np.full(ECHO_BYTES, -1)
+    for grams, touched, cuts in _longest_grams(texts, order):
+        # The highest byte of an n-gram is free, and keeps those of nearby texts apart.
+        tagged = grams | (arrays.owners(cuts) + touched.start) % 128 << 56
+        recent = np.concatenate([recent[-ECHO_BYTES:], tagged])
+        is_echo = np.zeros(len(grams), bool)
+        for shift in range(ECHO_BYTES):
+            is_echo |= recent[shift : shift + len(grams)] == tagged
+        units = surprise[scored.places(grams)]
+        totals[touched] += np.add.reduceat(units, cuts[:-1])
+        echoed[touched] += np.add.reduceat(units * is_echo, cuts[:-1])
+    return totals, echoed

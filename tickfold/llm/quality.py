@@ -1,6 +1,6 @@
-"""A quality classifier: text that surprises a model of trusted text too much is rejected."""
+"""A quality classifier, which rejects text that surprises a model of trusted text or stutters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.blocks import Blocks
@@ -8,8 +8,8 @@ from tickfold.llm.kneser_ney import KneserNeyModel, perplexities
 from tickfold.llm.staging import Steps, group_key
 from tickfold.operators.joins import lookup_join
 
-# Quantiles come from a histogram of all documents, with this many steps per doubling.
-_STEPS_PER_DOUBLING = 512
+# Quantiles come from histograms of all documents, with this many steps per bit or whole share.
+_STEPS = 512
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -24,41 +24,53 @@ def classify_quality(
     quantile: float = 0.75,
     margin: float = 2.0,
     allowance_bits: float = 256.0,
+    echo_margin: float = 0.5,
     block_bytes: int = 40 << 20,
 ) -> DataFrame:
-    """Add ``perplexity`` (per byte of the whole text), ``perplexity_limit`` and ``keep``.
+    """Add ``perplexity`` (per byte of the whole text) and ``echo``, their limits, and ``keep``.
 
     The limit is ``margin`` times the ``quantile`` of the perplexities of all documents with the
     same ``lang``. A margin of 1 rejects a fixed share of each language. A greater one rejects only
     what stands out, and so leaves a clean corpus whole. Each document may also be more surprising
     by ``allowance_bits`` in all, so that one address or rare name does not condemn a short text.
 
+    ``echo`` is the share of the surprise that comes from saying a word or phrase again at once. Its
+    limit lies ``echo_margin`` of the way from the language's quantile to 1, so 1 turns it off.
+
     A null or empty text has no perplexity and is rejected. Null is a language like any other.
     Equal texts of one language get the same result, and repeated rows all stay in the output.
     """
-    if not 0 < quantile <= 1:
-        raise ValueError("quantile must lie above 0 and not above 1")
+    if not 0 < quantile <= 1 or not 0 <= echo_margin <= 1:
+        raise ValueError("need 0 < quantile <= 1, and echo_margin between 0 and 1")
     blocks = Blocks(docs, block_bytes, reading=["lang"])
     steps = Steps(docs.sparkSession, "quality")
     scored = perplexities(blocks, model, "lang").withColumn("label", group_key("label"))
     scored = steps.store(scored).frame
     limits = steps.store(_quantiles(scored, quantile))
-    limit = F.col("quantile") * margin * F.pow(F.lit(2), allowance_bits / (F.col("bytes") + 1))
+    limit = margin * F.pow(F.lit(2), F.col("usual_bits") + allowance_bits / (F.col("bytes") + 1))
+    echo_limit = F.col("usual_echo") + echo_margin * (1 - F.col("usual_echo"))
+    keep = (F.col("perplexity") <= limit) & (F.col("echo") <= echo_limit)
     verdicts = limits.look_up(scored, ["label"], "left").select(
         "row",
         "perplexity",
         limit.alias("perplexity_limit"),
-        (F.col("perplexity") <= limit).eqNullSafe(True).alias("keep"),
+        "echo",
+        echo_limit.alias("echo_limit"),
+        keep.eqNullSafe(True).alias("keep"),
     )
     return blocks.annotated(verdicts)
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """For each label, the upper edge of the histogram step in which the quantile lies.
+    """For each label, the upper edges of the histogram steps in which the quantiles lie.
 
     Spark's exact percentile counts the distinct values in each task, and the steps are few.
     """
-    stepped = scored.withColumn("step", F.floor(F.log2("perplexity") * _STEPS_PER_DOUBLING) + 1)
-    step = F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY step)")
-    edge = F.pow(F.lit(2), step / _STEPS_PER_DOUBLING)
-    return stepped.groupBy("label").agg(edge.alias("quantile"))
+
+    def usual(name: str) -> Column:
+        step = F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY {name})")
+        return ((step + 1) / _STEPS).alias(f"usual_{name}")
+
+    figures = {"bits": F.log2("perplexity"), "echo": F.col("echo")}
+    stepped = scored.withColumns({name: F.floor(x * _STEPS) for name, x in figures.items()})
+    return stepped.groupBy("label").agg(*map(usual, figures))
