@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import awkward_rows, documents, prose, with_clashes
-from tickfold.llm.kneser_ney import train_kneser_ney
+from tickfold.llm.kneser_ney import ECHO_BYTES, train_kneser_ney
 from tickfold.llm.quality import classify_quality, trusted_documents
 from tickfold.sources.frames import local_frame
 
@@ -46,6 +46,12 @@ class Textbook:
         grams = Counter(self.grams(text))
         return 2 ** (-sum(n * math.log2(self.chance(g)) for g, n in grams.items()) / grams.total())
 
+    def echo(self, text):
+        grams = self.grams(text)
+        bits = {gram: -math.log2(self.chance(gram)) for gram in set(grams)}
+        echoes = [g for n, g in enumerate(grams) if g in grams[max(0, n - ECHO_BYTES) : n]]
+        return sum(map(bits.get, echoes)) / sum(map(bits.get, grams))
+
 
 @pytest.mark.parametrize("order", [2, 5, 7])
 def test_perplexities_follow_the_formulas(spark, order):
@@ -64,8 +70,9 @@ def test_perplexities_follow_the_formulas(spark, order):
         assert row.row == row.block == row["a.b"] == row["_1"] == "kept"
         if row.text:
             assert row.perplexity == pytest.approx(textbook.perplexity(row.text), rel=1e-5)
+            assert row.echo == pytest.approx(textbook.echo(row.text), rel=1e-5, abs=1e-9)
         else:
-            assert (row.perplexity, row.keep) == (None, False)
+            assert (row.perplexity, row.echo, row.keep) == (None, None, False)
 
 
 def test_junk_goes_and_clean_text_stays_even_in_a_language_never_trained_on(spark):
@@ -81,6 +88,34 @@ def test_junk_goes_and_clean_text_stays_even_in_a_language_never_trained_on(spar
     assert {row.doc_id for row in verdicts if row.keep} == set(range(80))
 
 
+def test_stuttering_goes_unless_it_is_usual_in_its_language(spark):
+    rng = random.Random(7)
+    model = train_kneser_ney(documents(spark, [(n, prose(rng, 200)) for n in range(60)]))
+
+    def stutter():
+        """Deliberately corrupted text, made up for the test."""
+        return " ".join(word for word in prose(rng, 10).split() for _ in range(8))
+
+    rows = [(n, prose(rng, 80), "en") for n in range(30)]
+    rows += [(n, stutter(), "chant") for n in range(30, 40)]
+    rows += [(n, stutter(), "en") for n in range(40, 45)]
+
+    verdicts = classify_quality(documents(spark, rows), model).collect()
+
+    assert all(row.perplexity <= row.perplexity_limit for row in verdicts)
+    assert {row.doc_id for row in verdicts if row.keep} == set(range(40))
+
+
+def test_equal_texts_score_alike_wherever_they_lie_in_a_block(spark):
+    rng = random.Random(8)
+    model = train_kneser_ney(documents(spark, [(0, prose(rng, 200))]))
+    texts = ["there", "there", *["wher sting " * 70_000] * 3, "there"]
+
+    verdicts = classify_quality(documents(spark, list(enumerate(texts)), 1), model).collect()
+
+    assert len({(row.text, row.perplexity, row.echo) for row in verdicts}) == 2
+
+
 def test_without_a_margin_each_language_keeps_its_quantile(spark):
     rng = random.Random(6)
     model = train_kneser_ney(documents(spark, [(n, prose(rng, 50)) for n in range(20)]))
