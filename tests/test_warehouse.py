@@ -131,3 +131,13 @@ def test_cluster_without_a_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_single_machine_falls_back_on_one_folder_without_changing_the_session():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+
+    folder = shared_folder(session)
+
+    assert Path(folder.removeprefix("file:")).is_dir()
+    assert shared_folder(session) == folder and session.conf == {}
