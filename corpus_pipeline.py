@@ -4,13 +4,16 @@ Every stage takes all that the one before it kept. All but the last return the c
 documents, so a run can be stopped, inspected and continued between any two.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.jaccard import jaccard_components
 from tickfold.llm.kneser_ney import train_kneser_ney
 from tickfold.llm.mixing import mix_sources
-from tickfold.llm.packing import pack_documents
+from tickfold.llm.packing import assemble_sequences, pack_documents
 from tickfold.llm.quality import classify_quality, trusted_documents
 from tickfold.llm.queries import (
     SEQUENCE_END_ID,
@@ -22,7 +25,8 @@ from tickfold.llm.queries import (
 from tickfold.llm.repeated_passages import remove_repeated_passages
 from tickfold.llm.staging import Steps
 from tickfold.llm.tokenizer import tokenizer_file
-from tickfold.sources.files import scratch_scope
+from tickfold.session import build_session
+from tickfold.sources.files import Files, scratch_scope
 
 _READ_BY_STAGES = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -84,6 +88,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run the pipeline and write one row per training sequence to a new folder, leaving no scratch.
+
+    An ``output`` that exists is refused before any work is done.
+    """
+    if Files(spark, output).exists(output):
+        raise FileExistsError(output)
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, data_dir)).write.parquet(output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The pipeline as a command, for ``python`` or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    write_sequences(build_session(), options.data_dir, options.output)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """Further columns under neutral names, so that no operator's result replaces them."""
     names = [name.lower() for name in docs.columns]
@@ -92,3 +116,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(_shielded(docs).columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
