@@ -104,3 +104,20 @@ def test_run_agrees_and_leaves_only_its_result(spark, folder, outputs, tmp_path,
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
+
+
+def test_sequences_are_written_once_and_no_scratch_stays(
+    spark, folder, outputs, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tickfold.sources.files.shared_folder", lambda _: str(tmp_path))
+    output = tmp_path / "sequences"
+
+    corpus_pipeline.write_sequences(spark, folder, str(output))
+
+    expected = defaultdict(bytes)
+    for row in sorted(outputs[5], key=lambda row: row.offset):
+        expected[row.sequence_id] += row.ids
+    assert dict(spark.read.parquet(str(output)).select("sequence_id", "ids").collect()) == expected
+    assert list(tmp_path.iterdir()) == [output]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, folder, str(output))
