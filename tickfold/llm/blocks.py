@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickfold.llm.arrays import ROW_BYTES, by_bytes
+from tickfold.llm.arrays import ROW_BYTES, by_bytes, packed
+from tickfold.llm.memory import returning_memory
 from tickfold.llm.staging import ship_package
 from tickfold.sources.files import scratch_folder
 
@@ -81,11 +82,11 @@ class Blocks:
         ship_package(docs.sparkSession)
         step, self._schema = derive or (iter, docs.schema)
         rows, own = (docs, self._schema.names) if derive else _renamed(docs, {"text", *reading})
-        packed = rows.mapInArrow(
+        compressed = rows.mapInArrow(
             lambda batches: _pack(step(batches), own, block_bytes),
             "block bigint, bytes bigint, content binary",
         )
-        self._frame = _bucketed(packed)
+        self._frame = _bucketed(compressed)
 
     def total_bytes(self) -> int:
         """The size of all blocks before compression."""
@@ -98,7 +99,8 @@ class Blocks:
         def run(batches: Batches) -> Batches:
             for batch in batches:
                 for place in range(len(batch)):
-                    yield from as_table(step(_unpack(batch, place))).to_batches()
+                    with returning_memory():
+                        yield from as_table(step(_unpack(batch, place))).to_batches()
 
         return self._frame.mapInArrow(run, schema)
 
@@ -114,7 +116,8 @@ class Blocks:
             messages = messages.withColumn("block", F.shiftright("row", _PLACE_BITS))
 
         def run(stored: pa.Table, received: pa.Table) -> pa.Table:
-            return as_table(step(_unpack(stored, 0), received))
+            with returning_memory():
+                return as_table(step(_unpack(stored, 0), received))
 
         both = self._frame.groupBy("block").cogroup(messages.groupBy("block"))
         return both.applyInArrow(run, schema)
@@ -162,16 +165,22 @@ def _renamed(docs: DataFrame, named: set[str]) -> tuple[DataFrame, list[str]]:
 
 def _pack(batches: Batches, own: list[str], block_bytes: int) -> Batches:
     first = TaskContext.get().partitionId() << _BLOCK_BITS
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for number, parts in enumerate(_filled(batches, block_bytes), first):
-        content = pa.BufferOutputStream()
-        schema = parts[0].schema.with_metadata({"own": " ".join(own)})
-        with pa.ipc.new_stream(content, schema, options=options) as stream:
-            for part in parts:
-                stream.write(part)
-        size = sum(part.nbytes for part in parts)
-        columns = [[number], [size], [content.getvalue().to_pybytes()]]
-        yield pa.record_batch(columns, names=["block", "bytes", "content"])
+        with returning_memory():
+            yield _compressed(number, parts, own)
+            parts.clear()
+
+
+def _compressed(number: int, parts: list[pa.RecordBatch], own: list[str]) -> pa.RecordBatch:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    content = pa.BufferOutputStream()
+    schema = parts[0].schema.with_metadata({"own": " ".join(own)})
+    with pa.ipc.new_stream(content, schema, options=options) as stream:
+        for part in parts:
+            stream.write(part)
+    data = np.frombuffer(content.getvalue(), np.uint8)
+    columns = [[number], [sum(part.nbytes for part in parts)], packed(data, [0, len(data)])]
+    return pa.record_batch(columns, names=["block", "bytes", "content"])
 
 
 def _filled(batches: Batches, block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
