@@ -106,6 +106,61 @@ def test_stuttering_goes_unless_it_is_usual_in_its_language(spark):
     assert {row.doc_id for row in verdicts if row.keep} == set(range(40))
 
 
+@pytest.mark.parametrize("kind", ["exact", "near", "near stutter"])
+def test_crowds_of_copies_do_not_move_the_limits(spark, kind):
+    rng = random.Random(9)
+    model = train_kneser_ney(documents(spark, [(n, prose(rng, 200)) for n in range(60)]))
+
+    def corrupted():
+        """Deliberately corrupted text, made up for the test."""
+        if "stutter" in kind:
+            return f"{prose(rng, 1)} " * 80
+        return prose(rng, 80).upper().replace(" ", "!! ")
+
+    def copy(text):
+        words = text.split()
+        words[rng.randrange(len(words))] = prose(rng, 1)
+        return text if kind == "exact" else " ".join(words)
+
+    clean, junk = [prose(rng, 80) for _ in range(95)], [corrupted() for _ in range(5)]
+    alone = documents(spark, list(enumerate(clean + junk)))
+    clean += [copy(clean[0]) for _ in range(100)]
+    junk += [copy(junk[0]) for _ in range(100)]
+
+    verdicts = classify_quality(documents(spark, list(enumerate(clean + junk))), model).collect()
+
+    assert len(verdicts) == 300
+    assert {row.doc_id for row in verdicts if row.keep} == set(range(len(clean)))
+    limits = {row.text: (row.perplexity_limit, row.echo_limit) for row in verdicts}
+    for row in classify_quality(alone, model).collect():
+        expected = (row.perplexity_limit, row.echo_limit)
+        assert limits[row.text] == pytest.approx(expected, rel=0 if kind == "exact" else 0.01)
+
+
+def test_a_text_counts_in_each_language_that_has_it(spark):
+    model = train_kneser_ney(documents(spark, []))
+    rows = [(n, "the same four words", lang) for n, lang in enumerate(["en", "de", "", None] * 2)]
+
+    assert classify_quality(documents(spark, rows), model).where("keep").count() == len(rows)
+
+
+def test_trusted_copies_count_once_and_lose_none_of_their_own_grams(spark):
+    rng = random.Random(10)
+    texts = [prose(rng, 200) for _ in range(20)]
+    edited = [f"{texts[0]} {number}" for number in range(20)]
+
+    def shares(trusted):
+        model = train_kneser_ney(documents(spark, list(enumerate(trusted))))
+        return dict(model.grams.select("gram", "share").collect())
+
+    alone, crowded = shares(texts), shares(texts + edited)
+
+    assert shares(texts + texts[:1] * 20) == pytest.approx(alone)
+    assert sum(abs(crowded[gram] - alone[gram]) for gram in alone) < 0.05 * sum(alone.values())
+    own = {gram for text in edited for gram in Textbook([], 5).grams(text)}
+    assert all(crowded[int.from_bytes(gram + b"\x01", "little")] > 0 for gram in own)
+
+
 def test_equal_texts_score_alike_wherever_they_lie_in_a_block(spark):
     rng = random.Random(8)
     model = train_kneser_ney(documents(spark, [(0, prose(rng, 200))]))

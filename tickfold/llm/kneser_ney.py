@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from tickfold.llm import arrays
 from tickfold.llm.arrays import KeyIndex, Strings
 from tickfold.llm.blocks import Block, Blocks
+from tickfold.llm.copies import representatives
 from tickfold.llm.staging import Steps, ship_package
+from tickfold.sources.files import scratch_scope
 from tickfold.sources.frames import stack
 
 # Two bytes that UTF-8 never uses stand before and behind each text.
 _BEGIN, _END = 0xFE, 0xFF
 _SYMBOLS = 256
 _STRIDE = 1 << 19
+_TRAINING_BLOCK_BYTES = 16 << 20
 
 # For counts of 1, 2 and more, where there is too little text to estimate the discounts.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -50,15 +53,23 @@ class KneserNeyModel:
 
 
 def train_kneser_ney(trusted: DataFrame, order: int = 5) -> KneserNeyModel:
-    """Estimate the model from all of every non-empty text. Without any, all bytes are as likely."""
+    """Estimate the model from all of every non-empty text. Without any, all bytes are as likely.
+
+    A group of copies and near copies counts as one of its texts. An n-gram that only the other
+    texts have is still learnt, as seen once.
+    """
     if not 2 <= order <= 7:
         raise ValueError("order must lie between 2 and 7")
     spark = trusted.sparkSession
     ship_package(spark)
     texts = trusted.select(F.col("text").alias("text")).where(F.col("text") != "")
-    counted = texts.mapInArrow(partial(_count, order=order), "gram bigint, count bigint")
     with Steps(spark, "counts") as steps:
-        longest = steps.store(counted.groupBy("gram").agg(F.sum("count").alias("count"))).frame
+        with scratch_scope(spark):
+            blocks = Blocks(texts.withColumn("doc_id", F.lit(0)), _TRAINING_BLOCK_BYTES)
+            count = partial(_count, order=order)
+            counted = blocks.visit(representatives(blocks), count, "gram bigint, count bigint")
+            total = F.greatest(F.sum("count"), F.lit(1)).alias("count")
+            longest = steps.store(counted.groupBy("gram").agg(total)).frame
         counts = stack([longest.withColumn("size", F.lit(order)), _continuations(longest, order)])
         counts = steps.store(counts).frame
         grams = _estimates(counts, _discounts(counts, order))
@@ -160,9 +171,13 @@ def _backoff_chain(longest: np.ndarray, order: int) -> Iterator[tuple[np.ndarray
         yield grams, grams % marker + marker
 
 
-def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch([*_tally(batch["text"], order)], ["gram", "count"])
+def _count(block: Block, chosen: pa.Table, order: int) -> list:
+    """The n-grams of the chosen rows with their counts, and those of the other rows with 0."""
+    is_chosen = np.zeros(len(block.table), bool)
+    is_chosen[block.places(chosen["row"])] = True
+    grams, counts = _tally(block.texts.filter(is_chosen), order)
+    copied, _ = _tally(block.texts.filter(~is_chosen), order)
+    return [np.concatenate([grams, copied]), np.concatenate([counts, np.zeros_like(copied)])]
 
 
 def _ask(block: Block, order: int) -> list:

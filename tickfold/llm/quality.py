@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.blocks import Blocks
+from tickfold.llm.copies import representatives
 from tickfold.llm.kneser_ney import KneserNeyModel, perplexities
 from tickfold.llm.staging import Steps, group_key
 from tickfold.operators.joins import lookup_join
 
-# Quantiles come from histograms of all documents, with this many steps per bit or whole share.
+# Quantiles come from histograms of the documents, with this many steps per bit or whole share.
 _STEPS = 512
 
 
@@ -37,6 +38,9 @@ def classify_quality(
     ``echo`` is the share of the surprise that comes from saying a word or phrase again at once. Its
     limit lies ``echo_margin`` of the way from the language's quantile to 1, so 1 turns it off.
 
+    Every row is scored, but a group of copies and near copies counts once in the quantiles of its
+    language, so that its size does not move the limits.
+
     A null or empty text has no perplexity and is rejected. Null is a language like any other.
     Equal texts of one language get the same result, and repeated rows all stay in the output.
     """
@@ -44,9 +48,10 @@ def classify_quality(
         raise ValueError("need 0 < quantile <= 1, and echo_margin between 0 and 1")
     blocks = Blocks(docs, block_bytes, reading=["lang"])
     steps = Steps(docs.sparkSession, "quality")
+    counted = representatives(blocks, "lang").hint("merge")
     scored = perplexities(blocks, model, "lang").withColumn("label", group_key("label"))
     scored = steps.store(scored).frame
-    limits = steps.store(_quantiles(scored, quantile))
+    limits = steps.store(_quantiles(scored.join(counted, "row", "left_semi"), quantile))
     limit = margin * F.pow(F.lit(2), F.col("usual_bits") + allowance_bits / (F.col("bytes") + 1))
     echo_limit = F.col("usual_echo") + echo_margin * (1 - F.col("usual_echo"))
     keep = (F.col("perplexity") <= limit) & (F.col("echo") <= echo_limit)
