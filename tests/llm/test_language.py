@@ -70,6 +70,24 @@ def test_crowded_filters_are_corrected_for_false_positives(spark):
     assert coverage == pytest.approx(exact, abs=0.06)
 
 
+def test_a_word_seen_once_in_a_large_language_is_known(spark):
+    rng = random.Random(5)
+    rows = [(1, f"{prose(rng, 60_000, 'en')} jackdaw", "en"), (2, prose(rng, 60_000, "de"), "de")]
+    model = train_language_filters(documents(spark, rows))
+
+    assert identify_languages(documents(spark, [(1, "jackdaw")]), model).first()[-2:] == ("en", 1)
+
+
+def test_filters_grow_to_hold_all_grams_of_a_rich_language(spark):
+    # A language of random letters, made up for the test.
+    text = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=400_000))
+
+    model = train_language_filters(documents(spark, [(1, text, "rich")]))
+
+    assert model.coverage(pa.array([text])).tolist() == [[1]]
+    assert model.false_positive_rates.max() < 0.02
+
+
 def test_without_training_text_everything_is_undetermined(spark, filters):
     untrained = train_language_filters(documents(spark, []))
 

@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters of byte n-grams.
 
-Each language has a Bloom filter of its frequent n-grams. All filters share their hash functions
+Each language has a Bloom filter of all its n-grams. All filters share their hash functions
 and lie side by side, a bit per language in every slot, so that one probe returns the mask of all
 languages that know an n-gram. The language that knows most of a text's n-grams wins.
 """
@@ -22,6 +22,9 @@ from tickfold.sources.frames import local_frame
 UNDETERMINED = "und"
 
 _MOST_FILTER_BYTES = 256 << 20
+_LEAST_SLOTS = 1 << 21
+_SLOTS_PER_GRAM = 16
+_PAGE_SLOTS = 1 << 14
 _COUNTING_STRIDE = 1 << 21
 _PROBING_STRIDE = 1 << 15
 _MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -54,13 +57,14 @@ class LanguageFilters:
 
 
 def train_language_filters(
-    docs: DataFrame, gram_bytes: int = 4, most_grams: int = 1 << 17, slots: int = 1 << 21
+    docs: DataFrame, gram_bytes: int = 4, slots: int | None = None
 ) -> LanguageFilters:
     """Learn from all of every text whose ``lang`` is not null.
 
-    A language keeps the n-grams that make up at least one in ``most_grams`` of its text, which
-    bounds their number. The model takes ``slots`` bytes for every eight languages, whatever the
-    corpus, and one over 256 MB is refused.
+    A language keeps every n-gram of its text, however rare. The model takes ``slots`` bytes for
+    every eight languages, and one over 256 MB is refused. Unless given, ``slots`` grows with the
+    distinct n-grams of the richest language, as far as that size allows. Beyond it the filters
+    only give more false positives, for which the scores are corrected.
     """
     if not 2 <= gram_bytes <= 7:
         raise ValueError("gram_bytes must lie between 2 and 7")
@@ -72,24 +76,22 @@ def train_language_filters(
     )
     with Steps(spark, "languages") as steps:
         counts = steps.store(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        most_languages = _MOST_FILTER_BYTES // slots * 8
-        totals = counts.frame.groupBy("lang").agg(F.sum("count").alias("total"))
+        least_slots = slots or _LEAST_SLOTS
+        most_languages = _MOST_FILTER_BYTES // least_slots * 8
+        sizes = [F.sum("count").alias("total"), F.count("*").alias("grams")]
+        totals = counts.frame.groupBy("lang").agg(*sizes)
         totals = totals.orderBy(F.desc("total"), "lang").take(most_languages + 1)
         if len(totals) > most_languages:
-            raise ValueError(f"{slots} slots leave room for {most_languages} languages only")
-
-        floors = [(lang, number, total / most_grams) for number, (lang, total) in enumerate(totals)]
-        floors = local_frame(spark, floors, "lang string, number bigint, floor double")
-        frequent = counts.frame.join(F.broadcast(floors), "lang").where("count >= floor")
-        masks = np.zeros((-(-len(totals) // 8), slots), np.uint8)
-        rows = frequent.groupBy(F.shiftright("number", 3).alias("row")).applyInArrow(
-            lambda grams: _filter_row(grams, slots), "row bigint, slots binary"
-        )
-        for row, filled in rows.collect():
-            masks[row] = np.frombuffer(filled, np.uint8)
+            raise ValueError(f"{least_slots} slots leave room for {most_languages} languages only")
+
+        languages, rows = [total.lang for total in totals], -(-len(totals) // 8)
+        wanted = max([least_slots, *(_SLOTS_PER_GRAM * total.grams for total in totals)])
+        slots = slots or min(wanted, _MOST_FILTER_BYTES // max(rows, 1))
+        numbers = local_frame(spark, list(enumerate(languages)), "number bigint, lang string")
+        masks = _filled_masks(counts.frame.join(F.broadcast(numbers), "lang"), rows, slots)
 
     fills = [np.count_nonzero(masks[n // 8] & 1 << n % 8) / slots for n in range(len(totals))]
-    return LanguageFilters([lang for lang, _ in totals], masks, gram_bytes, np.square(fills))
+    return LanguageFilters(languages, masks, gram_bytes, np.square(fills))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -142,9 +144,29 @@ def _count_grams(batches: Iterator[pa.RecordBatch], gram_bytes: int) -> Iterator
                 yield pa.record_batch(columns).filter(_within_text(distinct.to_numpy(), gram_bytes))
 
 
-def _filter_row(grams: pa.Table, slots: int) -> pa.Table:
-    """The filters of up to eight languages, from their bounded lists of n-grams."""
-    numbers, row = grams["number"].to_numpy(), np.zeros(slots, np.uint8)
-    for slot in _slots(grams["gram"].to_numpy().view(np.uint64), slots):
-        np.bitwise_or.at(row, slot, (1 << numbers % 8).astype(np.uint8))
-    return pa.table({"row": numbers[:1] // 8, "slots": [row.tobytes()]})
+def _filled_masks(grams: DataFrame, rows: int, slots: int) -> np.ndarray:
+    """The filters of all n-grams. Spark merges the bits of each slot, and tasks pack the pages."""
+    bits = grams.select("number", "gram").mapInArrow(
+        partial(_slot_bits, slots=slots), "place bigint, mask bigint"
+    )
+    merged = bits.groupBy("place").agg(F.bit_or("mask").alias("mask"))
+    pages = merged.groupBy(F.expr(f"place DIV {_PAGE_SLOTS}").alias("page"))
+    masks = np.zeros(rows * slots, np.uint8)
+    for start, filled in pages.applyInArrow(_packed_page, "start bigint, masks binary").collect():
+        masks[start : start + len(filled)] = np.frombuffer(filled, np.uint8)
+    return masks.reshape(rows, slots)
+
+
+def _slot_bits(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbers = batch["number"].to_numpy()
+        for slot in _slots(batch["gram"].to_numpy().view(np.uint64), slots):
+            yield pa.record_batch({"place": numbers // 8 * slots + slot, "mask": 1 << numbers % 8})
+
+
+def _packed_page(merged: pa.Table) -> pa.Table:
+    """The masks of a page, from its first filled slot to its last."""
+    places = merged["place"].to_numpy()
+    page = np.zeros(np.ptp(places) + 1, np.uint8)
+    page[places - places.min()] = merged["mask"].to_numpy()
+    return pa.table({"start": [places.min()], "masks": [page.tobytes()]})
