@@ -2,14 +2,16 @@
 
 No token of the usual tokenizers reaches from the end of a word into the white space behind it. So
 texts are split there, and the library encodes each distinct segment once, in batches of equal
-bytes. That bounds its memory for texts of any length, and spares it most of the work.
+bytes. That spares it most of the work, and its memory follows the longest segment rather than the
+longest text. A text without any such boundary, as Chinese on a single line, is one segment.
 """
 
 import os
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from itertools import chain
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,16 @@ from tickfold.llm.arrays import (
     packed,
     unpacked,
 )
+from tickfold.llm.segment_cache import SegmentCache
 
 TOKEN_ID = np.dtype("<u4")
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 1 << 20
+
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF_CHARACTER = {chr(byte): byte for byte in _VISIBLE} | {
+    chr(code): byte for code, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)), 0x100)
+}
 
 _LIBRARY_BATCH_BYTES = 128 << 10
 _REMEMBERED_BYTES = 64 << 20
@@ -72,61 +81,119 @@ def _splits_alike(treat: Callable[[str], list], marks: bytes, before: bytes = b"
     return list(chain(*map(treat, segments.to_pylist()))) == treat(before.decode() + _PROBE)
 
 
-class _Tokenizers:
-    """A ``.json`` file. It may be split where its own pre-tokenizer splits."""
+def safe_marks(pre_tokens: Callable[[str], list], added: Iterable[str]) -> bytes:
+    """The characters that a pre-tokenizer splits in front of, and that no added token holds."""
+    held = "".join(added).encode()
+    return bytes(m for m in b" \n.," if m not in held and _splits_alike(pre_tokens, bytes([m])))
+
+
+def pre_tokenizer_of(library: tokenizers.Tokenizer) -> Callable[[str], list[str]]:
+    """A function that normalises a text and cuts it into the words that are encoded one by one."""
+    normalizer, splitter = library.normalizer, library.pre_tokenizer
+
+    def words(text: str) -> list[str]:
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
+    return words
+
+
+def entry_bytes(entry: str) -> bytes:
+    """What an entry of a byte-level vocabulary stands for."""
+    if all(character in BYTE_OF_CHARACTER for character in entry):
+        return bytes(map(BYTE_OF_CHARACTER.get, entry))
+    return entry.encode()
+
+
+class Model(Protocol):
+    """Encodes the segments of texts that were put behind ``before`` and split at ``marks``."""
+
+    marks: bytes
+    before: bytes
+
+    def encode(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, as one binary value."""
+
+
+def _in_batches(encode: Callable[[list[str]], list[list[int]]], segments: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.binary())]
+    for batch in by_bytes(segments, _LIBRARY_BATCH_BYTES):
+        lists = encode(segments[batch].to_numpy(zero_copy_only=False).tolist())
+        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
+        parts.append(packed(ids, bounds_of(np.fromiter(map(len, lists), np.int64))))
+    return pa.concat_arrays(parts)
+
+
+class TokenizersModel:
+    """A ``.json`` file. With ``plain``, the strings of special tokens are ordinary text."""
 
     before = b""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = tokenizers.Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
+        self._library.encode_special_tokens = plain
         added = self._library.get_added_tokens_decoder().values()
-        self.marks = bytes(
-            mark
-            for mark in b" \n.,"
-            if not any(token.rstrip or chr(mark) in token.content for token in added)
-            and _splits_alike(self._pre_tokens, bytes([mark]))
-        )
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
-        if normalizer is not None:
-            text = normalizer.normalize_str(text)
-        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+        marks = safe_marks(pre_tokenizer_of(self._library), (token.content for token in added))
+        self.marks = b"" if any(token.rstrip for token in added) else marks
+
+    def encode(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, as one binary value."""
+        encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
+        return _in_batches(lambda texts: [encoding.ids for encoding in encode(texts)], segments)
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
-        encodings = self._library.encode_batch_fast(segments, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def spellings(self) -> pa.Array:
+        """The bytes of each id of a byte-level vocabulary."""
+        entries = map(self._library.id_to_token, range(self._library.get_vocab_size()))
+        return pa.array([entry_bytes(entry or "") for entry in entries], pa.binary())
 
 
-class _SentencePiece:
+class SentencePieceModel:
     """A ``.model`` file. The blank that it puts before any input stands in for a segment's own."""
 
     before = b" "
 
     def __init__(self, path: str):
         self._library = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = self._library.id_to_piece(list(range(self._library.get_piece_size())))
-        spans_words = any(re.search("[^▁]▁", piece) for piece in pieces)
-        alike = _splits_alike(lambda text: self.encode([text])[0], b" ", self.before)
+        spans_words = any(re.search("[^▁]▁", piece) for piece in self._pieces())
+        alike = _splits_alike(lambda text: self._lists([text])[0], b" ", self.before)
         self.marks = b" " if alike and not spans_words else b""
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
+    def encode(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, as one binary value."""
+        return _in_batches(self._lists, segments)
+
+    def spellings(self) -> pa.Array:
+        """The bytes of each id: its piece with real blanks, or the one byte that it names."""
+        spelt = [
+            bytes.fromhex(piece[3:5]) if self._library.is_byte(n) else piece.replace("▁", " ")
+            for n, piece in enumerate(self._pieces())
+        ]
+        return pa.array(spelt, pa.binary())
+
+    def _pieces(self) -> list[str]:
+        return self._library.id_to_piece(list(range(self._library.get_piece_size())))
+
+    def _lists(self, segments: list[str]) -> list[list[int]]:
         return self._library.encode([segment[1:] for segment in segments], num_threads=1)
 
 
 class Encoder:
-    """Gives what the tokenizer's library gives for whole texts, without added special tokens.
+    """Gives what a model, or the library of a vocabulary file, gives for whole texts.
 
-    Null counts as empty text. A tokenizer that cannot be split gets its texts whole.
+    No special tokens are added, and null counts as empty text. A tokenizer that cannot be split
+    gets its texts whole.
     """
 
-    def __init__(self, path: str):
-        self._model = (_SentencePiece if path.endswith(".model") else _Tokenizers)(path)
-        self._segments, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+    def __init__(self, model: Model | str):
+        if isinstance(model, str):
+            model = (SentencePieceModel if model.endswith(".model") else TokenizersModel)(model)
+        self._model = model
+        self._cache = SegmentCache(model.encode, TOKEN_ID, _REMEMBERED_BYTES)
 
     def lengths(self, texts: Strings, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens in each text. Their ids are never put together."""
@@ -138,12 +205,14 @@ class Encoder:
             counts[batch] = np.diff(before[firsts])
         return counts
 
-    def ids(self, texts: Strings, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a batch of texts end to end, with ``end_id`` after each, and their bounds."""
+    def ids(self, texts: Strings, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a batch of texts end to end, any ``end_id`` after each, and their bounds."""
         segments, firsts = split_safely(texts, self._model.marks, self._model.before)
         parts = [ids.take(which) for ids, which in self._coded(segments, BATCH_BYTES)]
         ids, before = unpacked(pa.chunked_array(parts, pa.binary()), dtype=TOKEN_ID)
         bounds = before[firsts]
+        if end_id is None:
+            return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _coded(self, segments: pa.Array, batch_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -153,31 +222,10 @@ class Encoder:
         """
         for portion in balanced(byte_lengths(segments), 2 * batch_bytes):
             coded = segments[portion].dictionary_encode()
-            yield self._recall(coded.dictionary), coded.indices.to_numpy()
-
-    def _recall(self, distinct: pa.Array) -> pa.Array:
-        wanted_as = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[known]] = known
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._segments) + np.arange(len(new))
-
-        encoded = [self._encode(new[batch]) for batch in by_bytes(new, _LIBRARY_BATCH_BYTES)]
-        segments = pa.concat_arrays([self._segments, new])
-        ids = pa.concat_arrays([self._ids, *encoded])
-        answer = ids.take(places)
-        is_full = segments.nbytes + ids.nbytes > _REMEMBERED_BYTES
-        self._segments, self._ids = (distinct, answer) if is_full else (segments, ids)
-        return answer
-
-    def _encode(self, segments: pa.Array) -> pa.Array:
-        lists = self._model.encode(segments.to_numpy(zero_copy_only=False).tolist())
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-        return packed(ids, bounds_of(np.fromiter(map(len, lists), np.int64)))
+            yield self._cache.encode(coded.dictionary), coded.indices.to_numpy()
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The worker's encoder for a file that every executor has at this path."""
-    return Encoder(path)
+def encoder(*paths: str, model: Callable[..., Model] | None = None) -> Encoder:
+    """The worker's encoder for a file, or a ``model`` of files, that every executor has."""
+    return Encoder(model(*paths)) if model else Encoder(*paths)
