@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickfold.llm.alignment import MEASURES, align_tokenizers
+from tickfold.llm.bpe import decode_ids, encode_texts
+from tickfold.llm.filter_audit import audit_filters
 from tickfold.llm.jaccard import jaccard_components
 from tickfold.llm.kneser_ney import train_kneser_ney
 from tickfold.llm.language import identify_languages, train_language_filters
@@ -23,6 +26,7 @@ from tickfold.sources.files import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END_ID = 0
 TRAINING_MIXTURE = Mixture(budget=0.9, entropy=0.98, most_epochs=2)
@@ -95,6 +99,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five common filters removes from each language, in every order of the five."""
+    return audit_filters(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
+    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a digest of their groups."""
+    tokenizers = map(tokenizer_file, (COUNTING_TOKENIZER, PIECE_TOKENIZER))
+    alignment = align_tokenizers(read_table(spark, data_dir), *tokenizers)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return alignment.per_document(*MEASURES, digest.alias("groups_sha256"))
+
+
 def _checksums(lists: pa.Array) -> pa.Array:
     ids, bounds = lists.values.to_numpy().view(TOKEN_ID), lists.offsets.to_pylist()
     return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
