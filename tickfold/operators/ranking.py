@@ -1,6 +1,6 @@
-"""Row numbers by a range sort, which spreads a group of any size over many tasks."""
+"""Row numbers and running totals by a range sort, which spreads a group of any size over many tasks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.operators.scratch import Scratch
@@ -37,3 +37,22 @@ def ranked_within(scratch: Scratch, rows: DataFrame, group: str, *order: Column
     extents = [F.min("rank").alias("_first"), F.count(F.lit(1)).alias("group_rows")]
     placed = scratch.store(numbered.groupBy(group).agg(*extents)).look_up(numbered, [group])
     return placed.withColumn("rank", F.col("rank") - F.col("_first")).drop("_first")
+
+
+def running_total(
+    scratch: Scratch, rows: DataFrame, amount: str, *order: Column | str
+) -> DataFrame:
+    """The rows with the ``total`` of an integer column up to and including them, in the order.
+
+    Each range is added up on its own. Only its sum is collected, and carried into the later ones.
+    """
+    in_ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    stored = scratch.store(in_ranges).frame
+    carries, before = [], 0
+    for number, own in sorted(stored.groupBy("_range").sum(amount).collect()):
+        carries.append((number, before))
+        before += own
+    carries = F.broadcast(local_frame(rows.sparkSession, carries, "_range int, _carry bigint"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_carry") + F.sum(amount).over(so_far)
+    return stored.join(carries, "_range").withColumn("total", total).drop("_range", "_carry")
