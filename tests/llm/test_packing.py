@@ -1,9 +1,10 @@
-"""Packing: an exact round trip, and the number of sequences against sequential best fit."""
+"""Packing: an exact round trip, and the placements against rounds played piece by piece."""
 
 import random
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, count
+from math import ceil
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ import pytest
 from tests.llm.corpus import awkward_rows, documents, with_clashes
 from tests.llm.test_token_counts import library
 from tests.support import bag
-from tickfold.llm.packing import assemble_sequences, pack_documents, place_pieces
+from tickfold.llm.best_fit import place_pieces
+from tickfold.llm.packing import assemble_sequences, pack_documents
 from tickfold.llm.tokenizer import TOKEN_ID, tokenizer_file
 from tickfold.sources.frames import local_frame
 
@@ -35,6 +37,30 @@ def best_fit_decreasing(lengths, capacity):
     return len(gaps)
 
 
+def played_rounds(lengths, capacity):
+    """The sequence and offset of each piece, when the pieces of a round choose one by one."""
+    places = {item: (item, 0) for item, size in enumerate(lengths) if 2 * size > capacity}
+    room, new_ids = {item: capacity - lengths[item] for item in places}, count(len(lengths))
+    while waiting := sorted({*range(len(lengths))} - {*places}, key=lambda n: (-lengths[n], n)):
+        sizes = [lengths[item] for item in waiting]
+        lacking = max(
+            sum(s for s in sizes if s >= least) - sum(r for r in room.values() if r >= least)
+            for least in set(sizes)
+        )
+        room |= {next(new_ids): capacity for _ in range(ceil(lacking / capacity))}
+        gaps = sorted((size, key) for key, size in room.items() if size >= sizes[-1])
+        most = ceil(len(waiting) / len(gaps))
+        seats = [gap for gap in gaps for _ in range(max(1, min(most, gap[0] // sizes[0])))]
+        won = {}
+        for item, size in zip(waiting, sizes):
+            if (successor := bisect_left(seats, (size,))) < len(seats):
+                won[item] = seats.pop(successor)[1]
+        for item, key in sorted(won.items()):
+            places[item] = key, capacity - room[key]
+            room[key] -= lengths[item]
+    return places
+
+
 def pieces_of(spark, lengths):
     rows = [(number, number, 0, length) for number, length in enumerate(lengths)]
     return local_frame(spark, rows, "row bigint, doc_id bigint, piece int, length bigint")
@@ -44,7 +70,7 @@ def test_every_id_is_packed_once_and_only_long_documents_are_cut(spark):
     rows, path = awkward_rows(), tokenizer_file("word_bpe_49k.json")
     docs = with_clashes(documents(spark, rows), "piece", "length", "item", "sequence_id")
 
-    packed = pack_documents(docs, path, end_id=0, capacity=512, lane_rows=100)
+    packed = pack_documents(docs, path, end_id=0, capacity=512)
 
     expected = Counter()
     for key, text in rows:
@@ -71,21 +97,33 @@ def test_every_id_is_packed_once_and_only_long_documents_are_cut(spark):
     ],
     ids=["uniform", "long tail", "all over a third", "all tiny"],
 )
-def test_lanes_need_hardly_more_sequences_than_sequential_best_fit(spark, draw):
+def test_rounds_across_ranges_need_hardly_more_than_sequential_best_fit(spark, settings, draw):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rng = random.Random(1)
     lengths = [draw(rng) for _ in range(6000)]
     pieces = pieces_of(spark, lengths)
 
-    placed = place_pieces(pieces, 200, lane_rows=1500).join(pieces, "row").collect()
+    placed = place_pieces(pieces, 200).join(pieces, "row").collect()
 
     assert sorted(piece.doc_id for piece in placed) == list(range(6000))
+    assert {p.doc_id: (p.sequence_id, p.offset) for p in placed} == played_rounds(lengths, 200)
     assert len(sequences_of(placed, 200)) <= 1.002 * best_fit_decreasing(lengths, 200) + 1
 
 
 def test_the_packing_does_not_depend_on_the_partitioning(spark):
     pieces = pieces_of(spark, [1 + n * 7 % 40 for n in range(300)])
 
-    assert bag(place_pieces(pieces, 64, 100)) == bag(place_pieces(pieces.repartition(5), 64, 100))
+    assert bag(place_pieces(pieces, 64)) == bag(place_pieces(pieces.repartition(5), 64))
+
+
+def test_the_uses_of_a_document_lie_in_different_sequences(spark):
+    rows = [(key, "word " * (key % 9)) for key in range(90) for _ in range(1 + key % 3)]
+    path = tokenizer_file("word_bpe_49k.json")
+
+    placed = pack_documents(documents(spark, rows), path, 0, capacity=64, most_uses=3).collect()
+
+    assert len({(piece.doc_id, piece.sequence_id) for piece in placed}) == len(rows)
+    assert len(sequences_of(placed, 64)) < sum(piece.length for piece in placed) / 64 + 3
 
 
 def test_no_documents_give_no_pieces(spark):

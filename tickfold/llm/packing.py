@@ -1,81 +1,47 @@
-"""Best-fit packing of documents into training sequences, in bulk-synchronous passes.
+"""Cut documents into pieces of token ids, and pack those into training sequences."""
 
-In each pass the waiting pieces and the gaps of the open sequences are range-sorted by size and
-dealt by rank into *lanes*. Every lane thus sees the same mix of sizes, and rank alone decides who
-may claim a gap. One task sweeps each lane from its longest piece down, giving every piece its
-successor among the gaps: the smallest one that holds it. A lane opens no more sequences than its
-tokens can fill. Then the gaps are updated, and the pieces left over meet those of all lanes.
-"""
-
-from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.llm.arrays import bounds_of, by_bytes, owners, packed
-from tickfold.llm.blocks import Blocks, table_maker
-from tickfold.llm.staging import Steps
+from tickfold.llm.best_fit import place_pieces
+from tickfold.llm.blocks import Block, Blocks
 from tickfold.llm.tokenizer import BATCH_BYTES, encoder
-from tickfold.operators.ranking import ranked
-from tickfold.operators.scratch import Stored
-from tickfold.sources.frames import stack
-
-# A row with an item and a sequence is a placed piece, one with only an item a waiting piece, and
-# one with only a sequence its gap. ``size`` is the piece's length or the gap's.
-_STATE = "item bigint, sequence_id bigint, size bigint, offset bigint"
 
 # The pieces wait in blocks, with their ids in the place of a text, while only lengths move.
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, text binary"
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, lane_rows: int = 1 << 16
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, most_uses: int = 1
 ) -> DataFrame:
     """Encode the documents, each closed by ``end_id``, and pack them into few sequences.
 
     Only a document longer than ``capacity`` is cut: into full pieces and a shorter last one. Each
     piece comes back with ``doc_id``, ``piece``, ``start`` (its document's ids before it),
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and its ``offset`` there.
-    No task holds more than ``lane_rows`` pieces and as many gaps.
 
     A null or empty text is just the end id. Repeated rows and rows without an id are all packed,
-    and equal lengths are taken by ``doc_id``. Other columns are ignored. No documents, no rows.
+    and up to ``most_uses`` repeats of a row never have the same piece in one sequence. Equal
+    lengths are taken by ``doc_id``. Other columns are ignored. No documents give no rows.
     """
-    if capacity < 1 or lane_rows < 1:
-        raise ValueError("capacity and lane_rows must be positive")
+    if capacity < 1 or most_uses < 1:
+        raise ValueError("capacity and most_uses must be positive")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").toDF("doc_id", "text")
     cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
     blocks = Blocks(texts, _BLOCK_BYTES, derive=(cut, T.StructType.fromDDL(_PIECES)))
-    lengths = blocks.map(
-        lambda block: [block.rows, *block.table.select(["doc_id", "piece", "length"]).columns],
-        "row bigint, doc_id bigint, piece int, length bigint",
-    )
-    placed = blocks.annotated(place_pieces(lengths, capacity, lane_rows))
+    lengths = blocks.map(_lengths, "row bigint, doc_id bigint, piece int, length bigint")
+    placed = blocks.annotated(place_pieces(lengths, capacity, lots=most_uses))
     return placed.withColumnRenamed("text", "ids")
 
 
-def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int) -> DataFrame:
-    """The ``sequence_id`` and ``offset`` of each ``row``, from its ``length`` alone.
-
-    ``doc_id`` and ``piece`` break ties. No length may exceed the capacity.
-    """
-    with Steps(pieces.sparkSession, "packing") as steps:
-        stored = steps.store(pieces)
-        # From here on a piece goes by its first rank, which does not depend on how it was read.
-        first = ranked(steps, stored.frame, F.desc("length"), "doc_id", "piece")
-        waiting = first.selectExpr("rank AS item", "length AS size", "rank")
-        placed = stack(_passes(steps, waiting, stored.rows, capacity, lane_rows))
-        placed = placed.withColumnRenamed("item", "rank").join(first.hint("merge"), "rank")
-        places = placed.select("row", "sequence_id", "offset")
-        return Steps(pieces.sparkSession, "places").store(places).frame
-
-
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Packed pieces as one row per sequence, with its ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
@@ -85,67 +51,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _passes(
-    steps: Steps, waiting: DataFrame, count: int, capacity: int, lane_rows: int
-) -> Iterator[DataFrame]:
-    """The pieces that each pass places. Every lane places some, so the passes end."""
-    as_table = table_maker(_STATE)
-    is_gap, is_waiting = F.col("item").isNull(), F.col("sequence_id").isNull()
-    gaps = waiting.select(F.col("item").alias("sequence_id"), "size", "rank").limit(0)
-
-    def swept(dealt: DataFrame, lanes: int) -> Stored:
-        state = dealt.groupBy((F.col("rank") % lanes).alias("lane")).applyInArrow(
-            lambda lane: as_table(_sweep(lane, capacity, is_last=lanes == 1)), _STATE
-        )
-        least = F.min(F.when(is_waiting, F.col("size")))
-        return steps.store(state, {"waiting": F.count_if(is_waiting), "least": least})
-
-    while True:
-        lanes = max(1, -(-count // lane_rows))
-        # Beyond these largest gaps, which outnumber the pieces, the rest wait for a later pass.
-        is_dealt = F.col("rank") < lanes * lane_rows
-        state = swept(stack([waiting, gaps.where(is_dealt)]), lanes)
-        yield state.frame.where(~is_gap & ~is_waiting).drop("size")
-        if not (count := state.tallies["waiting"]):
-            return
-        gaps = stack([state.frame.where(is_gap), gaps.where(~is_dealt)])
-        gaps = gaps.where(F.col("size") >= state.tallies["least"]).select("sequence_id", "size")
-        gaps = ranked(steps, gaps, F.desc("size"), "sequence_id")
-        waiting = state.frame.where(is_waiting).select("item", "size")
-        waiting = ranked(steps, waiting, F.desc("size"), "item")
-
-
-def _sweep(lane: pa.Table, capacity: int, is_last: bool) -> list:
-    """Best fit within one lane. A new sequence takes the number of the piece that opens it."""
-    rows = zip(*lane.sort_by("rank").select(["item", "sequence_id", "size"]).to_pydict().values())
-    pieces, gaps = [], []
-    for item, sequence, size in rows:
-        if item is None:
-            gaps.append((size, sequence))
-        else:
-            pieces.append((size, item))
-    gaps.sort()
-    excess = sum(size for size, _ in pieces) - sum(size for size, _ in gaps)
-    openings = len(pieces) if is_last else max(1, excess // capacity)
-
-    state = []
-    for size, item in pieces:
-        successor = bisect_left(gaps, (size,))
-        if successor < len(gaps):
-            room, sequence = gaps.pop(successor)
-        elif openings:
-            room, sequence, openings = capacity, item, openings - 1
-        elif 2 * size > capacity:
-            # No two such pieces can share a sequence, so waiting would gain nothing.
-            room, sequence = capacity, item
-        else:
-            state.append((item, None, size, None))
-            continue
-        state.append((item, sequence, size, capacity - room))
-        if room > size:
-            insort(gaps, (room - size, sequence))
-    state += [(None, sequence, room, None) for room, sequence in gaps]
-    return [pa.array(column, pa.int64()) for column in zip(*state)]
+def training_position(seed: int = 0) -> Column:
+    """Where a ``sequence_id`` comes in training, from 0 to 1.
+
+    The order is a shuffle, so that every stretch of it has the same mix of sources and lengths.
+    """
+    return (F.xxhash64(F.lit(seed), "sequence_id") / 2.0**64 + 0.5).alias("training_position")
+
+
+def _lengths(block: Block) -> list:
+    # All pieces are stored by now, so the worker can let go of its tokenizer.
+    encoder.cache_clear()
+    return [block.rows, *block.table.select(["doc_id", "piece", "length"]).columns]
 
 
 def _cut(
