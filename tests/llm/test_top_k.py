@@ -48,7 +48,6 @@ def test_unusable_vectors_take_no_part_and_odd_ones_do(spark):
         (7, [1.0, None]),
         (8, [math.nan, 1.0]),
         (9, [-math.inf]),
-        (10, [1e300]),
         (None, [5.0, 5.0]),
     ]
     frame = local_frame(spark, [*usable, *unusable, usable[0], (2, [1.0])], SCHEMA)
@@ -57,6 +56,22 @@ def test_unusable_vectors_take_no_part_and_odd_ones_do(spark):
     assert bag(top_inner_products(frame, frame, 20)) == brute_force(usable, range(1, 6), 20, 1)
 
 
+@pytest.mark.parametrize("large", [1e8, 1e30, 1e300])
+def test_large_vectors_take_part_with_exact_scores(spark, large):
+    vectors = [(1, [large, large, 1.0]), (2, [large, -large, 2.0]), (3, [0.0, 0.0, 3.0])]
+    vectors += [(4, [-large, -large, 0.0]), (5, [0.0, 0.0, -1e9])]
+    frame = local_frame(spark, vectors, SCHEMA)
+
+    assert bag(top_inner_products(frame, frame, 3, 64)) == brute_force(vectors, range(1, 6), 3, 64)
+
+
+def test_a_score_that_cannot_be_returned_fails_the_job(spark):
+    frame = local_frame(spark, [(1, [1e10]), (2, [1e10]), (3, [1.0])], SCHEMA)
+
+    with pytest.raises(Exception, match="score of 1 and 2 does not fit"):
+        top_inner_products(frame.where("vec_id = 1"), frame, 1).collect()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one, none = local_frame(spark, [(1, [1.0])], SCHEMA), local_frame(spark, [], SCHEMA)
 

@@ -1,38 +1,49 @@
 """Exact top-k search by inner product, with branch and bound over a vertical layout.
 
 Queries and candidates are dealt into blocks, and a task takes one block of each. It holds its
-candidates dimension by dimension, and adds up scores a few dimensions at a time. What the other
-dimensions can still add is at most the product of the two remaining norms, so candidates that can
-no longer reach the k-th best score are dropped, and the survivors are moved together.
+candidates dimension by dimension, and adds up the scores of a group of queries a few dimensions at
+a time. What the other dimensions can still add is at most the product of the two remaining norms.
+Pairs that can no longer reach their query's k-th best score are dropped, and once the survivors
+are few, they are moved together and carried on alone.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.llm import arrays
 from tickfold.llm.blocks import table_maker
 from tickfold.llm.staging import Steps, ship_package
 
-# Below this squared norm every inner product fits a 64-bit integer.
-_LARGEST_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
 _EXACT_IN_DOUBLES = 2.0**52
-_DIMENSION_BLOCKS = 4
+_DIMENSION_BLOCKS = 8
+_GROUP_QUERIES = 32
+
+# A pair on its own costs about as much as this many in a matrix product.
+_COMPACTING_RATIO = 16
+
+# Remaining norms are raised by this share of the whole norm, which outweighs any rounding.
+_SLACK = 1e-5
 
 
 def quantized(vectors: DataFrame, scale: float) -> DataFrame:
-    """Rows of ``vec_id`` and ``embedding`` with every component x as the integer floor(scale * x).
+    """Rows of ``vec_id`` and ``embedding`` with every component x as floor(scale * x).
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component,
-    and vectors so large that their squared norm would not fit 64 bits.
+    These are whole numbers of any size, held as doubles. Left out are rows without an id, null
+    vectors, and those with a component that is null or, times ``scale``, not finite.
     """
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < _EXACT_IN_DOUBLES, F.floor(x).cast("double")).otherwise(x)
+
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    is_finite = F.forall(scaled, lambda x: F.abs(x) < 2.0**32)
-    whole = F.when(is_finite, F.transform(scaled, lambda x: F.floor(x)))
-    rows = vectors.select(F.col("vec_id").cast("bigint"), whole).toDF("vec_id", "embedding")
-    mass = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (mass < _LARGEST_SQUARED_NORM))
+    is_usable = F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < math.inf)
+    columns = F.col("vec_id").cast("bigint"), F.transform(scaled, whole)
+    return vectors.where(is_usable).select(*columns).toDF("vec_id", "embedding")
 
 
 def top_inner_products(
@@ -51,6 +62,8 @@ def top_inner_products(
 
     A shorter vector counts as filled up with zeros. An id that occurs twice counts once, with its
     greatest vector. Other columns are ignored. With fewer candidates, a query has fewer rows.
+    Large vectors take part like any others; the job fails only if a score that it has to return
+    does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -71,71 +84,106 @@ def top_inner_products(
     tiles = asking.select("*", every_candidate_block).groupBy(*tile)
     tiles = tiles.cogroup(offered.select("*", every_query_block).groupBy(*tile))
 
-    schema = "query_id bigint, vec_id bigint, score bigint"
+    schema = "query_id bigint, vec_id bigint, score bigint, overflow bigint"
     as_table = table_maker(schema)
     found = tiles.applyInArrow(lambda left, right: as_table(_search(left, right, k)), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    failure = F.format_string("The score of %d and %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") != 0, F.raise_error(failure)).otherwise(F.col("score"))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class _Columns:
-    """Candidates by ascending id, as blocks of dimensions with the norm that lies behind each."""
+    """Vectors as blocks of dimensions, with the norm that lies behind each block."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids = ids
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
         self.blocks = np.array_split(np.ascontiguousarray(vectors.T), _DIMENSION_BLOCKS)
-        self.remaining = _remaining_norms(self.blocks)
-
-    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k``, best first."""
-        parts = np.array_split(query, _DIMENSION_BLOCKS)
-        remaining = _remaining_norms(parts)
-        alive, scores = np.arange(len(self.ids)), np.zeros(len(self.ids), query.dtype)
-        for step, (part, block) in enumerate(zip(parts, self.blocks)):
-            scores += part @ (block if len(alive) == len(self.ids) else block[:, alive])
-            if len(alive) <= k:
-                continue
-            # The leaders so far are scored in full: the final k-th best is at least their least.
-            leaders = np.argpartition(scores, -k)[-k:]
-            rest = zip(parts[step + 1 :], self.blocks[step + 1 :])
-            floor = (scores[leaders] + sum(q @ b[:, alive[leaders]] for q, b in rest)).min()
-            reach = remaining[step] * self.remaining[step][alive]
-            survives = scores + reach + 1e-9 * (reach + abs(floor)) >= floor
-            if np.count_nonzero(survives) < len(alive) / 2:
-                alive, scores = alive[survives], scores[survives]
-        order = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[alive[order]], scores[order].astype(np.int64)
-
-
-def _remaining_norms(blocks: list[np.ndarray]) -> np.ndarray:
-    masses = np.array([np.square(block, dtype=np.float64).sum(axis=0) for block in blocks])
-    behind = np.concatenate([masses[1:], np.zeros_like(masses[:1])])
-    return np.sqrt(np.cumsum(behind[::-1], axis=0)[::-1])
+        masses = [np.square(block).sum(axis=0) for block in reversed(self.blocks)]
+        self.norms, *behind = np.sqrt(np.cumsum([np.zeros(len(vectors)), *masses], axis=0))[::-1]
+        self.remaining = np.array(behind) + _SLACK * self.norms
+
+
+def _contenders(queries: _Columns, offered: _Columns, k: int) -> tuple[np.ndarray, ...]:
+    """The pairs that may be among their query's best ``k``: query, candidate and score."""
+    scores = np.zeros((len(queries.norms), len(offered.norms)))
+    floors, steps = np.full(len(scores), -np.inf), iter(range(_DIMENSION_BLOCKS))
+    for step in steps:
+        scores += queries.blocks[step].T @ offered.blocks[step]
+        floors = np.fmax(floors, _floors(queries, offered, scores, k))
+        reach = scores + np.outer(queries.remaining[step], offered.remaining[step])
+        survives = ~(reach < floors[:, None])
+        if np.count_nonzero(survives) * _COMPACTING_RATIO < survives.size:
+            break
+    (asking, found), scores = np.nonzero(survives), scores[survives]
+    for step in steps:
+        scores += (queries.blocks[step][:, asking] * offered.blocks[step][:, found]).sum(axis=0)
+        reach = scores + queries.remaining[step][asking] * offered.remaining[step][found]
+        survives = ~(reach < floors[asking])
+        asking, found, scores = asking[survives], found[survives], scores[survives]
+    return asking, found, scores
+
+
+def _floors(queries: _Columns, offered: _Columns, scores: np.ndarray, k: int) -> np.ndarray:
+    """For each query a score that ``k`` candidates reach, from leaders that are scored in full."""
+    stripes = min(4 * k, scores.shape[1])
+    if stripes < k:
+        return np.full(len(scores), -np.inf)
+    width = scores.shape[1] // stripes
+    striped = scores[:, : stripes * width].reshape(-1, stripes, width)
+    leaders = striped.argmax(axis=2) + width * np.arange(stripes)
+    full = np.einsum("qd,qld->ql", queries.vectors, offered.vectors[leaders])
+    doubt = queries.remaining[-1][:, None] * offered.remaining[-1][leaders]
+    return np.sort(np.fmax(full - doubt, -np.inf))[:, -k]
+
+
+def _exact(
+    queries: _Columns, offered: _Columns, asking: np.ndarray, found: np.ndarray, scores: np.ndarray
+) -> np.ndarray:
+    """The scores as integers. Those that doubles may have rounded are worked out again."""
+    is_exact = queries.norms[asking] * offered.norms[found] < _EXACT_IN_DOUBLES
+    whole = np.where(is_exact, scores, 0).astype(np.int64)
+    whole = whole if is_exact.all() else whole.astype(object)
+    for pair in np.flatnonzero(~is_exact):
+        both = zip(queries.vectors[asking[pair]], offered.vectors[found[pair]])
+        whole[pair] = sum(int(a) * int(b) for a, b in both)
+    return whole
 
 
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> list:
+    """Each query's best. A score beyond 64 bits is clipped, with the sign of what it lost."""
     if not len(queries) or not len(candidates):
         return []
     candidates = candidates.sort_by("vec_id")
+    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     both = queries["embedding"].chunks + candidates["embedding"].chunks
-    vectors = _matrix(pa.chunked_array(both))
-    masses = np.square(vectors, dtype=np.float64)
-    if masses.sum(axis=1).max() < _EXACT_IN_DOUBLES:
-        vectors = vectors.astype(np.float64)
-    # The heaviest dimensions come first, which leaves the least in doubt.
-    vectors = vectors[:, np.argsort(-masses.sum(axis=0))]
-    columns = _Columns(candidates["vec_id"].to_numpy(), vectors[len(queries) :])
-
-    found = []
-    for query_id, query in zip(queries["vec_id"].to_numpy(), vectors):
-        ids, scores = columns.best(query, k + 1)
-        others = np.flatnonzero(ids != query_id)[:k]
-        found.append([np.full(len(others), query_id), ids[others], scores[others]])
-    return [np.concatenate(column) for column in zip(*found)]
+    vectors, results = _matrix(pa.chunked_array(both)), []
+    with np.errstate(over="ignore", invalid="ignore"):
+        # The heaviest dimensions come first, which leaves the least in doubt.
+        vectors = vectors[:, np.argsort(-np.square(vectors).sum(axis=0))]
+        offered = _Columns(vectors[len(queries) :])
+        for group in arrays.balanced(np.ones(len(queries), np.int64), _GROUP_QUERIES):
+            own = _Columns(vectors[group])
+            asking, found, rough = _contenders(own, offered, k + 1)
+            scores = _exact(own, offered, asking, found, rough)
+            results.append(_best(query_ids[group][asking], ids[found], scores, k))
+    return [np.concatenate(column) for column in zip(*results)]
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list:
+    order = np.argsort(-scores, kind="stable")
+    order = order[np.argsort(query_ids[order], kind="stable")]
+    order = order[query_ids[order] != ids[order]]
+    bounds = arrays.runs(query_ids[order])
+    best = order[arrays.ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
+    clipped = np.clip(scores[best], -(2**63), 2**63 - 1)
+    signs = np.sign(scores[best] - clipped)
+    return [query_ids[best], ids[best], clipped.astype(np.int64), signs.astype(np.int64)]
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     sizes = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max()), np.int64)
+    matrix = np.zeros((len(sizes), sizes.max()))
     matrix[np.arange(sizes.max()) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
