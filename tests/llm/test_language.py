@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy, and the filters against exact sets."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -88,6 +89,32 @@ def test_filters_grow_to_hold_all_grams_of_a_rich_language(spark):
     assert model.false_positive_rates.max() < 0.02
 
 
+def test_wrong_labels_do_no_harm_and_predictions_equal_those_of_exact_sets(spark):
+    rng = random.Random(7)
+    rows = labelled(8, 3000, 200)
+    rows = [(n, text, own if n % 50 else rng.choice(list(SYLLABLES))) for n, text, own in rows]
+    unseen = [*labelled(9, 200, 4), (900, "語語語", "en")] * 2
+    model = train_language_filters(documents(spark, rows))
+
+    predicted = identify_languages(documents(spark, unseen), model).collect()
+
+    counts = {lang: Counter() for lang in model.languages}
+    for _, text, lang in rows:
+        counts[lang].update(grams_of(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def score(text, lang):
+        rates = [{n: counts[n][gram] / totals[n] for n in counts} for gram in grams_of(text)]
+        known = [rate for rate in rates if rate[lang]]
+        return (len(known) + sum(8 * r[lang] >= max(r.values()) for r in known)) / 2 / len(rates)
+
+    assert len(predicted) == len(unseen)
+    for row in predicted:
+        best = max(counts, key=lambda lang: (score(row.text, lang), totals[lang]))
+        assert row.lang_pred == best == row.lang
+        assert row.score == pytest.approx(score(row.text, best), abs=1e-4)
+
+
 def test_without_training_text_everything_is_undetermined(spark, filters):
     untrained = train_language_filters(documents(spark, []))
 

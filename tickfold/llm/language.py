@@ -1,8 +1,11 @@
 """Language identification with bit-sliced Bloom filters of byte n-grams.
 
 Each language has a Bloom filter of all its n-grams. All filters share their hash functions
-and lie side by side, a bit per language in every slot, so that one probe returns the mask of all
+and lie side by side, a bit per filter in every slot, so that one probe returns the mask of all
 languages that know an n-gram. The language that knows most of a text's n-grams wins.
+
+In a large corpus, a few wrong labels teach every language the n-grams of all others. So each also
+has a filter of its *characteristic* n-grams: those that no other language uses far more often.
 """
 
 from collections.abc import Iterator
@@ -12,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import Strings, byte_grams, mixed, owners, unpacked
@@ -21,6 +24,10 @@ from tickfold.sources.frames import local_frame
 
 UNDETERMINED = "und"
 
+# Language n has filter 2n for all its n-grams, and filter 2n + 1 for the characteristic ones.
+_FILTERS_EACH = 2
+_FAR_MORE_OFTEN = 8
+
 _MOST_FILTER_BYTES = 256 << 20
 _LEAST_SLOTS = 1 << 21
 _SLOTS_PER_GRAM = 16
@@ -32,7 +39,7 @@ _MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bito
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """A trained model. Language ``n`` has bit ``n % 8`` of every slot in row ``n // 8``."""
+    """A trained model. Filter ``n`` has bit ``n % 8`` of every slot in row ``n // 8``."""
 
     languages: list[str]
     masks: np.ndarray
@@ -41,6 +48,14 @@ class LanguageFilters:
 
     def coverage(self, texts: Strings) -> np.ndarray:
         """For each text and language, the share of the text's n-grams that the language knows."""
+        return self._shares(texts)[:, ::_FILTERS_EACH]
+
+    def scores(self, texts: Strings) -> np.ndarray:
+        """For each text and language, the mean of the shares that its two filters hold."""
+        by_language = len(texts), len(self.languages), _FILTERS_EACH
+        return self._shares(texts).reshape(by_language).mean(axis=2)
+
+    def _shares(self, texts: Strings) -> np.ndarray:
         data, bounds = _framed(texts, self.gram_bytes)
         hits = np.zeros((len(texts), len(self.masks), 8))
         for grams, touched, cuts in byte_grams(data, bounds, self.gram_bytes, _PROBING_STRIDE):
@@ -50,7 +65,7 @@ class LanguageFilters:
                 found = (slots[first] & slots[second]) * whole
                 seen = np.bincount(cells + found, minlength=256 * (len(cuts) - 1))
                 hits[touched, row] += seen.reshape(-1, 256) @ _MASK_BITS
-        hits = hits.reshape(len(texts), 8 * len(self.masks))[:, : len(self.languages)]
+        hits = hits.reshape(len(texts), 8 * len(self.masks))[:, : len(self.false_positive_rates)]
         shares = hits / np.maximum(np.diff(bounds) - self.gram_bytes, 1)[:, None]
         by_chance = self.false_positive_rates
         return np.clip((shares - by_chance) / np.maximum(1 - by_chance, 1e-9), 0, 1)
@@ -77,29 +92,32 @@ def train_language_filters(
     with Steps(spark, "languages") as steps:
         counts = steps.store(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
         least_slots = slots or _LEAST_SLOTS
-        most_languages = _MOST_FILTER_BYTES // least_slots * 8
+        most_languages = _MOST_FILTER_BYTES // least_slots * 8 // _FILTERS_EACH
         sizes = [F.sum("count").alias("total"), F.count("*").alias("grams")]
         totals = counts.frame.groupBy("lang").agg(*sizes)
         totals = totals.orderBy(F.desc("total"), "lang").take(most_languages + 1)
         if len(totals) > most_languages:
             raise ValueError(f"{least_slots} slots leave room for {most_languages} languages only")
 
-        languages, rows = [total.lang for total in totals], -(-len(totals) // 8)
+        languages, filters = [total.lang for total in totals], _FILTERS_EACH * len(totals)
+        rows = -(-filters // 8)
         wanted = max([least_slots, *(_SLOTS_PER_GRAM * total.grams for total in totals)])
         slots = slots or min(wanted, _MOST_FILTER_BYTES // max(rows, 1))
-        numbers = local_frame(spark, list(enumerate(languages)), "number bigint, lang string")
-        masks = _filled_masks(counts.frame.join(F.broadcast(numbers), "lang"), rows, slots)
+        firsts = [(_FILTERS_EACH * n, own.lang, own.total) for n, own in enumerate(totals)]
+        firsts = local_frame(spark, firsts, "first bigint, lang string, total bigint")
+        masks = _filled_masks(_filed(counts.frame.join(F.broadcast(firsts), "lang")), rows, slots)
 
-    fills = [np.count_nonzero(masks[n // 8] & 1 << n % 8) / slots for n in range(len(totals))]
+    fills = [np.count_nonzero(masks[n // 8] & 1 << n % 8) / slots for n in range(filters)]
     return LanguageFilters(languages, masks, gram_bytes, np.square(fills))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and ``score``, from each whole text alone and without a shuffle.
 
-    The score is the share of the text's n-grams that the language knows, less what its filter
+    The score is the mean share of the text's n-grams in the language's two filters, less what they
     would claim by chance. Ties go to the language with more training text. A text that is null or
-    has no letter is ``und`` with score 0, as is every text if no language was learnt.
+    has no letter is ``und`` with score 0, as is every text if no language was learnt. Every row
+    gives one row, repeated ones too.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
@@ -108,7 +126,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def best_language(texts: pa.Array) -> pa.Array:
         model = shared.value
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        coverage = np.pad(model.coverage(texts), [(0, 0), (0, 1)])
+        coverage = np.pad(model.scores(texts), [(0, 0), (0, 1)])
         coverage[~has_letter.to_numpy(zero_copy_only=False), :-1] = -1
         names = pa.array([*model.languages, UNDETERMINED]).take(coverage.argmax(axis=1))
         return pa.StructArray.from_arrays([names, coverage.max(axis=1)], ["lang", "score"])
@@ -144,6 +162,15 @@ def _count_grams(batches: Iterator[pa.RecordBatch], gram_bytes: int) -> Iterator
                 yield pa.record_batch(columns).filter(_within_text(distinct.to_numpy(), gram_bytes))
 
 
+def _filed(counts: DataFrame) -> DataFrame:
+    """Each counted n-gram with the ``number`` of every filter that it belongs in."""
+    rate = F.col("count") / F.col("total")
+    # An n-gram has one row per language, which bounds the window.
+    is_characteristic = rate * _FAR_MORE_OFTEN >= F.max(rate).over(Window.partitionBy("gram"))
+    rows = counts.withColumn("last", F.col("first") + is_characteristic.cast("int"))
+    return rows.select("gram", F.explode(F.sequence("first", "last")).alias("number"))
+
+
 def _filled_masks(grams: DataFrame, rows: int, slots: int) -> np.ndarray:
     """The filters of all n-grams. Spark merges the bits of each slot, and tasks pack the pages."""
     bits = grams.select("number", "gram").mapInArrow(
