@@ -2,14 +2,16 @@
 
 import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import awkward_rows, documents, with_clashes, words_of
 from tests.support import bag
-from tickfold.llm.mixing import Mixture, mix_sources
+from tickfold.llm.mixing import Mixture, estimated_tokens, mix_sources
 
 TOTALS = [9000, 600, 600, 150]
 SIZES = list(Counter(TOTALS).items())
@@ -25,6 +27,54 @@ def skewed_rows():
     return [(n, "word " * rng.randint(1, 20), "en", source) for n, source in enumerate(sources)]
 
 
+def spark_hash(*parts):
+    """Spark's ``xxhash64`` of values that are given as their bytes."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - (value >> 63 << 64)
+
+
+def plain_mix(rows, mixture, block_tokens):
+    """Each use of a document, found by walking through every source until its budget is spent."""
+    seed, sources, uses = struct.pack("<i", 0), defaultdict(list), {}
+    for key, text, _, source in rows:
+        draw = spark_hash(seed, struct.pack("<q", key), text.encode())
+        name = b"" if source is None else f"={source}".encode()
+        sources[name].append((draw, key, len(text.split())))
+    totals = [sum(size for *_, size in docs) for docs in sources.values()]
+    weights = weights_of(totals, mixture.exponent([(total, 1) for total in totals]))
+    for (name, docs), total, weight in zip(sources.items(), totals, weights):
+        budget, spent = round(weight * mixture.budget * sum(totals)), 0
+        blocks = [struct.pack("<q", draw % math.ceil(total / block_tokens)) for draw, *_ in docs]
+        for epoch in range(math.ceil(budget / total)):
+            slots = [spark_hash(seed, name, struct.pack("<i", epoch), block) for block in blocks]
+            for _, (_, key, size) in sorted(zip(slots, docs)):
+                if spent + size / 2 < budget:
+                    uses[key, epoch] = (spent + size / 2) / budget
+                spent += size
+    return uses
+
+
+def test_the_mix_equals_a_plain_walk_through_each_source(spark):
+    rows, mixture = skewed_rows(), Mixture(entropy=0, most_epochs=6, levelling=0.5)
+
+    mix = mix_sources(documents(spark, rows), mixture, block_tokens=100).collect()
+
+    found = {(row.doc_id, row.epoch): row.mix_position for row in mix}
+    assert len(found) == len(mix) and found == pytest.approx(plain_mix(rows, mixture, 100))
+
+
+def test_levelling_binds_on_sources_that_are_nearly_even():
+    assert Mixture(levelling=0.75).exponent([(100, 9), (105, 9)]) == pytest.approx(0.5, abs=0.01)
+
+
+def test_text_without_blanks_is_weighed_by_its_bytes(spark):
+    docs = documents(spark, [(1, "語" * 400), (2, "a b c"), (3, ""), (4, None)])
+
+    assert bag(docs.select(estimated_tokens())) == {(300,): 1, (3,): 1, (0,): 1, (None,): 1}
+
+
 def test_the_exponent_meets_the_entropy_target():
     weights = weights_of(TOTALS, Mixture(entropy=0.8, most_epochs=100).exponent(SIZES))
 

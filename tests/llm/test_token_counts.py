@@ -1,5 +1,6 @@
 """Token counts and ids against the tokenizer libraries on whole texts."""
 
+import random
 from collections import Counter
 from functools import cache
 from itertools import pairwise
@@ -16,6 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tests.llm.corpus import awkward_rows, documents, with_clashes
 from tests.support import bag
 from tickfold.llm.arrays import by_bytes
+from tickfold.llm.segment_cache import SegmentCache
 from tickfold.llm.token_counts import count_tokens
 from tickfold.llm.tokenizer import Encoder, split_safely, tokenizer_file
 
@@ -99,3 +101,27 @@ def test_forgetting_known_segments_changes_nothing(monkeypatch):
     counts = Encoder(path).lengths(pa.array(texts), batch_bytes=3000)
 
     assert np.array_equal(counts, [len(library(path)(text)) for text in texts])
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_a_long_text_without_any_boundary_is_encoded_whole(name):
+    path, text = tokenizer_file(name), "日本語の文章には空白がない。" * 5000
+
+    counts = remembering_encoder(path).lengths(pa.array([text]), batch_bytes=3000)
+
+    assert counts.tolist() == [len(library(path)(text))]
+
+
+def test_a_crowded_cache_is_exact_and_spares_the_frequent_segments():
+    rng, computed = random.Random(1), []
+
+    def spelt_backwards(segments):
+        computed.extend(segments.to_pylist())
+        return pa.array([text.encode()[::-1] for text in segments.to_pylist()], pa.binary())
+
+    cache = SegmentCache(spelt_backwards, np.dtype(np.uint8), size=40_000)
+    for _ in range(200):
+        rare = {"\0" * rng.randint(0, 26) + rng.choice(["", *"abcdefgh"]) for _ in range(20)}
+        segments = ["the", *rare]
+        assert cache.encode(pa.array(segments)).to_pylist() == [s.encode()[::-1] for s in segments]
+    assert computed.count("the") < 20

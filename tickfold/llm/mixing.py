@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickfold.llm.staging import Steps, group_key
 
 _BISECTIONS = 50
+_BYTES_PER_TOKEN = 4
 _ADDED = ("n_tokens", "epoch", "mix_position")
 
 # An epoch's permutation is summed up in 2 ** 10 stretches, so that no task sees a whole source.
@@ -26,29 +27,32 @@ class Mixture:
     """What a mix should be like.
 
     ``budget`` is its size, as a multiple of the corpus's tokens. ``entropy`` is the least entropy
-    of its weights, as a share of that of equal weights. ``most_epochs`` limits how often any source
-    is repeated, and wins where the two conflict.
+    of its weights, as a share of that of equal weights. ``levelling`` asks for that share of the
+    way from the natural entropy to the highest, which binds however even the sources are.
+    ``most_epochs`` limits how often any source is repeated, and wins in a conflict.
     """
 
     budget: float = 1.0
     entropy: float = 0.95
     most_epochs: float = 4.0
+    levelling: float = 0.0
 
     def __post_init__(self):
-        if not 0 < self.budget <= self.most_epochs or not 0 <= self.entropy <= 1:
-            raise ValueError("need 0 < budget <= most_epochs, and entropy between 0 and 1")
+        if not 0 < self.budget <= self.most_epochs:
+            raise ValueError("need 0 < budget <= most_epochs")
+        if not (0 <= self.entropy <= 1 and 0 <= self.levelling <= 1):
+            raise ValueError("entropy and levelling must lie between 0 and 1")
 
     def exponent(self, sizes: Sequence[tuple[int, int]]) -> float:
         """The exponent for sources given as (tokens, number of sources with that many)."""
         sources = sum(count for _, count in sizes)
         smallest = min(tokens for tokens, _ in sizes)
         budget = self.budget * _power_sum(sizes, 1)
+        natural, highest = _entropy(sizes, 1), math.log(sources)
+        target = max(self.entropy * highest, natural + self.levelling * (highest - natural))
 
         def is_too_uneven(exponent: float) -> bool:
-            whole = _power_sum(sizes, exponent)
-            weights = [(tokens**exponent / whole, count) for tokens, count in sizes]
-            entropy = -sum(count * weight * math.log(weight) for weight, count in weights)
-            return entropy < self.entropy * math.log(sources) - 1e-12
+            return _entropy(sizes, exponent) < target - 1e-12
 
         def keeps_limit(exponent: float) -> bool:
             epochs = budget * smallest ** (exponent - 1) / _power_sum(sizes, exponent)
@@ -62,6 +66,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
+def estimated_tokens(text: Column | str = "text") -> Column:
+    """A token per word, and at least one per four bytes, which also weighs text without blanks."""
+    return F.greatest(word_count(text), F.ceil(F.octet_length(text) / _BYTES_PER_TOKEN))
+
+
 def source_budgets(totals: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``weight`` and ``budget`` to rows that give the ``tokens`` of one source each.
 
@@ -88,7 +97,8 @@ def mix_sources(
     ``mix_position`` runs from 0 to 1 in each source, so sorting by it interleaves them evenly.
 
     Null is a source like any other. A document without tokens is left out, as it adds nothing.
-    Repeated rows count as separate documents. The result depends on the rows and ``seed`` alone.
+    Repeated rows count as separate documents, a long text is used whole or not at all, and no
+    documents give no rows. The result depends on the rows and ``seed`` alone.
     """
     steps = Steps(docs.sparkSession, "mix")
     tokens = (word_count() if tokens is None else tokens).cast("bigint")
@@ -103,7 +113,9 @@ def mix_sources(
     sources = steps.store(source_budgets(totals, mixture).drop("weight"))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
+        # Blocks are sized by tokens, so rows without any must not gather in them.
         block = F.pmod("draw", F.ceil(F.col("tokens") / block_tokens))
+        block = F.when(F.col("size") > 0, block).otherwise(F.col("draw"))
         return sources.look_up(rows, ["source"]).withColumn("block", block)
 
     blocks = in_blocks(sizes).groupBy("source", "block", "tokens", "budget")
@@ -148,6 +160,12 @@ def _power_sum(sizes: Sequence[tuple[int, int]], exponent: float) -> float:
     return sum(count * tokens**exponent for tokens, count in sizes)
 
 
+def _entropy(sizes: Sequence[tuple[int, int]], exponent: float) -> float:
+    whole = _power_sum(sizes, exponent)
+    weights = [(tokens**exponent / whole, count) for tokens, count in sizes]
+    return -sum(count * weight * math.log(weight) for weight, count in weights)
+
+
 def _turning_point(holds: Callable[[float], bool]) -> float:
     """The least exponent from which on a condition holds, by bisection; 1 if it never does."""
     low, high = 0.0, 1.0

@@ -29,7 +29,7 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END_ID = 0
-TRAINING_MIXTURE = Mixture(budget=0.9, entropy=0.98, most_epochs=2)
+TRAINING_MIXTURE = Mixture(budget=1, entropy=0.98, most_epochs=2, levelling=0.75)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
