@@ -1,19 +1,21 @@
 """From raw documents to packed training sequences.
 
 Every stage takes all that the one before it kept. All but the last return the columns of the
-documents, so a run can be stopped, inspected and continued between any two.
+documents, further ones of any name included, so a run can be stopped, inspected and continued
+between any two. Each stage reads texts of any length whole, and gives no rows for no documents.
 """
 
 import argparse
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.jaccard import jaccard_components
 from tickfold.llm.kneser_ney import train_kneser_ney
-from tickfold.llm.mixing import mix_sources
-from tickfold.llm.packing import assemble_sequences, pack_documents
+from tickfold.llm.mixing import estimated_tokens, mix_sources
+from tickfold.llm.packing import assemble_sequences, pack_documents, training_position
 from tickfold.llm.quality import classify_quality, trusted_documents
 from tickfold.llm.queries import (
     SEQUENCE_END_ID,
@@ -32,20 +34,31 @@ _READ_BY_STAGES = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no text or are far more surprising than most in their language."""
+    """Drop documents that are far more surprising or repetitive than most in their language.
+
+    Null and empty texts go. Null is a language of its own, and repeated rows share their fate.
+    """
     rows = _shielded(docs)
     model = train_kneser_ney(trusted_documents(rows, read_table(spark, sf_dir, "labels")))
     return _restored(classify_quality(rows, model).where("keep"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    Of repeated rows one stays, and a null id comes last. Texts without a word, null and empty ones
+    too, are nobody's copies and all stay.
+    """
     grouped = jaccard_components(_shielded(docs), shingle_words=5, threshold=0.8)
     return _restored(grouped.where("is_first"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each passage of 50 words or more only once. A document cut down to nothing goes."""
+    """Keep each passage of 50 words or more only in the document with the least id.
+
+    A document cut down to nothing goes, as does the repeat of a row with that many words. Shorter,
+    null and empty texts stay as they are.
+    """
     cut = remove_repeated_passages(_shielded(docs), min_words=50)
     is_whole = F.col("removed_words") == 0
     if "n_chars" in cut.columns:
@@ -55,14 +68,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat the small ones. A document used twice has two rows."""
-    return _restored(mix_sources(_shielded(docs), TRAINING_MIXTURE), docs)
+    """Thin out the large sources and repeat the small ones. A document used twice has two rows.
+
+    Null and empty texts go. Null is a source of its own, and repeated rows are separate documents.
+    """
+    return _restored(mix_sources(_shielded(docs), TRAINING_MIXTURE, estimated_tokens()), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ids and its place in a training sequence."""
-    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
-    return pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    """Every piece of every row with its ids, its place in a sequence, and that one's in training.
+
+    The uses that the mix makes of a piece lie in different sequences. A null or empty text is the
+    end id alone, a long one is cut into pieces, and equal lengths are taken by id.
+    """
+    tokenizer, uses = tokenizer_file(TRAINING_TOKENIZER), ceil(TRAINING_MIXTURE.most_epochs)
+    pieces = pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS, uses)
+    return pieces.select("*", training_position())
 
 
 STAGES = [
@@ -89,14 +110,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Run the pipeline and write one row per training sequence to a new folder, leaving no scratch.
+    """Run the pipeline and write its sequences in training order, leaving no scratch.
 
     An ``output`` that exists is refused before any work is done.
     """
     if Files(spark, output).exists(output):
         raise FileExistsError(output)
     with scratch_scope(spark):
-        assemble_sequences(run(spark, data_dir)).write.parquet(output)
+        sequences = assemble_sequences(run(spark, data_dir)).select("*", training_position())
+        sequences.orderBy("training_position").write.parquet(output)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, SCHEMA, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, prose, with_clashes
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_token_counts import library
 from tests.support import table, write_tables
@@ -93,6 +93,33 @@ def test_every_row_of_the_mix_is_packed(outputs):
         assert [token for piece in sorted(own) for token in own[piece]] == [*encode(row.text), 0]
 
 
+def test_no_piece_lies_twice_in_a_sequence_and_each_sequence_has_its_turn(outputs):
+    pieces = outputs[5]
+
+    assert len({(row.doc_id, row.piece) for row in pieces}) < len(pieces)
+    assert len({(row.doc_id, row.piece, row.sequence_id) for row in pieces}) == len(pieces)
+    turns = {(row.training_position, row.sequence_id) for row in pieces}
+    assert len(turns) == len(dict(turns)) == len({row.sequence_id for row in pieces})
+    assert all(0 <= position <= 1 for position, _ in turns)
+
+
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.drop_near_copies, [1, 2, 2, 3, 4]),
+        (corpus_pipeline.cut_repeated_passages, [1, 2, 2, 3, 4]),
+        (corpus_pipeline.mix, [3, 4, 4, None]),
+        (corpus_pipeline.pack, [1, 2, 2, 3, 4, 4, None]),
+    ],
+)
+def test_later_stages_take_what_the_first_would_have_dropped(spark, folder, stage, expected):
+    rows = [(1, None), (2, ""), (2, ""), (3, " "), (4, PASSAGE), (4, PASSAGE), (None, PASSAGE)]
+
+    kept = stage(spark, documents(spark, rows), folder).collect()
+
+    assert Counter(row.doc_id for row in kept) == Counter(expected)
+
+
 def test_run_agrees_and_leaves_only_its_result(spark, folder, outputs, tmp_path, monkeypatch):
     monkeypatch.setattr("tickfold.sources.files.shared_folder", lambda _: str(tmp_path))
 
