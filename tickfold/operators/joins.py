@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.functions.text import column
+from tickfold.operators.runtime_filter import Keep, RuntimeFilter
 from tickfold.sources.frames import local_frame
 
 BROADCAST_ROWS_SETTING = "spark.tickfold.maxBroadcastRows"
@@ -21,6 +22,7 @@ _PROBED_SHARE = 0.01
 _LEAST_SIGHTINGS = 5
 
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_filters: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], RuntimeFilter]] = WeakKeyDictionary()
 
 
 def fits_broadcast(frame: DataFrame, row_count: int | None = None) -> bool:
@@ -29,12 +31,14 @@ def fits_broadcast(frame: DataFrame, row_count: int | None = None) -> bool:
     They are counted, once, unless their number is given. It decides rather than the file size,
     because key columns compress too well for that to say how much memory they need.
     """
-    if row_count is None:
-        if frame not in _row_counts:
-            _row_counts[frame] = frame.count()
-        row_count = _row_counts[frame]
     limit = frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return row_count <= int(limit)
+    return _counted(frame, row_count) <= int(limit)
+
+
+def _counted(frame: DataFrame, row_count: int | None) -> int:
+    if row_count is None and frame not in _row_counts:
+        _row_counts[frame] = frame.count()
+    return _row_counts[frame] if row_count is None else row_count
 
 
 def broadcast_if_few(frame: DataFrame, row_count: int) -> DataFrame:
@@ -48,13 +52,38 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     lookup_rows: int | None = None,
+    keep: Keep | None = None,
 ) -> DataFrame:
-    """Broadcast a narrow lookup if it fits, which spares ``rows`` a shuffle, or else salt."""
+    """Broadcast a narrow lookup if it fits, which spares ``rows`` a shuffle, or else salt.
+
+    A larger lookup that only decides which rows stay goes through :func:`screened_join`.
+    """
     if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if how in ("left_semi", "left_anti"):
+        return screened_join(rows, lookup, keys, how, _counted(lookup, lookup_rows), keep)
     return salted_join(rows, lookup, keys, how, never_broadcast=True)
 
 
+def screened_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    lookup_rows: int,
+    keep: Keep | None = None,
+) -> DataFrame:
+    """A semi or anti join that shuffles only the rows which pass the lookup's runtime filter.
+
+    The filter is made once for a lookup and its keys, and stored if there is a way to ``keep`` it.
+    """
+    known = _filters.setdefault(lookup, {})
+    if (screen := known.get(tuple(keys))) is None:
+        screen = known[tuple(keys)] = RuntimeFilter(lookup, keys, lookup_rows, keep)
+    decided = salted_join(screen.passing(rows), lookup, keys, how, never_broadcast=True)
+    return decided.unionByName(screen.failing(rows)) if how == "left_anti" else decided
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -20,6 +20,7 @@ class Stored:
     frame: DataFrame
     rows: int
     tallies: dict[str, Any]
+    scratch: Scratch
 
     @property
     def is_small(self) -> bool:
@@ -33,7 +34,7 @@ class Stored:
 
     def look_up(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, among which a key may be hot, to this result."""
-        return lookup_join(rows, self.frame, keys, how, self.rows)
+        return lookup_join(rows, self.frame, keys, how, self.rows, self.scratch.keep)
 
 
 class Scratch:
@@ -56,4 +57,8 @@ class Scratch:
     def store(self, frame: DataFrame, tallies: Tallies | None = None) -> Stored:
         """Compute ``frame`` now and cut its lineage."""
         path = FreshFolder(self._spark, self._folder.path).path
-        return Stored(*write_parquet(frame, path, tallies))
+        return Stored(*write_parquet(frame, path, tallies), self)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """The rows of ``frame`` as :meth:`store` leaves them."""
+        return self.store(frame).frame
