@@ -33,7 +33,7 @@ def load_delivery(
             report.add(deliveries_skipped=1)
             return report
 
-        records = scratch.store(delivery.read(warehouse.spark, types)).frame
+        records = scratch.store(delivery.read(warehouse.spark, types, scratch)).frame
         sound = records.where(F.col(FAULT).isNull()).drop(FAULT, RECORD)
         faulty = records.where(F.col(FAULT).isNotNull()).select(F.lit(table), FAULT, RECORD)
         feed = Feed([daily_source(table, sound)], members)

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from tickfold.functions.parsing import parse_date
 from tickfold.functions.text import EXACT_TIMES, column
+from tickfold.operators.scratch import Scratch
+from tickfold.sources.csv_records import read_records
+from tickfold.sources.parquet import list_files
 
 FAULT = "_fault"
 RECORD = "_record"
@@ -40,19 +43,23 @@ class Delivery:
         """Export rows as this delivery."""
         rows.write.options(**_DIALECT, **EXACT_TIMES, lineSep=self.line_end).csv(self.folder)
 
-    def read(self, spark: SparkSession, types: T.StructType | str) -> DataFrame:
+    def read(
+        self, spark: SparkSession, types: T.StructType | str, scratch: Scratch | None = None
+    ) -> DataFrame:
         """The records, with the columns that the header names and the types declared for them.
 
         ``_fault`` is null for a sound record. Otherwise it says what is wrong, and ``_record``
         holds the record's text. Store the result before selecting from it: Spark notices a wrong
         number of fields only while it reads all columns.
+
+        Small files are a task each. If any is larger than Spark gives to one task, the records are
+        found by :mod:`tickfold.sources.csv_records`, with ``scratch`` space, and are the same.
         """
+        # The parser turns empty fields into nullValue; one that no file holds keeps "" apart.
+        dialect = {**_DIALECT, "nullValue": uuid4().hex, "columnNameOfCorruptRecord": RECORD}
 
         def reader(line_end: str):
-            # The parser turns empty fields into nullValue; one that no file holds keeps "" apart.
-            return spark.read.options(
-                **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid4().hex
-            )
+            return spark.read.options(**dialect, lineSep=line_end, multiLine=True)
 
         types = T.StructType.fromDDL(types) if isinstance(types, str) else types
         line_end = self.line_end
@@ -65,9 +72,11 @@ class Delivery:
             raise ValueError(f"Delivery {self.name} has columns without a type: {undeclared}")
 
         texts = T.StructType([T.StructField(name, T.StringType()) for name in (*header, RECORD)])
-        raw = reader(line_end).csv(
-            self.folder, texts, enforceSchema=False, columnNameOfCorruptRecord=RECORD
-        )
+        if self._has_large_file(spark):
+            records = read_records(spark, scratch or Scratch(spark, "csv"), self.folder, line_end)
+            raw = _fields(records, texts, dialect)
+        else:
+            raw = reader(line_end).csv(self.folder, texts, enforceSchema=False)
         values = {name: _typed(column(name), types[name].dataType) for name in header}
         faults = [
             F.when(column(name).isNotNull() & value.isNull(), f"unreadable {name}")
@@ -81,6 +90,25 @@ class Delivery:
             F.when(F.col(FAULT).isNotNull(), text).alias(RECORD),
         )
 
+    def _has_large_file(self, spark: SparkSession) -> bool:
+        task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        return not list_files(spark, [self.folder]).where(F.col("bytes") > task_bytes).isEmpty()
+
+
+def _fields(records: DataFrame, texts: T.StructType, dialect: dict) -> DataFrame:
+    """The fields of the records below the headers. A file with another header fails the job."""
+    parsed = F.from_csv("record", texts.toDDL(), {key: str(own) for key, own in dialect.items()})
+    names, fields = texts.names[:-1], F.col("fields")
+    found = F.array([F.lower(fields[name]) for name in names])
+    conforms = fields[RECORD].isNull() & found.eqNullSafe(F.lit([name.lower() for name in names]))
+    failure = F.raise_error(F.format_string("%s has another header", "file"))
+    # Unlike a filter, a generator drops the headers without parsing each record a second time.
+    below = F.when(~F.col("is_header"), F.array(fields)).when(~conforms, failure)
+    rows = records.withColumn("fields", parsed)
+    rows = rows.select(F.col("record").alias("_written"), F.inline(below))
+    corrupt = F.when(F.col(RECORD).isNotNull(), F.col("_written"))
+    return rows.withColumn(RECORD, corrupt).drop("_written")
+
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
     """The value of a field, or null where a cast would have to guess or to drop digits."""

@@ -43,6 +43,22 @@ class ParquetFolder:
                 self._opened[name] = read_generations(self._spark, [self.path(name)])
         return self._opened[name]
 
+    def files(self, name: str, paths: Sequence[str]) -> list[DataFrame]:
+        """The :meth:`generations` of some files of the named table. No other file is opened."""
+        is_folder = Files(self._spark, self._folder).is_folder(self.path(name))
+        options = {"basePath": self.path(name)} if is_folder else {}
+        return read_generations(self._spark, paths, **options)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path`` (a URI), ``bytes`` and ``modified_at`` of each data file. None is opened."""
+    return (
+        spark.read.format("binaryFile")
+        .load(list(paths))
+        .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        .toDF("path", "bytes", "modified_at")
+    )
+
 
 def read_generations(spark: SparkSession, paths: Sequence[str], **options) -> list[DataFrame]:
     """The rows at the paths, as one frame for each set of files that agree on their types.
