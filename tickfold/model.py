@@ -6,7 +6,7 @@ An *observation* is a cell as the long table stores it. A *day* is one instrumen
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -57,12 +57,14 @@ class WideSource:
     Columns in ``ignore``, such as a row number, are no attributes at all. Columns in ``exclude``
     are attributes but are not loaded from this source. Either may name columns that it lacks.
     These and the keys are recognised in any case; measures keep the names that they have.
+    ``declared`` has the types, oldest first, of measures that have already been turned into text.
     """
 
     name: str
     rows: DataFrame
     ignore: Sequence[str] = ("id",)
     exclude: Sequence[str] = ()
+    declared: Mapping[str, Sequence[T.DataType]] | None = None
 
     def __post_init__(self):
         ours = {name.lower(): name for name in (*DAY, *self.ignore)}
@@ -110,6 +112,10 @@ class WideSource:
         excluded = {name.lower() for name in self.exclude}
         return [field for field in self.attributes if field.name.lower() not in excluded]
 
+    def types_of(self, field: T.StructField) -> Sequence[T.DataType]:
+        """The types that the source's files declare for a column, oldest first."""
+        return (self.declared or {}).get(field.name.lower(), [field.dataType])
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> WideSource:
         """The same source with ``change`` applied to its rows."""
         return replace(self, rows=change(self.rows))

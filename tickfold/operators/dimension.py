@@ -1,17 +1,19 @@
 """The flat equity dimension, from the master tables or from records that callers supply."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.market import DESCRIPTION
 from tickfold.operators.grouping import latest
 from tickfold.operators.joins import salted_join
-from tickfold.operators.reshape import as_records
+from tickfold.operators.reshape import as_records, record_fields
 from tickfold.sources.frames import stack
 from tickfold.sources.tables import Catalog
 
 RECORD_ORDER = ["sent_at", "record_id"]
 
+_WITHOUT_ID = {"source": "equity_record", "reason": "no_id"}
+
 
 def describe_equities(catalog: Catalog) -> DataFrame:
     """One row per equity with its ``isin`` and ``name``.
@@ -61,9 +63,14 @@ def identified(records: DataFrame) -> DataFrame:
     return records.where(F.col("id").isNotNull())
 
 
+def as_unidentified(records: DataFrame) -> Column:
+    """A record as it is set aside for want of an id."""
+    return F.struct(record_fields(records, **_WITHOUT_ID))
+
+
 def unidentified_records(records: DataFrame) -> DataFrame:
     """The records without an equity id, ready to be set aside."""
-    return as_records(records.where(F.col("id").isNull()), "equity_record", "no_id")
+    return as_records(records.where(F.col("id").isNull()), **_WITHOUT_ID)
 
 
 def latest_records(records: DataFrame) -> DataFrame:

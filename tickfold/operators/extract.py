@@ -20,15 +20,26 @@ from tickfold.operators.reshape import as_records
 from tickfold.operators.scratch import Scratch
 from tickfold.sources.frames import stack
 
+_LONGEST_CHAIN = 16
+
 
 def any_filled(names: Sequence[str]) -> Column:
     """Whether any of the columns is not null. NaN counts as filled, unlike in ``dropna``."""
-    return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "false")
+    return F.expr(_combined([f"{quoted(name)} IS NOT NULL" for name in names], " OR ") or "false")
 
 
 def cell_count(source: WideSource) -> Column:
     """The number of cells in a row of the source."""
-    return F.expr(" + ".join(f"int({quoted(f.name)} IS NOT NULL)" for f in source.measures) or "0")
+    ones = [f"int({quoted(field.name)} IS NOT NULL)" for field in source.measures]
+    return F.expr(_combined(ones, " + ") or "0")
+
+
+def _combined(terms: Sequence[str], operator: str) -> str:
+    """The terms as a balanced tree. A chain of thousands would be too deep for the optimizer."""
+    if len(terms) <= _LONGEST_CHAIN:
+        return operator.join(terms)
+    halves = terms[: len(terms) // 2], terms[len(terms) // 2 :]
+    return operator.join(f"({_combined(half, operator)})" for half in halves)
 
 
 def with_cells(source: WideSource) -> WideSource:

@@ -61,7 +61,7 @@ def assign_ids(registry: DataFrame, sources: Iterable[WideSource]) -> Registrati
     types: dict[str, str] = {}
     for source in sources:
         for field in source.measures:
-            types.setdefault(field.name, type_name(field.dataType))
+            types.setdefault(field.name, type_name(source.types_of(field)[0]))
 
     name = F.col("name")
     groups = (

@@ -114,14 +114,17 @@ def respelt(feed: Feed, observations: DataFrame, registry: DataFrame) -> DataFra
     """The observations with the ``value`` that a load would write today, and their ``old_value``.
 
     An attribute has the type of the last source column with its name. A value without a type, or
-    one that the type cannot hold exactly, stays as it is.
+    one that the type cannot hold exactly, stays as it is. So does one that is spelt right for a
+    type that the column has in older files.
     """
-    types = {field.name: field.dataType for source in feed for field in source.rows.schema}
+    types = {f.name: tuple(source.types_of(f)) for source in feed for f in source.rows.schema}
     value, spellings = F.col("value"), []
-    for data_type in dict.fromkeys(types.values()):
-        slots = [slot for slot, other in enumerate(types.values()) if other == data_type]
-        if (parsed := parse_exactly(value, data_type)) is not None:
-            spellings.append(F.when(F.col("slot").isin(slots), as_text(parsed, data_type)))
+    for declared in dict.fromkeys(types.values()):
+        slots = [slot for slot, other in enumerate(types.values()) if other == declared]
+        readings = [(parse_exactly(value, data_type), data_type) for data_type in declared]
+        if texts := [as_text(*reading) for reading in readings if reading[0] is not None]:
+            unchanged = [F.when(text == value, value) for text in texts[:-1]]
+            spellings.append(F.when(F.col("slot").isin(slots), F.coalesce(*unchanged, texts[-1])))
     typed = join_attributes(observations, attribute_slots(registry, list(types)), "left")
     spelt = typed.withColumns({"value": F.coalesce(*spellings, value), "old_value": value})
     return spelt.drop("slot")

@@ -1,15 +1,20 @@
 """From wide rows to one row per value."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tickfold.functions.text import EXACT_TIMES, as_text, column, quoted
 from tickfold.model import DAY, Feed, WideSource
+from tickfold.operators.sparse import Cell, sparse_unpivot
 from tickfold.sources.frames import stack
 
+# Up to about this width, Spark compiles its own unpivot and the filter behind it into one loop.
+_MOST_DENSE_MEASURES = 96
+
 
 def measure_texts(source: WideSource) -> dict[str, Column]:
     """Each measure as text, by name.
@@ -29,30 +34,38 @@ def unpivot(rows: DataFrame, keep: Sequence[str], texts: Mapping[str, Column]) -
     return wide.unpivot(list(keep), [quoted(name) for name in texts], "name", "value")
 
 
-def to_cells(source: WideSource) -> DataFrame:
-    """The source's cells as ``name`` and ``value``. Zero, false and empty text are values."""
-    return unpivot(source.rows, DAY, measure_texts(source)).where(F.col("value").isNotNull())
+def to_cells(
+    source: WideSource, keep: Sequence[str] = DAY, sparse: bool | None = None
+) -> DataFrame:
+    """The source's cells as ``name`` and ``value``. Zero, false and empty text are values.
+
+    Unless ``sparse`` says otherwise, only a very wide source takes the unpivot by bitmap.
+    """
+    cells = [Cell(name, name, text) for name, text in measure_texts(source).items()]
+    return _filled(source.rows, keep, cells, sparse)
 
 
-def newest_cells(source: WideSource) -> DataFrame:
-    """Each instrument's last cell of every measure, by date and then by row id (``source_id``).
+def spelt_as_delivered(feed: Feed) -> Feed:
+    """The feed with one source per name, in which every value keeps the text that a load gives it.
 
-    The choice is made while the rows are wide, so only the chosen cells are turned into text.
+    Stacking the parts of a table would widen 10.50 to 10.5000 once any file has that scale. So a
+    measure whose type differs between the parts is turned into text first, each by its own type.
     """
 
-    def newest(field: StructField) -> Column:
-        value = column(field.name)
-        last = F.max(F.when(value.isNotNull(), F.struct("trade_date", "id", value.alias("value"))))
-        return F.struct(
-            F.lit(field.name).alias("name"),
-            last["trade_date"].alias("trade_date"),
-            last["id"].alias("source_id"),
-            as_text(last["value"], field.dataType).alias("value"),
-        )
+    def united(parts: Sequence[WideSource]) -> WideSource:
+        types = defaultdict(dict)
+        for field in (field for part in parts for field in part.measures):
+            types[field.name.lower()][field.dataType] = None
+        declared = {name: list(own) for name, own in types.items() if len(own) > 1}
+
+        def spelt(part: WideSource) -> DataFrame:
+            changed = [field for field in part.measures if field.name.lower() in declared]
+            texts = {field.name: as_text(column(field.name), field.dataType) for field in changed}
+            return part.rows.withColumns(texts) if texts else part.rows
+
+        return replace(parts[0], rows=stack(map(spelt, parts)), declared=declared)
 
-    cells = F.array([newest(field) for field in source.measures]).alias("cells")
-    chosen = source.rows.groupBy("instrument_id").agg(cells)
-    return chosen.select("instrument_id", F.inline("cells")).where(F.col("value").isNotNull())
+    return replace(feed, sources=[united(feed.only([name]).sources) for name in feed.names])
 
 
 def to_observations(feed: Feed, ids: Mapping[str, int]) -> DataFrame:
@@ -65,15 +78,15 @@ def to_observations(feed: Feed, ids: Mapping[str, int]) -> DataFrame:
 
 
 def _observations(source: WideSource, ids: Mapping[str, int]) -> DataFrame:
-    texts = {}
+    cells = []
     for name, text in measure_texts(source).items():
         if name in ids:
-            texts[str(ids[name])] = text
+            cells.append(Cell(name, str(ids[name]), text))
         else:
             failure = F.raise_error(f"{source.name}.{name} has a value but no attribute id")
-            texts[f"unregistered {name}"] = F.when(text.isNotNull(), failure).cast("string")
-    cells = unpivot(source.rows, DAY, texts).where(F.col("value").isNotNull())
-    return cells.select(
+            failing = F.when(text.isNotNull(), failure).cast("string")
+            cells.append(Cell(name, f"unregistered {name}", failing))
+    return _filled(source.rows, DAY, cells).select(
         F.lit(source.name).alias("source"),
         "instrument_id",
         F.col("name").try_cast("bigint").alias("attribute_id"),
@@ -82,9 +95,21 @@ def _observations(source: WideSource, ids: Mapping[str, int]) -> DataFrame:
     )
 
 
-def as_records(rows: DataFrame, source: str, reason: str) -> DataFrame:
-    """Whole rows as JSON, the form in which rows of any shape are set aside."""
+def _filled(
+    rows: DataFrame, keep: Sequence[str], cells: Sequence[Cell], sparse: bool | None = None
+) -> DataFrame:
+    if len(cells) > _MOST_DENSE_MEASURES if sparse is None else sparse:
+        return sparse_unpivot(rows, keep, cells)
+    texts = {cell.name: cell.text for cell in cells}
+    return unpivot(rows, keep, texts).where(F.col("value").isNotNull())
+
+
+def record_fields(rows: DataFrame, source: str, reason: str) -> list[Column]:
+    """A whole row as JSON, with its source and reason: the form in which any row is set aside."""
     record = F.to_json(F.struct(*map(quoted, sorted(rows.columns))), EXACT_TIMES)
-    return rows.select(
-        F.lit(source).alias("source"), F.lit(reason).alias("reason"), record.alias("record")
-    )
+    return [F.lit(source).alias("source"), F.lit(reason).alias("reason"), record.alias("record")]
+
+
+def as_records(rows: DataFrame, source: str, reason: str, *beside: Column | str) -> DataFrame:
+    """The :func:`record_fields` of the rows, and any columns ``beside`` them."""
+    return rows.select(*record_fields(rows, source, reason), *beside)

@@ -1,12 +1,15 @@
 """Load rows that were set aside for want of a date, once their source has supplied it."""
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfold.concurrency import in_parallel
-from tickfold.functions.text import EXACT_TIMES
+from tickfold.functions.text import EXACT_TIMES, as_text, quoted
 from tickfold.market import SET_ASIDE
 from tickfold.model import Feed, WideSource
 from tickfold.operators.grouping import latest
@@ -24,11 +27,30 @@ def waiting_rows(source: WideSource, target: Target) -> DataFrame:
     """The source's undated rows as they were set aside, but for those loaded since."""
     is_own = F.col("source") == source.name
     records = target.read(SET_ASIDE).where(is_own & (F.col("reason") == "no_date"))
-    row = F.from_json("record", source.rows.schema, {**EXACT_TIMES, "mode": "FAILFAST"})
+    row = parsed = F.from_json("record", source.rows.schema, {**EXACT_TIMES, "mode": "FAILFAST"})
+    for field in source.measures:
+        if len(types := source.types_of(field)) > 1:
+            own = F.coalesce(_as_delivered(field.name, types), parsed[field.name])
+            row = row.withField(quoted(field.name), own)
     loaded = target.read(REPAIRED).where(is_own).select("id")
     return lookup_join(records.select(F.inline(F.array(row))), loaded, ["id"], "left_anti")
 
 
+def _as_delivered(name: str, types: Sequence[T.DataType]) -> Column:
+    """The text of a decimal in a ``record``, at the scale that its own file had.
+
+    Reading the JSON would lose that scale, so the number is taken as it is written there.
+    """
+    key = re.escape(json.dumps(name, ensure_ascii=False))
+    written = F.regexp_extract("record", rf"[{{,]{key}:([^,}}]*)", 1)
+    texts = [F.lit(None)]
+    for data_type in (own for own in types if isinstance(own, T.DecimalType)):
+        value = written.try_cast(data_type)
+        is_own = F.to_json(F.array(value)) == F.format_string("[%s]", written)
+        texts.append(F.when(is_own, as_text(value, data_type)))
+    return F.coalesce(*texts)
+
+
 def reload_set_aside(feed: Feed, repairs: Mapping[str, DataFrame], target: Target) -> Report:
     """Append the cells of each waiting row under the date of its last repair, if that gives one.
 

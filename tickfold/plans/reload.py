@@ -60,18 +60,21 @@ def reload_period(
     return _reload("reload_period", feed, target, period, scope, [_delete, _load_period, *refill])
 
 
-def run_migration(catalog: Catalog, target: Target, period: Period) -> Report:
+def run_migration(
+    catalog: Catalog, target: Target, period: Period, feed: Feed | None = None
+) -> Report:
     """Bring the whole target up to date.
 
     Registers new columns, refreshes the dimension for the period, reloads the period's
-    observations and loads all other missing days.
+    observations and loads all other missing days. The ``feed`` defaults to the catalog's.
     """
 
     def refresh_dimension(run: _Run) -> dict[str, int]:
         return dimension.refresh(run.change, catalog, target, run.active)
 
     steps = [_delete, refresh_dimension, _load_period, _load_other_days, _set_aside]
-    return _reload("run_migration", daily_feed(catalog), target, period, Scope.PERIOD, steps)
+    feed = daily_feed(catalog) if feed is None else feed
+    return _reload("run_migration", feed, target, period, Scope.PERIOD, steps)
 
 
 @dataclass(frozen=True)

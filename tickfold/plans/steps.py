@@ -3,14 +3,14 @@
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.market import OBSERVATIONS, REGISTRY, SET_ASIDE
+from tickfold.market import DAILY_TABLES, OBSERVATIONS, REGISTRY, SET_ASIDE
 from tickfold.model import Feed, WideSource
 from tickfold.operators.registry import Registration, assign_ids
 from tickfold.operators.reshape import to_observations
-from tickfold.sources.frames import local_frame
+from tickfold.sources.frames import local_frame, stack
 from tickfold.sources.tables import BY_MONTH, Changes, Target, Written
 from tickfold.sources.warehouse import Transaction
 
@@ -58,8 +58,20 @@ def rewrite_months(
 def set_aside(change: Changes, target: Target, records: DataFrame) -> int:
     """Keep rows that cannot be loaded where someone can look at them; returns how many are new.
 
-    The sources still hold such rows on the next run, which does not add them again.
+    The sources still hold such rows on the next run, which does not add them again. So ``records``
+    must have every copy of a row, and the table ends up with as many as the source has.
     """
     if target.has(SET_ASIDE):
-        records = records.exceptAll(target.read(SET_ASIDE))
+        records = _not_yet_among(records, target.read(SET_ASIDE))
     return change.append(SET_ASIDE, records.hint("rebalance")).rows
+
+
+def _not_yet_among(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The copies beyond those stored. A daily row is known by its id, however it is spelt."""
+    signed = [side.withColumn("more", F.lit(sign)) for side, sign in ((records, 1), (stored, -1))]
+    uneven = stack(signed).groupBy(*stored.columns).agg(F.sum("more").alias("more"))
+    row_id = F.when(F.col("source").isin(*DAILY_TABLES), F.get_json_object("record", "$.id"))
+    spellings = Window.partitionBy("source", "reason", F.coalesce(row_id, "record"))
+    lacking = F.least("more", F.sum("more").over(spellings.orderBy("more", "record")))
+    new = uneven.where("more != 0").withColumn("more", lacking).where("more > 0")
+    return new.withColumn("more", F.explode(F.sequence(F.lit(1), "more"))).drop("more")

@@ -66,7 +66,7 @@ def reload_period(
 ) -> DataFrame:
     """Correct a period by loading it afresh from both sources; returns the whole long table."""
     period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
-    reload.reload_period(space.feed, space.warehouse, period)
+    reload.reload_period(space.spelt, space.warehouse, period)
     return space.warehouse.read(OBSERVATIONS)
 
 
@@ -82,7 +82,7 @@ def reload_with_history_delete(
     Returns the whole long table.
     """
     period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
-    reload.reload_period(space.feed, space.warehouse, period, reload.Scope.HISTORY)
+    reload.reload_period(space.spelt, space.warehouse, period, reload.Scope.HISTORY)
     return space.warehouse.read(OBSERVATIONS)
 
 
@@ -98,7 +98,7 @@ def run_migration(
     Returns one row that counts what was written and deleted.
     """
     period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
-    counts = reload.run_migration(space, space.warehouse, period).counts
+    counts = reload.run_migration(space, space.warehouse, period, space.spelt).counts
     shown = (
         "attributes_added",
         "observations_deleted",
@@ -125,5 +125,5 @@ def rebuild_by_month(
     Returns its progress record.
     """
     space = Workspace(spark, data_dir, target_dir)
-    rebuild.rebuild_by_month(space.feed, space.warehouse, run, months_per_scan)
+    rebuild.rebuild_by_month(space.spelt, space.warehouse, run, months_per_scan)
     return rebuild.progress(space.warehouse, run)

@@ -14,6 +14,7 @@ from tickfold.market import (
     equity_ids,
 )
 from tickfold.model import Feed
+from tickfold.operators.reshape import spelt_as_delivered
 from tickfold.sources.files import scratch_folder
 from tickfold.sources.parquet import ParquetFolder
 from tickfold.sources.warehouse import Warehouse
@@ -46,7 +47,7 @@ class Workspace:
         """The target, ready to be written to."""
         if self._warehouse is None:
             self._warehouse = Warehouse(self.spark, scratch_folder(self.spark, "target").path)
-        if self._adopt and not self._holds_target():
+        if self._adopt and not self.holds_target():
             found = [table for name, table in _TARGET_TABLES.items() if self.sources.has(name)]
             with self._warehouse.transaction("adopt") as change:
                 adoptions = [partial(change.adopt, t, self.sources.path(t.name)) for t in found]
@@ -55,16 +56,17 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """A source table, or a target table as it stands. Reading one writes nothing."""
-        if name in _TARGET_TABLES and self._holds_target():
+        if name in _TARGET_TABLES and self.holds_target():
             return self._warehouse.read(_TARGET_TABLES[name])
         return self.sources.table(name)
 
-    def _holds_target(self) -> bool:
+    def holds_target(self) -> bool:
+        """Whether there is a warehouse that has been written to."""
         return bool(self._warehouse) and any(map(self._warehouse.has, _TARGET_TABLES.values()))
 
     @cached_property
     def feed(self) -> Feed:
-        """Both daily tables, to be loaded for the equities."""
+        """Both daily tables and the equities, with each column in its widest type."""
         return daily_feed(self)
 
     @cached_property
@@ -72,6 +74,11 @@ class Workspace:
         """The same rows for the loads that only append, each with the types of its own file."""
         return delivered_feed(self.sources, self.members)
 
+    @cached_property
+    def spelt(self) -> Feed:
+        """The same rows for all other jobs that write or compare texts, spelt as a load would."""
+        return spelt_as_delivered(self.deliveries)
+
     @property
     def members(self) -> DataFrame:
         """The ids of the equities."""
