@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No row of a stream is ever too late, so its state only grows, and must not be on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

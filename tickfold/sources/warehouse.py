@@ -8,6 +8,7 @@ that make up each table from then on. A job that dies before that file appears h
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -201,18 +202,19 @@ class Warehouse:
         partitions: Collection | None,
     ) -> DataFrame:
         wanted = None if partitions is None else set(map(str, partitions))
-        frames, own = [], []
+        frames, own, adopted = [], [], defaultdict(list)
         for part in parts:
             if part.adopted:
-                rows = self.spark.read.schema(schema).parquet(part.path).select(schema.names)
-                if partitions is not None:
-                    rows = rows.where(table.partitioning.selects(partitions))
-                if part.without:
-                    replaced = table.partitioning.value().isin(part.without)
-                    rows = rows.where(~replaced.eqNullSafe(True))
-                frames.append(rows)
+                adopted[tuple(part.without)].append(part.path)
             elif wanted is None or part.partition in wanted:
                 own.append(f"{self.root}/{part.path}")
+        for without, paths in adopted.items():
+            rows = self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+            if partitions is not None:
+                rows = rows.where(table.partitioning.selects(partitions))
+            if without:
+                rows = rows.where(~table.partitioning.value().isin(*without).eqNullSafe(True))
+            frames.append(rows)
         if own:
             frames.append(self.spark.read.schema(schema).parquet(*own, recursiveFileLookup=True))
         return stack(frames) if frames else local_frame(self.spark, [], schema)
@@ -226,7 +228,6 @@ class Transaction:
         self._job = job
         self.folders: list[FreshFolder] = []
         self._drops: list[tuple[str, set[str] | None]] = []
-        self._dropped_parts: list[tuple[str, Collection[Part]]] = []
         self._additions: list[Written] = []
         self._marks: dict[str, Any] = {}
 
@@ -253,10 +254,6 @@ class Transaction:
         """Take a table's rows, or those of some partitions, out of it. No file is deleted."""
         self._drops.append((table.name, None if partitions is None else set(map(str, partitions))))
 
-    def drop_parts(self, table: Table, parts: Collection[Part]) -> None:
-        """Take some of a table's folders out of it. No file is deleted."""
-        self._dropped_parts.append((table.name, parts))
-
     def add(self, written: Written) -> None:
         """Make staged rows part of their table."""
         self._additions.append(written)
@@ -285,12 +282,11 @@ class Transaction:
         schemas, parts = dict(contents.schemas), dict(contents.parts)
         for name, partitions in list(self._drops):
             parts[name] = [] if partitions is None else _without(parts.get(name, []), partitions)
-        for name, dropped in list(self._dropped_parts):
-            parts[name] = [part for part in parts.get(name, []) if part not in dropped]
         for written in list(self._additions):
             name = written.table.name
             schemas[name] = written.schema.jsonValue()
-            parts[name] = parts.get(name, []) + [replace(p, job=self._job) for p in written.parts]
+            added = [replace(part, job=part.job or self._job) for part in written.parts]
+            parts[name] = parts.get(name, []) + added
         return _Contents(schemas, parts, contents.marks | self._marks)
 
 

@@ -3,8 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickfold.operators.scratch import Scratch
 from tickfold.sources.warehouse import Transaction, Warehouse
 
 ApplyBatch = Callable[[Transaction, DataFrame], None]
@@ -24,20 +25,26 @@ def start(
 
     The query ends when it has caught up, unless ``every`` gives an interval such as ``5 minutes``.
     """
-    mark = f"stream {name}"
-    kept = int(warehouse.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS)))
+    writer = stream.writeStream.foreachBatch(_once(warehouse, name, apply))
+    return _started(writer, warehouse, name, every)
 
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if number > warehouse.mark(mark, -1):
-            with warehouse.transaction(name) as change:
-                apply(change, batch)
-                change.mark(mark, number)
-            warehouse.retire(kept)
 
-    writer = stream.writeStream.foreachBatch(apply_once)
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+def start_updating(
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start` for an aggregation, whose batches are the keys that have been touched.
+
+    Spark updates the state while such a batch is read. So each is stored first, which reads it
+    whole and just once, even if it is a repeat that is then skipped.
+    """
+    apply_once = _once(warehouse, name, apply)
+
+    def store_and_apply(batch: DataFrame, number: int) -> None:
+        with Scratch(batch.sparkSession, "batch") as scratch:
+            apply_once(scratch.keep(batch), number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_and_apply)
+    return _started(writer, warehouse, name, every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -49,3 +56,25 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _once(warehouse: Warehouse, name: str, apply: ApplyBatch) -> Callable[[DataFrame, int], None]:
+    mark = f"stream {name}"
+    kept = int(warehouse.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS)))
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        if number > warehouse.mark(mark, -1):
+            with warehouse.transaction(name) as change:
+                apply(change, batch)
+                change.mark(mark, number)
+            warehouse.retire(kept)
+
+    return apply_once
+
+
+def _started(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()

@@ -1,93 +1,74 @@
 """Tables of what is current, kept up to date from streams in which no row is ever too late.
 
-Without a watermark Spark's state store could never let go of a key. So a stored table is the
-state, to which each batch adds its reduced rows. Keys keep a maximum, which is why repeats, order
-and the division into batches make no difference.
+Each stream is an aggregation in update mode, without a watermark. Spark's state store holds a
+maximum per key, which is why repeats, order and the division into batches make no difference. A
+batch gives the keys that it has touched, and only those are written to the stored table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.concurrency import in_parallel
 from tickfold.functions.dates import on_dates
-from tickfold.market import DAILY_TABLES, DIMENSION, SET_ASIDE
+from tickfold.market import DAILY_TABLES, DIMENSION
 from tickfold.model import DAY, Feed, WideSource
-from tickfold.operators import dimension, extract
+from tickfold.operators import dimension, extract, reshape
 from tickfold.operators.consolidate import which_sources
 from tickfold.operators.grouping import current_rows, latest
-from tickfold.operators.reshape import newest_cells
-from tickfold.operators.scratch import Scratch
+from tickfold.plans.steps import set_aside
 from tickfold.sources.frames import stack
 from tickfold.sources.tables import BY_MONTH, Table
 from tickfold.sources.warehouse import Transaction, Warehouse
 from tickfold.streaming import batches
-from tickfold.streaming.state import State
-
-_AMOUNTS = ("volume", "turnover")
-
+from tickfold.streaming.results import Result
 
-def _summed(changes: DataFrame) -> DataFrame:
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("equities", *_AMOUNTS)]
-    totals = changes.groupBy("trade_date", "sector").agg(*sums)
-    return totals.where("equities != 0 OR volume != 0 OR turnover != 0")
+_TRADING = "instrument_id bigint, trade_date date, id bigint, volume bigint, turnover decimal(20,2)"
+_TOTALS = ("equities", "volume", "turnover")
 
-
-def _matched(days: DataFrame) -> DataFrame:
-    newest = [F.max(f"{name}_id").alias(f"{name}_id") for name in DAILY_TABLES]
-    return days.groupBy(*DAY).agg(*newest).withColumn("state", which_sources(DAILY_TABLES))
-
-
-LATEST_VALUES = State(
+LATEST_VALUES = Result(
     Table(
         "latest_value",
         "instrument_id bigint, name string, trade_date date, source_id bigint, value string",
     ),
-    partial(latest, keys=["instrument_id", "name"], order=["trade_date", "source_id"]),
+    ["instrument_id", "name"],
 )
-CURRENT_TRADING = State(
-    Table(
-        "current_trading",
-        "instrument_id bigint, trade_date date, id bigint, sector string,"
-        " volume bigint, turnover decimal(20,2)",
-        BY_MONTH,
-    ),
-    current_rows,
-)
-DAILY_TOTALS = State(
+CURRENT_TRADING = Result(Table("current_trading", f"{_TRADING}, sector string", BY_MONTH), DAY)
+DAILY_TOTALS = Result(
     Table(
         "daily_sector_total",
         "trade_date date, sector string, equities bigint, volume bigint, turnover decimal(30,2)",
     ),
-    _summed,
+    ["trade_date", "sector"],
 )
-MATCHED_DAYS = State(
+MATCHED_DAYS = Result(
     Table(
         "matched_day",
         "instrument_id bigint, trade_date date,"
         " instrument_daily_id bigint, equity_daily_id bigint, state string",
     ),
-    _matched,
+    DAY,
 )
-CURRENT_EQUITIES = State(
-    Table("current_equity", DIMENSION.columns + ", record_id bigint, sent_at timestamp_ntz"),
-    dimension.latest_records,
+CURRENT_EQUITIES = Result(
+    Table("current_equity", DIMENSION.columns + ", record_id bigint, sent_at timestamp_ntz"), ["id"]
 )
 
 
 def latest_values(
     source: WideSource, members: DataFrame | None, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each member's newest value of every measure. A null never erases a value."""
+    """Keep each member's newest value of every measure. A null never erases a value.
+
+    The state is by measure name, so it stays valid when the source gains or widens a column.
+    """
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        arrived = Feed([source.transform(lambda _: batch)], members)
-        cells = newest_cells(extract.dated(arrived)[source.name])
-        LATEST_VALUES.add(change, arrived.keep_members(cells))
+    def apply(change: Transaction, touched: DataFrame) -> None:
+        LATEST_VALUES.update(change, Feed([source], members).keep_members(touched))
 
-    return batches.start(source.rows, warehouse, "latest_values", apply, every)
+    cells = reshape.to_cells(source, ["id", *DAY]).withColumnRenamed("id", "source_id")
+    cells = LATEST_VALUES.table.conform(cells.dropna(subset=DAY))
+    newest = latest(cells, LATEST_VALUES.keys, ["trade_date", "source_id"])
+    return batches.start_updating(newest, warehouse, "latest_values", apply, every)
 
 
 def daily_totals(
@@ -95,47 +76,46 @@ def daily_totals(
 ) -> StreamingQuery:
     """Keep the trading totals of each date and sector, in which a correction replaces its row.
 
-    The current row of every equity's day is stored beside the totals. A newer row adds to them
-    what it holds, and takes off what the one before it held.
+    The state is the current row of every day. The dates that a batch touches are added up again
+    from those, and the totals that have changed are written. A sector that has lost all its
+    equities of a date to other sectors gets zeros.
     """
     sectors = equities.select(F.col("id").alias("instrument_id"), "sector")
 
-    def counted(days: DataFrame, sign: int) -> DataFrame:
-        amounts = [(F.col(name) * sign).alias(name) for name in _AMOUNTS]
-        return days.select("trade_date", "sector", F.lit(sign).alias("equities"), *amounts)
-
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        with Scratch(batch.sparkSession, "totals") as scratch:
-            days = CURRENT_TRADING.table.conform(current_rows(batch).join(sectors, "instrument_id"))
-            arrived = scratch.store(days, {"dates": F.collect_set("trade_date")})
-            dates = arrived.tallies["dates"]
-            stored = warehouse.read(CURRENT_TRADING.table, {day.replace(day=1) for day in dates})
-            stored = arrived.look_up(stored.where(on_dates(dates)), DAY, "left_semi")
-            before = current_rows(stored).select(*DAY, F.struct("*").alias("before"))
-            newer = arrived.frame.join(before, DAY, "left")
-            newer = scratch.store(newer.where("before IS NULL OR id > before.id")).frame
-            replaced = newer.where("before IS NOT NULL").select("before.*")
-            in_parallel(
-                batch.sparkSession,
-                lambda: CURRENT_TRADING.add(change, newer.drop("before")),
-                lambda: DAILY_TOTALS.add(change, stack([counted(newer, 1), counted(replaced, -1)])),
-            )
-
-    stream = rows.select("id", *DAY, *_AMOUNTS).toDF("id", *DAY, *_AMOUNTS)
-    return batches.start(stream, warehouse, "daily_totals", apply, every)
+    def apply(change: Transaction, touched: DataFrame) -> None:
+        arrived = touched.join(sectors, "instrument_id")
+        dates = touched.agg(F.collect_set("trade_date")).first()[0]
+        stored = CURRENT_TRADING.read(warehouse, {day.replace(day=1) for day in dates})
+        days = stack([stored.where(on_dates(dates)).join(touched, DAY, "left_anti"), arrived])
+        before = DAILY_TOTALS.read(warehouse).where(on_dates(dates))
+        counted = stack([days.withColumn("equities", F.lit(1)), before.select(*DAILY_TOTALS.keys)])
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TOTALS]
+        totals = DAILY_TOTALS.table.conform(counted.groupBy(*DAILY_TOTALS.keys).agg(*sums))
+        in_parallel(
+            touched.sparkSession,
+            lambda: CURRENT_TRADING.update(change, arrived),
+            lambda: DAILY_TOTALS.update(change, totals.subtract(before)),
+        )
+
+    days = current_rows(Table("trading", _TRADING).conform(rows))
+    return batches.start_updating(days, warehouse, "daily_totals", apply, every)
 
 
 def match_sources(feed: Feed, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep, for each member's day, the newest row id of both daily sources and which have come."""
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        MATCHED_DAYS.add(change, extract.of_members(batch, feed.members))
+    def apply(change: Transaction, touched: DataFrame) -> None:
+        matched = feed.keep_members(touched).withColumn("state", which_sources(DAILY_TABLES))
+        MATCHED_DAYS.update(change, matched)
 
-    stream = stack(
-        source.rows.select(*DAY, F.col("id").alias(f"{source.name}_id"))
+    keys = [F.col("instrument_id").cast("bigint"), "trade_date"]
+    arrivals = stack(
+        source.rows.select(*keys, F.col("id").cast("bigint").alias(f"{source.name}_id"))
         for source in extract.dated(feed)
     )
-    return batches.start(stream, warehouse, "match_sources", apply, every)
+    newest = [F.max(f"{name}_id").alias(f"{name}_id") for name in DAILY_TABLES]
+    days = arrivals.groupBy(*DAY).agg(*newest)
+    return batches.start_updating(days, warehouse, "match_sources", apply, every)
 
 
 def current_equities(
@@ -143,11 +123,20 @@ def current_equities(
 ) -> StreamingQuery:
     """Keep each equity's record that was sent last. Records without an id are set aside."""
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
+    def apply(change: Transaction, touched: DataFrame) -> None:
+        copies = F.explode(F.sequence(F.lit(1), "deliveries"))
+        refused = touched.where(F.col("id").isNull()).withColumn("copy", copies).select("aside.*")
         in_parallel(
-            batch.sparkSession,
-            lambda: CURRENT_EQUITIES.add(change, CURRENT_EQUITIES.table.conform(batch)),
-            lambda: change.append(SET_ASIDE, dimension.unidentified_records(batch)),
+            touched.sparkSession,
+            lambda: CURRENT_EQUITIES.update(change, dimension.identified(touched).select("last.*")),
+            lambda: set_aside(change, warehouse, refused),
         )
 
-    return batches.start(records, warehouse, "current_equities", apply, every)
+    # A record without an id is a key of its own, in the form in which it is set aside.
+    aside = F.when(F.col("id").isNull(), dimension.as_unidentified(records)).alias("aside")
+    fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CURRENT_EQUITIES.table.schema]
+    newest = records.groupBy(F.col("id").cast("bigint").alias("id"), aside).agg(
+        F.max_by(F.struct(fields), F.struct(*dimension.RECORD_ORDER)).alias("last"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    return batches.start_updating(newest, warehouse, "current_equities", apply, every)

@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.concurrency import in_parallel
 from tickfold.functions.dates import trade_month
+from tickfold.functions.text import column
 from tickfold.market import OBSERVATIONS, SET_ASIDE, daily_source
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.joins import lookup_join
 from tickfold.plans.report import Report, log, reporting
-from tickfold.plans.steps import append_cells, register
+from tickfold.plans.steps import append_cells, register, set_aside
 from tickfold.sources.frames import local_frame, stack
 from tickfold.sources.parquet import read_generations
 from tickfold.sources.tables import BY_MONTH, Table
@@ -25,6 +26,7 @@ from tickfold.streaming import batches
 from tickfold.streaming.inbox import Inbox
 
 BASELINE = Table("days_before_streaming", "instrument_id bigint, trade_date date", BY_MONTH)
+UNLOADABLE = Table("streamed_unloadable", SET_ASIDE.columns)
 
 Members = DataFrame | Callable[[], DataFrame] | None
 
@@ -94,9 +96,8 @@ def _run(
 
     def load_batch(source: WideSource, change: Transaction, batch: DataFrame) -> None:
         months, files = batch.agg(F.collect_set(trade_month()), F.collect_set("_file")).first()
-        _refuse_wider_files(source, files)
-        listed = members() if callable(members) else members
-        feed = Feed([daily_source(source.name, batch.drop("_file"))], listed)
+        parts = [daily_source(source.name, rows) for rows in _as_delivered(source, batch, files)]
+        feed = Feed(parts, members() if callable(members) else members)
         loaded = warehouse.read(BASELINE, months)
         new = extract.loadable_rows(feed).transform(
             lambda rows: lookup_join(rows, loaded, DAY, "left_anti")
@@ -104,9 +105,9 @@ def _run(
         cells, aside = in_parallel(
             batch.sparkSession,
             lambda: append_cells(change, new, registration.ids),
-            lambda: change.append(SET_ASIDE, extract.unloadable_records(feed).hint("rebalance")),
+            lambda: _set_aside(change, source.name, extract.unloadable_records(feed)),
         )
-        report.add(batches=1, cells=cells.rows, rows_set_aside=aside.rows, **cells.tallies)
+        report.add(batches=1, cells=cells.rows, rows_set_aside=aside, **cells.tallies)
 
     def start(source: WideSource) -> StreamingQuery:
         stream = source.rows.withColumn("_file", F.col("_metadata.file_path"))
@@ -116,10 +117,33 @@ def _run(
     batches.wait_for(*map(start, sources))
 
 
-def _refuse_wider_files(source: WideSource, files: list[str]) -> None:
-    if files:
-        spark = source.rows.sparkSession
-        read = local_frame(spark, [], source.rows.schema)
-        needed = stack([read, *read_generations(spark, [*map(unquote, files)])])
-        if changed := sorted(name for name, _ in set(needed.dtypes) - set(read.dtypes)):
-            raise ValueError(f"The stream of {source.name} cannot read {', '.join(changed)}")
+def _set_aside(change: Transaction, source: str, records: DataFrame) -> int:
+    """Set aside the copies that a batch load has not, by comparing all that the stream has seen."""
+    warehouse = change.warehouse
+    arrived = change.append(UNLOADABLE, records.hint("rebalance"))
+    if not arrived.rows:
+        return 0
+    earlier = warehouse.read(UNLOADABLE).where(F.col("source") == source)
+    return set_aside(change, warehouse, stack([earlier, warehouse.read_back(arrived)]))
+
+
+def _as_delivered(source: WideSource, batch: DataFrame, files: list[str]) -> list[DataFrame]:
+    """The batch in parts with the types of their own files. Wider files are refused."""
+    if not files:
+        return [batch.drop("_file")]
+    spark = source.rows.sparkSession
+    read = local_frame(spark, [], source.rows.schema)
+    generations = read_generations(spark, [*map(unquote, files)])
+    needed = stack([read, *generations])
+    if changed := sorted(name for name, _ in set(needed.dtypes) - set(read.dtypes)):
+        raise ValueError(f"The stream of {source.name} cannot read {', '.join(changed)}")
+
+    def part(generation: DataFrame) -> DataFrame:
+        rows, own = batch, {field.name.lower(): field.dataType for field in generation.schema}
+        if len(generations) > 1:
+            paths = generation.select(F.col("_metadata.file_path").alias("_file")).distinct()
+            rows = rows.join(F.broadcast(paths), "_file", "left_semi")
+        types = {field.name: own.get(field.name.lower(), field.dataType) for field in read.schema}
+        return rows.select([column(name).cast(kind).alias(name) for name, kind in types.items()])
+
+    return [part(generation) for generation in generations]
