@@ -30,7 +30,7 @@ class LoadedDays:
             return
         self._parts = target.parts(OBSERVATIONS)
         covered = [Part(**fields) for fields in target.mark(_COVERED, [])]
-        self._replaced = _replaced_months(covered, self._parts)
+        self._replaced = replaced_months(covered, self._parts)
         if self._replaced is None:
             covered = []
         paths = {part.path for part in covered}
@@ -46,13 +46,14 @@ class LoadedDays:
             added = BY_MONTH.gather(stack([self._uncovered.distinct(), days]))
             change.replace(LOADED_DAYS, added, self._replaced)
 
-    def cover(self, change: Changes, cells: Written) -> None:
+    def cover(self, change: Changes, *cells: Written) -> None:
         """Note that the table covers all folders, those of the transaction's cells included."""
         if self._is_kept:
-            change.mark(_COVERED, [asdict(part) for part in (*self._parts, *cells.parts)])
+            parts = [*self._parts, *(part for written in cells for part in written.parts)]
+            change.mark(_COVERED, [asdict(part) for part in parts])
 
 
-def _replaced_months(before: list[Part], now: list[Part]) -> set[str] | None:
+def replaced_months(before: list[Part], now: list[Part]) -> set[str] | None:
     """The months that have lost rows between two states of a table; None if any may have."""
     current, months = {part.path: part for part in now}, set()
     for part in before:

@@ -10,7 +10,9 @@ from tickfold.market import DAILY_TABLES, OBSERVATIONS, REGISTRY, daily_sources
 from tickfold.model import Feed, Period, WideSource
 from tickfold.operators import extract
 from tickfold.operators.registry import attribute_names, join_attributes
-from tickfold.plans import load
+from tickfold.plans import journal, load
+from tickfold.plans.ledger import has_ledger
+from tickfold.plans.loaded_days import LoadedDays
 from tickfold.sources.frames import stack
 from tickfold.workspace import Workspace
 
@@ -20,14 +22,31 @@ def load_incremental(
 ) -> DataFrame:
     """Register new columns and load every missing equity-day from both daily sources.
 
-    Given a date in ``since``, earlier days are not looked at. Returns the appended observations.
+    A warehouse in ``target_dir`` keeps a ledger of the source files, so that the next run reads
+    only what has changed. A trial run has no next one and keeps none. Neither does a run with a
+    date in ``since``, which does not look at earlier days. Returns the appended observations.
     """
+    if target_dir and not since:
+        return load_new_deliveries(spark, data_dir, target_dir)
     period = Period(since, date.max) if since else None
     space = Workspace(spark, data_dir, target_dir)
     report = load.load_incremental(space.deliveries, space.warehouse, period=period)
     return stack(map(space.warehouse.read_back, report.written.values()))
 
 
+def load_new_deliveries(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load every missing equity-day by the ledger of source files, and journal where it came from.
+
+    Returns the appended observations.
+    """
+    space = Workspace(spark, data_dir, target_dir)
+    report = journal.load_new_deliveries(space.sources, space.members, space.warehouse)
+    appended = [part for cells in report.written.values() for part in cells.parts]
+    return space.warehouse.read_parts(OBSERVATIONS, appended)
+
+
 def load_incremental_single_source(
     spark: SparkSession,
     data_dir: str,
@@ -108,7 +127,13 @@ def extract_new_rows(
 ) -> DataFrame:
     """The equities' wide rows that hold a measure and are not loaded yet, from both sources."""
     space = Workspace(spark, data_dir, target_dir)
-    return extract.side_by_side(extract.new_rows(space.feed, space.observations))
+    if not space.holds_target():
+        rows = extract.new_rows(space.feed, space.observations)
+    elif has_ledger(space.warehouse):
+        rows = journal.new_rows(space.feed, space.sources, space.warehouse)
+    else:
+        rows = extract.new_rows(space.feed, LoadedDays(space.warehouse).rows)
+    return extract.side_by_side(rows)
 
 
 def load_other_wide_table(
