@@ -4,6 +4,9 @@ Both steps count the doomed rows first, and change nothing if there are none. A
 delete them in place. In the warehouse, the rows that survive are written anew.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from tickfold.market import DIMENSION, OBSERVATIONS
 from tickfold.model import Period
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.scratch import Stored
+from tickfold.plans.clustering import Layout
 from tickfold.plans.steps import rewrite_months
 from tickfold.sources.tables import Changes, Target
 from tickfold.sources.warehouse import Warehouse
@@ -19,14 +23,17 @@ from tickfold.sources.warehouse import Warehouse
 
 def surviving_observations(stored: DataFrame, ids: Stored, period: Period | None) -> DataFrame:
     """The observations but for those of ``ids`` in the period, or on any date if there is none."""
-    flagged = ids.frame.withColumn("_listed", F.lit(True))
-    checked = lookup_join(stored, flagged, ["instrument_id"], "left", ids.rows)
-    spared = ~period.covers() if period else F.lit(False)
-    return checked.where(F.col("_listed").isNull() | spared).drop("_listed")
+    if period is None:
+        return ids.look_up(stored, ["instrument_id"], "left_anti")
+    keyed = stored.withColumn("_in_period", F.when(period.covers(), F.col("instrument_id")))
+    listed = replace(ids, frame=ids.frame.toDF("_in_period"))
+    return listed.look_up(keyed, ["_in_period"], "left_anti").drop("_in_period")
 
 
 def delete_observations(change: Changes, target: Target, ids: Stored, period: Period | None) -> int:
     """Delete all but the :func:`surviving_observations`, and return how many that is."""
+    if isinstance(target, Warehouse) and (layout := Layout(target)).has_blocks:
+        return _delete_from_blocks(change, layout, ids, period)
     stored = target.read_period(OBSERVATIONS, period)
     per_equity = stored.groupBy("instrument_id", trade_month()).count()
     doomed = per_equity.join(ids.lookup, "instrument_id", "left_semi")
@@ -39,6 +46,20 @@ def delete_observations(change: Changes, target: Target, ids: Stored, period: Pe
     return sum(per_month.values())
 
 
+def _delete_from_blocks(change: Changes, layout: Layout, ids: Stored, period: Period | None) -> int:
+    """Read only the blocks whose bounds allow a doomed row, and rewrite those that have one."""
+    stored = layout.enclosing(ids, period)
+    stored = stored.where(period.covers()) if period else stored
+    month = F.when(F.col("block").isNull(), trade_month()).alias("month")
+    per_equity = stored.groupBy("instrument_id", "block", month).count()
+    doomed = per_equity.join(ids.lookup, "instrument_id", "left_semi")
+    if found := doomed.groupBy("block", "month").sum("count").collect():
+        blocks, months = ({place[n] for place in found} - {None} for n in (0, 1))
+        survivors = partial(surviving_observations, ids=ids, period=period)
+        layout.thin_out(change, blocks, months, survivors)
+    return sum(count for *_, count in found)
+
+
 def surviving_equities(stored: DataFrame, ids: Stored) -> DataFrame:
     """The dimension rows but for those of ``ids``."""
     return lookup_join(stored, ids.frame.toDF("id"), ["id"], "left_anti", ids.rows)

@@ -14,6 +14,7 @@ from tickfold.operators import repair
 from tickfold.operators.joins import fits_broadcast
 from tickfold.operators.registry import alias_ids
 from tickfold.operators.scratch import Scratch
+from tickfold.plans.clustering import BLOCKS
 from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import append_cells, register, rewrite_months
 from tickfold.sources.tables import BY_MONTH, Table, Target
@@ -149,7 +150,7 @@ def compact_observations(warehouse: Warehouse) -> Report:
 
     Rows are sorted by attribute within their files, so that values of one kind compress together
     and a reader of a few attributes can skip the rest. Months untouched since their last
-    compaction are left as they are.
+    compaction are left as they are. Any blocks of an earlier clustering are given up.
     """
     with reporting("compact_observations") as report:
         untidy = [part for part in warehouse.parts(OBSERVATIONS) if part.job != report.job]
@@ -167,5 +168,7 @@ def compact_observations(warehouse: Warehouse) -> Report:
                 lambda: change.replace(OBSERVATIONS, arranged, months),
                 stored.count,
             )
+            if warehouse.parts(BLOCKS):
+                change.drop(BLOCKS)
         report.add(rows_written=written.rows, duplicates_removed=before - written.rows)
     return report

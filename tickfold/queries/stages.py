@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.functions.text import column
-from tickfold.market import OBSERVATIONS, daily_source
+from tickfold.market import OBSERVATIONS, daily_source, delivered_feed
 from tickfold.model import DAY, Period, WideSource
 from tickfold.operators import dimension, extract, reshape
+from tickfold.operators.joins import screened_join
 from tickfold.operators.registry import assign_ids
 from tickfold.operators.scratch import Scratch
 from tickfold.plans import dimension as dimension_jobs
 from tickfold.plans import load
+from tickfold.plans.clustering import find_observations
 from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
 from tickfold.sources.frames import local_frame
 from tickfold.workspace import Workspace
@@ -19,6 +21,11 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> WideSource:
     return daily_source(name, Workspace(spark, data_dir).table(name))
 
 
+def _spelt_source(spark: SparkSession, data_dir: str, name: str) -> WideSource:
+    delivered = delivered_feed(Workspace(spark, data_dir).sources, None, [name])
+    return reshape.spelt_as_delivered(delivered)[name]
+
+
 def scan_table(
     spark: SparkSession,
     data_dir: str,
@@ -69,16 +76,28 @@ def anti_join_loaded_days(
     return extract.pending_days(space.feed, space.observations)
 
 
+def screen_backlog_rows(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """The source rows of the missing days, found as for a backlog too long to broadcast."""
+    space, scratch = Workspace(spark, data_dir, target_dir), Scratch(spark, "backlog")
+    days = scratch.store(extract.pending_days(space.feed, space.observations))
+    rows = space.feed.transform(
+        lambda wide: screened_join(wide, days.frame, DAY, "left_semi", days.rows, scratch.keep)
+    )
+    return extract.side_by_side(rows.map(extract.with_cells))
+
+
 def values_to_text(spark: SparkSession, data_dir: str, source: str = "equity_daily") -> DataFrame:
     """A source's measures in the text that the long table would store, still side by side."""
-    wide = _source(spark, data_dir, source)
+    wide = _spelt_source(spark, data_dir, source)
     texts = reshape.measure_texts(wide)
     return wide.rows.select(*DAY, *[text.alias(name) for name, text in texts.items()])
 
 
 def unpivot_measures(spark: SparkSession, data_dir: str, source: str = "equity_daily") -> DataFrame:
     """One row per source row and measure, nulls included."""
-    wide = _source(spark, data_dir, source)
+    wide = _spelt_source(spark, data_dir, source)
     return reshape.unpivot(wide.rows, DAY, reshape.measure_texts(wide))
 
 
@@ -86,7 +105,14 @@ def drop_null_cells(
     spark: SparkSession, data_dir: str, source: str = "instrument_daily"
 ) -> DataFrame:
     """One row per non-null value of a source. Zero, false and empty text stay."""
-    return reshape.to_cells(_source(spark, data_dir, source))
+    return reshape.to_cells(_spelt_source(spark, data_dir, source))
+
+
+def unpivot_filled_cells(
+    spark: SparkSession, data_dir: str, source: str = "equity_daily"
+) -> DataFrame:
+    """A source's non-null values by the unpivot for very wide tables, which makes no empty row."""
+    return reshape.to_cells(_spelt_source(spark, data_dir, source), sparse=True)
 
 
 def lookup_attribute_id(
@@ -94,7 +120,7 @@ def lookup_attribute_id(
 ) -> DataFrame:
     """A dry run of the incremental load: the observations that it would append, with their ids."""
     space = Workspace(spark, data_dir, target_dir)
-    new = extract.new_rows(extract.dated(space.feed), space.observations)
+    new = extract.new_rows(extract.dated(space.spelt), space.observations)
     return reshape.to_observations(new, assign_ids(space.registry, new).ids)
 
 
@@ -107,7 +133,7 @@ def wide_to_long(
 ) -> DataFrame:
     """Append the equities' cells of a period without asking what is loaded, and return them."""
     period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
-    report = load.append_rows(space.feed.within(period), space.warehouse)
+    report = load.append_rows(space.spelt.within(period), space.warehouse)
     return space.warehouse.read_back(report.written["appended"])
 
 
@@ -116,7 +142,7 @@ def append_observations(
 ) -> DataFrame:
     """Append all the equities' cells of one source, loaded or not, and return the long table."""
     space = Workspace(spark, data_dir, target_dir)
-    load.append_rows(space.feed, space.warehouse, [source])
+    load.append_rows(space.spelt, space.warehouse, [source])
     return space.warehouse.read(OBSERVATIONS)
 
 
@@ -125,7 +151,7 @@ def load_counts(spark: SparkSession, data_dir: str, target_dir: str | None = Non
     space = Workspace(spark, data_dir, target_dir)
     counts = {
         **dimension_jobs.load_dimension(space, space.warehouse).counts,
-        **load.load_incremental(space.feed, space.warehouse).counts,
+        **load.load_incremental(space.spelt, space.warehouse).counts,
     }
     return local_frame(spark, counts.items(), "name string, total bigint")
 
@@ -148,6 +174,8 @@ def semi_join_active(
     space = Workspace(spark, data_dir, target_dir)
     active = extract.active_instruments(space.feed, Period(start, end))
     active = Scratch(spark, "ids").store(active)
+    if space.holds_target():
+        return find_observations(space.warehouse, active)
     return active.look_up(space.observations, ["instrument_id"], "left_semi")
 
 

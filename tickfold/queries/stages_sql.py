@@ -13,6 +13,7 @@ from tickfold.queries.common_sql import (
     text_of,
     values_of,
 )
+from tickfold.queries.loads_sql import NEW_WIDE_ROWS
 
 TRADING_ROWS = "SELECT * FROM instrument_daily"
 
@@ -80,3 +81,7 @@ JOINED_MASTER_ROWS = f"WITH {MASTER_ROWS} SELECT * FROM master"
 DISTINCT_MASTER_ROWS = f"WITH {MASTER_ROWS} SELECT DISTINCT * FROM master"
 
 NEW_DIMENSION_ROWS = f"{DISTINCT_MASTER_ROWS} ANTI JOIN target_equity USING (id)"
+
+COMPANY_CELLS = f"SELECT * FROM ({COMPANY_VALUES}) WHERE value IS NOT NULL"
+
+NEW_DATED_ROWS = f"SELECT * FROM ({NEW_WIDE_ROWS}) WHERE trade_date IS NOT NULL"
