@@ -12,19 +12,22 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.market import DAILY_TABLES
 from tickfold.model import Period
 from tickfold.plans.database import load_between_schemas
 from tickfold.plans.deliveries import load_delivery
 from tickfold.plans.dimension import load_dimension
+from tickfold.plans.journal import JOURNAL
 from tickfold.plans.reload import run_migration
 from tickfold.plans.report import log
 from tickfold.queries import (
     audits,
     equities,
     estimates,
+    layout,
+    links,
     loads,
     periods,
     prices,
@@ -41,7 +44,10 @@ from tickfold.streaming.inbox import Inbox
 from tickfold.streaming.load import load_continuously
 from tickfold.workspace import Workspace
 
-_MODULES = (loads, periods, equities, repairs, audits, estimates, views, streams, prices, stages)
+_MODULES = (
+    *(loads, periods, equities, links, repairs, layout),
+    *(audits, estimates, views, streams, prices, stages),
+)
 
 # A job must never delete for a period that nobody asked for, so these have no default here.
 _ALWAYS_REQUIRED = ("start", "end")
@@ -127,6 +133,11 @@ def watch(
     load_continuously(inboxes, lambda: Workspace(spark, data_dir).members, space.warehouse, every)
 
 
+def show_journal(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Which run loaded how many cells of each day, and from which delivery of which source."""
+    return Warehouse(spark, target_dir).read(JOURNAL)
+
+
 def list_unused_folders(spark: SparkSession, target_dir: str) -> None:
     """Print the warehouse's data folders that its latest version does not use.
 
@@ -147,7 +158,7 @@ def commands() -> dict[str, Callable]:
         and not name.startswith("_")
     }
     on_databases = (load_database, load_database_dimension, migrate_database)
-    own = (*on_databases, load_csv, watch, list_unused_folders)
+    own = (*on_databases, load_csv, watch, show_journal, list_unused_folders)
     return found | {function.__name__: function for function in own}
 
 
