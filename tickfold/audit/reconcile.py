@@ -1,11 +1,13 @@
 """Compare what the sources hold with what the target holds."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.functions.dates import trade_month
-from tickfold.functions.parsing import NUMBER, is_number
+from tickfold.functions.parsing import NUMBER, is_number, one_spelling
 from tickfold.functions.text import column
 from tickfold.market import DESCRIPTION
 from tickfold.model import DAY, Feed, Period, WideSource
@@ -22,13 +24,34 @@ _TOTAL = "decimal(38,8)"
 
 def cell_differences(feed: Feed, registry: DataFrame, observations: DataFrame) -> DataFrame:
     """Every value of a loaded day that the sources and the target hold unequally often."""
+    return _differences(feed, registry, observations, F.col("value"))
+
+
+def value_differences(feed: Feed, registry: DataFrame, observations: DataFrame) -> DataFrame:
+    """The :func:`cell_differences` that remain when all spellings of a value count as one.
+
+    Texts are read by the kind that their measure has in the sources: number, date or flag. Strings,
+    unreadable texts and values of other attributes are compared as they are.
+    """
+    types = {f.name: source.types_of(f)[-1] for source in feed for f in source.measures}
+    names = defaultdict(list)
+    for name, own in types.items():
+        names[T.LongType() if isinstance(own, T.DecimalType | T.IntegralType) else own].append(name)
+    value = F.col("value")
+    read = [F.when(F.col("name").isin(names[kind]), one_spelling(value, kind)) for kind in names]
+    return _differences(feed, registry, observations, F.coalesce(*read, value))
+
+
+def _differences(
+    feed: Feed, registry: DataFrame, observations: DataFrame, value: Column
+) -> DataFrame:
     loaded = feed.keep_members(observations.select(*DAY).distinct())
     rows = feed.transform(lambda wide: salted_join(wide, loaded, DAY, "left_semi"))
     cells = stack(to_cells(source) for source in rows).withColumn("in_source", F.lit(True))
     stored = with_names(observations, registry).withColumn("in_source", F.lit(False))
     return (
         cells.unionByName(stored)
-        .groupBy(*DAY, "name", "value")
+        .groupBy(*DAY, "name", value.alias("value"))
         .agg(
             F.count_if("in_source").alias("source_count"),
             F.count_if(~F.col("in_source")).alias("target_count"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMBER = "decimal(28,8)"
+HOLDS_ANY_NUMBER = "decimal(37,17)"
 
 # Registry type names, by the way their values are read.
 NUMERIC_TYPES = ("DECIMAL", "BIGINT", "INT")
@@ -12,7 +13,7 @@ TEXT_TYPES = ("VARCHAR", "CHAR")
 
 _PLAIN_NUMBER = "-?[0-9]{1,20}([.][0-9]{1,8})?"
 _ANY_NUMBER = "-?[0-9]{1,20}([.,][0-9]{1,8})?(E-[0-9])?"
-_HOLDS_ANY_NUMBER = "decimal(37,17)"
+_LONG_NUMBER = "-?([0-9]+)(?:[.,]([0-9]+))?(?:E-([0-9]{1,2}))?"
 _YEAR_FIRST = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_FIRST = "([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
@@ -53,9 +54,31 @@ def parse_exactly(text: Column, data_type: T.DataType) -> Column | None:
     Only decimals, integers, dates and flags have several spellings; other types give None.
     """
     if isinstance(data_type, T.DecimalType | T.IntegralType):
-        number = parse_number(text, _HOLDS_ANY_NUMBER)
+        number = parse_number(text, HOLDS_ANY_NUMBER)
         held = number.try_cast(data_type)
-        return F.when(held.try_cast(_HOLDS_ANY_NUMBER) == number, held)
+        return F.when(held.try_cast(HOLDS_ANY_NUMBER) == number, held)
     if isinstance(data_type, T.DateType):
         return parse_date(text)
     return parse_flag(text) if isinstance(data_type, T.BooleanType) else None
+
+
+def shortest_number(text: Column) -> Column:
+    """A number of any length and known spelling as plain text without needless zeros or sign.
+
+    The point is moved within the digits, so nothing is ever rounded.
+    """
+    whole, fraction, exponent = (F.regexp_extract(text, _LONG_NUMBER, n) for n in (1, 2, 3))
+    zeros = F.repeat(F.lit("0"), F.concat(F.lit("0"), exponent).cast("int"))
+    pointed = F.overlay(F.concat(zeros, whole, fraction), F.lit("."), F.length(whole) + 1, 0)
+    trimmed = F.rtrim(F.btrim(pointed, F.lit("0")), F.lit("."))
+    sign = F.when(text.startswith("-") & (trimmed != ""), "-").otherwise("")
+    plain = F.concat(sign, F.regexp_replace(trimmed, "^(?![0-9])", "0"))
+    return F.when(_matches(text, _LONG_NUMBER), plain)
+
+
+def one_spelling(text: Column, data_type: T.DataType) -> Column:
+    """The same text for all spellings of a value of this kind. Unreadable text stays as it is."""
+    if isinstance(data_type, T.DecimalType | T.IntegralType):
+        return F.coalesce(shortest_number(text), text)
+    parsed = parse_exactly(text, data_type)
+    return text if parsed is None else F.coalesce(parsed.cast("string"), text)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.audit import arrival, quality, reconcile, schema
+from tickfold.audit import arrival, inference, quality, reconcile, schema
 from tickfold.market import daily_sources
 from tickfold.plans import publish
 from tickfold.workspace import Workspace
@@ -21,7 +21,15 @@ def detect_renamed_attributes(
 ) -> DataFrame:
     """Which current column continues a retired attribute, judged by their values day by day."""
     space = Workspace(spark, data_dir, target_dir)
-    return schema.renamed_attributes(space.feed, space.registry, space.observations)
+    return schema.renamed_attributes(space.spelt, space.registry, space.observations)
+
+
+def infer_attribute_types(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """The type, digits and scale that each attribute needs, judged by its stored texts."""
+    space = Workspace(spark, data_dir, target_dir)
+    return inference.inferred_types(space.observations, space.registry)
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +49,15 @@ def validate_daily_rows(
 def reconcile_cells(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every value of a loaded day that the sources and the target hold unequally often."""
     space = Workspace(spark, data_dir, target_dir)
-    return reconcile.cell_differences(space.feed, space.registry, space.observations)
+    return reconcile.cell_differences(space.spelt, space.registry, space.observations)
+
+
+def reconcile_values(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Reconcile by value rather than by text, so that scales and old spellings do not count."""
+    space = Workspace(spark, data_dir, target_dir)
+    return reconcile.value_differences(space.spelt, space.registry, space.observations)
 
 
 def reconcile_control_totals(

@@ -181,3 +181,69 @@ SELECT instrument_id, trade_date, name, count(*) AS row_count, count(DISTINCT va
     min(value) AS least_value, max(value) AS greatest_value
 FROM named GROUP BY ALL HAVING value_count > 1
 """
+
+# A stored value as an ISO date or a flag, or null if it is none.
+_AS_DATE = """strftime(CASE
+    WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND value NOT LIKE '0000%'
+    THEN try_strptime(value, '%Y-%m-%d')
+    WHEN regexp_full_match(value, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND value NOT LIKE '%0000'
+    THEN try_strptime(value, '%d/%m/%Y') END, '%Y-%m-%d')"""
+_AS_FLAG = "if(lower(value) IN ('true', 'false'), lower(value), NULL)"
+
+# The digits of a stored number before and after the point, without needless zeros.
+_DIGITS = """
+    regexp_extract(value, '([0-9]+)[.,]?([0-9]*)(?:E-([0-9]{1,2}))?', ['a', 'b', 'e']) AS parts,
+    length(parts['b']) + CAST('0' || parts['e'] AS INT) AS places,
+    repeat('0', 100) || parts['a'] || parts['b'] AS digits,
+    ltrim(left(digits, length(digits) - places), '0') AS before_point,
+    rtrim(right(digits, places), '0') AS after_point"""
+
+VALUE_DIFFERENCES = f"""
+WITH {CELLS}, {NAMED}, {CATALOG},
+sides AS (
+    SELECT instrument_id, trade_date, name, value, true AS in_source
+    FROM cells SEMI JOIN target_observation USING (instrument_id, trade_date)
+    UNION ALL SELECT *, false FROM named),
+kinds AS (SELECT name, max(type_name) AS type_name FROM catalog GROUP BY name),
+split AS (SELECT *, {_DIGITS} FROM sides LEFT JOIN kinds USING (name)),
+meant AS (
+    SELECT instrument_id, trade_date, name, in_source, coalesce(CASE
+        WHEN type_name = 'DATE' THEN {_AS_DATE}
+        WHEN type_name = 'BOOLEAN' THEN {_AS_FLAG}
+        WHEN type_name IN ('DECIMAL', 'BIGINT', 'INT')
+            AND regexp_full_match(value, '-?[0-9]+([.,][0-9]+)?(E-[0-9]{{1,2}})?')
+        THEN concat(
+            if(value LIKE '-%' AND before_point || after_point != '', '-', ''),
+            coalesce(nullif(before_point, ''), '0'), '.' || nullif(after_point, ''))
+        END, value) AS value
+    FROM split)
+SELECT instrument_id, trade_date, name, value,
+    count(*) FILTER (in_source) AS source_count, count(*) FILTER (NOT in_source) AS target_count
+FROM meant GROUP BY ALL HAVING source_count != target_count
+"""
+
+INFERRED_TYPES = f"""
+WITH split AS (
+    SELECT *, {_DIGITS}, CASE
+        WHEN regexp_full_match(value, '-?[0-9]{{1,20}}([.,][0-9]{{1,8}})?(E-[0-9])?') THEN 'NUMBER'
+        WHEN {_AS_DATE} IS NOT NULL THEN 'DATE'
+        WHEN {_AS_FLAG} IS NOT NULL THEN 'BOOLEAN' END AS kind,
+        if(after_point = '', if(value LIKE '-%', '-0', '0') || before_point, NULL) AS whole
+    FROM target_observation),
+totals AS (SELECT attribute_id, count(*) AS row_count FROM split GROUP BY ALL),
+kinds AS (
+    SELECT attribute_id, kind, count(*) AS fitting,
+        CAST(max(length(before_point)) FILTER (kind = 'NUMBER') AS INT) AS whole_digits,
+        CAST(max(length(after_point)) FILTER (kind = 'NUMBER') AS INT) AS scale,
+        CASE WHEN kind != 'NUMBER' THEN kind
+            WHEN count(TRY_CAST(whole AS INT)) = count(*) THEN 'INT'
+            WHEN count(TRY_CAST(whole AS BIGINT)) = count(*) THEN 'BIGINT'
+            ELSE 'DECIMAL' END AS inferred
+    FROM split WHERE kind IS NOT NULL GROUP BY attribute_id, kind)
+SELECT totals.attribute_id, type_name AS registered_type,
+    coalesce(inferred, 'VARCHAR') AS inferred_type, whole_digits, scale, row_count,
+    coalesce(row_count - fitting, 0) AS misfits
+FROM totals
+LEFT JOIN kinds ON kinds.attribute_id = totals.attribute_id AND 10 * fitting >= 9 * row_count
+LEFT JOIN target_attribute ON id = totals.attribute_id
+"""

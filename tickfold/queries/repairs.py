@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.market import OBSERVATIONS, daily_sources
+from tickfold.audit import repairs
+from tickfold.market import DAILY_TABLES, OBSERVATIONS
 from tickfold.model import Period
 from tickfold.plans import load, maintenance, recovery
 from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
+from tickfold.sources.frames import local_frame
 from tickfold.workspace import Workspace
 
 
@@ -16,7 +18,7 @@ def backfill_missing_cells(
 ) -> DataFrame:
     """Complete loaded days with the measures that they lack; returns the appended observations."""
     space = Workspace(spark, data_dir, target_dir)
-    report = maintenance.backfill_missing_cells(space.feed, space.warehouse)
+    report = maintenance.backfill_missing_cells(space.spelt, space.warehouse)
     return space.warehouse.read_back(report.written["backfilled"])
 
 
@@ -29,7 +31,7 @@ def merge_corrections(
     """
     period = Period(since, date.max) if since else None
     space = Workspace(spark, data_dir, target_dir)
-    maintenance.merge_corrections(space.feed, space.warehouse, period)
+    maintenance.merge_corrections(space.spelt, space.warehouse, period)
     return space.warehouse.read(OBSERVATIONS)
 
 
@@ -42,7 +44,7 @@ def merge_corrections_period(
 ) -> DataFrame:
     """Upsert the sources' current values for a period only; returns the whole long table."""
     period, space = chosen_period(start, end, target_dir), Workspace(spark, data_dir, target_dir)
-    maintenance.merge_corrections(space.feed, space.warehouse, period)
+    maintenance.merge_corrections(space.spelt, space.warehouse, period)
     return space.warehouse.read(OBSERVATIONS)
 
 
@@ -55,17 +57,30 @@ def reload_set_aside_rows(
     """
     space = Workspace(spark, data_dir, target_dir)
     load.load_incremental(space.deliveries, space.warehouse)
-    repairs = {name: space.table(f"{name}_repair") for name in space.feed.names}
-    report = recovery.reload_set_aside(space.feed, repairs, space.warehouse)
+    report = recovery.reload_set_aside(space.spelt, _repairs(space), space.warehouse)
     return space.warehouse.read_back(report.written["repaired"])
 
 
+def repair_backlog(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """How many undated rows of each source still wait, and which repairs point to no such row."""
+    space = Workspace(spark, data_dir, target_dir)
+    if space.holds_target():
+        reloaded = space.warehouse.read(recovery.REPAIRED)
+    else:
+        reloaded = local_frame(spark, [], recovery.REPAIRED.columns)
+    return repairs.repair_backlog(space.feed, _repairs(space), reloaded)
+
+
+def _repairs(space: Workspace) -> dict[str, DataFrame]:
+    return {name: space.table(f"{name}_repair") for name in DAILY_TABLES}
+
+
 def respell_stored_values(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Rewrite values that earlier loaders spelt differently; returns the whole long table."""
     space = Workspace(spark, data_dir, target_dir)
-    maintenance.respell_values(daily_sources(space), space.warehouse)
+    maintenance.respell_values(space.spelt, space.warehouse)
     return space.warehouse.read(OBSERVATIONS)
 
 

@@ -87,3 +87,30 @@ FROM target_observation ANTI JOIN source_days USING (instrument_id, trade_date)
 """
 
 DISTINCT_OBSERVATIONS = f"SELECT DISTINCT {OBSERVATION} FROM target_observation"
+
+
+def _repair_backlog_of(source: str) -> str:
+    return f"""(
+WITH aside AS (SELECT id FROM {source} WHERE trade_date IS NULL AND {IS_EQUITY}),
+newest AS (
+    SELECT * FROM {source}_repair
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY repair_id DESC) = 1),
+judged AS (
+    SELECT id,
+        if(repair_id IS NULL, 'unrepaired', if(trade_date IS NULL, 'withdrawn', 'ready')) AS state
+    FROM aside LEFT JOIN newest ON row_id = id)
+SELECT '{source}' AS source, state, CAST(NULL AS BIGINT) AS repair_id,
+    CAST(NULL AS BIGINT) AS row_id, count(id) AS row_count
+FROM (SELECT unnest(['ready', 'withdrawn', 'unrepaired']) AS state) LEFT JOIN judged USING (state)
+GROUP BY state
+UNION ALL
+SELECT '{source}', CASE
+    WHEN row_id IS NULL THEN 'no_row_id'
+    WHEN row_id NOT IN (SELECT id FROM {source}) THEN 'unknown_row'
+    WHEN row_id IN (SELECT id FROM {source} WHERE trade_date IS NOT NULL) THEN 'already_dated'
+    ELSE 'not_equity' END, repair_id, row_id, n
+FROM (SELECT repair_id, row_id, count(*) AS n FROM {source}_repair GROUP BY ALL)
+ANTI JOIN aside ON id = row_id)"""
+
+
+REPAIR_BACKLOG = " UNION ALL ".join(map(_repair_backlog_of, ("instrument_daily", "equity_daily")))
