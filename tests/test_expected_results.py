@@ -11,6 +11,10 @@ from tickfold.queries import (
     audits_sql,
     equities,
     equities_sql,
+    layout,
+    layout_sql,
+    links,
+    links_sql,
     loads,
     loads_sql,
     periods,
@@ -29,6 +33,7 @@ from tickfold.queries import (
 
 EXPECTED = {
     loads.load_incremental: loads_sql.MISSING_OBSERVATIONS,
+    loads.load_new_deliveries: loads_sql.MISSING_OBSERVATIONS,
     loads.load_incremental_single_source: loads_sql.TARGET_AFTER_SINGLE_SOURCE_LOAD,
     loads.load_sources_in_turn: loads_sql.OBSERVATIONS_LOADED_IN_TURN,
     loads.sync_attributes: loads_sql.REGISTRY_AFTER_SYNC,
@@ -53,18 +58,27 @@ EXPECTED = {
     equities.label_days_as_of: equities_sql.LABELLED_DAYS,
     equities.dimension_drift: equities_sql.OUTDATED_FIELDS,
     equities.equity_identity_groups: equities_sql.IDENTITY_GROUPS,
+    links.discover_table_links: links_sql.TABLE_LINKS,
+    links.flatten_discovered_links: stages_sql.DISTINCT_MASTER_ROWS,
+    links.link_records_to_equities: links_sql.RECORD_LINKS,
+    links.append_linked_records: links_sql.DIMENSION_WITH_LINKED_RECORDS,
     repairs.backfill_missing_cells: repairs_sql.BACKFILLED_OBSERVATIONS,
     repairs.merge_corrections: repairs_sql.TARGET_AFTER_CORRECTIONS,
     repairs.merge_corrections_period: repairs_sql.TARGET_AFTER_PERIOD_CORRECTIONS,
     repairs.reload_set_aside_rows: repairs_sql.REPAIRED_OBSERVATIONS,
+    repairs.repair_backlog: repairs_sql.REPAIR_BACKLOG,
     repairs.merge_attribute_aliases: repairs_sql.TARGET_AFTER_ALIAS_MERGE,
     repairs.purge_withdrawn_days: repairs_sql.WITHDRAWN_OBSERVATIONS,
     repairs.compact_observations: repairs_sql.DISTINCT_OBSERVATIONS,
+    layout.find_split_histories: layout_sql.SPLIT_HISTORIES,
+    layout.delete_split_histories: layout_sql.TARGET_WITHOUT_SPLIT_HISTORIES,
     audits.schema_drift_report: audits_sql.SCHEMA_DRIFT,
     audits.detect_renamed_attributes: audits_sql.RENAMED_ATTRIBUTES,
+    audits.infer_attribute_types: audits_sql.INFERRED_TYPES,
     audits.profile_source_columns: audits_sql.COLUMN_PROFILE,
     audits.validate_daily_rows: audits_sql.FAULTY_ROWS,
     audits.reconcile_cells: audits_sql.CELL_DIFFERENCES,
+    audits.reconcile_values: audits_sql.VALUE_DIFFERENCES,
     audits.reconcile_control_totals: audits_sql.CONTROL_TOTALS,
     audits.load_backlog: audits_sql.BACKLOG,
     audits.late_arrival_profile: audits_sql.LATENESS,
@@ -97,9 +111,11 @@ EXPECTED = {
     stages.filter_any_measure: stages_sql.COMPANY_ROWS_WITH_CELLS,
     stages.join_equity_membership: stages_sql.TRADING_ROWS_OF_EQUITIES,
     stages.anti_join_loaded_days: stages_sql.PENDING_DAYS,
+    stages.screen_backlog_rows: stages_sql.NEW_DATED_ROWS,
     stages.values_to_text: stages_sql.COMPANY_TEXTS,
     stages.unpivot_measures: stages_sql.COMPANY_VALUES,
     stages.drop_null_cells: stages_sql.TRADING_CELLS,
+    stages.unpivot_filled_cells: stages_sql.COMPANY_CELLS,
     stages.lookup_attribute_id: stages_sql.PENDING_CELLS,
     stages.wide_to_long: stages_sql.PERIOD_CELLS,
     stages.append_observations: stages_sql.TARGET_WITH_COMPANY_CELLS,
