@@ -32,6 +32,10 @@ from tickfold.sources.files import Files, scratch_scope
 
 _READ_BY_STAGES = ("doc_id", "text", "lang", "source", "n_chars")
 
+# An executor keeps the memory that its largest block took, and the later stages need theirs on top.
+# So the first stage shuffles more n-grams for blocks that are no larger than those of the others.
+_QUALITY_BLOCK_BYTES = 8 << 20
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are far more surprising or repetitive than most in their language.
@@ -40,7 +44,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     rows = _shielded(docs)
     model = train_kneser_ney(trusted_documents(rows, read_table(spark, sf_dir, "labels")))
-    return _restored(classify_quality(rows, model).where("keep"), docs)
+    judged = classify_quality(rows, model, block_bytes=_QUALITY_BLOCK_BYTES)
+    return _restored(judged.where("keep"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
