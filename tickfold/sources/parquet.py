@@ -45,9 +45,13 @@ class ParquetFolder:
 
     def files(self, name: str, paths: Sequence[str]) -> list[DataFrame]:
         """The :meth:`generations` of some files of the named table. No other file is opened."""
-        is_folder = Files(self._spark, self._folder).is_folder(self.path(name))
-        options = {"basePath": self.path(name)} if is_folder else {}
-        return read_generations(self._spark, paths, **options)
+        return read_generations(self._spark, paths, **base_path(self._spark, self.path(name)))
+
+
+def base_path(spark: SparkSession, table: str) -> dict[str, str]:
+    """The option that lets single files of a table keep the partition columns of their folders."""
+    files = Files(spark, table)
+    return {"basePath": table} if files.exists(table) and files.is_folder(table) else {}
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -78,8 +82,7 @@ def read_generations(spark: SparkSession, paths: Sequence[str], **options) -> li
     if (whole := merged(paths)) is not None:
         return [whole]
 
-    # Single files have the partition columns of their folders only if they are told their table.
-    base = {"basePath": paths[0]} if len(paths) == 1 else {}
+    base = base_path(spark, paths[0]) if len(paths) == 1 else {}
     listing = spark.read.options(**options).format("binaryFile").load(list(paths))
     by_age = [path for _, path in sorted(listing.select("modificationTime", "path").collect())]
     pending, alike = [by_age], {}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.sources.files import Files, FreshFolder
 from tickfold.sources.frames import stack
-from tickfold.sources.parquet import read_generations
+from tickfold.sources.parquet import base_path, read_generations
 from tickfold.sources.warehouse import Warehouse
 
 _ORIGINS = "_origins.json"
@@ -42,7 +42,7 @@ class Inbox:
         new = sorted(set(spark.read.parquet(path).inputFiles()) - copied)
         if new:
             copy = FreshFolder(spark, f"{home}/drafts")
-            for rows in read_generations(spark, [*map(unquote, new)], **_base_path(spark, path)):
+            for rows in read_generations(spark, [*map(unquote, new)], **base_path(spark, path)):
                 writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches))
                 writer.mode("append").parquet(copy.path)
             files.publish_text(f"{copy.path}/{_ORIGINS}", json.dumps(new))
@@ -55,8 +55,3 @@ class Inbox:
         schema = stack(read_generations(spark, [self.folder])).schema
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
-
-
-def _base_path(spark: SparkSession, table: str) -> dict[str, str]:
-    """The option that lets single files of a table keep the partition columns of their folders."""
-    return {"basePath": table} if Files(spark, table).is_folder(table) else {}
