@@ -81,6 +81,17 @@ def bag(frame: DataFrame) -> Counter:
     return Counter(map(tuple, frame.collect()))
 
 
+def plan_figures(frame: DataFrame, operator: str, metric: str) -> list[int]:
+    """A metric of each such operator in a frame that was collected without adaptive execution."""
+    pending, figures = [frame._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().startswith(operator):
+            figures.append(node.metrics().apply(metric).value())
+    return figures
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Same column names, types and rows, in any order. Doubles may differ in their last digits."""
     expected = duck(folder).sql(sql).to_arrow_table()

@@ -1,5 +1,6 @@
 """CSV deliveries."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -80,3 +81,35 @@ def test_lines_may_end_in_carriage_return_and_line_feed(warehouse, deliver):
     deliver("one", 'instrument_id,trade_date,note\r\n1,2020-01-01,"a\r\nb"\r\n1,2020-01-02,c\r\n')
 
     assert bag(warehouse.read(OBSERVATIONS).select("value")) == {("a\r\nb",): 1, ("c",): 1}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_the_same_rows_and_faults(
+    spark, tmp_path, settings, line_end
+):
+    # Made up for the test: notes that look like records or span splits, and corrupted records.
+    notes = [*TEXTS, '\n1,2020-01-01,"x"\n', "\n\n", '"\n"', "long\n" * 900, '""' * 5000]
+    fields = ['"' + note.replace('"', '""') + '"' for note in notes] + ["", '5" disk', "a,b"]
+    rng, header = random.Random(1), "instrument_id,trade_date,note"
+    chosen = [*fields, *(field for field in rng.choices(fields, k=600) if len(field) < 100)]
+    lines = [f"{n},{rng.choice(['2020-01-02', '2020'])},{field}" for n, field in enumerate(chosen)]
+    for name, own in {"large": [*lines, "", "7"], "small": lines[:3]}.items():
+        (tmp_path / f"{name}.csv").write_text(line_end.join([header, *own]), newline="")
+    delivery = Delivery("notes", str(tmp_path))
+    whole = bag(delivery.read(spark, TYPES))
+
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    assert bag(delivery.read(spark, TYPES)) == whole
+    assert whole.total() == len(lines) + 4
+    assert {row[-2] for row in whole} == {None, "wrong number of fields", "unreadable trade_date"}
+
+
+def test_large_file_with_another_header_is_refused(spark, tmp_path, settings):
+    for name in ("price", "lot"):
+        (tmp_path / f"{name}.csv").write_text(f"instrument_id,{name}\n" + "1,2\n" * 3000)
+    settings({"spark.sql.files.maxPartitionBytes": 10_000})
+
+    with pytest.raises(Exception, match="another header"):
+        Delivery("mixed", str(tmp_path)).read(spark, TYPES).collect()

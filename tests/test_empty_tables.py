@@ -4,7 +4,7 @@ import pytest
 
 from tests import golden
 from tests.support import bag, write_tables
-from tickfold.queries import audits, loads, periods, prices, streams, views
+from tickfold.queries import audits, layout, links, loads, periods, prices, streams, views
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +17,11 @@ def empty_dir(tmp_path_factory):
     "query",
     [
         loads.load_incremental,
+        loads.load_new_deliveries,
+        layout.cluster_observations,
+        links.discover_table_links,
+        links.link_records_to_equities,
+        audits.infer_attribute_types,
         streams.stream_match_sources,
         audits.late_arrival_profile,
         views.forward_fill_series,

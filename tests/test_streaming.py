@@ -22,6 +22,7 @@ from tickfold.streaming import current
 from tickfold.streaming.batches import KEPT_VERSIONS_SETTING, wait_for
 from tickfold.streaming.inbox import Inbox
 from tickfold.streaming.load import load_continuously
+from tickfold.streaming.results import MOST_WRITES_SETTING
 
 
 @pytest.fixture
@@ -116,6 +117,31 @@ def test_latest_value_is_replaced_neither_by_a_null_nor_by_an_older_day(spark, w
     )
 
 
+@pytest.mark.parametrize("committed", [True, False])
+def test_state_has_a_batch_whether_the_stop_came_before_or_after_its_commit(
+    spark, warehouse, deliver, monkeypatch, committed
+):
+    def run(*rows):
+        source = daily_source("daily", deliver(f"{KEYS}, volume bigint", *rows).stream(spark))
+        query = current.latest_values(source, None, reopened(warehouse))
+        wait_for(query)
+        return query
+
+    def stop_at_the_batch(files, path, text, publish_text=Files.publish_text):
+        if committed:
+            publish_text(files, path, text)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Files, "publish_text", stop_at_the_batch)
+        run((1, 1, jan(9), 9))
+    query = run((2, 1, jan(1), 1))
+
+    stored = current.LATEST_VALUES.read(reopened(warehouse))
+    assert bag(stored) == {(1, "volume", jan(9), 1, "9"): 1}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_correction_leaves_no_trace_in_the_totals(spark, space, warehouse, deliver):
     columns = f"{KEYS}, volume bigint, turnover decimal(20,2)"
     first = [(5, 3, jan(2), 100, Decimal(9)), (6, 4, jan(2), 10, Decimal(1))]
@@ -242,7 +268,7 @@ def test_small_late_batch_writes_little_however_large_the_state(spark, warehouse
 
 
 def test_long_stream_keeps_few_folders_and_commits(spark, warehouse, deliver, settings):
-    settings({KEPT_VERSIONS_SETTING: 2})
+    settings({KEPT_VERSIONS_SETTING: 2, MOST_WRITES_SETTING: 4})
     stale = reopened(warehouse)
     for number in range(12):
         inbox = deliver(f"{KEYS}, volume bigint", (number, number, jan(1), number))
