@@ -60,6 +60,19 @@ def test_splitting_never_changes_the_ids(name, texts):
     assert found == [[*library(path)(text), 7] for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_of_any_script_get_their_own_ids_when_they_are_encoded_in_rows(name):
+    rng, path = random.Random(1), tokenizer_file(name)
+    blocks = [(0, 0x180), (0x300, 0x400), (0x900, 0x1200), (0x1E00, 0x2200), (0xF900, 0x1F700)]
+    scripts = [[*map(chr, range(*block))] for block in blocks] + [FRAGMENTS, " .,", "ab"] * 2
+    texts = ["".join(map(rng.choice, rng.choices(scripts, k=40))) for _ in range(4000)]
+
+    ids, bounds = Encoder(path).ids(pa.array(texts))
+
+    found = [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
+    assert found == [*map(library(path), texts)]
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(tmp_path):
     unsplit = tokenizers.Tokenizer.from_file(tokenizer_file(FILES[0]))
     unsplit.pre_tokenizer = ByteLevel(add_prefix_space=True, use_regex=False)

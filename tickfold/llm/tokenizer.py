@@ -11,7 +11,9 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
+from operator import itemgetter
 from typing import Protocol
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from tickfold.llm.arrays import (
     bounds_of,
     by_bytes,
     byte_lengths,
+    owners,
     packed,
     unpacked,
 )
@@ -40,6 +43,7 @@ BYTE_OF_CHARACTER = {chr(byte): byte for byte in _VISIBLE} | {
 }
 
 _LIBRARY_BATCH_BYTES = 128 << 10
+_ROW_SEGMENTS = 64
 _REMEMBERED_BYTES = 64 << 20
 
 # The last two bytes of the non-ASCII characters that some tokenizer takes for white space.
@@ -116,13 +120,14 @@ class Model(Protocol):
         """The ids of each segment, as one binary value."""
 
 
-def _in_batches(encode: Callable[[list[str]], list[list[int]]], segments: pa.Array) -> pa.Array:
-    parts = [pa.array([], pa.binary())]
-    for batch in by_bytes(segments, _LIBRARY_BATCH_BYTES):
-        lists = encode(segments[batch].to_numpy(zero_copy_only=False).tolist())
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-        parts.append(packed(ids, bounds_of(np.fromiter(map(len, lists), np.int64))))
-    return pa.concat_arrays(parts)
+def _in_batches(encode: Callable[[pa.Array], pa.Array], segments: pa.Array) -> pa.Array:
+    parts = [encode(segments[batch]) for batch in by_bytes(segments, _LIBRARY_BATCH_BYTES)]
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+
+
+def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
+    return ids, bounds_of(np.fromiter(map(len, lists), np.int64))
 
 
 class TokenizersModel:
@@ -143,14 +148,36 @@ class TokenizersModel:
 
     def encode(self, segments: pa.Array) -> pa.Array:
         """The ids of each segment, as one binary value."""
-        encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
-        return _in_batches(lambda texts: [encoding.ids for encoding in encode(texts)], segments)
+        return _in_batches(self._encode_joined, segments)
 
     def spellings(self) -> pa.Array:
         """The bytes of each id of a byte-level vocabulary."""
         entries = map(self._library.id_to_token, range(self._library.get_vocab_size()))
         return pa.array([entry_bytes(entry or "") for entry in entries], pa.binary())
 
+    def _encode_joined(self, segments: pa.Array) -> pa.Array:
+        """The library spends as much on an input as on a word, so segments go in rows of many.
+
+        They are joined only where the row could be split safely. Offsets part their ids again, so a
+        segment that Unicode normalisation would rearrange ends its row.
+        """
+        data, bounds = unpacked(segments)
+        parts, _ = split_safely(packed(data, bounds[[0, -1]]), self.marks)
+        is_joined = np.isin(bounds[:-1], bounds_of(byte_lengths(parts))[1:-1])
+        texts = segments[:-1].to_numpy(zero_copy_only=False)
+        is_joined[1:] &= np.fromiter(map(partial(is_normalized, "NFKC"), texts), bool)
+        is_joined[::_ROW_SEGMENTS] = False
+        firsts = np.append(np.flatnonzero(~is_joined), len(segments))
+        rows = packed(data, bounds[firsts]).view(pa.string()).to_pylist()
+        encodings = self._library.encode_batch(rows, add_special_tokens=False)
+
+        ids, by_row = _end_to_end([encoding.ids for encoding in encodings])
+        offsets = chain.from_iterable(encoding.offsets for encoding in encodings)
+        row, origins = owners(by_row), bounds_of(pc.utf8_length(segments).to_numpy())
+        starts = origins[firsts[row]] + np.fromiter(map(itemgetter(0), offsets), np.int64)
+        segment = np.minimum(np.searchsorted(origins, starts, "right"), firsts[row + 1]) - 1
+        return packed(ids, bounds_of(np.bincount(segment, minlength=len(segments))))
+
 
 class SentencePieceModel:
     """A ``.model`` file. The blank that it puts before any input stands in for a segment's own."""
@@ -165,7 +192,7 @@ class SentencePieceModel:
 
     def encode(self, segments: pa.Array) -> pa.Array:
         """The ids of each segment, as one binary value."""
-        return _in_batches(self._lists, segments)
+        return _in_batches(self._encode_each, segments)
 
     def spellings(self) -> pa.Array:
         """The bytes of each id: its piece with real blanks, or the one byte that it names."""
@@ -178,7 +205,10 @@ class SentencePieceModel:
     def _pieces(self) -> list[str]:
         return self._library.id_to_piece(list(range(self._library.get_piece_size())))
 
-    def _lists(self, segments: list[str]) -> list[list[int]]:
+    def _encode_each(self, segments: pa.Array) -> pa.Array:
+        return packed(*_end_to_end(self._lists(segments.to_numpy(zero_copy_only=False))))
+
+    def _lists(self, segments: Iterable[str]) -> list[list[int]]:
         return self._library.encode([segment[1:] for segment in segments], num_threads=1)
 
 
