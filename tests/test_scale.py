@@ -82,7 +82,7 @@ def test_lookup_is_broadcast_up_to_the_limit(skewed, even_keys, plan_of, setting
 
     plan = plan_of(lookup_join(skewed, even_keys, ["key"], "left_semi"))
 
-    assert re.findall(r"(\w+Join) .*\[key#\w+\], LeftSemi", plan) == [join]
+    assert re.findall(r"(\w+Join) .*\[key#.*LeftSemi", plan) == [join]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -1,4 +1,4 @@
-"""Row numbers and running totals by a range sort, which spreads a group of any size over many tasks."""
+"""Row numbers and running totals by a range sort, which spreads any group over many tasks."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -74,7 +74,12 @@ def _bit(word: int) -> Column:
 
 def _bounds(lookup: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a row's keys are filled, and its numbers and dates within those of the lookup."""
-    ranged = [k for k in keys if isinstance(lookup.schema[k].dataType, T.IntegralType | T.DateType)]
-    ends = lookup.select([F.struct(F.min(k), F.max(k)) for k in ranged]).first() if ranged else []
-    within = [F.col(key).between(low, high) for key, (low, high) in zip(ranged, ends)]
+    types = {key: lookup.schema[key].dataType for key in keys}
+    ranged = [key for key in keys if isinstance(types[key], T.IntegralType | T.DateType)]
+    # As text, dates of any year survive the way through Python.
+    ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in ranged]
+    within = [
+        F.col(key).between(*[F.lit(end).cast(types[key]) for end in both])
+        for key, both in zip(ranged, lookup.select(ends).first() if ranged else [])
+    ]
     return reduce(and_, [*(F.col(key).isNotNull() for key in keys), *within])
