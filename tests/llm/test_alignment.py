@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import awkward_rows, documents, with_clashes
-from tests.llm.test_token_counts import FRAGMENTS
+from tests.llm.test_token_counts import ANY_TEXTS
 from tests.support import bag
 from tickfold.llm.alignment import align_tokenizers
 from tickfold.llm.token_groups import Groups, alignments
@@ -90,7 +90,7 @@ def test_measures_and_pairs_equal_those_of_all_links(spark):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=5))
+@given(ANY_TEXTS)
 def test_any_text_gets_the_groups_of_its_whole_encodings(texts):
     groups = Groups(alignments(pa.array(texts, pa.string()), *paths()))
 

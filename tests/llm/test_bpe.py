@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import awkward_rows, documents, with_clashes
-from tests.llm.test_token_counts import FRAGMENTS
+from tests.llm.test_token_counts import ANY_TEXTS
 from tickfold.llm.arrays import bounds_of
 from tickfold.llm.bpe import Decoder, PrefixModel, decode_ids, encode_texts
 from tickfold.llm.merges import Merges
@@ -63,7 +63,7 @@ def test_random_merges_give_what_merging_gives(seed):
 
 @each_file
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5))
+@given(ANY_TEXTS)
 def test_any_text_gets_the_librarys_ids(name, texts):
     ids, bounds = codec(name)[0].ids(pa.array(texts, pa.string()))
 

@@ -59,7 +59,8 @@ def test_every_step_of_every_order_equals_filtering_for_real(spark):
     for _ in range(40):
         text = prose(rng, rng.choice([30, 120]))
         texts.append(rng.choice([text, text.upper(), f"{text} {text}"]) + rng.choice(["", " #"]))
-    rows = [*awkward_rows(), *enumerate([*texts, *rng.choices(texts, k=60)], 1000), (None, texts[0])]
+    texts += rng.choices(texts, k=60)
+    rows = [*awkward_rows(), *enumerate(texts, 1000), (None, texts[0])]
     rows = [(*row, rng.choice(["en", "de", "", None])) for row in rows]
     labels = [(row[0], *rng.choices([0, 1, None], k=2)) for row in rng.choices(rows, k=150)]
     docs = with_clashes(documents(spark, rows), "part", "mask", "digest", "quality", "step")

@@ -74,6 +74,23 @@ def test_likeness_follows_the_shared_part_wherever_it_has_moved(words, share):
     assert found == bit_overlap(digest(edited), digest(text))
 
 
+@pytest.mark.parametrize("share", [0.0, 0.3, 0.8])
+def test_chains_hold_just_the_features_and_likeness_is_that_of_their_exact_sets(share):
+    rng = random.Random(3)
+    text = prose(rng, 4000)
+    texts = [text, text[: int(share * len(text))] + prose(rng, 1500)]
+    features = [[*dict.fromkeys(fingerprints._features(pa.array([t]))[1].tolist())] for t in texts]
+
+    found = bit_overlap(*map(digest, texts))
+
+    width, each = fingerprints.FILTER_BITS, range(fingerprints.BITS_PER_FEATURE)
+    links = [(n // fingerprints.FILTER_FEATURES, own) for n, own in enumerate(features[0])]
+    bits = {link * width + own // width**n % width for link, own in links for n in each}
+    assert set(np.flatnonzero(np.unpackbits(np.frombuffer(digest(text), np.uint8)))) == bits
+    shared = set(features[0]) & set(features[1])
+    assert found == pytest.approx(2 * len(shared) / sum(map(len, features)), abs=0.03)
+
+
 def test_every_row_gets_a_fingerprint_that_is_like_itself(spark):
     rows = awkward_rows()
     docs = with_clashes(documents(spark, rows), "fingerprint")

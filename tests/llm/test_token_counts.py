@@ -23,6 +23,9 @@ from tickfold.llm.tokenizer import Encoder, split_safely, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [*" \n\t\r.,'sa1É\u0301\xa0\N{EM SPACE}\x85\x1c▁語😀", "the", "<|endoftext|>", "<s>"]
+ANY_TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5
+)
 
 
 @cache

@@ -57,7 +57,9 @@ def fingerprint(text: Column | str) -> Column:
 def likeness(first: Column | str, second: Column | str) -> Column:
     """About what share of their features two fingerprints have in common, from 0 to 1.
 
-    It is symmetric, and 1 for equal fingerprints, empty ones too. Null counts as empty.
+    It is symmetric, and 1 for equal fingerprints, empty ones too. Null counts as empty. Every
+    filter is compared with all of the other chain, so two texts of 8 MB take about a second, and
+    texts twice as long four times that.
     """
     ship_package(SparkSession.active())
 

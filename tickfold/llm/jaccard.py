@@ -62,6 +62,10 @@ def jaccard_components(
 
     A null or wordless text has no shingles and no links. Repeated rows are linked like any copies.
     A row without an id is first only where no row has one, and then the component's id is null.
+    A very long text is compared whole, and no documents give no rows.
+
+    Texts filled in from one template share even their rarest shingles. Where they still stay below
+    the threshold, all their bands are multiplied with each other, which is quadratic work.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and not above 1")

@@ -43,6 +43,7 @@ def classify_quality(
 
     A null or empty text has no perplexity and is rejected. Null is a language like any other.
     Equal texts of one language get the same result, and repeated rows all stay in the output.
+    A text of any length is scored whole, in portions, and no documents give no rows.
     """
     if not 0 < quantile <= 1 or not 0 <= echo_margin <= 1:
         raise ValueError("need 0 < quantile <= 1, and echo_margin between 0 and 1")

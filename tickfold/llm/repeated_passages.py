@@ -71,6 +71,7 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are. Rows without an id come last, and of rows with
     equal ids one counts as first. A whole copy is left with no words, but its row stays.
+    A very long text is searched whole, in a block that grows to hold it. No rows give none.
     """
     if not 0 < prefix_words < min_words:
         raise ValueError("prefix_words must be positive and less than min_words")

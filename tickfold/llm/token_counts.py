@@ -15,7 +15,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES
     begin, end or padding tokens. An Arrow function encodes the texts in batches of about
     ``batch_bytes``, split where no token can cross, and returns only the lengths.
 
-    Every row gives one row, repeated ones too. Null and empty texts have 0 bytes and 0 tokens.
+    Every row gives one row, repeated ones too, and no rows give none. Null and empty texts have 0
+    bytes and 0 tokens.
     """
     ship_package(docs.sparkSession)
 
