@@ -33,8 +33,10 @@ from tickfold.sources.files import Files, scratch_scope
 _READ_BY_STAGES = ("doc_id", "text", "lang", "source", "n_chars")
 
 # An executor keeps the memory that its largest block took, and the later stages need theirs on top.
-# So the first stage shuffles more n-grams for blocks that are no larger than those of the others.
+# So the first stage shuffles more n-grams for blocks that are no larger than those of the others,
+# and the last encodes more words twice for a smaller cache.
 _QUALITY_BLOCK_BYTES = 8 << 20
+_CACHE_BYTES = 16 << 20
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     end id alone, a long one is cut into pieces, and equal lengths are taken by id.
     """
     tokenizer, uses = tokenizer_file(TRAINING_TOKENIZER), ceil(TRAINING_MIXTURE.most_epochs)
-    pieces = pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS, uses)
+    pieces = pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS, uses, _CACHE_BYTES)
     return pieces.select("*", training_position())
 
 

@@ -1,6 +1,6 @@
 """Cut documents into pieces of token ids, and pack those into training sequences."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tickfold.llm.arrays import bounds_of, by_bytes, owners, packed
 from tickfold.llm.best_fit import place_pieces
 from tickfold.llm.blocks import Block, Blocks
-from tickfold.llm.tokenizer import BATCH_BYTES, encoder
+from tickfold.llm.tokenizer import BATCH_BYTES, Encoder, encoder
 
 # The pieces wait in blocks, with their ids in the place of a text, while only lengths move.
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, text binary"
@@ -20,7 +20,12 @@ _BLOCK_BYTES = 8 << 20
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, most_uses: int = 1
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int = 2048,
+    most_uses: int = 1,
+    cache_bytes: int | None = None,
 ) -> DataFrame:
     """Encode the documents, each closed by ``end_id``, and pack them into few sequences.
 
@@ -31,11 +36,14 @@ def pack_documents(
     A null or empty text is just the end id. Repeated rows and rows without an id are all packed,
     and up to ``most_uses`` repeats of a row never have the same piece in one sequence. Equal
     lengths are taken by ``doc_id``. Other columns are ignored. No documents give no rows.
+
+    ``cache_bytes`` limits what a worker remembers of the words that it has encoded.
     """
     if capacity < 1 or most_uses < 1:
         raise ValueError("capacity and most_uses must be positive")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").toDF("doc_id", "text")
-    cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
+    load = partial(encoder, tokenizer, cache_bytes=cache_bytes)
+    cut = partial(_cut, load=load, end_id=end_id, capacity=capacity)
     blocks = Blocks(texts, _BLOCK_BYTES, derive=(cut, T.StructType.fromDDL(_PIECES)))
     lengths = blocks.map(_lengths, "row bigint, doc_id bigint, piece int, length bigint")
     placed = blocks.annotated(place_pieces(lengths, capacity, lots=most_uses))
@@ -66,11 +74,11 @@ def _lengths(block: Block) -> list:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int
+    batches: Iterator[pa.RecordBatch], load: Callable[[], Encoder], end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in by_bytes(batch["text"], BATCH_BYTES):
-            ids, bounds = encoder(tokenizer).ids(batch["text"][portion], end_id)
+            ids, bounds = load().ids(batch["text"][portion], end_id)
             first_pieces = bounds_of(-(-np.diff(bounds) // capacity))
             doc = owners(first_pieces)
             piece = np.arange(len(doc)) - first_pieces[doc]

@@ -216,14 +216,14 @@ class Encoder:
     """Gives what a model, or the library of a vocabulary file, gives for whole texts.
 
     No special tokens are added, and null counts as empty text. A tokenizer that cannot be split
-    gets its texts whole.
+    gets its texts whole. ``cache_bytes`` trades memory for time, and changes no id.
     """
 
-    def __init__(self, model: Model | str):
+    def __init__(self, model: Model | str, cache_bytes: int | None = None):
         if isinstance(model, str):
             model = (SentencePieceModel if model.endswith(".model") else TokenizersModel)(model)
         self._model = model
-        self._cache = SegmentCache(model.encode, TOKEN_ID, _REMEMBERED_BYTES)
+        self._cache = SegmentCache(model.encode, TOKEN_ID, cache_bytes or _REMEMBERED_BYTES)
 
     def lengths(self, texts: Strings, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens in each text. Their ids are never put together."""
@@ -256,6 +256,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(*paths: str, model: Callable[..., Model] | None = None) -> Encoder:
+def encoder(
+    *paths: str, model: Callable[..., Model] | None = None, cache_bytes: int | None = None
+) -> Encoder:
     """The worker's encoder for a file, or a ``model`` of files, that every executor has."""
-    return Encoder(model(*paths)) if model else Encoder(*paths)
+    return Encoder(model(*paths) if model else paths[0], cache_bytes)
