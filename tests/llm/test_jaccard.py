@@ -115,6 +115,52 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(seats) < 1.1 * len(rows)
 
 
+def templated(seed, count, twins=0):
+    """Made-up form letters with twelve slots of eight values. The first few have a near copy."""
+    rng = random.Random(seed)
+    slots = [[f"a{n} b{n} c{n} d{n} e{n} value{n}-{v}" for v in range(8)] for n in range(12)]
+    texts = [" ".join(map(rng.choice, slots)) for _ in range(count)]
+    texts += [text + " " + prose(rng, rng.randint(0, 20)) for text in texts[:twins]]
+    return list(enumerate(texts))
+
+
+@pytest.fixture
+def tile_cells(monkeypatch):
+    """The cells of all tiles in each product that a join computes."""
+    cells, multiply = [], jaccard._Join._multiply
+
+    def counting(join, seated, tile, edge):
+        cells.append(sum(rows**2 for _, rows in seated.groupBy(tile).count().collect()))
+        return multiply(join, seated, tile, edge)
+
+    monkeypatch.setattr(jaccard._Join, "_multiply", counting)
+    return cells
+
+
+@pytest.mark.parametrize(
+    "size, percent, count_links, split_rows", [(3, 90, False, 1024), (5, 80, True, 3)]
+)
+def test_signatures_lose_no_link(spark, monkeypatch, size, percent, count_links, split_rows):
+    monkeypatch.setattr(jaccard, "_CROWDED_RIVALS", 8)
+    monkeypatch.setattr(jaccard, "_SPLIT_ROWS", split_rows)
+    rows = templated(size, 400, twins=150) + drifting_copies(size, 200)
+
+    docs = documents(spark, rows)
+    grouped = jaccard_components(docs, size, percent / 100, 60_000, count_links=count_links)
+
+    assert_exact(grouped, rows, size, percent)
+
+
+def test_templated_texts_cost_nearly_linear_work(spark, tile_cells):
+    costs = []
+    for count in (2000, 8000):
+        jaccard_components(documents(spark, templated(1, count, twins=count // 4)), 3, 0.9)
+        costs.append(sum(tile_cells))
+        tile_cells.clear()
+
+    assert costs[1] < 5 * costs[0] and costs[1] < 200 * 8000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_nothing_to_link(spark, rows):
     assert_exact(jaccard_components(documents(spark, rows)), rows, 5, 80)

@@ -8,8 +8,11 @@ The product is computed in *tiles* of bounded size, and only where a link is pos
 2. Equal sets become one *node*. The nodes that share prefix shingles with the same least node,
    their *anchor*, form a *family*. It is cut into bands of rows, each multiplied with itself and
    the anchor. A crowd of near copies is settled by that, in linear work.
-3. What can still be linked is multiplied band by band: nodes of different families that share a
-   prefix shingle, and those of a large family that were not linked to its anchor.
+3. A prefix shingle is *crowded* if many nodes have it that were not settled with each other, as in
+   texts from one template. For these, rare signatures of many shingles take its place as columns,
+   and families are formed again. Similar sets are certain to share a signature too.
+4. What can still be linked is multiplied band by band: nodes of different families that share a
+   column, and those of a large family that were not linked to its anchor.
 
 A tile returns only a spanning forest of its links, so no step emits all pairs of a group.
 """
@@ -23,24 +26,32 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.llm import arrays
+from tickfold.llm import arrays, signatures
 from tickfold.llm.blocks import Block, Blocks, table_maker
 from tickfold.llm.shingles import least_reachable, prefix_lengths, shingle_sets, similar_sets
 from tickfold.llm.staging import Steps
 from tickfold.operators.components import connected_components
 from tickfold.operators.joins import lookup_join, salted_join
+from tickfold.operators.scratch import Stored
 from tickfold.sources.frames import local_frame, stack
 
 _QUESTIONS = "block bigint, shard int, columns binary, counts binary"
 _ANSWERS = "block bigint, shard int, levels binary"
 _SUMMARIES = "row bigint, doc_id bigint, size bigint, digest binary, prefix array<bigint>"
 _FORESTS = "node bigint, root bigint, links bigint"
+_PARTS = "node bigint, size bigint, parts bigint, ring binary, signature array<bigint>"
+_COLUMNS = "node bigint, column bigint"
 _NODE = ["node", "size", "copies"]
 
 # Within a family, short bands mean less work. Between sides, they would mean more copies of a set.
 _FAMILY_BAND_ROWS = 96
 _SIDE_BAND_ROWS = 1024
 
+_CROWDED_RIVALS = 64
+# The nodes of a signature are told apart in one task up to this many, and by tiles beyond.
+_SPLIT_ROWS = 1024
+_SHARD_ROWS = 1 << 16
+
 
 def jaccard_components(
     docs: DataFrame,
@@ -64,8 +75,8 @@ def jaccard_components(
     A row without an id is first only where no row has one, and then the component's id is null.
     A very long text is compared whole, and no documents give no rows.
 
-    Texts filled in from one template share even their rarest shingles. Where they still stay below
-    the threshold, all their bands are multiplied with each other, which is quadratic work.
+    Texts filled in from one template are told apart by signatures. Work stays quadratic only among
+    texts that all miss the threshold narrowly, and for templates at thresholds below 0.7.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and not above 1")
@@ -123,21 +134,56 @@ class _Join:
 
         Unless families ``settle`` first, a node's ``links`` add up to the rows it is linked with.
         """
-        store = self._steps.store
         entries = nodes.select(*_NODE, F.explode("prefix").alias("column"))
+        own, entries = self._take_sides(entries, settle)
+        if self._threshold >= signatures.LEAST_THRESHOLD:
+            crowded = self._steps.store(_crowded_columns(entries))
+            if crowded.rows:
+                own, entries = self._take_sides(self._thinned(entries, crowded), settle)
+        return stack(forests.drop("tile") for forests in [own, *self._across(entries)])
+
+    def _take_sides(self, entries: DataFrame, settle: bool) -> tuple[DataFrame, DataFrame]:
+        """The links within families, and the entries of shared columns with their node's side."""
+        store = self._steps.store
         ends = [F.min("node").alias("anchor"), F.max("node").alias("last")]
         columns = entries.groupBy("column").agg(*ends)
         shared = store(columns.where("anchor < last").drop("last")).frame
         entries = store(salted_join(entries, shared, ["column"], never_broadcast=True)).frame
         members = store(entries.groupBy(_NODE).agg(F.min("anchor").alias("anchor"))).frame
 
-        own = local_frame(nodes.sparkSession, [], _FORESTS)
+        own = local_frame(entries.sparkSession, [], _FORESTS)
         members = members.withColumn("is_loose", F.lit(True))
         if settle:
             own, members = self._within_families(members)
         sides = store(members.select("node", F.struct("anchor", "is_loose").alias("side")))
-        entries = store(sides.look_up(entries.drop("anchor"), ["node"])).frame
-        return stack(forests.drop("tile") for forests in [own, *self._across(entries)])
+        return own, store(sides.look_up(entries.drop("anchor"), ["node"])).frame
+
+    def _thinned(self, entries: DataFrame, crowded: Stored) -> DataFrame:
+        """The entries with sparser columns in place of the crowded ones.
+
+        Two similar nodes either keep a column in common, or both had a crowded one and get signed.
+        """
+        entries = entries.drop("side")
+        nodes = crowded.look_up(entries, ["column"], "left_semi").select(_NODE).distinct()
+        nodes = self._steps.store(nodes)
+        signed = nodes.look_up(self._signature_columns(nodes.frame), ["node"])
+        return self._steps.keep(stack([crowded.look_up(entries, ["column"], "left_anti"), signed]))
+
+    def _signature_columns(self, nodes: DataFrame) -> DataFrame:
+        """Groups of nodes that share a signature and may be similar, named by their least one."""
+        store, threshold = self._steps.store, self._threshold
+        sign = partial(_sign, words=self._words, threshold=threshold)
+        parts = store(self._blocks.visit(nodes.select(F.col("node").alias("row")), sign, _PARTS))
+        signed = parts.frame.withColumn("signature", F.explode("signature"))
+        least, members = F.min("node").alias("column"), F.count("*").alias("members")
+        groups = store(signed.groupBy("signature").agg(least, members).where("members > 1"))
+        shared = store(groups.look_up(signed, ["signature"]))
+
+        is_small, as_table = F.col("members") <= _SPLIT_ROWS, table_maker(_COLUMNS)
+        shard = F.pmod("signature", F.lit(shared.rows // _SHARD_ROWS + 1))
+        shards = shared.frame.where(is_small).withColumn("shard", shard).groupBy("shard")
+        split = shards.applyInArrow(lambda rows: as_table(_split(rows, threshold)), _COLUMNS)
+        return stack([split, shared.frame.where(~is_small).select("node", "column")]).distinct()
 
     def _within_families(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links in each band of a family, and the members with whether they are still loose."""
@@ -215,6 +261,13 @@ class _Join:
         return store(groups.select("digest", "senior", component, n_links)).frame
 
 
+def _crowded_columns(entries: DataFrame) -> DataFrame:
+    """The columns with many rivals. The settled nodes of one family count as a single rival."""
+    rival = F.when(F.col("side.is_loose"), F.col("node")).otherwise(F.col("side.anchor"))
+    rivals = entries.groupBy("column").agg(F.count_distinct(rival).alias("rivals"))
+    return rivals.where(F.col("rivals") > _CROWDED_RIVALS).select("column")
+
+
 def _band() -> Column:
     return F.pmod(F.xxhash64("node"), "bands")
 
@@ -277,6 +330,28 @@ def _fetch(block: Block, seats: pa.Table, words: int) -> list:
     return [*seats.drop_columns("block").columns, fetched]
 
 
+def _sign(block: Block, wanted: pa.Table, words: int, threshold: Fraction) -> list:
+    texts, chunks = block.texts.take(block.places(wanted["row"])), []
+    for portion in arrays.by_bytes(texts, 1 << 19):
+        shingles, bounds = shingle_sets(texts[portion], words)
+        parts = signatures.signed_parts(shingles, bounds, threshold)
+        steps, each = np.arange(len(parts.owners) + 1), parts.signatures.shape[1]
+        rings = arrays.packed(parts.rings.ravel(), steps * signatures.RING_PARTS)
+        lists = pa.ListArray.from_arrays(steps * each, parts.signatures.ravel())
+        nodes = wanted["row"][portion].to_numpy()[parts.owners]
+        chunks.append([nodes, np.diff(bounds)[parts.owners], parts.counts, rings, lists])
+    return [pa.chunked_array(column) for column in zip(*chunks)]
+
+
+def _split(shard: pa.Table, threshold: Fraction) -> list:
+    shard = shard.sort_by([("signature", "ascending"), ("node", "ascending")])
+    nodes, *facts = (shard[name].to_numpy() for name in ("node", "signature", "size", "parts"))
+    rings = arrays.unpacked(shard["ring"], dtype=np.uint64)[0].reshape(len(nodes), -1)
+    firsts = signatures.plausible_groups(*facts, rings, threshold)
+    has_partner = np.bincount(firsts)[firsts] > 1
+    return [nodes[has_partner], nodes[firsts[has_partner]]]
+
+
 def _forest(tile: pa.Table, threshold: Fraction) -> list:
     nodes, firsts = np.unique(tile["node"].to_numpy(), return_index=True)
     tile = tile.take(firsts)
