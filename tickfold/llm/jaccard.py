@@ -136,11 +136,13 @@ class _Join:
         """
         entries = nodes.select(*_NODE, F.explode("prefix").alias("column"))
         own, entries = self._take_sides(entries, settle)
+        found = [own]
         if self._threshold >= signatures.LEAST_THRESHOLD:
-            crowded = self._steps.store(_crowded_columns(entries))
-            if crowded.rows:
-                own, entries = self._take_sides(self._thinned(entries, crowded), settle)
-        return stack(forests.drop("tile") for forests in [own, *self._across(entries)])
+            columns = self._steps.store(_open_columns(entries), {"crowded": F.count_if("crowded")})
+            if columns.tallies["crowded"]:
+                own, entries = self._take_sides(self._thinned(entries, columns), settle)
+                found.append(own)
+        return stack(forests.drop("tile") for forests in [*found, *self._across(entries)])
 
     def _take_sides(self, entries: DataFrame, settle: bool) -> tuple[DataFrame, DataFrame]:
         """The links within families, and the entries of shared columns with their node's side."""
@@ -158,16 +160,15 @@ class _Join:
         sides = store(members.select("node", F.struct("anchor", "is_loose").alias("side")))
         return own, store(sides.look_up(entries.drop("anchor"), ["node"])).frame
 
-    def _thinned(self, entries: DataFrame, crowded: Stored) -> DataFrame:
-        """The entries with sparser columns in place of the crowded ones.
+    def _thinned(self, entries: DataFrame, columns: Stored) -> DataFrame:
+        """The entries of the open ``columns``, with sparser ones in place of the crowded ones.
 
         Two similar nodes either keep a column in common, or both had a crowded one and get signed.
         """
-        entries = entries.drop("side")
-        nodes = crowded.look_up(entries, ["column"], "left_semi").select(_NODE).distinct()
-        nodes = self._steps.store(nodes)
+        entries = columns.look_up(entries.drop("side"), ["column"])
+        nodes = self._steps.store(entries.where("crowded").select(_NODE).distinct())
         signed = nodes.look_up(self._signature_columns(nodes.frame), ["node"])
-        return self._steps.keep(stack([crowded.look_up(entries, ["column"], "left_anti"), signed]))
+        return self._steps.keep(stack([entries.where("NOT crowded").drop("crowded"), signed]))
 
     def _signature_columns(self, nodes: DataFrame) -> DataFrame:
         """Groups of nodes that share a signature and may be similar, named by their least one."""
@@ -261,11 +262,12 @@ class _Join:
         return store(groups.select("digest", "senior", component, n_links)).frame
 
 
-def _crowded_columns(entries: DataFrame) -> DataFrame:
-    """The columns with many rivals. The settled nodes of one family count as a single rival."""
+def _open_columns(entries: DataFrame) -> DataFrame:
+    """The columns that still have rivals. The settled nodes of a family count as a single one."""
     rival = F.when(F.col("side.is_loose"), F.col("node")).otherwise(F.col("side.anchor"))
     rivals = entries.groupBy("column").agg(F.count_distinct(rival).alias("rivals"))
-    return rivals.where(F.col("rivals") > _CROWDED_RIVALS).select("column")
+    crowded = F.col("rivals") > _CROWDED_RIVALS
+    return rivals.where("rivals > 1").select("column", crowded.alias("crowded"))
 
 
 def _band() -> Column:
