@@ -14,6 +14,7 @@ from tickfold.operators.scratch import Scratch
 from tickfold.plans import deletes, load, maintenance
 from tickfold.plans.journal import JOURNAL, SourceChangedError, load_new_deliveries
 from tickfold.plans.ledger import SOURCE_FILES
+from tickfold.plans.rollback import days_loaded_from, roll_back_delivery
 from tickfold.queries import loads
 from tickfold.sources.files import Files
 from tickfold.sources.frames import local_frame
@@ -182,3 +183,35 @@ def test_extract_without_a_ledger_reads_no_stored_cell(spark, space, golden_dir,
     with swapped(cells):
         new = loads.extract_new_rows(spark, golden_dir, space.warehouse.root)
         assert bag(new.select("id")) == {(4,): 1, (7,): 1}
+
+
+def test_rolled_back_days_are_filled_again_without_the_faulty_files(site):
+    site.deliver("first", (1, 1, jan(2), 10), (2, 1, None, 11), (3, 2, JUNE, 12))
+    site.load(1)
+    site.deliver("faulty", (4, 1, jan(2), 90), (5, 2, JUNE, 91), (2, 1, None, 11), (6, 1, None, 92))
+    site.load(1, 2)
+    assert site.values() == [10, 12, 91]
+
+    with swapped(site.folder / "faulty.parquet"):
+        counts = roll_back_delivery(site.warehouse, "daily", 2).counts
+        assert counts == {"days_removed": 1, "observations_removed": 2, "undated_rows_withdrawn": 2}
+        assert site.values() == [10]
+        site.deliver("replacement", (5, 2, JUNE, 21))
+        site.load(1, 2)
+
+    version = site.warehouse.version
+    assert not any(roll_back_delivery(site.warehouse, "daily", 2).counts.values())
+    assert (site.values(), site.warehouse.version) == ([10, 12, 21], version)
+    assert site.warehouse.read(SET_ASIDE).count() == 1
+    assert bag(site.warehouse.read(maintenance.PURGED).select("value")) == {("12",): 1, ("91",): 1}
+    with pytest.raises(LookupError, match="3 deliveries"):
+        roll_back_delivery(site.warehouse, "daily", 4)
+
+
+def test_day_that_was_loaded_again_without_a_delivery_is_not_rolled_back_with_it(spark):
+    entries = [(1, "a", 1, 1, JUNE, 5), (2, "a", 2, 1, JUNE, 5), (1, "b", 1, 2, JUNE, 5)]
+    entries += [(1, "a", 1, 3, JUNE, 5), (2, "a", 1, 3, JUNE, 5), (2, "a", 2, 3, JUNE, 5)]
+
+    days = days_loaded_from(local_frame(spark, entries, JOURNAL.columns), "a", 1)
+
+    assert bag(days) == {(3, JUNE): 1}

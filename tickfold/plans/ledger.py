@@ -49,6 +49,7 @@ KNOWN_MEMBERS = Table("loaded_member", "instrument_id bigint")
 FILES_PER_SCAN = 10_000
 
 _PROGRESS = "source ledger"
+_WITHDRAWN = "withdrawn deliveries"
 
 # A file that differs in any of these from what the ledger has is a new one.
 _IDENTITY = ["source", "path", "bytes", "modified_at"]
@@ -59,6 +60,20 @@ def has_ledger(warehouse: Warehouse) -> bool:
     return warehouse.mark(_PROGRESS) is not None
 
 
+def withdrawn_deliveries(warehouse: Warehouse) -> dict[str, list[int]]:
+    """For each source, the deliveries whose files the loads ignore."""
+    return warehouse.mark(_WITHDRAWN, {})
+
+
+def withdraw(change: Transaction, source: str, delivery: int) -> None:
+    """Let later loads ignore the files of a delivery. One that was never taken in is refused."""
+    last = change.warehouse.mark(_PROGRESS, {"deliveries": {}})["deliveries"].get(source, 0)
+    if not 1 <= delivery <= last:
+        raise LookupError(f"{source} has had {last} deliveries, so none is number {delivery}")
+    before = withdrawn_deliveries(change.warehouse)
+    change.mark(_WITHDRAWN, before | {source: [*before.get(source, []), delivery]})
+
+
 class Intake:
     """What has changed since the last run that kept the ledger, and what is missing as a result.
 
@@ -188,9 +203,11 @@ class Intake:
         return self._scratch.store(both, {"joined": joined, "left": left})
 
     def _relevant(self, described: DataFrame, *columns: str) -> DataFrame:
-        """What concerns members and files that still exist, with some columns of those files."""
-        listed = replace(self._members, frame=self._listed)
-        files = replace(self._files, frame=self._present.select("file_id", *columns))
+        """What concerns members and files that still count, with some columns of those files."""
+        listed, valid = replace(self._members, frame=self._listed), self._present
+        for source, numbers in withdrawn_deliveries(self._warehouse).items():
+            valid = valid.where((F.col("source") != source) | ~F.col("delivery").isin(numbers))
+        files = replace(self._files, frame=valid.select("file_id", *columns))
         return files.look_up(listed.look_up(described, ["instrument_id"], "left_semi"), ["file_id"])
 
     def _opened(self, files: DataFrame) -> Iterator[Feed]:
