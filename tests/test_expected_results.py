@@ -59,6 +59,7 @@ EXPECTED = {
     equities.dimension_drift: equities_sql.OUTDATED_FIELDS,
     equities.equity_identity_groups: equities_sql.IDENTITY_GROUPS,
     links.discover_table_links: links_sql.TABLE_LINKS,
+    links.discover_candidate_keys: links_sql.CANDIDATE_KEYS,
     links.flatten_discovered_links: stages_sql.DISTINCT_MASTER_ROWS,
     links.link_records_to_equities: links_sql.RECORD_LINKS,
     links.append_linked_records: links_sql.DIMENSION_WITH_LINKED_RECORDS,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.market import DAILY_TABLES, DIMENSION
+from tickfold.operators.candidate_keys import candidate_keys
 from tickfold.operators.denormalize import denormalize
 from tickfold.operators.discovery import discover
 from tickfold.plans import linking
@@ -47,6 +48,18 @@ def discover_table_links(
     return discover({name: space.table(name) for name in tables}).links
 
 
+def discover_candidate_keys(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[str, ...] = (*MASTER_TABLES, *DAILY_TABLES),
+    widest: int = 2,
+    least_percent: int = 80,
+) -> DataFrame:
+    """The smallest sets of columns, texts and dates included, that tell most rows apart."""
+    space = Workspace(spark, data_dir)
+    return candidate_keys({name: space.table(name) for name in tables}, widest, least_percent)
+
+
 def flatten_discovered_links(
     spark: SparkSession,
     data_dir: str,

@@ -35,6 +35,34 @@ JOIN keys ON keys.value = own.value AND keys.holder != own.holder
 GROUP BY own.name, keys.name, profiles.distinct_values
 """
 
+_TEXTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS table_rows, * FROM ("
+    f"UNPIVOT (SELECT row_number() OVER () AS place, CAST(COLUMNS(*) AS VARCHAR) FROM {table})"
+    " ON COLUMNS(* EXCLUDE (place)) INTO NAME field VALUE content)"
+    for table in _INTEGER_COLUMNS
+)
+
+CANDIDATE_KEYS = f"""
+WITH texts AS MATERIALIZED ({_TEXTS}),
+counted AS (
+    SELECT table_name, a.table_rows, a.field AS one, b.field AS other, count(*) AS n
+    FROM texts a JOIN texts b USING (table_name, place) WHERE a.field <= b.field
+    GROUP BY table_name, a.table_rows, a.field, b.field, a.content, b.content),
+telling AS (
+    SELECT table_name, one, other, table_rows, CAST(sum(n) AS BIGINT) AS filled_rows,
+        count(*) AS distinct_values, max(n) AS largest_group
+    FROM counted GROUP BY table_name, one, other, table_rows
+    HAVING 100 * count(*) >= 80 * table_rows)
+SELECT table_name, if(one = other, one, one || ',' || other) AS key_columns,
+    if(one = other, 1, 2) AS width, table_rows, filled_rows, distinct_values, largest_group,
+    distinct_values = table_rows AS is_exact
+FROM telling wide
+WHERE one = other OR NOT EXISTS (
+    SELECT 1 FROM telling narrow
+    WHERE narrow.table_name = wide.table_name AND narrow.one = narrow.other
+        AND narrow.one IN (wide.one, wide.other))
+"""
+
 _EDITS = {"ticker": 1, "isin": 1, "name": 2}
 _FOLDED = ", ".join(
     f"nullif(translate(trim({field}, ' '), 'abcdefghijklmnopqrstuvwxyz',"
