@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.market import DAILY_TABLES
 from tickfold.model import Period
-from tickfold.plans.database import load_between_schemas
+from tickfold.plans import rollback
+from tickfold.plans.database import flatten_in_database, load_between_schemas
 from tickfold.plans.deliveries import load_delivery
 from tickfold.plans.dimension import load_dimension
 from tickfold.plans.journal import JOURNAL
@@ -81,6 +82,18 @@ def load_database_dimension(
     load_dimension(source, DatabaseSchema(spark, connection, target_schema, names))
 
 
+def flatten_database_dimension(
+    spark: SparkSession, settings: str, source_schema: str, target_schema: str
+) -> None:
+    """Do what load_database_dimension does, but let the database itself join and insert the rows.
+
+    The settings are the same as for load_database.
+    """
+    connection, names = _database_settings(settings)
+    source = DatabaseSchema(spark, connection, source_schema, names)
+    flatten_in_database(source, DatabaseSchema(spark, connection, target_schema, names))
+
+
 def migrate_database(
     spark: SparkSession, settings: str, source_schema: str, target_schema: str, start: str, end: str
 ) -> None:
@@ -138,6 +151,14 @@ def show_journal(spark: SparkSession, target_dir: str) -> DataFrame:
     return Warehouse(spark, target_dir).read(JOURNAL)
 
 
+def roll_back_delivery(spark: SparkSession, target_dir: str, source: str, delivery: str) -> None:
+    """Remove the days that a faulty delivery loaded, so that the next load fills them without it.
+
+    show_journal gives the numbers of the deliveries.
+    """
+    rollback.roll_back_delivery(Warehouse(spark, target_dir), source, int(delivery))
+
+
 def list_unused_folders(spark: SparkSession, target_dir: str) -> None:
     """Print the warehouse's data folders that its latest version does not use.
 
@@ -157,8 +178,10 @@ def commands() -> dict[str, Callable]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
-    on_databases = (load_database, load_database_dimension, migrate_database)
-    own = (*on_databases, load_csv, watch, show_journal, list_unused_folders)
+    own = (
+        *(load_database, load_database_dimension, flatten_database_dimension, migrate_database),
+        *(load_csv, watch, show_journal, roll_back_delivery, list_unused_folders),
+    )
     return found | {function.__name__: function for function in own}
 
 
