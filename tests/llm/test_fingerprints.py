@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import awkward_rows, documents, prose, with_clashes
-from tickfold.llm import fingerprints
+from tickfold.llm import arrays, fingerprints
 from tickfold.llm.fingerprints import (
     WINDOW,
     bit_overlap,
@@ -24,6 +24,15 @@ def digest(text):
     return digests(pa.array([text], pa.string()))[0]
 
 
+def feature_set(text):
+    return set(fingerprints._features(pa.array([text]))[1].tolist())
+
+
+def exact_likeness(*texts):
+    ours, theirs = map(feature_set, texts)
+    return 2 * len(ours & theirs) / (len(ours) + len(theirs))
+
+
 def test_sliding_entropies_equal_those_of_each_window():
     data = (prose(random.Random(1), 60, "de") + "=" * 50).encode()
 
@@ -79,16 +88,36 @@ def test_chains_hold_just_the_features_and_likeness_is_that_of_their_exact_sets(
     rng = random.Random(3)
     text = prose(rng, 4000)
     texts = [text, text[: int(share * len(text))] + prose(rng, 1500)]
-    features = [[*dict.fromkeys(fingerprints._features(pa.array([t]))[1].tolist())] for t in texts]
+    features = sorted(feature_set(text))
 
     found = bit_overlap(*map(digest, texts))
 
     width, each = fingerprints.FILTER_BITS, range(fingerprints.BITS_PER_FEATURE)
-    links = [(n // fingerprints.FILTER_FEATURES, own) for n, own in enumerate(features[0])]
-    bits = {link * width + own // width**n % width for link, own in links for n in each}
+    length = next(2**n for n in range(9) if 2**n * fingerprints.FILTER_FEATURES >= len(features))
+    links = zip(arrays.mixed(np.array(features, np.uint64)).tolist(), features)
+    bits = {key % length * width + own // width**n % width for key, own in links for n in each}
     assert set(np.flatnonzero(np.unpackbits(np.frombuffer(digest(text), np.uint8)))) == bits
-    shared = set(features[0]) & set(features[1])
-    assert found == pytest.approx(2 * len(shared) / sum(map(len, features)), abs=0.03)
+    assert found == pytest.approx(exact_likeness(*texts), abs=0.03)
+
+
+@pytest.mark.parametrize("kept", [20, 3000, 40_000, 150_000])
+def test_chains_of_any_two_lengths_are_as_alike_as_their_exact_sets(kept):
+    text = prose(random.Random(4), 40_000)
+    texts = [text, text[-kept:] + prose(random.Random(5), kept // 10)]
+
+    found = bit_overlap(*map(digest, texts))
+
+    assert found == pytest.approx(exact_likeness(*texts), abs=0.03)
+    assert found == bit_overlap(*map(digest, reversed(texts)))
+
+
+def test_shuffled_paragraphs_stay_alike():
+    rng = random.Random(6)
+    paragraphs = [prose(rng, 150) for _ in range(200)]
+
+    texts = ["\n".join(paragraphs), "\n".join(rng.sample(paragraphs, len(paragraphs)))]
+
+    assert bit_overlap(*map(digest, texts)) > 0.9
 
 
 def test_every_row_gets_a_fingerprint_that_is_like_itself(spark):

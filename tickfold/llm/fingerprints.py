@@ -2,8 +2,12 @@
 
 Every window of 32 bytes is ranked by how far its entropy lies from that of usual prose. A window
 that is the rarest in many of the neighbourhoods that contain it becomes a *feature*. The choice
-is local, so an edit changes only the features near it. In the order of the text, features fill a
-chain of small Bloom filters, and two chains are compared by the bits that they share.
+is local, so an edit changes only the features near it. The features fill a chain of small Bloom
+filters, and two chains are compared by the bits that they share.
+
+A chain has a power of two of filters, and a hash of each feature chooses among them. Wherever a
+feature stands in two texts, its filter in the longer chain then tells its filter in the shorter.
+So every filter is compared with just one other, and moved passages are found like any others.
 """
 
 import base64
@@ -32,7 +36,6 @@ _STRIDE = 1 << 16
 _UNITS_PER_BIT = 1 << 16
 _UNRANKED = 2**32 - 1
 _NOISE_DEVIATIONS = 4
-_FILTERS_AT_ONCE = 256
 
 # The change in a window's entropy when a byte comes in that it already holds so many times.
 _SHARES = np.arange(1, WINDOW + 1) / WINDOW
@@ -40,7 +43,7 @@ _GAINS = np.diff(np.rint(-_SHARES * np.log2(_SHARES) * _UNITS_PER_BIT), prepend=
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The digest of a whole text in Base64, about a tenth of its size.
+    """The digest of a whole text in Base64, about a sixth of its size.
 
     It depends on the text alone, so equal texts have equal digests in any run. Null and empty
     text have the empty digest, and any other text has at least one feature.
@@ -57,9 +60,8 @@ def fingerprint(text: Column | str) -> Column:
 def likeness(first: Column | str, second: Column | str) -> Column:
     """About what share of their features two fingerprints have in common, from 0 to 1.
 
-    It is symmetric, and 1 for equal fingerprints, empty ones too. Null counts as empty. Every
-    filter is compared with all of the other chain, so two texts of 8 MB take about a second, and
-    texts twice as long four times that.
+    It is symmetric, and 1 for equal fingerprints, empty ones too. Null counts as empty, and an
+    overlap that chance explains as 0. The time is linear in the length of the two texts.
     """
     ship_package(SparkSession.active())
 
@@ -96,12 +98,13 @@ def _each_digest(texts: pa.Array) -> Iterator[bytes]:
 def digests(texts: arrays.Strings) -> list[bytes]:
     """The chain of filters of each text. A feature that repeats in a text goes in once."""
     text, hashes = _features(texts)
-    firsts = np.sort(np.unique(hashes + text.view(np.uint64), return_index=True)[1])
+    firsts = np.unique(hashes + text.view(np.uint64), return_index=True)[1]
     text, hashes = text[firsts], hashes[firsts]
 
-    counts = np.bincount(text, minlength=len(texts))
-    chains = arrays.bounds_of(-(-counts // FILTER_FEATURES))
-    link = chains[text] + (np.arange(len(text)) - arrays.bounds_of(counts)[text]) // FILTER_FEATURES
+    needed = -(-np.bincount(text, minlength=len(texts)) // FILTER_FEATURES)
+    lengths = np.sign(needed) << np.frexp(needed - 1)[1]
+    chains = arrays.bounds_of(lengths)
+    link = chains[text] + (arrays.mixed(hashes).view(np.int64) & (lengths[text] - 1))
     bits = np.zeros((chains[-1], FILTER_BITS), bool)
     for _ in range(BITS_PER_FEATURE):
         hashes, bit = np.divmod(hashes, FILTER_BITS)
@@ -110,32 +113,31 @@ def digests(texts: arrays.Strings) -> list[bytes]:
 
 
 def bit_overlap(first: bytes, second: bytes) -> float:
-    """The share of the bits of two chains that each finds in the other, beyond chance."""
+    """The share of the features of two chains that are in both, as told by their common bits."""
     if first == second or not first or not second:
         return float(first == second)
     one_filter = np.dtype((np.uint64, FILTER_BITS // 64))
-    ours, theirs = np.frombuffer(first, one_filter), np.frombuffer(second, one_filter)
-    bits = np.bitwise_count(ours).sum() + np.bitwise_count(theirs).sum()
-    return float((_found(ours, theirs) + _found(theirs, ours)) / bits)
+    shorter, longer = (np.frombuffer(own, one_filter) for own in sorted((first, second), key=len))
+    longer = longer.reshape(-1, *shorter.shape)
+    ours, theirs, common = _fills(shorter), _fills(longer), _fills(shorter & longer)
 
+    by_chance = ours * theirs
+    deviation = np.sqrt((by_chance * (1 - ours) * (1 - theirs)).sum() * FILTER_BITS)
+    excess = (common - by_chance).sum() * FILTER_BITS
+    if excess <= _NOISE_DEVIATIONS * deviation + BITS_PER_FEATURE / 2:
+        return 0.0
+    shared = (_load(ours) + _load(theirs) - _load(ours + theirs - common)).sum()
+    return min(1.0, max(0.0, float(2 * shared / (_load(ours).sum() + _load(theirs).sum()))))
 
-def _found(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """How many of our bits are in their chain.
 
-    An insertion shifts features along the chain, so a filter is sought in two adjacent ones.
-    """
-    their_bits = np.bitwise_count(theirs).sum(axis=1, dtype=np.float64)
-    found, step = 0.0, max(1, _FILTERS_AT_ONCE**2 // len(theirs))
-    for filters in np.split(ours, range(step, len(ours), step)):
-        our_bits = np.bitwise_count(filters).sum(axis=1, keepdims=True, dtype=np.float64)
-        by_chance = our_bits * their_bits / FILTER_BITS
-        excess = np.bitwise_count(filters[:, None] & theirs).sum(axis=2) - by_chance
-        variance = by_chance * (1 - our_bits / FILTER_BITS) * (1 - their_bits / FILTER_BITS)
-        is_real = excess > _NOISE_DEVIATIONS * np.sqrt(variance) + BITS_PER_FEATURE / 2
-        shared = is_real * excess / (1 - np.maximum(our_bits, their_bits) / FILTER_BITS)
-        shared[:, :-1] += shared[:, 1:]
-        found += np.minimum(shared.max(axis=1), our_bits[:, 0]).sum()
-    return found
+def _fills(filters: np.ndarray) -> np.ndarray:
+    """The share of each filter's bits that are set."""
+    return np.bitwise_count(filters).sum(axis=-1) / FILTER_BITS
+
+
+def _load(fills: np.ndarray) -> np.ndarray:
+    """The features that it takes to fill each filter so far, but for a constant factor."""
+    return -np.log(np.maximum(1 - fills, 1 / FILTER_BITS))
 
 
 def window_entropies(data: np.ndarray) -> np.ndarray:
