@@ -118,11 +118,30 @@ class Intake:
         """One source for each set of columns that the new files have."""
         return list(self._shapes.values())
 
+    @property
+    def listed(self) -> DataFrame:
+        """The ``instrument_id`` of every member, once."""
+        return self._members.frame.where("is_listed").select("instrument_id")
+
+    @property
+    def valid_files(self) -> DataFrame:
+        """The files that lie in the folder and have not been withdrawn."""
+        valid = self._present
+        for source, numbers in withdrawn_deliveries(self._warehouse).items():
+            valid = valid.where((F.col("source") != source) | ~F.col("delivery").isin(numbers))
+        return valid
+
+    def holders_of(self, days: Stored) -> Stored:
+        """Each of the days, whose ``months`` are tallied, with every file that has a row of it."""
+        described = self._warehouse.read(FILE_DAYS, days.tallies["months"])
+        held = self._relevant(days.look_up(described, DAY, "left_semi"))
+        return self._scratch.store(held, {"months": F.collect_set(trade_month())})
+
     def missing(self, loaded: LoadedDays) -> Stored:
         """The members' days that are not loaded, with their ``cells`` in each file that has any."""
         months = None if self._members.tallies["joined"] else self._thinned
         described = self._warehouse.read(FILE_DAYS, months)
-        days = stack([described, *(new.frame for new in self._new_days)])
+        days = stack([described, *(new.frame for new in self._new_days)]).where("cells > 0")
         stored = loaded.rows
         if months is not None:
             fresh = {month for new in self._new_days for month in new.tallies["months"]}
@@ -149,7 +168,7 @@ class Intake:
         if any(self._files.tallies.values()):
             writes.append(lambda: change.replace(SOURCE_FILES, self._present))
         if any(self._members.tallies.values()):
-            writes.append(lambda: change.replace(KNOWN_MEMBERS, self._listed))
+            writes.append(lambda: change.replace(KNOWN_MEMBERS, self.listed))
         if self.new_files:
             days = BY_MONTH.gather(stack(new.frame for new in self._new_days))
             undated = stack(new.frame for new in self._new_undated).hint("rebalance")
@@ -165,10 +184,6 @@ class Intake:
     def _present(self) -> DataFrame:
         return self._files.frame.where("is_present")
 
-    @property
-    def _listed(self) -> DataFrame:
-        return self._members.frame.where("is_listed").select("instrument_id")
-
     def _next_delivery(self, table: str) -> int:
         return self._deliveries.get(table, 0) + 1
 
@@ -204,10 +219,8 @@ class Intake:
 
     def _relevant(self, described: DataFrame, *columns: str) -> DataFrame:
         """What concerns members and files that still count, with some columns of those files."""
-        listed, valid = replace(self._members, frame=self._listed), self._present
-        for source, numbers in withdrawn_deliveries(self._warehouse).items():
-            valid = valid.where((F.col("source") != source) | ~F.col("delivery").isin(numbers))
-        files = replace(self._files, frame=valid.select("file_id", *columns))
+        listed = replace(self._members, frame=self.listed)
+        files = replace(self._files, frame=self.valid_files.select("file_id", *columns))
         return files.look_up(listed.look_up(described, ["instrument_id"], "left_semi"), ["file_id"])
 
     def _opened(self, files: DataFrame) -> Iterator[Feed]:
@@ -229,8 +242,9 @@ class Intake:
             days.append(source.rows.select(file_id, *DAY, cells))
             rows = source.rows.where(F.col("trade_date").isNull())
             undated.append(as_records(rows, source.name, "no_date", file_id, "instrument_id"))
-        filled = stack(days).where("trade_date IS NOT NULL AND cells > 0")
-        counted = filled.groupBy("file_id", *DAY).agg(F.sum("cells").alias("cells"))
+        # A row without cells loads nothing, but may still be the current one of its day.
+        dated = stack(days).where("trade_date IS NOT NULL")
+        counted = dated.groupBy("file_id", *DAY).agg(F.sum("cells").alias("cells"))
         new_days, new_undated = in_parallel(
             self._warehouse.spark,
             lambda: self._scratch.store(counted, {"months": F.collect_set(trade_month())}),

@@ -4,6 +4,7 @@ Each job first finds what must change, and then rewrites only the months concern
 finds nothing and commits nothing.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.concurrency import in_parallel
@@ -39,17 +40,20 @@ def backfill_missing_cells(feed: Feed, target: Target) -> Report:
     return report
 
 
-def merge_corrections(feed: Feed, warehouse: Warehouse, period: Period | None = None) -> Report:
+def merge_corrections(
+    feed: Feed, warehouse: Warehouse, period: Period | None = None, stored: DataFrame | None = None
+) -> Report:
     """Make each current value of the sources the one stored value of its day and name.
 
-    A null in the source deletes nothing. A ``period`` limits the comparison to those dates.
+    A null in the source deletes nothing. A ``period`` limits the comparison to those dates. For a
+    feed of a few days, giving their ``stored`` observations spares the scan of all others.
     """
     spark = warehouse.spark
     replacing = F.col("replaces") > 0
     with reporting("merge_corrections") as report, Scratch(spark, "corrections") as scratch:
         registration = register(feed, warehouse)
         registry = warehouse.read(REGISTRY)
-        stored = warehouse.read_period(OBSERVATIONS, period)
+        stored = warehouse.read_period(OBSERVATIONS, period) if stored is None else stored
         days = scratch.store(
             repair.differing_days(feed.within(period), stored, registry, registration.ids),
             {"months": F.collect_set(F.when(F.col("_is_stored"), trade_month()))},

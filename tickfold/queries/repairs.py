@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickfold.audit import repairs
 from tickfold.market import DAILY_TABLES, OBSERVATIONS
 from tickfold.model import Period
-from tickfold.plans import load, maintenance, recovery
+from tickfold.plans import corrections, load, maintenance, recovery
 from tickfold.queries import PERIOD_END, PERIOD_START, chosen_period
 from tickfold.sources.frames import local_frame
 from tickfold.workspace import Workspace
@@ -48,6 +48,18 @@ def merge_corrections_period(
     return space.warehouse.read(OBSERVATIONS)
 
 
+def load_and_correct(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load the missing days and merge corrections of any age, reading only the files concerned.
+
+    Returns the whole long table.
+    """
+    space = Workspace(spark, data_dir, target_dir)
+    corrections.load_and_correct(space.sources, space.members, space.warehouse)
+    return space.warehouse.read(OBSERVATIONS)
+
+
 def reload_set_aside_rows(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:

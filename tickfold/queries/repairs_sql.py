@@ -23,7 +23,7 @@ ANTI JOIN named USING (instrument_id, trade_date, name)
 """
 
 
-def _target_after_corrections(dates: str) -> str:
+def _target_after_corrections(dates: str, loads_first: bool = False) -> str:
     return f"""
 WITH {NUMBERED_CELLS},
 trading AS ({current_rows_of("instrument_daily")}),
@@ -38,7 +38,11 @@ corrections AS (
 SELECT {OBSERVATION} FROM corrections JOIN ids USING (name)
 UNION ALL
 SELECT {OBSERVATION}
-FROM (SELECT * FROM target_observation LEFT JOIN target_attribute ON attribute_id = id)
+FROM (
+    SELECT {OBSERVATION}, name FROM missing WHERE {loads_first}
+    UNION ALL
+    SELECT {OBSERVATION}, name
+    FROM target_observation LEFT JOIN target_attribute ON attribute_id = id)
 ANTI JOIN corrections USING (instrument_id, trade_date, name)
 """
 
@@ -55,6 +59,7 @@ def _repaired_rows_of(table: str) -> str:
 
 
 TARGET_AFTER_CORRECTIONS = _target_after_corrections("true")
+TARGET_AFTER_LOAD_AND_CORRECTIONS = _target_after_corrections("true", loads_first=True)
 TARGET_AFTER_PERIOD_CORRECTIONS = _target_after_corrections(IN_PERIOD)
 
 REPAIRED_OBSERVATIONS = f"""
