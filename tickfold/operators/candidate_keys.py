@@ -4,7 +4,7 @@ Sets grow by a column per pass, and a pass reads each table once for all of them
 only if what is known of its subsets allows it to be a key. The bounds are exact, so none is missed.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -40,6 +40,17 @@ def candidate_keys(
     Less than 100 finds the keys that repeated deliveries and nulls hide; ``is_exact`` marks those
     without any such fault. Values are compared exactly. An empty table has no key.
     """
+    keys = [
+        (name, ",".join(columns), len(columns), *profile, profile.distinct == profile.rows)
+        for name, columns, profile in minimal_keys(tables, widest, least_percent)
+    ]
+    return local_frame(next(iter(tables.values())).sparkSession, keys, _RESULT)
+
+
+def minimal_keys(
+    tables: Mapping[str, DataFrame], widest: int, least_percent: int
+) -> list[tuple[str, Columns, Profile]]:
+    """The table, columns and profile of each of the :func:`candidate_keys`."""
     if not tables or widest < 1 or not 0 < least_percent <= 100:
         raise ValueError("Give a table, a positive width and a percentage from 1 to 100")
     keys, lacking = [], {name: {} for name in tables}
@@ -47,8 +58,7 @@ def candidate_keys(
     for width in range(1, widest + 1):
         for name, columns, profile in _profiles(tables, wanted) if wanted else ():
             if 100 * profile.distinct >= least_percent * profile.rows:
-                is_exact = profile.distinct == profile.rows
-                keys.append((name, ",".join(columns), width, *profile, is_exact))
+                keys.append((name, columns, profile))
             elif 100 * profile.filled >= least_percent * profile.rows:
                 lacking[name][columns] = profile
         wanted = []
@@ -58,7 +68,25 @@ def candidate_keys(
                     wanted.append((name, columns))
                 else:
                     known[columns] = most
-    return local_frame(next(iter(tables.values())).sparkSession, keys, _RESULT)
+    return keys
+
+
+def value_counts(
+    tables: Mapping[str, DataFrame], sets: Sequence[tuple[str, Columns]]
+) -> DataFrame:
+    """The ``count`` of each ``value`` in each set of columns, by that one's ``number`` in the list.
+
+    A value is a text per column, or null if any is. Each task sums up its copies of a value before
+    they are sent.
+    """
+    numbered = {}
+    for number, (name, columns) in enumerate(sets):
+        value = F.array([column(own).cast("string") for own in columns])
+        filled = F.when(F.array_size(F.array_compact(value)) == len(columns), value)
+        entry = F.struct(F.lit(number).alias("number"), filled.alias("value"))
+        numbered.setdefault(name, []).append(entry)
+    values = stack(tables[name].select(F.inline(F.array(own))) for name, own in numbered.items())
+    return values.groupBy("number", "value").count()
 
 
 def _plain_columns(rows: DataFrame) -> list[str]:
@@ -78,15 +106,8 @@ def _grown(lacking: Mapping[Columns, Profile], width: int) -> Iterator[tuple[Col
 def _profiles(
     tables: Mapping[str, DataFrame], wanted: list[tuple[str, Columns]]
 ) -> list[tuple[str, Columns, Profile]]:
-    """Count all sets in one job. Each task sums up its copies of a value before they are sent."""
-    numbered = {}
-    for number, (name, columns) in enumerate(wanted):
-        value = F.array([column(own).cast("string") for own in columns])
-        filled = F.when(F.array_size(F.array_compact(value)) == len(columns), value)
-        entry = F.struct(F.lit(number).alias("number"), filled.alias("value"))
-        numbered.setdefault(name, []).append(entry)
-    values = stack(tables[name].select(F.inline(F.array(own))) for name, own in numbered.items())
+    """Count all sets in one job."""
     copies = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
     figures = [F.sum("count"), F.sum(copies), F.count("value"), F.max(copies)]
-    counted = values.groupBy("number", "value").count().groupBy("number").agg(*figures)
+    counted = value_counts(tables, wanted).groupBy("number").agg(*figures)
     return [(*wanted[number], Profile(*own)) for number, *own in counted.collect()]

@@ -1,11 +1,13 @@
 """Links that nobody has declared: between tables, and from callers' records to equities."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickfold.market import DAILY_TABLES, DIMENSION
 from tickfold.operators.candidate_keys import candidate_keys
 from tickfold.operators.denormalize import denormalize
 from tickfold.operators.discovery import discover
+from tickfold.operators.references import find_references
 from tickfold.plans import linking
 from tickfold.workspace import Workspace
 
@@ -17,6 +19,7 @@ MASTER_TABLES = (
     "index_future",
     "market_index",
 )
+SOURCE_TABLES = (*MASTER_TABLES, *DAILY_TABLES, "equity_record")
 
 # The way from the equities to the other master tables, and the columns that make the dimension.
 DIMENSION_STEPS = (
@@ -60,6 +63,33 @@ def discover_candidate_keys(
     return candidate_keys({name: space.table(name) for name in tables}, widest, least_percent)
 
 
+def discover_text_links(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[str, ...] = SOURCE_TABLES,
+    widest: int = 2,
+    least_percent: int = 50,
+) -> DataFrame:
+    """What refers to keys of text or of several columns, with matches and fan-out on both sides."""
+    space = Workspace(spark, data_dir)
+    named = {name: space.table(name) for name in tables}
+    return find_references(named, widest, least_percent).summary()
+
+
+def list_dangling_values(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[str, ...] = SOURCE_TABLES,
+    widest: int = 2,
+    least_percent: int = 50,
+) -> DataFrame:
+    """The values that a join along each discovered text link would lose, with their rows."""
+    space = Workspace(spark, data_dir)
+    named = {name: space.table(name) for name in tables}
+    dangling = find_references(named, widest, least_percent).dangling()
+    return dangling.withColumn("value", F.array_join("value", ","))
+
+
 def flatten_discovered_links(
     spark: SparkSession,
     data_dir: str,

@@ -63,6 +63,57 @@ WHERE one = other OR NOT EXISTS (
         AND narrow.one IN (wide.one, wide.other))
 """
 
+_TYPED_TEXTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS holder, (SELECT count(*) FROM {table}) AS table_rows, place, field,"
+    " content, replace(column_type, 'BIGINT', 'INTEGER') AS kind FROM ("
+    f"UNPIVOT (SELECT row_number() OVER () AS place, CAST(COLUMNS(*) AS VARCHAR) FROM {table})"
+    " ON COLUMNS(* EXCLUDE (place)) INTO NAME field VALUE content)"
+    f" JOIN (DESCRIBE {table}) ON column_name = field"
+    for table in (*_INTEGER_COLUMNS, "equity_record")
+)
+
+_REFERENCES = f"""
+texts AS MATERIALIZED (SELECT * FROM ({_TYPED_TEXTS}) WHERE kind IN ('INTEGER', 'VARCHAR', 'DATE')),
+counted AS MATERIALIZED (
+    SELECT *, count(*) AS n FROM (
+        SELECT holder, table_rows, [field] AS fields, [kind] AS kinds, [content] AS contents
+        FROM texts
+        UNION ALL
+        SELECT holder, a.table_rows, [a.field, b.field], [a.kind, b.kind], [a.content, b.content]
+        FROM texts a JOIN texts b USING (holder, place) WHERE a.field != b.field)
+    GROUP BY ALL),
+telling AS (
+    SELECT holder, fields FROM counted WHERE fields = list_sort(fields)
+    GROUP BY holder, fields, table_rows HAVING 100 * count(*) >= 80 * table_rows),
+minimal AS (
+    SELECT * FROM telling wide WHERE len(fields) = 1 OR NOT EXISTS (
+        SELECT 1 FROM telling narrow WHERE narrow.holder = wide.holder AND len(narrow.fields) = 1
+            AND list_contains(wide.fields, narrow.fields[1]))),
+keys AS (SELECT * FROM counted SEMI JOIN minimal USING (holder, fields) WHERE kinds != ['INTEGER']),
+found AS MATERIALIZED (
+    SELECT own.holder AS from_table, array_to_string(own.fields, ',') AS from_columns,
+        keys.holder AS key_table, array_to_string(keys.fields, ',') AS key_columns,
+        own.table_rows, filled_rows, distinct_values, CAST(sum(own.n) AS BIGINT) AS matched_rows,
+        count(*) AS matched_values, max(own.n) AS fan_out, max(keys.n) AS key_copies
+    FROM (
+        SELECT *, CAST(sum(n) OVER whole AS BIGINT) AS filled_rows,
+            count(*) OVER whole AS distinct_values
+        FROM counted WINDOW whole AS (PARTITION BY holder, fields)) own
+    JOIN keys USING (kinds, contents) WHERE own.holder != keys.holder
+    GROUP BY ALL HAVING 100 * sum(own.n) >= 50 * max(own.table_rows))"""
+
+TEXT_LINKS = f"WITH {_REFERENCES} SELECT * FROM found"
+
+DANGLING_VALUES = f"""
+WITH {_REFERENCES}
+SELECT from_table, from_columns, key_table, key_columns,
+    array_to_string(own.contents, ',') AS value, own.n AS dangling_rows
+FROM found
+JOIN counted own ON own.holder = from_table AND array_to_string(own.fields, ',') = from_columns
+ANTI JOIN keys ON keys.holder = key_table AND array_to_string(keys.fields, ',') = key_columns
+    AND keys.contents = own.contents
+"""
+
 _EDITS = {"ticker": 1, "isin": 1, "name": 2}
 _FOLDED = ", ".join(
     f"nullif(translate(trim({field}, ' '), 'abcdefghijklmnopqrstuvwxyz',"
