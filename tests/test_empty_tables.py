@@ -4,7 +4,7 @@ import pytest
 
 from tests import golden
 from tests.support import bag, write_tables
-from tickfold.queries import audits, layout, links, loads, periods, prices, streams, views
+from tickfold.queries import audits, layout, links, loads, periods, prices, repairs, streams, views
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,10 @@ def empty_dir(tmp_path_factory):
         loads.load_new_deliveries,
         layout.cluster_observations,
         links.discover_table_links,
+        links.discover_text_links,
+        links.list_dangling_values,
         links.link_records_to_equities,
+        repairs.load_and_correct,
         audits.infer_attribute_types,
         streams.stream_match_sources,
         audits.late_arrival_profile,

@@ -60,12 +60,15 @@ EXPECTED = {
     equities.equity_identity_groups: equities_sql.IDENTITY_GROUPS,
     links.discover_table_links: links_sql.TABLE_LINKS,
     links.discover_candidate_keys: links_sql.CANDIDATE_KEYS,
+    links.discover_text_links: links_sql.TEXT_LINKS,
+    links.list_dangling_values: links_sql.DANGLING_VALUES,
     links.flatten_discovered_links: stages_sql.DISTINCT_MASTER_ROWS,
     links.link_records_to_equities: links_sql.RECORD_LINKS,
     links.append_linked_records: links_sql.DIMENSION_WITH_LINKED_RECORDS,
     repairs.backfill_missing_cells: repairs_sql.BACKFILLED_OBSERVATIONS,
     repairs.merge_corrections: repairs_sql.TARGET_AFTER_CORRECTIONS,
     repairs.merge_corrections_period: repairs_sql.TARGET_AFTER_PERIOD_CORRECTIONS,
+    repairs.load_and_correct: repairs_sql.TARGET_AFTER_LOAD_AND_CORRECTIONS,
     repairs.reload_set_aside_rows: repairs_sql.REPAIRED_OBSERVATIONS,
     repairs.repair_backlog: repairs_sql.REPAIR_BACKLOG,
     repairs.merge_attribute_aliases: repairs_sql.TARGET_AFTER_ALIAS_MERGE,
