@@ -92,6 +92,18 @@ def plan_figures(frame: DataFrame, operator: str, metric: str) -> list[int]:
     return figures
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that gets Spark's figures of every stage of the block, once that has ended."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextJobId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().nextJobId())
+    known = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
+    stages += map(context.statusStore().lastStageAttempt, {n for j in known for n in j.stageIds})
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Same column names, types and rows, in any order. Doubles may differ in their last digits."""
     expected = duck(folder).sql(sql).to_arrow_table()

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.golden import KEYS
-from tests.support import bag, duck
+from tests.support import bag, duck, stages_run
 from tickfold.analytics.anomalies import rank_anomalies
 from tickfold.analytics.imputation import impute_closes
 from tickfold.analytics.outliers import clip_outliers
@@ -99,6 +99,22 @@ def test_ten_times_the_vectors_need_little_more_than_ten_times_the_comparisons(s
     assert comparisons[4000] < 20 * comparisons[400]
 
 
+@pytest.mark.parametrize("cell_rows, group_bytes", [(2048, 64 << 20), (20, 150_000)])
+def test_vectors_do_not_travel_with_each_pair(spark, settings, monkeypatch, cell_rows, group_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(neighbours, "_CELL_ROWS", cell_rows, raising=False)
+    monkeypatch.setattr(neighbours, "_GROUP_BYTES", group_bytes, raising=False)
+    random = np.random.default_rng(1)
+    matrix = random.normal(size=(400, 8)) @ random.normal(size=(8, 400))
+    rows = [(n, list(range(400)), row.tolist()) for n, row in enumerate(matrix)]
+    vectors = local_frame(spark, rows, "id bigint, positions array<int>, values array<double>")
+
+    with stages_run(spark) as stages:
+        assert_good_neighbours(nearest_neighbours(vectors, 400, 5), dict(enumerate(matrix)))
+
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 18 * matrix.nbytes
+
+
 def test_similar_series_on_the_sample_tables(spark, sample_dir):
     returns = duck(sample_dir).sql(f"""
         SELECT instrument_id, trade_date - min(trade_date) OVER (),

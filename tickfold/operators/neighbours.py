@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine, through neighbours of neighbours.
 
-Vectors are first lined up by the sides of random planes that they lie on, and each is compared with
-the few next to it. From then on, each is compared with the neighbours of its neighbours (Dong,
-Charikar and Li, WWW 2011). A pass costs a bounded number of comparisons per vector. The true
-neighbours of a small sample tell when the search has found enough, or must be widened.
+Each vector is first compared with the closest members of a few cells around it, and with the few
+next to it when all are lined up by the sides of random planes. From then on, it is compared with
+the neighbours of its neighbours (Dong, Charikar and Li, WWW 2011). A pass costs a bounded number of
+comparisons per vector. The true neighbours of a small sample tell when the search has found enough,
+or must be widened.
 """
 
 from __future__ import annotations
@@ -33,6 +34,18 @@ _TREES = 4
 _PLANES = 40
 _ROWS_AT_ONCE = 1024
 
+# The centres of the cells are fitted on a sample of bounded size. Every vector is then placed.
+_CELL_ROWS = 2048
+_PROBES = 8
+_FITTED_PER_CELL = 64
+_FITTED_BYTES = 32 << 20
+_FITTING_PASSES = 8
+_SCORES_AT_ONCE = 1 << 21
+
+# A task holds about this much of a cell, or of each of two blocks.
+_GROUP_BYTES = 64 << 20
+_FEWEST_BLOCKS = 4
+
 # A pass that raises the recall by less than this factor has stalled.
 _LEAST_GAIN = 1.02
 
@@ -51,7 +64,8 @@ def nearest_neighbours(vectors: DataFrame, width: int, k: int, recall: float = 0
 
     # Equal vectors tie, so only the first k + 1 of them can be anyone's peer.
     copy = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
-    searched = scratch.store(units.frame.withColumn("copy", copy).where(F.col("copy") <= k + 1))
+    searched = units.frame.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    searched = scratch.store(searched, {"bytes_each": F.max(F.length("unit"))})
     found = _search(scratch, searched, k, recall)
     if searched.rows < units.rows:
         spare = units.frame.join(searched.frame, "id", "left_anti").select("id", "digest")
@@ -68,14 +82,15 @@ def _search(scratch: Scratch, vectors: Stored, k: int, recall: float) -> DataFra
     if vectors.rows < 2:
         return best
     sample = vectors.frame.orderBy(F.xxhash64("id")).limit(_SAMPLE).toArrow()
-    bars, pairs = in_parallel(
+    bars, *starts = in_parallel(
         spark,
         lambda: _bars(vectors.frame, sample, k),
         lambda: _lined_up(scratch, vectors, sample, k),
+        lambda: _close_in_cells(scratch, vectors, k),
     )
-    compared, reach, reached = [], 2 * k + 2, 0.0
+    pairs, compared, reach, reached = stack(starts), [], 2 * k + 2, 0.0
     while True:
-        compared.append(scratch.store(_scored(_untried(pairs, compared), vectors.frame)).frame)
+        compared.append(scratch.store(_scored(_untried(pairs, compared), vectors)).frame)
         best = _best(stack([best, _both_ways(compared[-1])]), reach).drop("place")
         best = scratch.store(best).frame
         before, reached = reached, _recall(best, bars, k)
@@ -88,6 +103,69 @@ def _search(scratch: Scratch, vectors: Stored, k: int, recall: float) -> DataFra
             pairs = stack([pairs, _lined_up(scratch, vectors, sample, reach)])
 
 
+def _close_in_cells(scratch: Scratch, vectors: Stored, k: int) -> DataFrame:
+    """Each vector with the closest members of the cells nearest to it, judged at half precision.
+
+    A crowded cell is parted by lot. Later passes make up for the pairs that this keeps apart.
+    """
+    centres, wanted = _centres(vectors), k + 2
+    probes = min(_PROBES, len(centres))
+
+    def place(batches: Batches) -> Batches:
+        for batch in _in_slices(batches):
+            units = _matrix(batch["unit"])
+            nearest = np.argsort(-units @ centres.T, axis=1)[:, :probes].ravel()
+            cells = pa.ListArray.from_arrays(np.arange(0, len(nearest) + 1, probes), nearest)
+            coarse = [unit.tobytes() for unit in units.astype(np.float16)]
+            yield pa.record_batch({"id": batch["id"], "coarse": coarse, "cells": cells})
+
+    def closest(visits: pa.Table) -> pa.Table:
+        ids, is_member = visits["id"].to_numpy(), visits["probe"].to_numpy() == 0
+        units = _matrix(visits["coarse"], np.float16).astype(np.float32)
+        # A member also finds itself.
+        places, scores = _highest_products(units, units[is_member], wanted + 1)
+        ends = {"id": np.repeat(ids, places.shape[1]), "peer_id": ids[is_member][places.ravel()]}
+        return pa.table(ends | {"similarity": scores.ravel()})
+
+    columns = "id bigint, coarse binary, cells array<bigint>"
+    placed = scratch.keep(vectors.frame.select("id", "unit").mapInArrow(place, columns))
+    visits = placed.select("id", "coarse", F.posexplode("cells").alias("probe", "cell"))
+    parts = F.ceil(F.sum(F.length("coarse")) / _GROUP_BYTES).alias("parts")
+    visits = visits.join(F.broadcast(visits.groupBy("cell").agg(parts)), "cell")
+    visits = visits.withColumn("part", F.pmod(F.xxhash64("id", "cell"), F.col("parts")))
+    found = visits.groupBy("cell", "part").applyInArrow(closest, _PAIR)
+    return _best(found.where(F.col("id") != F.col("peer_id")), wanted).select("id", "peer_id")
+
+
+def _centres(vectors: Stored) -> np.ndarray:
+    """The directions of the cells, by spherical k-means on a sample."""
+    cells = -(-vectors.rows // _CELL_ROWS)
+    most = min(cells * _FITTED_PER_CELL, -(-_FITTED_BYTES // vectors.tallies["bytes_each"]))
+    is_drawn = F.pmod(F.xxhash64("digest"), F.lit(vectors.rows)) < most
+    drawn = vectors.frame.where(is_drawn).select("unit").toArrow()["unit"]
+    drawn = _matrix(drawn if len(drawn) else vectors.frame.limit(1).toArrow()["unit"])
+    centres = np.random.default_rng(0).permutation(np.unique(drawn, axis=0))[:cells]
+    for _ in range(_FITTING_PASSES):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _highest_products(drawn, centres, 1)[0].ravel(), drawn)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
+
+
+def _highest_products(rows: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """For each row, the places of up to ``k`` others with the highest products, and those."""
+    k = min(k, len(others))
+    places, highest = np.zeros((len(rows), k), np.int64), np.zeros((len(rows), k))
+    step = max(1, _SCORES_AT_ONCE // max(1, len(others)))
+    for first in range(0, len(rows) if k else 0, step):
+        some = slice(first, first + step)
+        products = rows[some] @ others.T
+        places[some] = np.argpartition(products, -k, axis=1)[:, -k:]
+        highest[some] = np.take_along_axis(products, places[some], axis=1)
+    return places, highest
+
+
 def _lined_up(scratch: Scratch, vectors: Stored, sample: pa.Table, reach: int) -> DataFrame:
     """Each vector with the next ``reach`` along the leaves of each of some random projection trees.
 
@@ -118,17 +196,29 @@ def _untried(pairs: DataFrame, compared: list[DataFrame]) -> DataFrame:
     return new.join(stack(compared), ["id", "peer_id"], "left_anti") if compared else new
 
 
-def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The pairs with their similarity, short of its last digits so that equal vectors tie."""
+def _scored(pairs: DataFrame, vectors: Stored) -> DataFrame:
+    """The pairs with their similarity, short of its last digits so that equal vectors tie.
+
+    Vectors are dealt into blocks, and the pairs between two blocks are a *tile*. A vector is sent
+    once to each tile that needs it, rather than once with each of its pairs.
+    """
 
-    @F.arrow_udf("double")
-    def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", _matrix(ours), _matrix(theirs)).round(12))
+    def cosines(own: pa.Table, held: pa.Table) -> pa.Table:
+        units, products = _matrix(held["unit"]), np.zeros(len(own))
+        ours, theirs = (pc.index_in(own[end], held["id"]).to_numpy() for end in ("id", "peer_id"))
+        for first in range(0, len(own), _ROWS_AT_ONCE):
+            some = slice(first, first + _ROWS_AT_ONCE)
+            products[some] = np.einsum("ij,ij->i", units[ours[some]], units[theirs[some]])
+        return own.select(["id", "peer_id"]).append_column("similarity", [products.round(12)])
 
-    for end in ("id", "peer_id"):
-        pairs = pairs.join(vectors.select("id", "unit").toDF(end, f"unit_of_{end}"), end)
-    similarity = cosine("unit_of_id", "unit_of_peer_id").alias("similarity")
-    return pairs.select("id", "peer_id", similarity)
+    blocks = max(_FEWEST_BLOCKS, -(-vectors.rows * vectors.tallies["bytes_each"] // _GROUP_BYTES))
+    sides = [F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("id", "peer_id")]
+    tile = (F.least(*sides) * blocks + F.greatest(*sides)).alias("tile")
+    pairs = vectors.scratch.keep(pairs)
+    ends = pairs.select(tile, F.explode(F.array("id", "peer_id")).alias("end")).distinct()
+    needed = ends.toDF("tile", "id").join(vectors.frame.select("id", "unit").hint("merge"), "id")
+    tiles = pairs.select(tile, "id", "peer_id").groupBy("tile")
+    return tiles.cogroup(needed.groupBy("tile")).applyInArrow(cosines, _PAIR)
 
 
 def _bars(vectors: DataFrame, sample: pa.Table, k: int) -> dict[int, float]:
@@ -178,5 +268,5 @@ def _in_slices(batches: Batches) -> Batches:
         yield from (batch.slice(n, _ROWS_AT_ONCE) for n in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(units.to_pylist())).reshape(len(units), -1)
+def _matrix(units: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(units.to_pylist()), kind).reshape(len(units), -1)
