@@ -18,7 +18,7 @@ from tickfold.queries import streams, streams_sql
 from tickfold.queries.streams import stream_load_incremental
 from tickfold.sources.files import Files
 from tickfold.sources.warehouse import ConcurrentWriteError, Warehouse
-from tickfold.streaming import current
+from tickfold.streaming import current, load
 from tickfold.streaming.batches import KEPT_VERSIONS_SETTING, wait_for
 from tickfold.streaming.inbox import Inbox
 from tickfold.streaming.load import load_continuously
@@ -281,3 +281,18 @@ def test_long_stream_keeps_few_folders_and_commits(spark, warehouse, deliver, se
     assert current.LATEST_VALUES.read(reopened(warehouse)).count() == 12
     with pytest.raises(ConcurrentWriteError), stale.transaction("late") as change:
         change.mark("anything", 1)
+
+
+def test_days_loaded_before_do_not_cross_the_driver(space, deliver, monkeypatch, capsys):
+    def explaining(change, rows, ids, append_cells=load.append_cells):
+        rows["instrument_daily"].rows.explain()
+        return append_cells(change, rows, ids)
+
+    monkeypatch.setattr(load, "append_cells", explaining)
+    inbox = deliver(f"{KEYS}, volume bigint", (1, 1, jan(1), 1), (2, 1, jan(2), 2))
+
+    report = load_continuously({"instrument_daily": inbox}, None, space.warehouse)
+
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+    assert report.counts["cells"] == 1

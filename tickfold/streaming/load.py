@@ -15,7 +15,7 @@ from tickfold.functions.text import column
 from tickfold.market import OBSERVATIONS, SET_ASIDE, daily_source
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
-from tickfold.operators.joins import lookup_join
+from tickfold.operators.joins import salted_join
 from tickfold.plans.report import Report, log, reporting
 from tickfold.plans.steps import append_cells, register, set_aside
 from tickfold.sources.frames import local_frame, stack
@@ -99,8 +99,9 @@ def _run(
         parts = [daily_source(source.name, rows) for rows in _as_delivered(source, batch, files)]
         feed = Feed(parts, members() if callable(members) else members)
         loaded = warehouse.read(BASELINE, months)
+        # A broadcast of these days, or of a filter of them, would cross the driver in every batch.
         new = extract.loadable_rows(feed).transform(
-            lambda rows: lookup_join(rows, loaded, DAY, "left_anti")
+            lambda rows: salted_join(rows, loaded, DAY, "left_anti", never_broadcast=True)
         )
         cells, aside = in_parallel(
             batch.sparkSession,
