@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.golden import KEYS, MISSING, RECORD, STORED, TABLES, jan
-from tests.support import assert_matches_sql, bag, table, write_tables
+from tests.support import assert_matches_sql, bag, stages_run, table, write_tables
 from tickfold.market import OBSERVATIONS, REGISTRY, SET_ASIDE, daily_source
 from tickfold.model import Feed
 from tickfold.queries import streams, streams_sql
@@ -296,3 +296,14 @@ def test_days_loaded_before_do_not_cross_the_driver(space, deliver, monkeypatch,
     plan = capsys.readouterr().out
     assert "LeftAnti" in plan and "Broadcast" not in plan
     assert report.counts["cells"] == 1
+
+
+def test_cells_of_one_large_file_are_spread_over_tasks(spark, warehouse, deliver):
+    columns = ", ".join([KEYS, *(f"measure_{n} bigint" for n in range(10))])
+    inbox = deliver(columns, *[(n, n, jan(2), *range(10)) for n in range(500)])
+
+    with stages_run(spark) as stages:
+        wait_for(current.latest_values(daily_source("daily", inbox.stream(spark)), None, warehouse))
+
+    assert current.LATEST_VALUES.read(warehouse).count() == 5000
+    assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in stages) < 1000

@@ -65,7 +65,10 @@ def latest_values(
     def apply(change: Transaction, touched: DataFrame) -> None:
         LATEST_VALUES.update(change, Feed([source], members).keep_members(touched))
 
-    cells = reshape.to_cells(source, ["id", *DAY]).withColumnRenamed("id", "source_id")
+    # A task sorts all its cells, which take many times the room of the file that they come from.
+    # So the rows are dealt out first. A busy instrument stays spread over the tasks that read it.
+    dealt = source.transform(lambda rows: rows.repartition("instrument_id", F.spark_partition_id()))
+    cells = reshape.to_cells(dealt, ["id", *DAY]).withColumnRenamed("id", "source_id")
     cells = LATEST_VALUES.table.conform(cells.dropna(subset=DAY))
     newest = latest(cells, LATEST_VALUES.keys, ["trade_date", "source_id"])
     return batches.start_updating(newest, warehouse, "latest_values", apply, every)
