@@ -7,13 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, files_under
+from tests.support import bag, files_under, stages_run
 from tickfold.model import Period
 from tickfold.operators.scratch import Scratch
 from tickfold.sources.files import shared_folder
 from tickfold.sources.frames import local_frame
 from tickfold.sources.tables import BY_MONTH, Table
-from tickfold.sources.warehouse import ConcurrentWriteError, Warehouse
+from tickfold.sources.warehouse import OPEN_FILES_SETTING, ConcurrentWriteError, Warehouse
 
 NOTES = Table("notes", "trade_date date, text string", BY_MONTH)
 JANUARY, FEBRUARY = date(2020, 1, 1), date(2020, 2, 1)
@@ -141,3 +141,19 @@ def test_single_machine_falls_back_on_one_folder_without_changing_the_session():
 
     assert Path(folder.removeprefix("file:")).is_dir()
     assert shared_folder(session) == folder and session.conf == {}
+
+
+@pytest.mark.parametrize(
+    "months, chosen, may_sort", [(12, None, False), (40, None, True), (12, "0", True)]
+)
+def test_few_months_are_written_unsorted(spark, warehouse, settings, months, chosen, may_sort):
+    settings({OPEN_FILES_SETTING: chosen} if chosen else {})
+    day = f"add_months(DATE '2020-01-01', int(id % {months})) AS trade_date"
+    rows = spark.range(0, 2000, numPartitions=1).selectExpr(day, "string(id) AS text")
+
+    with stages_run(spark) as stages, warehouse.transaction("write") as change:
+        change.append(NOTES, rows)
+
+    assert may_sort or not any(stage.peakExecutionMemory() for stage in stages)
+    assert spark.conf.get(OPEN_FILES_SETTING, None) == chosen
+    assert len(warehouse.parts(NOTES)) == months and bag(warehouse.read(NOTES)) == bag(rows)

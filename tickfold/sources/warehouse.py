@@ -21,8 +21,14 @@ from pyspark.sql import types as T
 from tickfold.model import Period
 from tickfold.sources.files import Files, FreshFolder
 from tickfold.sources.frames import Tallies, local_frame, stack, tallied
+from tickfold.sources.settings import unless_set
 from tickfold.sources.tables import Part, Table, Written
 
+# By default a task sorts all its rows by partition before it writes one. With a file open for each
+# it holds only their buffers, and sorts just what is left if it meets more partitions than this.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+DEFAULT_OPEN_FILES = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another process has changed the warehouse since this one opened it."""
@@ -175,7 +181,8 @@ class Warehouse:
         path = f"{table.name}/{folder.name}"
         if split := table.partitioning:
             keyed = stored.withColumn(split.name, split.value())
-            keyed.write.partitionBy(split.name).parquet(folder.path)
+            with unless_set(rows.sparkSession, OPEN_FILES_SETTING, DEFAULT_OPEN_FILES):
+                keyed.write.partitionBy(split.name).parquet(folder.path)
             names = [n for n in self._files.names_in(folder.path) if n.startswith(f"{split.name}=")]
             parts = tuple(Part(f"{path}/{name}", name.partition("=")[2]) for name in names)
         else:
