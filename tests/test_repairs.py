@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.golden import KEYS, STORED, jan
-from tests.support import bag
+from tests.support import bag, stages_run
 from tickfold.audit.quality import known_instruments
 from tickfold.market import OBSERVATIONS, REGISTRY
 from tickfold.model import Feed, Period, WideSource
 from tickfold.operators import repair
+from tickfold.operators.joins import BROADCAST_ROWS_SETTING
 from tickfold.plans import load, maintenance, publish, recovery
 from tickfold.queries import equities, periods, repairs
 from tickfold.sources.files import Files
@@ -232,3 +233,23 @@ def test_old_spellings_are_rewritten_only_where_the_type_holds_them(spark, wareh
     assert bag(warehouse.read(OBSERVATIONS)) == Counter((1, n, jan(1), new) for n, _, new in cases)
     log = warehouse.read(maintenance.RESPELT).select("attribute_id", "old_value", "value")
     assert bag(log) == changed and report.counts["values_rewritten"] == changed.total()
+
+
+@pytest.mark.parametrize("width", [20, 40])
+def test_corrections_are_found_and_gathered_as_wide_rows(spark, warehouse, settings, width):
+    def feed(days, last):
+        keys = ["id", "id AS instrument_id", "DATE '2020-01-02' AS trade_date"]
+        measures = [f"id + {n} AS m{n}" for n in range(width - 1)] + [f"{last} AS z"]
+        return Feed([WideSource("daily", spark.range(days).selectExpr(*keys, *measures))])
+
+    load.load_incremental(feed(100, "'old'"), warehouse)
+    settings({BROADCAST_ROWS_SETTING: 50})
+    corrected = feed(200, "if(id > 0, 'new', NULL)")
+
+    with stages_run(spark) as stages:
+        counts = maintenance.merge_corrections(corrected, warehouse).counts
+
+    stored = bag(warehouse.read(OBSERVATIONS).select("value"))
+    assert (counts["cells_updated"], counts["cells_inserted"]) == (99, 100 * width)
+    assert (stored["old",], stored["new",], stored.total()) == (1, 199, 200 * width)
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 400

@@ -8,6 +8,7 @@ from tickfold.operators import extract
 from tickfold.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from tickfold.operators.runtime_filter import FILTER_BYTES_SETTING, RuntimeFilter
 from tickfold.operators.scratch import Scratch
+from tickfold.operators.sieve import Sieve
 from tickfold.plans.deletes import surviving_observations
 
 DAYS = ["id % 500 AS instrument_id", "date_add(DATE '2020-01-01', int(id DIV 500)) AS trade_date"]
@@ -79,3 +80,17 @@ def test_empty_lookup_matches_nothing(spark, settings):
 
     assert lookup_join(rows, nothing, ["id"], "left_semi").count() == 0
     assert lookup_join(rows, nothing, ["id"], "left_anti").count() == 5
+
+
+@pytest.mark.parametrize("most_bytes, in_place", [(1 << 20, True), (1280, True), (64, False)])
+def test_sieve_is_exact_however_many_keys_stray(spark, scratch, settings, most_bytes, in_place):
+    settings({FILTER_BYTES_SETTING: most_bytes, BROADCAST_ROWS_SETTING: 900})
+    rows = spark.range(40_000).selectExpr("nullif(int(id DIV 2), 40) AS number", "id")
+    lookup = scratch.store(spark.range(0, 20_000, 20).toDF("number"))
+
+    sieve = Sieve(lookup, ["number"], [rows])
+
+    assert sieve.in_place == in_place
+    for part, how in ((sieve.matched(rows), "left_semi"), (sieve.unmatched(rows), "left_anti")):
+        assert bag(part) == bag(rows.join(lookup.frame, "number", how))
+        assert any(plan_figures(part, "Exchange", "shuffleRecordsWritten")) != in_place

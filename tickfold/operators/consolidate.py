@@ -28,18 +28,25 @@ def consolidate(feed: Feed) -> DataFrame:
     return days.select(*DAY, which_sources(feed.names).alias("sources"), *values)
 
 
-def current_values(feed: Feed) -> Feed:
-    """A feed with the one text that each measure has now, for each member's day."""
-    days, texts = _merge(feed, measure_texts)
-    return Feed([WideSource("current", days.select(*DAY, *texts), ignore=())])
+def current_values(feed: Feed, beside: DataFrame) -> Feed:
+    """A feed with the one text that each measure has now, for each member's day.
+
+    ``beside`` has at most one row per day. Its other columns come along, but are no measures.
+    """
+    days, texts = _merge(feed, measure_texts, beside)
+    extras = beside.drop(*DAY).columns
+    return Feed([WideSource("current", days.select(*DAY, *texts), ignore=extras)])
 
 
 def _merge(
-    feed: Feed, values_of: Callable[[WideSource], Mapping[str, Column]]
+    feed: Feed,
+    values_of: Callable[[WideSource], Mapping[str, Column]],
+    beside: DataFrame | None = None,
 ) -> tuple[DataFrame, list[Column]]:
     """Join the sources' current rows, and give each column from the last source that fills it.
 
-    Every side is already partitioned by day, so the join adds no shuffle.
+    Every side is already partitioned by day, so the join adds no shuffle. Its result no longer is,
+    which is why ``beside`` is joined to each side instead.
     """
     sides, candidates = [], defaultdict(list)
     for source in reversed(feed.sources):
@@ -47,6 +54,12 @@ def _merge(
         for name, value in values_of(source).items():
             own.append(value.alias(f"{source.name}/{name}"))
             candidates[name].append(column(f"{source.name}/{name}"))
-        sides.append(current_rows(source.rows).select(*DAY, *own))
+        side = current_rows(source.rows).select(*DAY, *own)
+        if beside is not None:
+            extras = {name: f"{source.name}/{name}" for name in beside.drop(*DAY).columns}
+            side = side.join(beside.withColumnsRenamed(extras), DAY, "left")
+            for name, renamed in extras.items():
+                candidates[name].append(column(renamed))
+        sides.append(side)
     days = feed.keep_members(reduce(lambda a, b: a.join(b, DAY, "full"), sides))
     return days, [F.coalesce(*choices).alias(name) for name, choices in candidates.items()]

@@ -1,28 +1,27 @@
 """Find what a loaded day lacks, has wrong, or should no longer have."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.bits import WORD_BITS, one_bit
+from tickfold.functions.constants import constant
 from tickfold.functions.parsing import parse_exactly
-from tickfold.functions.text import as_text, column
+from tickfold.functions.text import as_text, column, quoted
 from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.consolidate import current_values
-from tickfold.operators.joins import lookup_join, salted_join
-from tickfold.operators.registry import (
-    attribute_names,
-    attribute_slots,
-    current_ids,
-    join_attributes,
-)
-from tickfold.operators.reshape import to_observations
+from tickfold.operators.joins import salted_join
+from tickfold.operators.registry import attribute_slots, current_ids, join_attributes
 from tickfold.operators.scratch import Stored
+from tickfold.operators.sieve import Sieve
 from tickfold.sources.frames import stack
 
+# Stored cells are summed up in bands of measures, so that a cell costs the same at any width.
+_BAND_MEASURES = 32
+
 
 def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> Feed:
     """The source rows of loaded days, with only those measures that the day has no value of.
@@ -53,61 +52,50 @@ def missing_cells(feed: Feed, observations: DataFrame, registry: DataFrame) -> F
 def differing_days(
     feed: Feed, observations: DataFrame, registry: DataFrame, ids: Mapping[str, int]
 ) -> DataFrame:
-    """The current values, still wide, of the days whose stored cells may not be just those.
+    """The current values, still wide, that are not stored exactly once under their current id.
 
-    Both sides are reduced to a count and a digest per day, so no text is shuffled for a day that
-    is right. ``_is_stored`` says whether the day has any cell of a measure.
+    Other values are null, and a day without such a value is left out. ``_replaced`` lists the ids
+    of those that take the place of stored rows. The stored cells are reduced to counts and digests
+    per day, so each side is shuffled once, and no cell on its own.
     """
-    (current,) = current_values(feed)
-    cells = [(F.lit(ids[f.name]).cast("bigint"), column(f.name)) for f in current.measures]
-    digests = [F.when(value.isNotNull(), _digest(key, value)).otherwise(0) for key, value in cells]
-    count = extract.cell_count(current).cast("bigint").alias("replaces")
-    wanted = F.struct(count, reduce(_xor, digests, F.lit(0).cast("bigint")).alias("digest"))
-
-    own = join_attributes(observations, attribute_names(registry, feed.measure_names))
-    stored = own.groupBy(*DAY).agg(F.struct(*_summary()).alias("_stored"))
-    days = current.rows.withColumn("_wanted", wanted).join(stored, DAY, "left")
-    # As one condition this stays above the join. Pushed down to the measures, its first half
-    # would make the optimizer derive a constraint for every subset of them.
-    differs = F.when(F.col("_wanted.replaces") > 0, ~F.col("_stored").eqNullSafe(F.col("_wanted")))
-    days = days.where(differs).withColumn("_is_stored", F.col("_stored").isNotNull())
-    return days.drop("_stored", "_wanted")
-
-
-def corrections(
-    days: Stored, observations: DataFrame, registry: DataFrame, ids: Mapping[str, int]
-) -> DataFrame:
-    """The cells of :func:`differing_days` that are not stored exactly once under their current id.
-
-    ``replaces`` counts the stored rows of the same day and name; it is 0 for a plain insert.
-    """
-
-    def cells_of(rows: DataFrame) -> DataFrame:
-        source = WideSource("current", rows, ignore=["_is_stored"])
-        return to_observations(Feed([source]), ids).drop("source")
-
-    known = days.frame.where("_is_stored")
-    stored = lookup_join(observations, known.select(*DAY), DAY, "left_semi", days.rows)
-    stored = join_attributes(stored, current_ids(registry))
-    stored = stored.groupBy(*DAY, F.col("current_id").alias("attribute_id")).agg(*_summary())
-    compared = cells_of(known).join(stored, [*DAY, "attribute_id"], "left")
-    settled = (F.col("replaces") == 1) & (F.col("digest") == _digest("attribute_id", "value"))
-    changed = compared.where(~settled.eqNullSafe(True)).drop("digest")
-    return stack([changed, cells_of(days.frame.where("NOT _is_stored"))]).fillna(0, "replaces")
-
-
-def _digest(attribute_id: Column | str, value: Column | str) -> Column:
-    return F.xxhash64(attribute_id, value)
-
-
-def _xor(left: Column, right: Column) -> Column:
-    return left.bitwiseXOR(right)
-
-
-def _summary() -> list[Column]:
-    """The count and digest of a group of observations. Together they tell it from any set."""
-    digest = F.bit_xor(_digest("attribute_id", "value"))
-    return [F.count(F.lit(1)).alias("replaces"), digest.alias("digest")]
+    names = feed.measure_names
+    (current,) = current_values(replace(feed, members=None), _held(observations, registry, names))
+    values, replaced = [], []
+    for slot, name in enumerate(names):
+        band, lane = divmod(slot, _BAND_MEASURES)
+        copies, digest = (f"_held[{band}].{figure}[{lane}]" for figure in ("copies", "digests"))
+        settled = f"{copies} = 1 AND {digest} = xxhash64({ids[name]}L, {quoted(name)})"
+        values.append(f"if({settled}, NULL, {quoted(name)}) AS {quoted(name)}")
+        outdated = f"{quoted(name)} IS NOT NULL AND {copies} > 0 AND NOT ({settled})"
+        replaced.append(f"if({outdated}, {slot}, -1)")
+    slots = F.array_remove(F.expr(f"array({', '.join([*replaced, '-1'])})"), -1)
+    id_of = constant([ids[name] for name in names], "array<bigint>")
+    listed = F.transform(slots, lambda slot: id_of[slot]).alias("_replaced")
+    unsettled = current.rows.select(*DAY, *map(F.expr, values), listed)
+    day = F.struct(*map(column, unsettled.columns))
+    # From a filter in this place, the optimizer would derive a constraint for every subset of the
+    # measures. And it would push a semi join down to where the rows are still whole.
+    days = unsettled.select(F.inline(F.when(extract.any_filled(names), F.array(day))))
+    return days if feed.members is None else days.join(feed.members.distinct(), "instrument_id")
+
+
+def _held(observations: DataFrame, registry: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each stored day with ``_held``: by band, the ``copies`` and ``digests`` of each measure."""
+    cells = join_attributes(observations, attribute_slots(registry, names)).selectExpr(
+        *DAY,
+        f"int(slot DIV {_BAND_MEASURES}) AS band",
+        f"slot % {_BAND_MEASURES} AS lane",
+        "xxhash64(attribute_id, value) AS digest",
+    )
+    lanes = range(min(len(names), _BAND_MEASURES) or 1)
+    copies = ", ".join(f"count_if(lane = {lane})" for lane in lanes)
+    digests = ", ".join(f"bit_xor(if(lane = {lane}, digest, 0L))" for lane in lanes)
+    figures = F.expr(f"named_struct('copies', array({copies}), 'digests', array({digests}))")
+    if len(names) <= _BAND_MEASURES:
+        return cells.groupBy(*DAY).agg(F.create_map(F.lit(0), figures).alias("_held"))
+    bands = cells.groupBy(*DAY, "band").agg(figures.alias("figures"))
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", "figures")))
+    return bands.groupBy(*DAY).agg(by_band.alias("_held"))
 
 
 def respelt(feed: Feed, observations: DataFrame, registry: DataFrame) -> DataFrame:
@@ -131,13 +119,16 @@ def respelt(feed: Feed, observations: DataFrame, registry: DataFrame) -> DataFra
 
 
 def without_replaced(
-    observations: DataFrame, registry: DataFrame, cells: DataFrame, count: int
-) -> DataFrame:
-    """The observations except those with the day and name of one of the ``count`` given cells."""
-    keys = [*DAY, "current_id"]
+    observations: DataFrame, registry: DataFrame, days: Stored, count: int
+) -> tuple[DataFrame, bool]:
+    """The observations but for those that ``count`` cells of the :func:`differing_days` replace.
+
+    Also returns whether they are still in the tasks that read them.
+    """
     keyed = join_attributes(observations, current_ids(registry), "left")
-    replaced = cells.withColumnRenamed("attribute_id", "current_id").select(keys)
-    return lookup_join(keyed, replaced, keys, "left_anti", count).drop("current_id")
+    cells = days.frame.select(*DAY, F.explode("_replaced").alias("current_id"))
+    sieve = Sieve(replace(days, frame=cells, rows=count), cells.columns, [keyed])
+    return sieve.unmatched(keyed).drop("current_id"), sieve.in_place
 
 
 def withdrawn_days(feed: Feed, observations: DataFrame) -> DataFrame:

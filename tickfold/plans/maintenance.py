@@ -4,21 +4,22 @@ Each job first finds what must change, and then rewrites only the months concern
 finds nothing and commits nothing.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.concurrency import in_parallel
 from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, REGISTRY
-from tickfold.model import DAY, Feed, Period
-from tickfold.operators import repair
-from tickfold.operators.joins import fits_broadcast
+from tickfold.model import DAY, Feed, Period, WideSource
+from tickfold.operators import extract, repair
 from tickfold.operators.registry import alias_ids
 from tickfold.operators.scratch import Scratch
 from tickfold.plans.clustering import BLOCKS
 from tickfold.plans.report import Report, reporting
 from tickfold.plans.steps import append_cells, register, rewrite_months
-from tickfold.sources.tables import BY_MONTH, Table, Target
+from tickfold.sources.tables import Table, Target
 from tickfold.sources.warehouse import Warehouse
 
 ALIASES = Table("attribute_alias", "attribute_id bigint, surviving_id bigint")
@@ -49,37 +50,35 @@ def merge_corrections(
     feed of a few days, giving their ``stored`` observations spares the scan of all others.
     """
     spark = warehouse.spark
-    replacing = F.col("replaces") > 0
+    replacing = F.size("_replaced")
     with reporting("merge_corrections") as report, Scratch(spark, "corrections") as scratch:
         registration = register(feed, warehouse)
         registry = warehouse.read(REGISTRY)
         stored = warehouse.read_period(OBSERVATIONS, period) if stored is None else stored
+        differing = repair.differing_days(feed.within(period), stored, registry, registration.ids)
+        changes = WideSource("current", differing, ignore=["_replaced"])
         days = scratch.store(
-            repair.differing_days(feed.within(period), stored, registry, registration.ids),
-            {"months": F.collect_set(F.when(F.col("_is_stored"), trade_month()))},
-        )
-        stored = warehouse.read(OBSERVATIONS, days.tallies["months"])
-        changes = scratch.store(
-            repair.corrections(days, stored, registry, registration.ids),
+            changes.rows,
             {
-                "updates": F.count_if(replacing),
-                "months": F.collect_set(F.when(replacing, trade_month())),
+                "cells": F.sum(extract.cell_count(changes)),
+                "updates": F.sum(replacing),
+                "months": F.collect_set(F.when(replacing > 0, trade_month())),
             },
         )
-        updates, months = changes.tallies["updates"], changes.tallies["months"]
-        kept = repair.without_replaced(
-            warehouse.read(OBSERVATIONS, months), registry, changes.frame.where(replacing), updates
-        )
+        cells, updates = (days.tallies[name] or 0 for name in ("cells", "updates"))
+        months, changes = days.tallies["months"], replace(changes, rows=days.frame)
+        stored = warehouse.read(OBSERVATIONS, months)
+        kept, in_place = repair.without_replaced(stored, registry, days, updates)
         with warehouse.transaction(report.job) as change:
             in_parallel(
                 spark,
-                lambda: rewrite_months(change, kept, months, fits_broadcast(kept, updates)),
-                lambda: change.append(OBSERVATIONS, BY_MONTH.gather(changes.frame)),
+                lambda: rewrite_months(change, kept, months, in_place),
+                lambda: append_cells(change, Feed([changes]), registration.ids),
             )
         report.add(
             attributes_added=len(registration.added),
             cells_updated=updates,
-            cells_inserted=changes.rows - updates,
+            cells_inserted=cells - updates,
         )
     return report
 
