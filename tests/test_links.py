@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import RECORD, TABLES
-from tests.support import bag, table, write_tables
+from tests.support import bag, stages_run, table, write_tables
 from tickfold.market import DIMENSION, SET_ASIDE
-from tickfold.operators import linkage
+from tickfold.operators import edit_distance, linkage
 from tickfold.operators.denormalize import Field, Link, denormalize
 from tickfold.operators.dimension import describe_equities
 from tickfold.operators.discovery import discover
@@ -175,3 +175,13 @@ def test_linked_record_leaves_the_set_aside_rows_and_enters_the_dimension_once(s
     assert bag(warehouse.read(linking.LINKED_RECORDS)) == {(*delta[:3], 4, *delta[4:]): 2}
     assert bag(warehouse.read(DIMENSION).where("name = 'Dleta'")) == {(4, *delta[4:]): 1}
     assert ["Nobody" in row.record for row in warehouse.read(SET_ASIDE).collect()] == [True]
+
+
+def test_signatures_of_one_small_file_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_SIGNATURES_PER_TASK", 20_000, raising=False)
+    names = spark.range(0, 300, numPartitions=1).select(F.md5(F.col("id").cast("string")))
+
+    with stages_run(spark) as stages:
+        assert near_texts(names, names, edits=2).count() == 300
+
+    assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in stages) <= 20_000

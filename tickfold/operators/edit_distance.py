@@ -16,6 +16,7 @@ from tickfold.functions.constants import constant
 
 _SEGMENTS = 12
 _MOST_EDITS = 3
+_SIGNATURES_PER_TASK = 1_000_000
 
 
 def near_texts(texts: DataFrame, others: DataFrame, edits: int) -> DataFrame:
@@ -43,7 +44,9 @@ def candidate_pairs(texts: DataFrame, others: DataFrame, edits: int) -> DataFram
 def _signatures(texts: DataFrame, edits: int, growths: list[int]) -> DataFrame:
     """The signatures of each text, if every segment left out has grown by one of ``growths``.
 
-    A pattern has the first segment, the end and the shift of each stretch that is kept.
+    A pattern has the first segment, the end and the shift of each stretch that is kept. A text
+    has hundreds of signatures, so the tasks are cut by their number and not by the texts' bytes.
+    All of a text's are then in one task, which drops the repeats among them without a shuffle.
     """
     patterns = set()
     for left_out in combinations(range(_SEGMENTS), edits):
@@ -58,6 +61,8 @@ def _signatures(texts: DataFrame, edits: int, growths: list[int]) -> DataFrame:
         start, stop = (f"int({stretch}[{n}] * {length} DIV {_SEGMENTS})" for n in (0, 1))
         kept += [start, f"substring(text, {start} + {stretch}[2] + 1, {stop} - {start})"]
     every = F.explode(constant(sorted(patterns), "array<array<array<int>>>")).alias("pattern")
+    tasks = texts.count() * len(patterns) // _SIGNATURES_PER_TASK + 1
+    texts = texts.repartition(tasks, "digest")
     rows = texts.withColumn("characters", F.length("text").cast("bigint")).select("*", every)
     signature = f"xxhash64({length}, {', '.join(kept)}) AS signature"
     return rows.selectExpr("digest", signature).distinct()
