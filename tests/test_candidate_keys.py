@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, stages_run
+from tickfold.operators import candidate_keys as search
 from tickfold.operators.candidate_keys import candidate_keys
 from tickfold.sources.frames import local_frame
 
@@ -46,3 +48,23 @@ def test_texts_are_not_run_together(spark):
     found = candidate_keys({"t": local_frame(spark, rows, "x string, y string")}, 2, 100)
 
     assert bag(found.select("key_columns", "is_exact")) == {("x,y", True): 1}
+
+
+def test_sets_with_a_column_in_common_share_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(search, "_BUCKET_ROWS", 300, raising=False)
+    rng, names = random.Random(0), [f"c{n}" for n in range(8)] + ["hot", "price", "text"]
+
+    def row(n):
+        *numbers, cents, code = (rng.randrange(200) for _ in range(10))
+        values = [*numbers, n % 2 and n, Decimal(cents) / 100, str(code)]
+        return [value if rng.random() > 0.03 else None for value in values]
+
+    rows = [row(n) for n in range(2000)]
+    columns = "".join(f"{name} int, " for name in names[:-2]) + "price decimal(20,2), text string"
+
+    with stages_run(spark) as stages:
+        found = bag(candidate_keys({"t": local_frame(spark, rows, columns)}))
+
+    assert found == Counter(key for key in brute_force(rows, names, 80) if key[2] <= 2)
+    assert len(found) == 45
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 15 * len(rows)

@@ -1,17 +1,25 @@
 """Find the smallest sets of columns, of any plain type, that identify the rows of unknown tables.
 
-Sets grow by a column per pass, and a pass reads each table once for all of them. A set is counted
-only if what is known of its subsets allows it to be a key. The bounds are exact, so none is missed.
+Sets grow by a column per pass, and a pass is one job for all of them. A set is counted only if what
+is known of its subsets allows it to be a key. The bounds are exact, so none is missed.
+
+Rows that are equal in a set are equal in each of its columns. So a large table is dealt out by one
+column, the *anchor*, and all sets with that column are counted from that one shuffle.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickfold.functions.constants import constant
 from tickfold.functions.text import column
 from tickfold.sources.frames import local_frame, stack
 
@@ -20,6 +28,11 @@ _RESULT = (
     " distinct_values bigint, largest_group bigint, is_exact boolean"
 )
 
+# A table is dealt into buckets of about this many rows, but all copies of a value go to the same.
+_BUCKET_ROWS = 100_000
+_MOST_ANCHOR_COPIES = 1_000_000
+_MOST_ANCHOR_SHARE = 0.02
+
 Columns = tuple[str, ...]
 
 
@@ -56,7 +69,7 @@ def minimal_keys(
     keys, lacking = [], {name: {} for name in tables}
     wanted = [(name, (own,)) for name, rows in tables.items() for own in _plain_columns(rows)]
     for width in range(1, widest + 1):
-        for name, columns, profile in _profiles(tables, wanted) if wanted else ():
+        for name, columns, profile in _profiles(tables, wanted, lacking) if wanted else ():
             if 100 * profile.distinct >= least_percent * profile.rows:
                 keys.append((name, columns, profile))
             elif 100 * profile.filled >= least_percent * profile.rows:
@@ -76,17 +89,38 @@ def value_counts(
 ) -> DataFrame:
     """The ``count`` of each ``value`` in each set of columns, by that one's ``number`` in the list.
 
-    A value is a text per column, or null if any is. Each task sums up its copies of a value before
+    A value is a text per column, or null if any is. Sets of the same types are counted together, in
+    those types, so only distinct values become text. Each task sums up its copies of a value before
     they are sent.
     """
-    numbered = {}
+    by_types = defaultdict(lambda: defaultdict(list))
     for number, (name, columns) in enumerate(sets):
-        value = F.array([column(own).cast("string") for own in columns])
-        filled = F.when(F.array_size(F.array_compact(value)) == len(columns), value)
-        entry = F.struct(F.lit(number).alias("number"), filled.alias("value"))
-        numbered.setdefault(name, []).append(entry)
-    values = stack(tables[name].select(F.inline(F.array(own))) for name, own in numbered.items())
-    return values.groupBy("number", "value").count()
+        types = tuple(_compared_as(tables[name], own) for own in columns)
+        filled = _all_filled(columns)
+        parts = [F.when(filled, column(own).cast(kind)) for own, kind in zip(columns, types)]
+        parts = [part.alias(f"part_{n}") for n, part in enumerate(parts)]
+        by_types[types][name].append(F.struct(F.lit(number).alias("number"), *parts))
+
+    def counted(entries: Mapping[str, list[Column]]) -> DataFrame:
+        values = stack(tables[name].select(F.inline(F.array(own))) for name, own in entries.items())
+        parts = values.columns[1:]
+        value = F.when(_all_filled(parts), F.array([F.col(own).cast("string") for own in parts]))
+        counts = values.groupBy("number", *parts).count()
+        return counts.select("number", value.alias("value"), "count")
+
+    return stack(map(counted, by_types.values()))
+
+
+def _compared_as(rows: DataFrame, name: str) -> T.DataType:
+    """A type in which the column's values are equal exactly if their texts are."""
+    kind = rows.schema[name].dataType
+    if isinstance(kind, T.IntegralType):
+        return T.LongType()
+    return kind if isinstance(kind, T.DateType | T.DecimalType | T.BooleanType) else T.StringType()
+
+
+def _all_filled(columns: Sequence[str]) -> Column:
+    return reduce(and_, [column(own).isNotNull() for own in columns])
 
 
 def _plain_columns(rows: DataFrame) -> list[str]:
@@ -104,10 +138,60 @@ def _grown(lacking: Mapping[Columns, Profile], width: int) -> Iterator[tuple[Col
 
 
 def _profiles(
-    tables: Mapping[str, DataFrame], wanted: list[tuple[str, Columns]]
+    tables: Mapping[str, DataFrame],
+    wanted: list[tuple[str, Columns]],
+    known: Mapping[str, Mapping[Columns, Profile]],
 ) -> list[tuple[str, Columns, Profile]]:
-    """Count all sets in one job."""
-    copies = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
-    figures = [F.sum("count"), F.sum(copies), F.count("value"), F.max(copies)]
-    counted = value_counts(tables, wanted).groupBy("number").agg(*figures)
+    """Count all sets in one job. Those that share no anchor are counted value by value."""
+    left, shares = dict(enumerate(wanted)), []
+    while choice := _best_anchor(list(left.values()), known):
+        name, anchor = choice
+        numbers = [n for n, (table, columns) in left.items() if table == name and anchor in columns]
+        sets = {number: left.pop(number)[1] for number in numbers}
+        shares.append(_by_anchor(tables[name], known[name][anchor,].rows, anchor, sets))
+    if left:
+        copies = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
+        number = constant(list(left), "array<bigint>")[F.col("number")]
+        figures = ["count", copies, F.col("value").isNotNull().cast("bigint"), copies]
+        counts = value_counts(tables, list(left.values()))
+        shares.append(counts.select(number, *figures).toDF("number", *Profile._fields))
+    figures = [F.sum("rows"), F.sum("filled"), F.sum("distinct"), F.max("largest_group")]
+    counted = stack(shares).groupBy("number").agg(*figures)
     return [(*wanted[number], Profile(*own)) for number, *own in counted.collect()]
+
+
+def _best_anchor(
+    sets: Sequence[tuple[str, Columns]], known: Mapping[str, Mapping[Columns, Profile]]
+) -> tuple[str, str] | None:
+    """The table and column that most sets share, of those that deal a large table out evenly."""
+    uses = Counter(
+        (name, own)
+        for name, columns in sets
+        for own in columns
+        if (profile := known[name].get((own,)))
+        and profile.rows > _BUCKET_ROWS
+        and profile.largest_group <= min(_MOST_ANCHOR_COPIES, profile.rows * _MOST_ANCHOR_SHARE)
+    )
+    return next((choice for choice, count in uses.most_common(1) if count > 1), None)
+
+
+def _by_anchor(rows: DataFrame, count: int, anchor: str, sets: Mapping[int, Columns]) -> DataFrame:
+    """Shares that add up to the profile of each numbered set, in a table of ``count`` rows."""
+    names = {own: f"part_{n}" for n, own in enumerate(sorted(set().union(*sets.values())))}
+    parts = {number: [names[own] for own in columns] for number, columns in sets.items()}
+    fields = ["number", *Profile._fields]
+
+    def profile(bucket: pa.Table) -> pa.Table:
+        shares = []
+        for number, own in parts.items():
+            groups = bucket.select(own).drop_null().group_by(own, use_threads=False)
+            copies = groups.aggregate([([], "count_all")])["count_all"].to_numpy()
+            shares.append((number, 0, copies.sum(), len(copies), copies.max(initial=0)))
+        return pa.table([pa.array(figures, pa.int64()) for figures in zip(*shares)], names=fields)
+
+    values = [column(own).cast(_compared_as(rows, own)).alias(part) for own, part in names.items()]
+    bucket = F.pmod(F.xxhash64(names[anchor]), F.lit(-(-count // _BUCKET_ROWS)))
+    dealt = rows.where(column(anchor).isNotNull()).select(values).withColumn("bucket", bucket)
+    columns = ", ".join(f"`{field}` bigint" for field in fields)
+    totals = local_frame(rows.sparkSession, [(number, count, 0, 0, 0) for number in sets], columns)
+    return dealt.groupBy("bucket").applyInArrow(profile, columns).union(totals)
