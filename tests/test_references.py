@@ -8,6 +8,7 @@ from itertools import combinations, permutations, product
 import pytest
 
 from tests.support import bag
+from tickfold.operators.candidate_keys import value_counts
 from tickfold.operators.references import find_references
 from tickfold.queries import links
 from tickfold.sources.frames import local_frame
@@ -100,3 +101,16 @@ def test_market_tables_are_linked_by_codes_and_by_instrument_and_date(spark, sam
         ("equity_record", "isin", "instrument", "isin"),
         ("equity_daily", day, "instrument_daily", day),
     }
+
+
+def test_only_distinct_values_are_turned_into_text(spark, capsys):
+    rows = [(7, date(2020, 1, 2))] * 3 + [(7, None), (None, date(2020, 1, 2))]
+    tables = {"t": local_frame(spark, rows, "lot int, day date")}
+
+    counts = value_counts(tables, [("t", ("lot",)), ("t", ("lot", "day"))])
+
+    counts.explain()
+    assert "as string" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert bag(counts.selectExpr("number", "array_join(value, '|')", "count")) == Counter(
+        [(0, "7", 4), (0, None, 1), (1, "7|2020-01-02", 3), (1, None, 2)]
+    )

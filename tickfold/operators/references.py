@@ -189,7 +189,9 @@ def _entries(
         keys[numbers[referring]].append(numbers[key])
     keys_of = F.from_json(F.lit(str(keys)), "array<array<int>>")
     entry = F.struct("number", "count")
-    grouped = value_counts(tables, sets).groupBy("value").agg(F.collect_list(entry).alias("all"))
+    # Spark sorts these groups, which is much faster if their key starts with a number.
+    counts = value_counts(tables, sets).withColumn("digest", F.hash("value"))
+    grouped = counts.groupBy("digest", "value").agg(F.collect_list(entry).alias("all"))
     entries = grouped.withColumn("holders", F.map_from_entries("all"))
     entries = entries.select("value", "holders", F.inline("all"))
     return sets, entries.withColumn("keys", keys_of[F.col("number")])
