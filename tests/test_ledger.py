@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 
 from tests.golden import KEYS, MISSING, PERIOD, STORED, TABLES, jan
-from tests.support import bag, table, write_tables
+from tests.support import bag, stages_run, table, write_tables
 from tickfold.market import OBSERVATIONS, REGISTRY, SET_ASIDE
+from tickfold.operators.joins import BROADCAST_ROWS_SETTING
 from tickfold.operators.scratch import Scratch
 from tickfold.plans import deletes, load, maintenance
 from tickfold.plans.journal import JOURNAL, SourceChangedError, load_new_deliveries
@@ -215,3 +216,24 @@ def test_day_that_was_loaded_again_without_a_delivery_is_not_rolled_back_with_it
     days = days_loaded_from(local_frame(spark, entries, JOURNAL.columns), "a", 1)
 
     assert bag(days) == {(3, JUNE): 1}
+
+
+def deliver_wide(site, name, first_id, value):
+    """One day of the instruments 0 to 199, with 30 cells each."""
+    columns = ", ".join([KEYS, *(f"measure_{n} bigint" for n in range(30))])
+    rows = [(first_id + n, n, jan(2), *[value] * 30) for n in range(200)]
+    site.deliver(name, *rows, columns=columns)
+
+
+def test_rollback_of_many_days_shuffles_no_cell(spark, site, settings):
+    deliver_wide(site, "faulty", 0, 7)
+    site.load(*range(200))
+    site.deliver("sound", (900, 1, jan(3), 8))
+    site.load(*range(200))
+    settings({BROADCAST_ROWS_SETTING: 100})
+
+    with stages_run(spark) as stages:
+        report = roll_back_delivery(site.warehouse, "daily", 1)
+
+    assert site.values() == [8] and report.counts["observations_removed"] == 6000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3000

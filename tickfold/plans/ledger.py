@@ -25,6 +25,7 @@ from tickfold.model import DAY, Feed, WideSource
 from tickfold.operators import extract
 from tickfold.operators.reshape import as_records
 from tickfold.operators.scratch import Scratch, Stored
+from tickfold.operators.sieve import Sieve
 from tickfold.plans.loaded_days import LoadedDays, replaced_months
 from tickfold.sources.frames import stack
 from tickfold.sources.parquet import ParquetFolder, list_files
@@ -155,7 +156,7 @@ class Intake:
         needed = self._present.join(missing.frame.select("file_id").distinct(), "file_id")
         for feed in self._opened(needed) if missing.rows else ():
             recent = feed.where(in_months(missing.tallies["months"]))
-            yield recent.transform(lambda rows: missing.look_up(rows, DAY, "left_semi"))
+            yield recent.transform(Sieve(missing, DAY, [source.rows for source in recent]).matched)
 
     def undated_records(self) -> DataFrame:
         """The members' undated rows in all files, ready to be set aside. No file is read."""

@@ -8,6 +8,7 @@ from tickfold.functions.dates import trade_month
 from tickfold.market import OBSERVATIONS, SET_ASIDE
 from tickfold.model import DAY
 from tickfold.operators.scratch import Scratch
+from tickfold.operators.sieve import Sieve
 from tickfold.plans.journal import JOURNAL
 from tickfold.plans.ledger import SOURCE_FILES, UNDATED_ROWS, withdraw, withdrawn_deliveries
 from tickfold.plans.maintenance import PURGED
@@ -47,14 +48,14 @@ def roll_back_delivery(warehouse: Warehouse, source: str, delivery: int) -> Repo
             undated = scratch.store(files).look_up(warehouse.read(UNDATED_ROWS), ["file_id"])
             months, waiting = days.tallies["months"], warehouse.read(SET_ASIDE)
             stored = warehouse.read(OBSERVATIONS, months)
-            gone = days.look_up(stored, DAY, "left_semi").withColumn("reason", F.lit("rolled_back"))
-            kept = days.look_up(stored, DAY, "left_anti")
+            sieve = Sieve(days, DAY, [stored])
+            gone = sieve.matched(stored).withColumn("reason", F.lit("rolled_back"))
             removed, still_waiting, were_waiting, _ = in_parallel(
                 warehouse.spark,
-                lambda: change.append(PURGED, gone.hint("rebalance")),
+                lambda: change.append(PURGED, gone),
                 lambda: change.replace(SET_ASIDE, waiting.exceptAll(SET_ASIDE.conform(undated))),
                 waiting.count,
-                lambda: rewrite_months(change, kept, months, days.is_small),
+                lambda: rewrite_months(change, sieve.unmatched(stored), months, sieve.in_place),
             )
         report.written["removed"] = removed
         report.add(
