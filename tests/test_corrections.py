@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 
 from tests.golden import KEYS, PERIOD, jan
-from tests.support import bag
-from tests.test_ledger import JUNE, Site, swapped
+from tests.support import bag, stages_run
+from tests.test_ledger import JUNE, Site, deliver_wide, swapped
 from tickfold.market import OBSERVATIONS, delivered_feed
+from tickfold.operators.joins import BROADCAST_ROWS_SETTING
 from tickfold.operators.reshape import spelt_as_delivered
 from tickfold.plans import corrections
 from tickfold.plans.maintenance import merge_corrections
@@ -109,3 +110,16 @@ def test_relisting_and_deletes_end_as_with_a_merge_of_everything(spark, site, tm
         plain.merge_everything(*members)
 
         assert site.values() == plain.values()
+
+
+def test_many_days_are_compared_without_shuffling_their_cells(spark, site, settings):
+    settings({BROADCAST_ROWS_SETTING: 100})
+    for first_id in (0, 200):
+        deliver_wide(site, f"from {first_id}", first_id, 7)
+
+        with stages_run(spark) as stages:
+            counts = site.correct(*range(1, 200))
+
+        assert (counts["days_compared"], counts["cells_updated"]) == (199, 0)
+        assert site.values() == [7] * 30 * 199
+        assert max(stage.shuffleWriteRecords() for stage in stages) < 1000

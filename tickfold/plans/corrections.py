@@ -7,8 +7,8 @@ its instrument has become a member, or its month has been rewritten. The ledger
 and their files without reading a source row.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -68,10 +68,13 @@ def load_and_correct(
         if not files.rows and not instruments.rows and rewritten == set():
             return report
 
-        suspect = _suspect_days(warehouse.read(FILE_DAYS), files, instruments, rewritten)
-        suspect = lookup_join(suspect, intake.listed, ["instrument_id"], "left_semi")
-        days = scratch.store(suspect, {"months": F.collect_set(trade_month())})
-        report.add(days_compared=days.rows, **_merge_days(intake, days, warehouse, tables))
+        if warehouse.has(CORRECTED_FILES):
+            suspect = _suspect_days(warehouse.read(FILE_DAYS), files, instruments, rewritten)
+            suspect = lookup_join(suspect, intake.listed, ["instrument_id"], "left_semi")
+            days = scratch.store(suspect, {"months": F.collect_set(trade_month())})
+            report.add(days_compared=days.rows, **_merge_days(intake, days, warehouse, tables))
+        else:
+            report.add(**_merge_everything(intake, warehouse, tables))
         with warehouse.transaction(report.job) as change:
             if files.rows:
                 change.replace(CORRECTED_FILES, valid)
@@ -103,10 +106,27 @@ def _merge_days(
     intake: Intake, days: Stored, warehouse: Warehouse, tables: Sequence[str]
 ) -> dict[str, int]:
     """Merge the current values of some days, from just their files and into just their months."""
-    scans = intake.rows_of(intake.holders_of(days))
-    feed = Feed([source for scan in scans for source in scan])
+    feed = _united(intake.rows_of(intake.holders_of(days)), tables)
     if not feed.measure_names:
         return {}
-    feed = spelt_as_delivered(feed.only(name for name in tables if name in feed.names))
-    stored = days.look_up(warehouse.read(OBSERVATIONS, days.tallies["months"]), DAY, "left_semi")
+    stored = warehouse.read(OBSERVATIONS, days.tallies["months"])
+    # Other days do no harm, and are cheaper to sum up than to sort out by a shuffle.
+    if days.is_small:
+        stored = days.look_up(stored, DAY, "left_semi")
     return merge_corrections(feed, warehouse, stored=stored).counts
+
+
+def _merge_everything(
+    intake: Intake, warehouse: Warehouse, tables: Sequence[str]
+) -> dict[str, int]:
+    """Merge the current values of all the members' days, which need not be looked up one by one."""
+    feed = replace(_united(intake.known_rows(), tables), members=intake.listed)
+    days = feed.keep_members(warehouse.read(FILE_DAYS).select(*DAY).distinct()).count()
+    merged = merge_corrections(feed, warehouse).counts if days and feed.measure_names else {}
+    return {"days_compared": days, **merged}
+
+
+def _united(scans: Iterable[Feed], tables: Sequence[str]) -> Feed:
+    """One source per table, in which every value keeps the text that a load gives it."""
+    feed = Feed([source for scan in scans for source in scan])
+    return spelt_as_delivered(feed.only(name for name in tables if name in feed.names))

@@ -158,6 +158,10 @@ class Intake:
             recent = feed.where(in_months(missing.tallies["months"]))
             yield recent.transform(Sieve(missing, DAY, [source.rows for source in recent]).matched)
 
+    def known_rows(self) -> Iterator[Feed]:
+        """All rows of the valid files that earlier runs have taken in, scan by scan."""
+        return self._opened(self.valid_files.where(F.col("run") < self.run))
+
     def undated_records(self) -> DataFrame:
         """The members' undated rows in all files, ready to be set aside. No file is read."""
         known = [self._warehouse.read(UNDATED_ROWS), *(new.frame for new in self._new_undated)]
