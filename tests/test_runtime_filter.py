@@ -94,3 +94,15 @@ def test_sieve_is_exact_however_many_keys_stray(spark, scratch, settings, most_b
     for part, how in ((sieve.matched(rows), "left_semi"), (sieve.unmatched(rows), "left_anti")):
         assert bag(part) == bag(rows.join(lookup.frame, "number", how))
         assert any(plan_figures(part, "Exchange", "shuffleRecordsWritten")) != in_place
+
+
+@pytest.mark.parametrize("most_bytes", [1 << 20, 1280, 0])
+def test_sieve_reads_the_unmatched_rows_once(spark, scratch, settings, most_bytes):
+    settings({FILTER_BYTES_SETTING: most_bytes, BROADCAST_ROWS_SETTING: 900})
+    rows = spark.range(4000).selectExpr("nullif(int(id DIV 2), 40) AS number")
+    lookup = scratch.store(spark.range(1100).where("id % 11 > 0").toDF("number"))
+
+    unmatched = Sieve(lookup, ["number"], [rows]).unmatched(rows)
+
+    assert bag(unmatched) == bag(rows.join(lookup.frame, "number", "left_anti"))
+    assert plan_figures(unmatched, "Range", "numOutputRows") == [4000]

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, files_under, stages_run
+from tests.support import bag, files_under, plan_figures, stages_run
 from tickfold.model import Period
 from tickfold.operators.scratch import Scratch
 from tickfold.sources.files import shared_folder
@@ -157,3 +157,24 @@ def test_few_months_are_written_unsorted(spark, warehouse, settings, months, cho
     assert may_sort or not any(stage.peakExecutionMemory() for stage in stages)
     assert spark.conf.get(OPEN_FILES_SETTING, None) == chosen
     assert len(warehouse.parts(NOTES)) == months and bag(warehouse.read(NOTES)) == bag(rows)
+
+
+def test_adopted_file_is_skipped_once_its_months_are_replaced(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.adaptive.enabled": False})
+    folder, april = str(tmp_path / "existing"), date(2020, 4, 1)
+    replaced = [(JANUARY, "gone"), (date(2020, 2, 29), "gone")] * 50
+    kept = [(date(2019, 12, 31), "a"), (date(2020, 3, 1), "b"), (date(2020, 3, 31), "c")]
+    kept += [(date(2020, 5, 1), "d")]
+    mixed = [*kept, (april, "gone"), (date(2020, 4, 30), "gone")]
+    undated = [(None, "e"), (None, "e"), (FEBRUARY, "gone")]
+    for rows in (replaced, mixed, undated):
+        notes(spark, *rows).coalesce(1).write.mode("append").parquet(folder)
+    with warehouse.transaction("adopt") as change:
+        change.adopt(NOTES, folder)
+    with warehouse.transaction("drop") as change:
+        change.drop(NOTES, [april, JANUARY, FEBRUARY])
+
+    left = warehouse.read(NOTES)
+
+    assert texts(left) == ["a", "b", "c", "d", "e", "e"]
+    assert plan_figures(left, "Scan", "numOutputRows") == [len(mixed) + len(undated)]

@@ -32,7 +32,25 @@ def in_months(months: Collection[date]) -> Column:
     """
     if not months:
         return F.lit(False)
-    last = max(months)
-    end = last.replace(day=monthrange(last.year, last.month)[1])
+    end = _last_day(max(months))
     listed = ", ".join(f"DATE '{month}'" for month in months)
     return in_range(min(months), end) & F.expr(f"trunc(trade_date, 'month') IN ({listed})")
+
+
+def outside_months(months: Collection[date | str]) -> Column:
+    """Whether ``trade_date`` is null or falls in none of the months, which may be given as text.
+
+    Consecutive months are stated as one range, so that a scan skips data that lies wholly in them.
+    """
+    ranges: list[list[date]] = []
+    for month in sorted(date.fromisoformat(str(month)) for month in months):
+        if ranges and (month - ranges[-1][1]).days <= 1:
+            ranges[-1][1] = _last_day(month)
+        else:
+            ranges.append([month, _last_day(month)])
+    outside = [f"trade_date NOT BETWEEN DATE '{start}' AND DATE '{end}'" for start, end in ranges]
+    return F.col("trade_date").isNull() | F.expr(" AND ".join(outside) or "true")
+
+
+def _last_day(month: date) -> date:
+    return month.replace(day=monthrange(month.year, month.month)[1])

@@ -52,11 +52,12 @@ class RuntimeFilter:
         rows = rows.where(self._in_bounds)
         return rows if self._blocks is None else self._probe(rows, "left_semi")
 
-    def failing(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not :meth:`passing`."""
+    def failing(self, rows: DataFrame, *also: Column) -> DataFrame:
+        """The rows that are not :meth:`passing`, or that miss a condition in ``also``."""
+        eligible = reduce(and_, also, self._in_bounds)
         if self._blocks is None:
-            return rows.where(~self._in_bounds.eqNullSafe(True))
-        return self._probe(rows, "left_anti", self._in_bounds)
+            return rows.where(~eligible.eqNullSafe(True))
+        return self._probe(rows, "left_anti", eligible)
 
     def _probe(self, rows: DataFrame, how: str, *also: Column) -> DataFrame:
         are_set = [F.col(f"_word_{n}").bitwiseAND(_bit(n)) != 0 for n in range(_BLOCK_WORDS)]

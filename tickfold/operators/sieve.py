@@ -42,4 +42,5 @@ class Sieve:
         """All other rows, those with a null in their key included."""
         if self._strays is None:
             return self._lookup.look_up(rows, self._keys, "left_anti")
-        return stack([rows.join(self._strays, self._keys, "left_semi"), self._screen.failing(rows)])
+        marked = rows.join(self._strays.withColumn("_stray", F.lit(True)), self._keys, "left")
+        return self._screen.failing(marked, F.col("_stray").isNull()).drop("_stray")

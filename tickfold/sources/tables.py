@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickfold.functions.dates import in_months, trade_month
+from tickfold.functions.dates import in_months, outside_months, trade_month
 from tickfold.model import Period
 from tickfold.sources.frames import Tallies
 
@@ -21,7 +21,8 @@ from tickfold.sources.frames import Tallies
 class Partitioning:
     """Splits a table into folders ``name=value`` that are read and replaced on their own.
 
-    ``condition`` may state the rows of some partitions in a form that a scan can skip data by.
+    ``condition`` may state the rows of some partitions in a form that a scan can skip data by,
+    and ``complement`` all other rows.
     ``cluster_by`` may name a column that divides the partitions further.
     """
 
@@ -29,6 +30,7 @@ class Partitioning:
     value: Callable[[], Column]
     condition: Callable[[Collection], Column] | None = None
     cluster_by: str | None = None
+    complement: Callable[[Collection], Column] | None = None
 
     def selects(self, partitions: Collection) -> Column:
         """Whether a row belongs to one of the partitions."""
@@ -36,6 +38,12 @@ class Partitioning:
             return self.condition(partitions)
         return self.value().isin(list(partitions))
 
+    def excludes(self, partitions: Collection) -> Column:
+        """Whether a row belongs to none of the partitions."""
+        if self.complement:
+            return self.complement(partitions)
+        return ~self.value().isin(list(partitions)).eqNullSafe(True)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring rows that are stored together into the same tasks, so that files get a good size.
 
@@ -46,7 +54,9 @@ class Partitioning:
 
 
 # Clustering by date lets many tasks write one month, and lets a reader skip files within it.
-BY_MONTH = Partitioning("trade_month", trade_month, in_months, cluster_by="trade_date")
+BY_MONTH = Partitioning(
+    "trade_month", trade_month, in_months, cluster_by="trade_date", complement=outside_months
+)
 
 
 @dataclass(frozen=True)

@@ -220,7 +220,7 @@ class Warehouse:
             if partitions is not None:
                 rows = rows.where(table.partitioning.selects(partitions))
             if without:
-                rows = rows.where(~table.partitioning.value().isin(*without).eqNullSafe(True))
+                rows = rows.where(table.partitioning.excludes(without))
             frames.append(rows)
         if own:
             frames.append(self.spark.read.schema(schema).parquet(*own, recursiveFileLookup=True))
