reconcile_widened_scales: count cells behind their shuffle

Symptom: A task that read cells kept one hash table entry for nearly each of them, so its memory grew with the size of its files until it had to spill.
Evidence: At ten times sf0.1 the count before the shuffle held up to 197 MB in a task and only took 15,682,554 cells down to 14,320,658 rows.
Fix: Cells are shuffled by day, name and value first and counted afterwards, in twice the session's shuffle partitions because both halves of the count now share a task. Comparisons by text gain from this too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1408 s, shuffle 4.67 -> 4.77 GB, spill 0.86 -> 0.00 GB, read 1.84 -> 1.87 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 1007 -> 940 MB; at 6 GB of input CPU 7660 -> 6922 s, shuffle 28.83 -> 28.25 GB, spill 12.24 -> 0.03 GB, read 11.17 -> 11.17 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 1174 -> 1040 MB; with hot keys, at 1 GB of input CPU 1507 -> 1552 s, shuffle 4.40 -> 4.50 GB, spill 0.79 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 1007 -> 973 MB.

@@ -49,9 +49,16 @@ def _differences(
     rows = feed.transform(lambda wide: salted_join(wide, loaded, DAY, "left_semi"))
     cells = stack(to_cells(source) for source in rows).withColumn("in_source", F.lit(True))
     stored = with_names(observations, registry).withColumn("in_source", F.lit(False))
+    key = [*DAY, "name", "value"]
+    # Nearly all cells of one side differ, so counting before the shuffle would fill a table with
+    # all that a task reads and save nothing. Both halves of the count run behind it instead, each
+    # with a table of its own, which is why there are twice the usual tasks.
+    tasks = 2 * int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         cells.unionByName(stored)
-        .groupBy(*DAY, "name", value.alias("value"))
+        .withColumn("value", value)
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(
             F.count_if("in_source").alias("source_count"),
             F.count_if(~F.col("in_source")).alias("target_count"),
