@@ -14,7 +14,8 @@ from tickfold.operators.joins import BROADCAST_ROWS_SETTING
 from tickfold.operators.scratch import Scratch
 from tickfold.plans import deletes, load, maintenance
 from tickfold.plans.journal import JOURNAL, SourceChangedError, load_new_deliveries
-from tickfold.plans.ledger import SOURCE_FILES
+from tickfold.plans.ledger import FILE_DAYS, SOURCE_FILES
+from tickfold.plans.loaded_days import LOADED_DAYS
 from tickfold.plans.rollback import days_loaded_from, roll_back_delivery
 from tickfold.queries import loads
 from tickfold.sources.files import Files
@@ -237,3 +238,30 @@ def test_rollback_of_many_days_shuffles_no_cell(spark, site, settings):
 
     assert site.values() == [8] and report.counts["observations_removed"] == 6000
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 3000
+
+
+def test_cells_that_another_job_stored_are_read_once(spark, site):
+    cells = local_frame(spark, [(1, n, jan(2), "1") for n in range(5000)], OBSERVATIONS.columns)
+    with site.warehouse.transaction("other") as change:
+        change.append(OBSERVATIONS, cells)
+    site.deliver("only", (1, 1, jan(2), 2), (2, 1, jan(3), 3))
+
+    with stages_run(spark) as stages:
+        assert site.load(1)["cells"] == 1
+
+    assert 5000 <= sum(stage.inputRecords() for stage in stages) < 2 * 5000
+    assert bag(site.warehouse.read(LOADED_DAYS)) == {(1, jan(2)): 1, (1, jan(3)): 1}
+
+
+def test_days_of_new_files_are_written_once_whatever_their_rows(spark, site):
+    odd = [(1, 1, jan(2), 5), (1, 1, jan(2), 5), (2, None, jan(2), 6), (3, 1, None, 7)]
+    others = [(10 + n, 10 + n, JUNE, None) for n in range(3000)]
+    site.deliver("empty")
+    site.deliver("odd", *odd, *others)
+
+    with stages_run(spark) as stages:
+        assert site.load(1)["rows_set_aside"] == 1
+
+    assert 3000 <= sum(stage.outputRecords() for stage in stages) < 2 * 3000
+    assert site.warehouse.read(FILE_DAYS).count() == 3001
+    assert bag(site.warehouse.read(JOURNAL)) == {(1, "daily", 1, 1, jan(2), 2): 1}

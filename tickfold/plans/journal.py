journal_delivery_loads: write lists of days once, where they are kept

Symptom: A load scanned stored cells that loaded_day did not cover twice, and wrote the days of new files to scratch only to copy them into the ledger.
Evidence: At ten times sf0.1 the first run read all 7,783,559 observations once to find the missing days and again to record the loaded ones, and 2,371,345 file days were written twice.
Fix: The transaction opens first, both lists go straight into their tables within it, and the search for missing days reads them back. A failed run still commits nothing but attribute ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 1515 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.05 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6231 -> 4569 s, shuffle 14.54 -> 14.58 GB, spill 0.24 -> 0.38 GB, read 27.97 -> 26.75 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1611 -> 1523 s, shuffle 1.80 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.00 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -47,18 +47,19 @@ def load_new_deliveries(
     no more than new attribute ids, and can be repeated.
     """
     with reporting("load_incremental") as report, Scratch(warehouse.spark, "load") as scratch:
-        intake = Intake(scratch, folder, members, warehouse, tables, files_per_scan)
-        report.add(new_files=intake.new_files, attributes_added=0, cells=0, rows_set_aside=0)
-        if intake.is_idle:
-            return report
-
-        loaded = LoadedDays(warehouse)
-        registration, missing = in_parallel(
-            warehouse.spark,
-            lambda: register(intake.new_shapes, warehouse),
-            lambda: intake.missing(loaded),
-        )
         with warehouse.transaction(report.job) as change:
+            intake = Intake(scratch, folder, members, warehouse, tables, files_per_scan, change)
+            report.add(new_files=intake.new_files, attributes_added=0, cells=0, rows_set_aside=0)
+            if intake.is_idle:
+                return report
+
+            loaded = LoadedDays(warehouse)
+            registration, _ = in_parallel(
+                warehouse.spark,
+                lambda: register(intake.new_shapes, warehouse),
+                lambda: loaded.catch_up(change),
+            )
+            missing = intake.missing(loaded)
             appended = [
                 append_cells(change, rows, register(rows, warehouse).ids)
                 for rows in intake.rows_of(missing)
@@ -70,7 +71,7 @@ def load_new_deliveries(
                 lambda: set_aside(change, warehouse, intake.undated_records()),
                 lambda: change.append(JOURNAL, _entries(intake.run, missing)),
                 lambda: loaded.extend(change, missing.frame.select(*DAY).distinct()),
-                lambda: intake.record(change, [part for cells in appended for part in cells.parts]),
+                lambda: intake.record([part for cells in appended for part in cells.parts]),
             )
             loaded.cover(change, *appended)
         report.add(attributes_added=len(registration.added), rows_set_aside=undated)

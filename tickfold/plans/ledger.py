@@ -78,8 +78,9 @@ def withdraw(change: Transaction, source: str, delivery: int) -> None:
 class Intake:
     """What has changed since the last run that kept the ledger, and what is missing as a result.
 
-    The files of a source that one ``run`` finds new are one *delivery*; both count from 1. Only
-    :meth:`record` writes to the warehouse. A scan takes no more than ``files_per_scan`` files.
+    The files of a source that one ``run`` finds new are one *delivery*; both count from 1. A scan
+    takes no more than ``files_per_scan`` files. Only an intake that is given a ``change`` writes to
+    the warehouse: the days of new files at once, and the rest of the ledger in :meth:`record`.
     """
 
     def __init__(
@@ -90,9 +91,10 @@ class Intake:
         warehouse: Warehouse,
         tables: Sequence[str] = DAILY_TABLES,
         files_per_scan: int = FILES_PER_SCAN,
+        change: Transaction | None = None,
     ):
         self._scratch, self._folder, self._warehouse = scratch, folder, warehouse
-        self._tables, self._files_per_scan = tables, files_per_scan
+        self._tables, self._files_per_scan, self._change = tables, files_per_scan, change
         last = warehouse.mark(_PROGRESS, {"run": 0, "deliveries": {}, "folders": []})
         self.run, self._deliveries = last["run"] + 1, last["deliveries"]
         self._folders = warehouse.parts(OBSERVATIONS)
@@ -167,17 +169,15 @@ class Intake:
         known = [self._warehouse.read(UNDATED_ROWS), *(new.frame for new in self._new_undated)]
         return SET_ASIDE.conform(self._relevant(stack(known)))
 
-    def record(self, change: Transaction, loaded: Sequence[Part]) -> None:
-        """Bring the ledger up to date, in the transaction that has ``loaded`` the missing days."""
-        writes = []
+    def record(self, loaded: Sequence[Part]) -> None:
+        """Bring the ledger up to date, once the transaction has ``loaded`` the missing days."""
+        change, writes = self._change, []
         if any(self._files.tallies.values()):
             writes.append(lambda: change.replace(SOURCE_FILES, self._present))
         if any(self._members.tallies.values()):
             writes.append(lambda: change.replace(KNOWN_MEMBERS, self.listed))
         if self.new_files:
-            days = BY_MONTH.gather(stack(new.frame for new in self._new_days))
             undated = stack(new.frame for new in self._new_undated).hint("rebalance")
-            writes.append(lambda: change.append(FILE_DAYS, days))
             writes.append(lambda: change.append(UNDATED_ROWS, undated))
         in_parallel(self._warehouse.spark, *writes)
         delivered = [name for name in self._tables if self._files.tallies[f"new {name}"]]
@@ -252,8 +252,16 @@ class Intake:
         counted = dated.groupBy("file_id", *DAY).agg(F.sum("cells").alias("cells"))
         new_days, new_undated = in_parallel(
             self._warehouse.spark,
-            lambda: self._scratch.store(counted, {"months": F.collect_set(trade_month())}),
+            lambda: self._store_days(counted),
             lambda: self._scratch.store(stack(undated)),
         )
         self._new_days.append(new_days)
         self._new_undated.append(new_undated)
+
+    def _store_days(self, days: DataFrame) -> Stored:
+        """Write the days of new files once: into the ledger if it is kept, or else to scratch."""
+        tallies = {"months": F.collect_set(trade_month())}
+        if self._change is None:
+            return self._scratch.store(days, tallies)
+        new = self._change.append(FILE_DAYS, BY_MONTH.gather(days), tallies)
+        return Stored(self._warehouse.read_back(new), new.rows, new.tallies, self._scratch)

@@ -8,7 +8,7 @@ from tickfold.market import OBSERVATIONS
 from tickfold.model import DAY
 from tickfold.sources.frames import stack
 from tickfold.sources.tables import BY_MONTH, Changes, Part, Table, Target, Written
-from tickfold.sources.warehouse import Warehouse
+from tickfold.sources.warehouse import Transaction, Warehouse
 
 LOADED_DAYS = Table("loaded_day", "instrument_id bigint, trade_date date", BY_MONTH)
 
@@ -37,8 +37,20 @@ class LoadedDays:
         kept = target.parts(LOADED_DAYS) if covered else []
         valid = [part for part in kept if part.partition not in self._replaced]
         fresh = [part for part in self._parts if part.path not in paths]
+        self._is_behind = bool(fresh)
+        self._recorded = target.read_parts(LOADED_DAYS, valid)
         self._uncovered = target.read_parts(OBSERVATIONS, fresh).select(*DAY)
-        self.rows = stack([target.read_parts(LOADED_DAYS, valid), self._uncovered])
+        self.rows = stack([self._recorded, self._uncovered])
+
+    def catch_up(self, change: Transaction) -> None:
+        """Add the days of uncovered folders now, so that their cells are read only this once.
+
+        From here on, ``rows`` and :meth:`extend` go by what the transaction has written.
+        """
+        if self._is_behind:
+            days = change.append(LOADED_DAYS, BY_MONTH.gather(self._uncovered.distinct()))
+            self.rows = stack([self._recorded, change.warehouse.read_back(days)])
+            self._uncovered, self._is_behind = self._uncovered.limit(0), False
 
     def extend(self, change: Changes, days: DataFrame) -> None:
         """Bring the table up to date, and add the days that this transaction loads."""
